@@ -176,6 +176,10 @@ def _fit(learner: LogisticRegression | RandomForestClassifier, training: DataFra
     preparation = _preparation()
     vectors = PipelineModel(preparation).transform(rows).select("label", "features").persist()
     try:
-        return PipelineModel([*preparation, learner.fit(vectors)])
+        fitted = learner.fit(vectors)
     finally:
         vectors.unpersist()
+    # The training summary holds on to the session, which would be shipped to every scoring task with the
+    # model, and which can no longer be serialised once a loader has observed metrics in it.
+    fitted._java_obj.setSummary(training.sparkSession._jvm.scala.Option.empty())
+    return PipelineModel([*preparation, fitted])
