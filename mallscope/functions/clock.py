@@ -14,12 +14,15 @@ DAY_MS = 24 * HOUR_MS
 SATURDAY = 5
 
 
-def as_date(label: Column | str) -> Column:
-    return F.to_date(label, "yyyyMMdd")
+def as_date(column: str) -> Column:
+    """The date in a column of labels. Arithmetic is several times faster per row than a date parser."""
+    number = f"CAST({column} AS INT)"
+    return F.expr(f"make_date({number} DIV 10000, {number} DIV 100 % 100, {number} % 100)")
 
 
 def as_label(day: Column | str) -> Column:
-    return F.date_format(day, "yyyyMMdd")
+    """A date as ``yyyyMMdd``."""
+    return F.lpad((F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("string"), 8, "0")
 
 
 def month_of(label: Column | str) -> Column:

@@ -17,42 +17,37 @@ def match_cells_to_malls(
     The choice is mutual: a site, the position that several cells share, picks its nearest mall, and a mall
     keeps only its closest sites. The own mall gets its mapped cells instead, and ``store_id`` 0.
     """
-    local = cells.where(F.col("city") == settings.city_code).select("baseid", "lng", "lat")
+    local = cells.where(F.col("city") == settings.city_code)
     sites = _closest_sites(_nearest_mall(local, malls, settings), settings)
-    # At most five sites per entry of the hand-kept mall list are left here, so one sort can number them.
-    sites = sites.where(F.col("store") != settings.own_mall).withColumn(
-        "store_id", F.dense_rank().over(Window.orderBy("store"))
+    # Only a few sites per entry of the hand-kept mall list are left here, so one sort can number them.
+    matched = (
+        sites.where(F.col("store") != settings.own_mall)
+        .withColumn("store_id", F.dense_rank().over(Window.orderBy("store")))
+        .select(F.explode("cells").alias("baseid"), "lng", "lat", "store", "store_id", "area", "dis")
     )
-    own = mapped_cells.where(F.col("mall") == settings.own_mall).select(
-        "baseid",
-        "lng",
-        "lat",
-        F.col("mall").alias("store"),
-        F.lit(0).alias("store_id"),
-        F.lit(settings.own_area).alias("area"),
-        F.lit(0.0).alias("dis"),
+    own = mapped_cells.where(F.col("mall") == settings.own_mall).withColumnRenamed("mall", "store").distinct()
+    return matched.unionByName(
+        own.withColumns({"store_id": F.lit(0), "area": F.lit(settings.own_area), "dis": F.lit(0.0)})
     )
-    return own.unionByName(local.join(sites, ["lng", "lat"])).distinct()
 
 
 def _nearest_mall(cells: DataFrame, malls: DataFrame, settings: Settings) -> DataFrame:
-    """Per site, the nearest mall within reach. A grid makes this an equi-join rather than all pairs."""
+    """Per site, its few cells and the nearest mall within reach. A grid makes this an equi-join."""
     reach = settings.site_reach_metres
-    sites = cells.select("lng", "lat").withColumns(geo.grid_square("lng", "lat", reach, settings))
     surroundings = (
         malls.selectExpr("store", "area", "lng AS mall_lng", "lat AS mall_lat")
-        .distinct()
         .withColumns(geo.grid_square("mall_lng", "mall_lat", reach, settings))
         .withColumn("grid_x", geo.touching("grid_x"))
         .withColumn("grid_y", geo.touching("grid_y"))
     )
     return (
-        sites.join(surroundings, ["grid_x", "grid_y"])
+        cells.withColumns(geo.grid_square("lng", "lat", reach, settings))
+        .join(surroundings, ["grid_x", "grid_y"])
         .withColumn("metres", geo.distance_metres("lng", "lat", "mall_lng", "mall_lat", settings))
         .where(F.col("metres") < reach)
         .groupBy("lng", "lat")
-        .agg(F.min(F.struct("metres", "store", "area")).alias("nearest"))
-        .select("lng", "lat", "nearest.*")
+        .agg(F.collect_set("baseid").alias("cells"), F.min(F.struct("metres", "store", "area")).alias("nearest"))
+        .select("lng", "lat", "cells", "nearest.*")
     )
 
 
@@ -71,5 +66,4 @@ def _closest_sites(sites: DataFrame, settings: Settings) -> DataFrame:
         sites.withColumn("dis", F.round("metres", 2))
         .withColumns({"place": F.row_number().over(outward), "radius": radius})
         .where((F.col("place") <= settings.sites_per_mall) & (dis < F.col("radius")))
-        .select("lng", "lat", "store", "area", "dis")
     )

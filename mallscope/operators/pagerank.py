@@ -95,15 +95,18 @@ class CallGraph:
         return self._hubs.join(edges, "left").groupBy(*NODE, shard).agg(callees, out_degree)
 
     def _iterate(self, scores: DataFrame | None) -> DataFrame:
-        """The next scores. Numbers that nobody calls have no row and stand at ``RESET``."""
+        """The next scores. Numbers that nobody calls have no row and stand at ``RESET``.
+
+        Hashing the narrow scores spares the lists a sort in every iteration.
+        """
         if scores is None:
             callers = self._links.withColumn("score", F.lit(1.0))
         elif self._hubs is None:
-            callers = self._links.join(scores.hint("merge"), NODE, "left")
+            callers = self._links.join(scores.hint("shuffle_hash"), NODE, "left")
         else:
             shard = F.explode(F.sequence(F.lit(0), F.coalesce("shards", F.lit(1)) - 1)).alias("shard")
             copies = self._hubs.join(scores, "left").select(*NODE, shard, "score")
-            callers = self._links.join(copies.hint("merge"), [*NODE, "shard"], "left")
+            callers = self._links.join(copies.hint("shuffle_hash"), [*NODE, "shard"], "left")
         share = F.coalesce("score", F.lit(RESET)) / F.col("out_d")
         return (
             callers.select("part_month", F.explode("callees").alias("userid"), share.alias("share"))

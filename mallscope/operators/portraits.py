@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mallscope.functions.clock import as_date
+from mallscope.functions.clock import as_date, month_of
 from mallscope.functions.numbers import clipped, log_scale, quotient
 from mallscope.operators.standardise import with_z_scores
 from mallscope.periods import Periods
@@ -31,13 +31,13 @@ def core_portrait(
     weekly = _numbered(visitors, periods, visits="cnt", minutes="timespan_avg")
     loyalty = _loyalty(_weekly_points(weekly.where("period >= 0"), settings), periods, previous, settings)
     portrait = _visit_totals(weekly, periods).join(loyalty, USER_PERIOD, "full").fillna(0, VISIT_TOTALS)
-    return portrait.withColumns(periods.bounds(F.col("period"))).drop("period")
+    return portrait.withColumns(periods.bounds("period")).drop("period")
 
 
 def prospect_visits(weekly_visits: DataFrame, periods: Periods) -> DataFrame:
     """The prospects of each period with their visits for week and month: the portrait without activity."""
     weekly = _numbered(weekly_visits, periods, visits="mall_cnt", minutes="timespan_mall_avg")
-    return _visit_totals(weekly, periods).withColumns(periods.bounds(F.col("period")))
+    return _visit_totals(weekly, periods).withColumns(periods.bounds("period"))
 
 
 def prospect_portrait(weekly_visits: DataFrame, activity: DataFrame, periods: Periods) -> DataFrame:
@@ -128,7 +128,7 @@ def _activity_totals(activity: DataFrame, periods: Periods) -> DataFrame:
     days = activity.withColumn("day", as_date("part_date")).withColumn("period", periods.number(F.col("day")))
     count, weekend = F.col("act_d"), F.col("part_dtype") == "weekend"
     in_week = F.col("own_period") == F.col("period")
-    in_month = F.trunc("day", "month") == F.trunc(periods.start_of(F.col("period")), "month")
+    in_month = month_of("part_date") == month_of(periods.bounds("period")["start_date"])
     return (
         _carry_through_month(days, "day", periods)
         .groupBy(*USER_PERIOD)

@@ -23,15 +23,17 @@ def mall_connections(traces: DataFrame, mapped_cells: DataFrame) -> DataFrame:
 
 def cell_totals(connections: DataFrame) -> DataFrame:
     """Totals per stay and cell. Those of separate batches can be put together and summarised as one."""
-    # An end of 0 makes a length of minus fifty years; a few million of those would overflow a long.
-    length = F.col("endt").cast("decimal(20,0)") - F.col("startt")
+    # An end of 0 makes a length of minus fifty years, and a few million of those would overflow a long.
+    # So whole seconds and the milliseconds left over are summed apart.
+    length = F.col("endt") - F.col("startt")
     return (
         connections.where("userid IS NOT NULL AND startt IS NOT NULL AND endt IS NOT NULL")
         .groupBy(*STAY, "baseid")
         .agg(
             F.min("startt").alias("startt"),
             F.max("endt").alias("endt"),
-            F.sum(length).alias("connected_ms"),
+            F.sum(quotient(length, SECOND_MS)).alias("seconds"),
+            F.sum(length % SECOND_MS).alias("millis"),
             F.count("*").alias("connections"),
             F.min("level").alias("level"),
         )
@@ -40,24 +42,25 @@ def cell_totals(connections: DataFrame) -> DataFrame:
 
 def summarise_stays(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per user, day and mall from ``cell_totals``, with durations truncated only at the end."""
-    connected, connections = F.sum("connected_ms"), F.sum("connections")
+    connected_ms = F.sum("seconds").cast("decimal(19,0)") * SECOND_MS + F.sum("millis")
     stays = totals.groupBy(*STAY).agg(
-        F.min("startt").alias("startt"),
-        F.max("endt").alias("endt"),
-        quotient(connected, MINUTE_MS).alias("dura_sum"),
-        quotient(connected, connections * MINUTE_MS).alias("dura_avg"),
-        quotient(connected, connections * SECOND_MS).alias("dura_avg_s"),
-        connections.alias("base_conn_cnt"),
+        quotient(F.max("endt") - F.min("startt"), MINUTE_MS).alias("dura"),
+        quotient(connected_ms, SECOND_MS).alias("connected_sec"),
+        second_of_day(F.min("startt"), settings.utc_offset_hours).alias("enter"),
+        second_of_day(F.max("endt"), settings.utc_offset_hours).alias("leave"),
+        F.sum("connections").alias("base_conn_cnt"),
         F.count_distinct("baseid").alias("base_uniq_cnt"),
         F.min("level").alias("level"),
     )
     return stays.withColumns(
         {
-            "dura": quotient(F.col("endt") - F.col("startt"), MINUTE_MS),
-            "enter": as_clock(second_of_day("startt", settings.utc_offset_hours)),
-            "leave": as_clock(second_of_day("endt", settings.utc_offset_hours)),
+            "dura_sum": quotient("connected_sec", 60),
+            "dura_avg": quotient("connected_sec", F.col("base_conn_cnt") * 60),
+            "dura_avg_s": quotient("connected_sec", "base_conn_cnt"),
+            "enter": as_clock("enter"),
+            "leave": as_clock("leave"),
         }
-    ).drop("startt", "endt")
+    ).drop("connected_sec")
 
 
 def day_stats(connections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

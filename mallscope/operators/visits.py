@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mallscope.functions.clock import MINUTE_MS, SECOND_MS, as_clock, clock_seconds, local_hour, second_of_day
+from mallscope.functions.clock import MINUTE_MS, SECOND_MS, as_clock, as_date, clock_seconds, local_hour, second_of_day
 from mallscope.functions.numbers import quotient, truncated_mean
 from mallscope.operators.joins import Lookup
 from mallscope.periods import Periods
@@ -62,7 +62,9 @@ def rebuild_visits(connections: DataFrame, settings: Settings = DEFAULTS) -> Dat
     next_starts_soon = F.lead(start).over(day) - start < settings.visit_spacing_seconds * SECOND_MS
     overlaps = (next_starts_soon | (F.lead(end).over(day) < end)).eqNullSafe(True)
     return (
-        candidates.withColumn("overlapping", overlaps)
+        # Partitioning by user alone also serves the daily and weekly summaries, when they share the plan.
+        candidates.repartition("userid")
+        .withColumn("overlapping", overlaps)
         .where(~F.col("overlapping"))
         .select(
             "userid",
@@ -90,12 +92,23 @@ def blacklist(visits: DataFrame, periods: Periods, settings: Settings = DEFAULTS
     )
 
 
-def daily_summary(visits: DataFrame, blacklisted: DataFrame) -> DataFrame:
-    """Each user's visits of a day. A blacklist entry applies from the start of its period on, for good."""
-    listed = blacklisted.selectExpr("userid AS listed_user", "mall AS listed_mall", "start_date AS listed_from")
-    applies = F.expr("userid = listed_user AND mall = listed_mall AND listed_from <= part_date")
+def daily_summary(
+    visits: DataFrame, periods: Periods, earlier_blacklists: DataFrame | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each user's visits of a day, without malls at which they are blacklisted by then.
+
+    The blacklist rule is applied in place for ``periods``, which takes neither a second pass nor a join.
+    """
+    if earlier_blacklists is not None:
+        visits = visits.join(earlier_blacklists, ["userid", "mall"], "left_anti")
+    at_mall = Window.partitionBy("userid", "mall").orderBy("period")
+    too_often = F.count("*").over(at_mall.rangeBetween(0, 0)) > periods.visit_limit(settings.weekly_visit_limit)
     days = (
-        visits.join(listed, applies, "left_anti")
+        visits.repartition("userid")
+        .withColumn("period", periods.number(as_date("part_date")))
+        .withColumn("too_often", too_often)
+        .withColumn("blacklisted", F.max("too_often").over(at_mall))
+        .where("NOT blacklisted")
         .groupBy("userid", "part_date")
         .agg(
             F.min("enter").alias("start_time"),

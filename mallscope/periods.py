@@ -10,8 +10,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mallscope.functions.clock import as_date, as_label
-from mallscope.sources.scope import Between, Scope
+from mallscope.functions.clock import as_date
+from mallscope.sources.scope import Between, Scope, restrict
 
 WEEK = 7
 
@@ -165,17 +165,17 @@ class Periods:
         """The number of the period that holds a date; negative before the first."""
         return F.floor(F.datediff(day, F.lit(self.first)) / self.length).cast("int")
 
-    def start_of(self, number: Column) -> Column:
-        return F.date_add(F.lit(self.first), number * self.length)
-
-    def bounds(self, number: Column) -> dict[str, Column]:
+    def bounds(self, number: Column | str) -> dict[str, Column]:
         """``start_date`` and ``end_date`` of the period with that number."""
-        start = self.start_of(number)
-        return {"start_date": as_label(start), "end_date": as_label(F.date_add(start, self.length - 1))}
+        periods = self.each()
+        return {
+            "start_date": F.get(F.lit([period.start_date for period in periods]), number),
+            "end_date": F.get(F.lit([period.end_date for period in periods]), number),
+        }
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the bounds of the period that holds each row's ``part_date``."""
-        return rows.withColumns(self.bounds(self.number(as_date("part_date"))))
+        """The rows whose ``part_date`` lies in one of the periods, with that period's bounds."""
+        return restrict(rows, self.days.scope).withColumns(self.bounds(self.number(as_date("part_date"))))
 
 
 Period = Days | Months | Periods

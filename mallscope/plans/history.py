@@ -24,7 +24,6 @@ from mallscope.sources.tables import Table
 REUSED = {
     tables.VIP_WEEKLY,
     tables.VIP_PORTRAIT,
-    tables.TARGET_VISITS,
     tables.VISIT_WEEKLY,
     tables.TARGET_PORTRAIT,
     tables.APP_USAGE_HOURLY,

@@ -36,9 +36,10 @@ def visit_blacklist(work: Workspace, periods: Periods) -> None:
 
 
 def visit_daily(work: Workspace, periods: Periods) -> None:
-    """Store each prospect's visits per day, applying these periods' blacklists and all earlier ones."""
-    listed = work.read(tables.VISIT_BLACKLIST, start_date=Between(high=periods.end_date))
-    daily = visits.daily_summary(work.read(tables.TARGET_VISITS, periods.days), listed)
+    """Store each prospect's visits per day, applying these periods' blacklists and all stored earlier ones."""
+    earlier = Between(high=day_label(periods.days.day_before.last))
+    listed = work.read_if_stored(tables.VISIT_BLACKLIST, start_date=earlier)
+    daily = visits.daily_summary(work.read(tables.TARGET_VISITS, periods.days), periods, listed, work.settings)
     work.write(tables.VISIT_DAILY, daily, periods.days)
 
 

@@ -39,9 +39,9 @@ class Workspace:
         """Rows of a table that must be there."""
         return (self.raw if table.raw else self.output).read(table, scope_of(period, **partitions))
 
-    def read_if_stored(self, table: Table, period: Period) -> DataFrame | None:
-        """A job's own earlier results, or None on its first run."""
-        return self.output.read(table, period.scope) if self.output.exists(table) else None
+    def read_if_stored(self, table: Table, period: Period | None = None, **partitions: Values) -> DataFrame | None:
+        """Results of earlier periods that a job continues from, or None on a first run."""
+        return self.output.read(table, scope_of(period, **partitions)) if self.output.exists(table) else None
 
     def read_month_to_date(self, table: Table, periods: Periods, **partitions: Values) -> DataFrame:
         """A weekly table's rows for the periods, and for the finished ones before them in the same month."""
