@@ -29,7 +29,8 @@ LOGISTIC_REGULARISATION = 0.5
 FOREST_TREES = 40
 FOREST_DEPTH = 14
 FOREST_SEED = 1
-TRAINING_ROWS_PER_TASK = 20_000
+MIN_TRAINING_TASKS = 8
+TRAINING_ROWS_PER_TASK = 200_000
 
 _OUTPUT_COLUMNS = {"probabilityCol": "class_probabilities", "rawPredictionCol": "raw_prediction"}
 
@@ -170,7 +171,7 @@ def _fit(learner: LogisticRegression | RandomForestClassifier, training: DataFra
     # Bootstrap samples depend on where each row lies, so the layout is made a function of the rows alone.
     rows = (
         training.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .repartition(size // TRAINING_ROWS_PER_TASK + 1, *EXAMPLE, "copy")
+        .repartition(max(size // TRAINING_ROWS_PER_TASK, MIN_TRAINING_TASKS), *EXAMPLE, "copy")
         .sortWithinPartitions(*EXAMPLE, "copy")
     )
     preparation = _preparation()

@@ -22,8 +22,9 @@ NODE = ["part_month", "userid"]
 # A number that calls more others than this is a hub; its list is cut into shards of about this length.
 SHARD_EDGES = 5_000
 # Iterations that run as one plan, which shuffles the edges once, before the scores are written out.
-BLOCK_ITERATIONS = 10
-# Results of earlier blocks from which the start of the next one is extrapolated.
+PLAN_ITERATIONS = 10
+# When settling, each block of iterations starts from an extrapolation of the last few blocks' results.
+BLOCK_ITERATIONS = 6
 REMEMBERED_BLOCKS = 5
 
 
@@ -60,16 +61,16 @@ class CallGraph:
             raise ValueError("PageRank needs at least one iteration")
         scores = None
         for done in range(iterations):
-            if done and done % BLOCK_ITERATIONS == 0:
+            if done and done % PLAN_ITERATIONS == 0:
                 scores = materialize(scores)
             scores = self._iterate(scores)
         return self.degrees.join(scores, NODE, "left").fillna(RESET, "score")
 
-    def settle(self, tolerance: float = 1e-9, max_iterations: int = 500) -> Settled:
+    def settle(self, tolerance: float = 1e-8, max_iterations: int = 500) -> Settled:
         """Iterate until a whole block changes no score by more than ``tolerance`` times the score.
 
         Plain iteration gains only a factor of ``DAMPING`` each time. So every block starts from the mix of
-        earlier results whose changes cancel best (Anderson acceleration), which roughly halves the work.
+        earlier results whose changes cancel best (Anderson acceleration), saving some 40% of the iterations.
         """
         state, superseded = self.degrees.select(*NODE, F.lit(1.0).alias("start")), None
         for block in range(1, max_iterations // BLOCK_ITERATIONS + 1):
@@ -115,7 +116,7 @@ class CallGraph:
         )
 
     def _run_block(self, state: DataFrame, block: int) -> DataFrame:
-        """Iterate from ``start``, and add the block's result and its relative change to the state."""
+        """Iterate from ``start``, and add the block's result and its change to the state."""
         scores = state.selectExpr(*NODE, "start AS score")
         for _ in range(BLOCK_ITERATIONS):
             scores = self._iterate(scores)
@@ -126,9 +127,10 @@ class CallGraph:
 
 def _change_and_mix(state: DataFrame, blocks: range) -> tuple[float, list[float]]:
     """The last block's largest relative change, and the weights, summing to 1, that minimise the changes."""
-    changes = [F.try_divide(f"change_{block}", f"result_{blocks[-1]}") for block in blocks]
-    products = (F.sum(left * right) for left, right in itertools.product(changes, changes))
-    largest, *sums = state.agg(F.max(F.abs(changes[-1])), *products).first()
+    changes = [f"change_{block}" for block in blocks]
+    products = (f"sum({left} * {right})" for left, right in itertools.product(changes, changes))
+    relative = state.select(*(F.try_divide(change, f"result_{blocks[-1]}").alias(change) for change in changes))
+    largest, *sums = relative.selectExpr(f"max(abs({changes[-1]}))", *products).first()
     if not largest:
         return 0.0, []
     gram = np.array(sums).reshape(len(blocks), len(blocks))

@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-
 from mallscope.operators import social, voice
-from mallscope.operators.pagerank import CallGraph, Settled
 from mallscope.periods import Months
 from mallscope.plans.workspace import Workspace
 from mallscope.sources import tables
 from mallscope.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 
 def voice_stats(work: Workspace, months: Months | None = None) -> None:
     """Store each local number's call totals, with outliers flagged."""
@@ -34,13 +29,6 @@ def social_pagerank(
     work.write(tables.SOCIAL_PAGERANK, ranked, months)
 
 
-def settled_pagerank(work: Workspace, months: Months | None = None) -> Settled:
-    """Influence scores iterated until they no longer change."""
-    settled = CallGraph(social.call_edges(work.read(tables.CALL_CIRCLE, months))).settle()
-    log.info("PageRank settled after %d iterations; last change %.1e", settled.iterations, settled.last_change)
-    return settled
-
-
 def social_distance(work: Workspace, months: Months | None = None) -> None:
     """Store how close each calling pair is."""
     work.write(tables.SOCIAL_DISTANCE, social.closeness(work.read(tables.CALL_CIRCLE, months)), months)
@@ -58,5 +46,7 @@ def social_user_portrait(work: Workspace, months: Months | None = None) -> None:
 
 def social_mutual_portrait(work: Workspace, months: Months | None = None) -> None:
     """Store how close core customers and prospects are to each of their contacts."""
-    portrait = social.mutual_portrait(work.monthly_cohorts(months), work.read(tables.SOCIAL_DISTANCE, months))
+    # Joined straight after their aggregation, the cohorts would keep Spark from splitting a busy number.
+    cohorts = materialize(work.monthly_cohorts(months))
+    portrait = social.mutual_portrait(cohorts, work.read(tables.SOCIAL_DISTANCE, months))
     work.write(tables.SOCIAL_MUTUAL_PORTRAIT, portrait, months)

@@ -102,11 +102,7 @@ class History(Workspace):
         return Days(filled.first, filled.last)
 
     def _labels(self, table: Table) -> list[str]:
-        """The days or months of a raw table; the calendar bounds how many there are."""
-        (column,) = table.partition_by
-        return self._remember(
-            (table, column), lambda: [label for (label,) in self.raw.read(table).select(column).distinct().collect()]
-        )
+        return self._remember((table, "periods"), lambda: self.raw.periods(table))
 
     def _remember(self, key: Any, compute: Callable[[], Any]) -> Any:
         """Compute a value once, also when several threads ask for it at the same time."""

@@ -1,4 +1,4 @@
-"""Jobs that fill the raw tables. The loaders take ``lines``, a DataFrame of ``file_name`` and ``line``."""
+"""Jobs that move raw data in and out. Loaders take ``lines``, a DataFrame of ``file_name`` and ``line``."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mallscope.functions.parsing import compact_date
 from mallscope.periods import Days, parse_day, parse_month
-from mallscope.sources import feeds, tables
+from mallscope.sources import exports, feeds, tables
 from mallscope.sources.feeds import Feed
 from mallscope.sources.files import Location
 from mallscope.sources.warehouse import Warehouse
@@ -111,6 +111,11 @@ def consolidate_trace_days(warehouse: Warehouse, path_pattern: str, days: Days)
     return missing
 
 
+def export_trace_text(warehouse: Warehouse, folder: str, days: Days | None = None) -> None:
+    """Export traces as delimited text in the delivered layout, replacing the folder of each day."""
+    exports.write_text(warehouse.read(tables.SIGNAL_TRACE, days and days.scope), feeds.TRACE, folder)
+
+
 def _load(
     warehouse: Warehouse,
     feed: Feed,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mallscope.operators import people
-from mallscope.periods import Days, Months, Periods
+from mallscope.periods import Days, Months
 from mallscope.plans.workspace import Workspace
 from mallscope.sources import tables
 from mallscope.sources.exports import write_csv
@@ -41,14 +41,3 @@ def export_located_sample(work: Workspace, folder: str, months: Months | None =
     """Export details and homes of all core customers and a random fifth of the prospects as CSV."""
     sample = people.located_sample(work.read(tables.BASIC_INFO_COHORT, months), work.read(tables.RESIDENCE))
     return write_csv(sample, folder)
-
-
-def customer_overview(work: Workspace, periods: Periods) -> DataFrame:
-    """One weekly record per core customer or prospect, from all portraits."""
-    return people.customer_overview(
-        work.read(tables.VIP_PORTRAIT, periods),
-        work.read(tables.TARGET_PORTRAIT, periods),
-        work.read(tables.INTENTION_PORTRAIT, periods),
-        work.read(tables.SOCIAL_PAGERANK, periods.months),
-        work.read(tables.BASIC_INFO, periods.months),
-    )

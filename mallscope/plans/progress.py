@@ -12,15 +12,16 @@ STARTED, FINISHED = "started", "finished"
 
 
 class Progress:
-    """One small file per day, week or month of a step. With ``rerun``, nothing counts as finished."""
+    """One small file per day, week or month of a step. In a named rerun, only its own work counts."""
 
-    def __init__(self, work: Workspace, step: str, rerun: bool = False):
+    def __init__(self, work: Workspace, step: str, rerun: str | None = None):
         self._folder = work.output.root / f"_progress/{step}"
-        self._rerun = rerun
+        self._finished = f"{FINISHED} in rerun {rerun!r}" if rerun else FINISHED
 
     def pending(self, labels: Sequence[str]) -> list[str]:
-        noted = set() if self._rerun else set(self._folder.names())
-        return [label for label in labels if label not in noted or (self._folder / label).read_text() != FINISHED]
+        noted = set(labels) & set(self._folder.names())
+        done = {label for label in noted if (self._folder / label).read_text().startswith(self._finished)}
+        return [label for label in labels if label not in done]
 
     def pending_stretches(self, labels: Sequence[str], longest: int) -> Iterator[list[str]]:
         """The pending labels in unbroken stretches, each of which one job can handle."""
@@ -39,4 +40,4 @@ class Progress:
             (self._folder / label).write_text(STARTED)
         yield
         for label in filter(complete, labels):
-            (self._folder / label).write_text(FINISHED)
+            (self._folder / label).write_text(self._finished)

@@ -16,7 +16,7 @@ from mallscope.periods import Periods
 from mallscope.plans.workspace import Workspace
 from mallscope.session import together
 from mallscope.sources import tables
-from mallscope.sources.files import Location
+from mallscope.sources.model_store import load_model, save_model
 from mallscope.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -131,11 +131,9 @@ def train_logistic(examples: DataFrame) -> Training:
 
 def train_forest(examples: DataFrame, model_folder: str | None = None) -> Training:
     """Train the random forest, log how it does on the held-out examples, and save it if a folder is given."""
-    if model_folder and set(Location(examples.sparkSession, model_folder).names()) - {"metadata", "stages"}:
-        raise ValueError(f"{model_folder} holds something other than a model, and is left untouched")
     model = models.fit_forest(examples)
     if model_folder:
-        model.write().overwrite().save(model_folder)
+        save_model(examples.sparkSession, model, model_folder)
     return _evaluated("random forest", model, models.score(model, examples), "split")
 
 
@@ -152,7 +150,7 @@ def compare_models(examples: DataFrame) -> DataFrame:
 def recommend_prospects(work: Workspace, periods: Periods, model_folder: str) -> None:
     """Store every prospect's score from a saved model, with the features behind it."""
     prospects = work.read(tables.FEATURES, periods, part_type=cohorts.PROSPECT)
-    work.write(tables.RECOMMENDATIONS, models.score(PipelineModel.load(model_folder), prospects), periods)
+    work.write(tables.RECOMMENDATIONS, models.score(load_model(work.spark, model_folder), prospects), periods)
 
 
 def campaign_list(work: Workspace, periods: Periods) -> None:

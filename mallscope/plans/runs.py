@@ -1,7 +1,7 @@
 """Whole chains of jobs over a range of dates. A run that was stopped continues where it left off.
 
-Every job replaces exactly its own partitions, so redoing an unfinished step is always safe. ``rerun``
-redoes finished steps as well, for when the raw data or the settings have changed.
+Every job replaces exactly its own partitions, so redoing an unfinished step is always safe. When the raw
+data or the settings have changed, give ``rerun`` a name: every step is then done again, once under that name.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ SOCIAL_TABLES = (
 )
 
 
-def weekly_portraits(work: Workspace, days: Days, weeks_per_step: int = 1, rerun: bool = False) -> None:
+def weekly_portraits(work: Workspace, days: Days, weeks_per_step: int = 1, rerun: str | None = None) -> None:
     """Build both visit chains, from raw traces to the weekly portraits, for the weeks that hold the days.
 
     Each step builds on the stored weeks before it. Longer steps make a backfill cheaper and a stop dearer.
@@ -52,7 +52,7 @@ def weekly_portraits(work: Workspace, days: Days, weeks_per_step: int = 1, rerun
     _by_week(work, Progress(work, "weekly_portraits", rerun), days, weeks_per_step, both_chains)
 
 
-def app_backfill(work: Workspace, days: Days, days_per_step: int = 35, rerun: bool = False) -> None:
+def app_backfill(work: Workspace, days: Days, days_per_step: int = 35, rerun: str | None = None) -> None:
     """Fill the app-usage tables and the consumer-interest portrait, continuing from the stored day before."""
     for table in APP_TABLES:
         work.output.create(table)
@@ -64,7 +64,7 @@ def app_backfill(work: Workspace, days: Days, days_per_step: int = 35, rerun: bo
         log.info("app tables stored for %s to %s", labels[0], labels[-1])
 
 
-def call_circles(work: Workspace, months: Months, rerun: bool = False) -> None:
+def call_circles(work: Workspace, months: Months, rerun: str | None = None) -> None:
     """The first half of the social chain: call totals and the cleaned call pairs."""
     for table in SOCIAL_TABLES:
         work.output.create(table)
@@ -73,7 +73,7 @@ def call_circles(work: Workspace, months: Months, rerun: bool = False) -> None:
 
 
 def monthly_social(
-    work: Workspace, months: Months, iterations: int = PAGERANK_ITERATIONS, rerun: bool = False
+    work: Workspace, months: Months, iterations: int = PAGERANK_ITERATIONS, rerun: str | None = None
 ) -> None:
     """Build the social chain from call records to both social portraits, reusing finished tables."""
 
@@ -89,7 +89,7 @@ def monthly_social(
     together(work.spark, influence, closeness)
 
 
-def recommendation(work: Workspace, days: Days, weeks_per_step: int = 8, rerun: bool = False) -> None:
+def recommendation(work: Workspace, days: Days, weeks_per_step: int = 8, rerun: str | None = None) -> None:
     """Go from the raw tables to the weekly campaign lists, reusing finished tables and the saved model.
 
     One model is trained for the whole range and saved under ``model_folder``.
@@ -147,7 +147,7 @@ def refresh_core_portrait(work: Workspace, lines: DataFrame) -> None:
     # A delivery may lie weeks beyond the stored portrait; loyalty must then fade through the weeks between.
     stored_ends = [partition.values["end_date"] for partition in work.output.partitions(tables.VIP_PORTRAIT)]
     unbuilt_from = parse_day(max(stored_ends)) + timedelta(1) if stored_ends else delivered.first
-    last_day = max(partition.values["part_date"] for partition in work.raw.partitions(tables.SIGNAL_TRACE))
+    last_day = max(work.raw.periods(tables.SIGNAL_TRACE))
     outdated = Days(min(delivered.first, unbuilt_from), parse_day(last_day))
     core_customers.vip_portrait(work, outdated.weeks(work.settings.first_weekday))
 
@@ -171,11 +171,13 @@ def prospect_chain(work: Workspace, weeks: Periods) -> None:
 
 def interest_chain(work: Workspace, weeks: Periods) -> None:
     """The jobs from raw app traffic and the weekly portraits to the shopping-intention portrait."""
+    # Days whose traffic is not loaded yet must not enter the weekly means as idle days.
+    loaded = Days(weeks.first, min(weeks.days.last, Days.of(work.raw.periods(tables.APP_FLOW)).last))
     interests.app_usage(work, weeks.days)
     together(
         work.spark,
         partial(interests.app_active_hour, work, weeks),
-        partial(interests.app_preference_portrait, work, weeks.days),
+        partial(interests.app_preference_portrait, work, loaded),
     )
     interests.intention_portrait(work, weeks)
 
@@ -202,7 +204,7 @@ def _by_week(
             action(Periods(parse_day(starts[0]), count=len(starts)))
 
 
-def _by_month(work: Workspace, job: Callable[..., None], months: Months, rerun: bool, **options: int) -> None:
+def _by_month(work: Workspace, job: Callable[..., None], months: Months, rerun: str | None, **options: int) -> None:
     progress = Progress(work, job.__name__, rerun)
     if pending := progress.pending(months.labels):
         with progress.working_on(pending):

@@ -166,6 +166,7 @@ VIP_PORTRAIT = Portrait(
     },
     best_first=["loyalty desc"],
 )
+PORTRAITS = (BASIC_INFO, APP_PREFERENCE, INTENTION, SOCIAL_MUTUAL, SOCIAL_USER, TARGET_PORTRAIT, VIP_PORTRAIT)
 
 
 def select(work: Workspace, portrait: Portrait, limit: int | None = None, **filters: str | Sequence[str]) -> DataFrame:

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mallscope.operators import voice
-from mallscope.plans import calls
+from mallscope.plans import calls, reports
 from mallscope.plans.history import COHORT_INPUTS, History
 from mallscope.sources import tables
-from mallscope.sources.scratch import materialize
 
 
 def voice_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,8 +18,7 @@ def voice_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def voice_sigma_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many numbers lie beyond each multiple of the deviation, for choosing the outlier limits."""
-    totals = voice.call_totals(History(spark, data_dir).read(tables.VOICE_BY_CELL))
-    return voice.sigma_bands(materialize(totals))
+    return reports.sigma_bands(History(spark, data_dir))
 
 
 def call_circle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +37,7 @@ def social_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Influence scores iterated until they settle."""
-    return calls.settled_pagerank(History(spark, data_dir)).scores
+    return reports.settled_pagerank(History(spark, data_dir))
 
 
 def social_distance(spark: SparkSession, data_dir: str) -> DataFrame:

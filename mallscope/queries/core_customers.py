@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mallscope.operators import stays
-from mallscope.plans import core_customers
+from mallscope.plans import core_customers, reports
 from mallscope.plans.history import History
 from mallscope.sources import tables
 
@@ -33,8 +32,7 @@ def vip_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vip_custom_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real visitors per calendar month, with a staff limit that follows the month's length."""
-    stats = History(spark, data_dir).read(tables.MALL_DAY_STATS)
-    return tables.VIP_WEEKLY.conform(stays.monthly_visitors(stats))
+    return reports.monthly_visitors(History(spark, data_dir))
 
 
 def vip_portrait(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,4 +45,4 @@ def vip_portrait(spark: SparkSession, data_dir: str) -> DataFrame:
 def visit_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per mall and day, how many users remain after the noise rule and after the staff rule."""
     history = History(spark, data_dir)
-    return stays.filter_funnel(history.read(tables.MALL_DAY_STATS), history.weeks)
+    return reports.filter_funnel(history, history.weeks)

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mallscope.operators import apps, spending
-from mallscope.plans import interests
+from mallscope.plans import interests, reports
 from mallscope.plans.history import History
 from mallscope.sources import tables
 
@@ -33,7 +32,7 @@ def app_active_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's daily use of shopping, payment and finance apps, from 1 to 5 against their other users."""
-    return apps.app_scores(History(spark, data_dir).read(tables.APP_USAGE_DAILY))
+    return reports.app_scores(History(spark, data_dir))
 
 
 def app_preference_portrait(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +51,9 @@ def intention_portrait(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sms_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment notices among the text messages, with bank and amount."""
-    return spending.payments(History(spark, data_dir).read(tables.BANK_SMS))
+    return reports.card_payments(History(spark, data_dir))
 
 
 def sms_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's monthly card spending per bank."""
-    return spending.monthly_spend(sms_payments(spark, data_dir))
+    return reports.card_spending(History(spark, data_dir))

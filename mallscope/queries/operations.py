@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mallscope.operators import audits
 from mallscope.periods import Days
-from mallscope.plans import runs
+from mallscope.plans import ingest, reports, runs
 from mallscope.plans.history import History
 from mallscope.plans.workspace import Workspace
 from mallscope.session import together
@@ -19,18 +19,18 @@ from mallscope.sources import exports, feeds, tables
 
 def trace_day_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trace day's volume and its repeated, incomplete and late rows; a missing day shows as zeros."""
-    return audits.trace_day_audit(History(spark, data_dir).read(tables.SIGNAL_TRACE))
+    return reports.trace_audit(History(spark, data_dir))
 
 
 def period_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day of the traces, the periods that the daily, weekly and monthly jobs run on."""
-    return audits.period_calendar(History(spark, data_dir).read(tables.SIGNAL_TRACE))
+    return reports.calendar(History(spark, data_dir))
 
 
 def export_trace_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trace table exported as one folder of delimited text per day: the lines as read back."""
     history = History(spark, data_dir)
-    exports.write_text(history.read(tables.SIGNAL_TRACE), feeds.TRACE, history.folder("trace_text"))
+    ingest.export_trace_text(history.raw, history.folder("trace_text"))
     return exports.read_text_lines(spark, feeds.TRACE, history.folder("trace_text"))
 
 

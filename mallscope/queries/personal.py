@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mallscope.plans import personal
+from mallscope.plans import personal, reports
 from mallscope.plans.history import History
 from mallscope.sources import tables
 
@@ -39,4 +39,4 @@ def export_located_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """All portraits joined into one weekly record per core customer or prospect."""
     history = History(spark, data_dir).prepare(tables.INTENTION_PORTRAIT, tables.SOCIAL_PAGERANK, tables.BASIC_INFO)
-    return personal.customer_overview(history, history.weeks)
+    return reports.customer_overview(history, history.weeks)

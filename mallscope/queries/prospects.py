@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mallscope.operators import footfall, visits
-from mallscope.plans import prospects
+from mallscope.plans import prospects, reports
 from mallscope.plans.history import History
 from mallscope.sources import tables
 
@@ -49,7 +48,7 @@ def visit_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_mall_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prospect's most visited mall of the week."""
-    return visits.top_mall(History(spark, data_dir).read(tables.VISIT_WEEKLY))
+    return reports.top_malls(History(spark, data_dir))
 
 
 def target_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +78,9 @@ def monthly_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_mall_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct visitors per mall for each day, week and month."""
-    return footfall.estimated_visitors(History(spark, data_dir).read(tables.TARGET_TRACES))
+    return reports.mall_visitors(History(spark, data_dir))
 
 
 def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and long stays per mall, on weekdays and at weekends."""
-    return footfall.dwell_quantiles(History(spark, data_dir).read(tables.TARGET_VISITS))
+    return reports.dwell_quantiles(History(spark, data_dir))

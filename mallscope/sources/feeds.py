@@ -18,7 +18,7 @@ from mallscope.sources.files import Location
 from mallscope.sources.tables import Table
 
 LINE_SCHEMA = "value string"
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)
@@ -181,8 +181,7 @@ DATED_FEEDS = (TRACE, VOICE_DAILY, VOICE_MONTHLY, CALL_PAIRS, SUBSCRIBER, CUSTOM
 def read_files(spark: SparkSession, folder: str, period: str | None = None) -> DataFrame:
     """The lines of one feed's files below a landing folder; with a period, only of files named for it."""
     text = spark.read.schema(LINE_SCHEMA).option("recursiveFileLookup", "true").text(folder)
-    lines = _with_file_names(text, folder)
-    return lines.where(F.col("file_name").contains(period)) if period else lines
+    return _named_for(_with_file_names(text, folder), period)
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -191,9 +190,13 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     return _with_file_names(spark.readStream.schema(LINE_SCHEMA).options(**options).text(folder), folder)
 
 
-def staged_lines(feed_lines: DataFrame, feed: Feed) -> DataFrame:
+def staged_lines(feed_lines: DataFrame, feed: Feed, period: str | None = None) -> DataFrame:
     """One feed's lines from the staging table, for deliveries that were collected there instead."""
-    return feed_lines.where(F.col("feed") == feed.name).select("file_name", "line")
+    return _named_for(feed_lines.where(F.col("feed") == feed.name).select("file_name", "line"), period)
+
+
+def _named_for(lines: DataFrame, period: str | None) -> DataFrame:
+    return lines.where(F.col("file_name").contains(period)) if period else lines
 
 
 def _with_file_names(text: DataFrame, folder: str) -> DataFrame:

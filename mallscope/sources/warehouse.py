@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -53,6 +54,12 @@ class Warehouse:
             found = [child for child in children if admits(scope or {}, child.values)]
         return found
 
+    def periods(self, table: Table) -> list[str]:
+        """The days or months that a raw table holds: from its folders' names, or else from its rows."""
+        (column,) = table.partition_by
+        named = [partition.values[column] for partition in self.partitions(table)]
+        return named or sorted(label for (label,) in self.read(table).select(column).distinct().collect())
+
     def read(self, table: Table, scope: Scope | None = None) -> DataFrame:
         """The table's rows in a scope. Only that scope's files are listed, however long the history is."""
         location = self.location(table)
@@ -64,7 +71,7 @@ class Warehouse:
         levels = [level for level, name in enumerate(table.partition_by, 1) if name in columns_of(scope or {})]
         if levels and STREAM_LOG not in entries and not _data_files(entries):
             reader = reader.option("basePath", location.path)
-            paths = [partition.path for partition in self.partitions(table, scope, max(levels))]
+            paths = [_escape_glob(partition.path) for partition in self.partitions(table, scope, max(levels))]
         if not paths:
             return table.empty(self.spark)
         rows = reader.parquet(*paths).select(*table.columns)
@@ -115,5 +122,9 @@ class Warehouse:
         return children
 
 
+def _escape_glob(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def _data_files(entries: list[str]) -> list[str]:
     return [name for name in entries if "=" not in name and not name.startswith(("_", "."))]

@@ -56,12 +56,12 @@ class LiveTable:
         """Bring the table up to date with one micro-batch. Repeating a call changes nothing."""
         (day,) = self.table.partition_by
         state = Warehouse(warehouse.spark, state_folder(warehouse, self.table.name))
-        entries = self.condense(batch).withColumn("batch", F.lit(number).cast("long")).hint("rebalance", day)
+        entries = self.condense(batch).withColumn("batch", F.lit(number).cast("long"))
         ledger = Table("ledger", ", ".join(" ".join(column) for column in entries.dtypes), (day, "batch"))
         entries.persist()
         try:
             touched = {day: [label for (label,) in entries.select(day).distinct().collect()]}
-            state.overwrite_partitions(ledger, entries)
+            state.overwrite_partitions(ledger, entries.hint("rebalance", day))
         finally:
             entries.unpersist()
         if touched[day]:
