@@ -13,7 +13,13 @@ OUTSIDE_DISTRICTS = "other"
 _SQUARE_MARGIN = 1.001
 
 
+def is_position(lng: Column, lat: Column) -> Column:
+    """Whether coordinates lie on the globe and are not the 0, 0 that stands for unknown."""
+    return lng.between(-180, 180) & lat.between(-90, 90) & ((lng != 0) | (lat != 0))
+
+
 def distance_metres(lng: str, lat: str, other_lng: str, other_lat: str, settings: Settings) -> Column:
+    """The straight line between two positions."""
     east = (F.col(lng) - F.col(other_lng)) * settings.metres_per_degree_lng
     north = (F.col(lat) - F.col(other_lat)) * settings.metres_per_degree_lat
     return F.sqrt(east * east + north * north)

@@ -104,11 +104,10 @@ def _mall_entries(poi: DataFrame) -> DataFrame:
             "addr": F.when(~address.isin(UNKNOWN_ADDRESS, ""), address),
         }
     )
-    lng, lat = F.col("lng"), F.col("lat")
     return (
         with_categories(tidy)
         .where((F.col("label1") == SHOPPING) & (F.col("label2") == MALL))
-        .where(lng.between(-180, 180) & lat.between(-90, 90) & ((lng != 0) | (lat != 0)))
+        .where(geo.is_position(F.col("lng"), F.col("lat")))
         .withColumn("name", F.lower(F.regexp_replace("store", r"[(（][^()（）]*+[)）]|[\s\p{Z}]", "")))
         .where((F.col("name") != "") & ~F.col("name").endswith(TRADING_FIRM))
     )

@@ -69,7 +69,8 @@ def catchment(cohort_homes: DataFrame, mapped_cells: DataFrame, settings: Settin
     centre = sites.agg(F.avg("lng").alias("mall_lng"), F.avg("lat").alias("mall_lat")).first().asDict()
     metres = geo.distance_metres("home.lng", "home.lat", "mall_lng", "mall_lat", settings)
     return (
-        cohort_homes.groupBy(*USER_MONTH, "part_type")
+        cohort_homes.where(geo.is_position(F.col("lng"), F.col("lat")))
+        .groupBy(*USER_MONTH, "part_type")
         .agg(F.max(F.struct("days", "lng", "lat")).alias("home"))
         .withColumns({name: F.lit(degrees).cast("double") for name, degrees in centre.items()})
         .groupBy("part_month", "part_type", (F.floor(metres / (RING_KM * 1000)) * RING_KM).alias("from_km"))

@@ -4,6 +4,7 @@ main_homes AS (
            sqrt(pow(77521 * (lng - (SELECT avg(lng) FROM sites)), 2)
                 + pow(111195 * (lat - (SELECT avg(lat) FROM sites)), 2)) AS metres
     FROM residence_cohort
+    WHERE abs(lng) <= 180 AND abs(lat) <= 90 AND (lng <> 0 OR lat <> 0)
     QUALIFY row_number() OVER (PARTITION BY userid, part_type, part_month
                                ORDER BY days DESC, lng DESC, lat DESC) = 1
 )

@@ -54,6 +54,8 @@ def write_text(rows: DataFrame, feed: Feed, folder: str) -> None:
 
 def read_text_lines(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
     """The lines that ``write_text`` wrote, each with the day or month of its folder."""
+    if not any(name.startswith(f"{feed.period_field}=") for name in Location(spark, folder).names()):
+        return spark.createDataFrame([], f"{feed.period_field} string, line string")
     text = spark.read.schema(f"{LINE_SCHEMA}, {feed.period_field} string").text(folder)
     return text.select(feed.period_field, F.col("value").alias("line"))
 

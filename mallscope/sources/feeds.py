@@ -200,5 +200,5 @@ def _named_for(lines: DataFrame, period: str | None) -> DataFrame:
 
 
 def _with_file_names(text: DataFrame, folder: str) -> DataFrame:
-    below_folder = F.substr(F.col("_metadata.file_path"), F.lit(len(Location(text.sparkSession, folder).uri) + 2))
+    below_folder = F.substring_index("_metadata.file_path", f"{Location(text.sparkSession, folder).uri_path}/", -1)
     return text.select(below_folder.alias("file_name"), F.col("value").alias("line"))

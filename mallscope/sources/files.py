@@ -18,9 +18,9 @@ class Location:
         return Location(self._spark, f"{self.path}/{name}")
 
     @property
-    def uri(self) -> str:
-        """The absolute form in which Spark reports the paths of files."""
-        return self._system.makeQualified(self._hadoop_path).toUri().toString()
+    def uri_path(self) -> str:
+        """The absolute path without scheme and host, percent-encoded as Spark reports the paths of files."""
+        return self._system.makeQualified(self._hadoop_path).toUri().getRawPath().rstrip("/")
 
     def exists(self) -> bool:
         return self._system.exists(self._hadoop_path)

@@ -1,17 +1,56 @@
-"""Helpers for comparing results regardless of row order and floating-point noise."""
+"""Helpers for building small inputs, and for comparing results regardless of row order and floating-point noise."""
 
 from __future__ import annotations
 
 import math
 import os
+from datetime import datetime
 from pathlib import Path
 from typing import Any
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from mallscope.sources.tables import Table
 
 Rows = list[dict[str, Any]]
 
+# Phone numbers made up for the tests.
+ANN, BOB, CAT, DAN = (f"1200000000{digit}" for digit in "1234")
+
+
+def frame(spark: SparkSession, schema: Table | str, rows: list[dict | tuple], **defaults: Any) -> DataFrame:
+    """Rows given as tuples or dicts; the columns that a row leaves out take the defaults or null."""
+    struct = StructType.fromDDL(schema.ddl if isinstance(schema, Table) else schema)
+    named = [defaults | (row if isinstance(row, dict) else dict(zip(struct.names, row))) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
+def values(rows: DataFrame, *columns: str) -> list[Any]:
+    """The sorted values of one column, or the sorted tuples of several; nulls come first."""
+    found = [tuple(row) for row in rows.select(*columns).collect()]
+    found.sort(key=lambda row: [(value is not None, value) for value in row])
+    return [row[0] for row in found] if len(columns) == 1 else found
+
+
+def millis(clock: str, day: str = "20200101") -> int:
+    """A local time of the sample city as epoch milliseconds."""
+    return round(datetime.fromisoformat(f"{day}T{clock}+08:00").timestamp() * 1000)
+
+
+def file_states(folder: str | Path) -> dict[Path, int]:
+    """Every data file below a folder with its time of writing, to tell whether anything was rewritten."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("part-*")}
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it was really run."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
 
 def data_dir(scale: str) -> str:
     """One of the folders of sample tables."""
