@@ -109,7 +109,9 @@ PERIODS = Parameter(
 MONTHS = Parameter(
     "months", {"--months": {"required": True, "nargs": "+", "help": "yyyyMM"}}, lambda _, args: Months.of(args.months)
 )
-EXAMPLES = Parameter("examples", PERIODS.flags, lambda work, args: recommend.training_examples(work, _periods(work, args)))
+EXAMPLES = Parameter(
+    "examples", PERIODS.flags, lambda work, args: recommend.training_examples(work, _periods(work, args))
+)
 MALL = option("mall", "default: all mapped malls")
 FOLDER = option("folder", "where the files go", required=True)
 MODEL = option("model_folder", "where the forest is kept", required=True)
@@ -203,6 +205,7 @@ OTHER_LOADS = {
     ingest.load_residence: [RAW, delivered(feeds.RESIDENCE)],
     ingest.load_cell_register: [RAW, delivered(feeds.CELL_REGISTER)],
     ingest.load_mall_list: [RAW, delivered(feeds.MALL_LIST)],
+    ingest.load_places: [RAW, option("path", "a CSV file or a folder of them", required=True)],
     ingest.append_mall_cells: [RAW, delivered(feeds.MALL_CELLS), option("mall", "the mall's name", required=True)],
 }
 

@@ -74,7 +74,10 @@ def app_scores(daily: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
     peers = ["part_date", *APP]
     statistics = used.groupBy(*peers).agg(F.avg("volume").alias("mean"), deviation("volume").alias("std"))
-    score = clipped(F.try_divide(F.col("volume") - F.col("mean"), "std"), SCORE_BOUND) + SCORE_MIDDLE
+    standard = F.try_divide(F.col("volume") - F.col("mean"), "std")
+    if settings.reverse_extreme_app_scores:
+        standard = F.when(F.abs(standard) > SCORE_BOUND, -standard).otherwise(standard)
+    score = clipped(standard, SCORE_BOUND) + SCORE_MIDDLE
     compared = Lookup(statistics, peers).join(used)
     return compared.select(
         "userid", *APP, F.coalesce(*classes).alias("app_class"), score.alias("score"), "part_type", "part_date"

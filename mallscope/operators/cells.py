@@ -25,10 +25,9 @@ def match_cells_to_malls(
         .withColumn("store_id", F.dense_rank().over(Window.orderBy("store")))
         .select(F.explode("cells").alias("baseid"), "lng", "lat", "store", "store_id", "area", "dis")
     )
-    own = mapped_cells.where(F.col("mall") == settings.own_mall).withColumnRenamed("mall", "store").distinct()
-    return matched.unionByName(
-        own.withColumns({"store_id": F.lit(0), "area": F.lit(settings.own_area), "dis": F.lit(0.0)})
-    )
+    own = mapped_cells.where(F.col("mall") == settings.own_mall).withColumnRenamed("mall", "store")
+    own = own.withColumns({"store_id": F.lit(0), "area": F.lit(settings.own_area), "dis": F.lit(0.0)})
+    return matched.unionByName(own).distinct()
 
 
 def _nearest_mall(cells: DataFrame, malls: DataFrame, settings: Settings) -> DataFrame:

@@ -10,6 +10,7 @@ from mallscope.functions.numbers import denoised, growth
 from mallscope.operators.apps import NO_HOUR
 from mallscope.operators.cohorts import by_type
 from mallscope.periods import Periods
+from mallscope.settings import DEFAULTS, Settings
 
 USER_PERIOD = ["userid", "part_type", "period"]
 
@@ -20,6 +21,7 @@ def intention_portrait(
     preferences: DataFrame,
     active_hours: DataFrame,
     periods: Periods,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """One row per row of the weekly portraits, compared with the period before.
 
@@ -30,6 +32,9 @@ def intention_portrait(
         core_portrait.select(*visits, F.col("loyalty_cur").alias("activity")),
         prospect_portrait.select(*visits, F.col("act_w").alias("activity")),
     ).withColumn("period", _period_number("start_date", periods))
+    if settings.intention_by_weekly_total:
+        total = F.col("duration_w")
+        offline = offline.withColumns({"duration_avg_w": total, "duration_w": F.col("cnt_w") * total})
     online = (
         preferences.withColumn("period", _period_number("part_date", periods))
         .groupBy(*USER_PERIOD)

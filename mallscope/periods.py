@@ -47,6 +47,7 @@ class Months:
 
     @classmethod
     def of(cls, labels: Iterable[str]) -> Months:
+        """The given months, checked and in order."""
         return cls(tuple(sorted(set(labels), key=parse_month)))
 
     @property
@@ -81,6 +82,7 @@ class Days:
 
     @property
     def dates(self) -> list[date]:
+        """Every day, in order."""
         span = (self.first + timedelta(offset) for offset in range((self.last - self.first).days + 1))
         return [day for day in span if day not in self.gaps]
 
@@ -128,6 +130,7 @@ class Periods:
         return cls(parse_day(start), length=length, explicit_end=end is not None, preceded_by=previous)
 
     def each(self) -> list[Periods]:
+        """The periods one by one."""
         starts = (self.first + timedelta(number * self.length) for number in range(self.count))
         return [Periods(start, 1, self.length, self.explicit_end) for start in starts]
 
@@ -178,4 +181,20 @@ class Periods:
         return restrict(rows, self.days.scope).withColumns(self.bounds(self.number(as_date("part_date"))))
 
 
-Period = Days | Months | Periods
+@dataclass(frozen=True)
+class WithPrevious:
+    """Periods together with the one before them, for jobs that compare each period with the last."""
+
+    periods: Periods
+
+    @property
+    def days(self) -> Days:
+        """The days of all of them; the previous period need not border on the first."""
+        return Days.of(self.periods.previous.days.labels + self.periods.days.labels)
+
+    @property
+    def scope(self) -> Scope:
+        return {key: [*self.periods.previous.scope[key], *bounds] for key, bounds in self.periods.scope.items()}
+
+
+Period = Days | Months | Periods | WithPrevious

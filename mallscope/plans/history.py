@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,7 @@ class History(Workspace):
 
     @property
     def weeks(self) -> Periods:
+        """The weeks that hold the traces."""
         return self.days.weeks(self.settings.first_weekday)
 
     @property
@@ -67,6 +69,7 @@ class History(Workspace):
 
     @property
     def call_months(self) -> Months:
+        """The months with call records."""
         return Months.of(self._labels(tables.VOICE_BY_CELL))
 
     def folder(self, name: str) -> str:
@@ -75,11 +78,11 @@ class History(Workspace):
 
     def prepare(self, *wanted: Table) -> History:
         """Derive tables side by side, where the coming job would ask for them one after another."""
-        together(self.spark, *(lambda table=table: self.read(table) for table in wanted))
+        together(self.spark, *(partial(self.read, table) for table in wanted))
         return self
 
     def read(self, table: Table, period: Period | None = None, **partitions: Values) -> DataFrame:
-        if table not in PRODUCERS or (self.raw if table.raw else self.output).exists(table):
+        if table not in PRODUCERS or self.home_of(table).exists(table):
             return super().read(table, period, **partitions)
         return restrict(self._remember(table, lambda: self._derive(table)), scope_of(period, **partitions))
 
@@ -134,6 +137,7 @@ Producer = Callable[[_Draft], None]
 
 
 def _all_weeks(job: Callable[[Workspace, Periods], None], *inputs: Table) -> Producer:
+    """A weekly job over the whole history, with these of its inputs derived side by side first."""
     return lambda draft: job(draft, draft.history.prepare(*inputs).weeks)
 
 
@@ -142,6 +146,7 @@ def _staged_homes(draft: _Draft) -> None:
     draft.write(tables.RESIDENCE, feeds.RESIDENCE.parse(lines).where("problem IS NULL"))
 
 
+# The job that supplies each table when it is not stored.
 PRODUCERS: dict[Table, Producer] = {
     tables.RESIDENCE: _staged_homes,
     tables.MAIN_MALLS: places.main_malls,
@@ -170,7 +175,7 @@ PRODUCERS: dict[Table, Producer] = {
     tables.SOCIAL_DISTANCE: calls.social_distance,
     tables.SOCIAL_USER_PORTRAIT: calls.social_user_portrait,
     tables.SOCIAL_MUTUAL_PORTRAIT: calls.social_mutual_portrait,
-    tables.BASIC_INFO: personal.basic_info,
+    tables.BASIC_INFO: personal.monthly_basic_info,
     tables.BASIC_INFO_COHORT: personal.basic_info_cohort,
     tables.RESIDENCE_COHORT: personal.residence_cohort,
     tables.VIP_CLUSTERS: _all_weeks(recommend.cluster_members, *CLUSTER_INPUTS),

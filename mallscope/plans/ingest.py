@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mallscope.functions.parsing import compact_date
 from mallscope.periods import Days, parse_day, parse_month
+from mallscope.plans.workspace import scope_of
 from mallscope.sources import exports, feeds, tables
 from mallscope.sources.feeds import Feed
 from mallscope.sources.files import Location
@@ -59,20 +60,18 @@ def load_app_flow_as_month(warehouse: Warehouse, lines: DataFrame, month: str) -
 
 
 def load_residence(warehouse: Warehouse, lines: DataFrame) -> LoadReport:
-    """Replace the table of homes, and log how many days of observation they rest on."""
+    """Replace the table of homes, and its summary of rows and users per number of days seen there.
+
+    The summary's row with null ``days`` is the total.
+    """
     feed = feeds.RESIDENCE
     report = _load(warehouse, feed, feed.parse(lines), partial(warehouse.replace, feed.table))
-    for row in residence_summary(warehouse.read(feed.table)).orderBy("days").toLocalIterator():
-        group = "in all" if row.days is None else f"seen on {row.days} days"
-        log.info("homes %s: %d rows, %d users", group, row.row_cnt, row.user_cnt)
+    by_days = warehouse.read(feed.table).rollup("days")
+    summary = by_days.agg(F.count("*").alias("row_cnt"), F.count_distinct("userid").alias("user_cnt"))
+    warehouse.replace(tables.RESIDENCE_SUMMARY, summary)
     return report
 
 
-def residence_summary(homes: DataFrame) -> DataFrame:
-    """Rows and distinct users per number of days seen; the row with null ``days`` is the total."""
-    return homes.rollup("days").agg(F.count("*").alias("row_cnt"), F.count_distinct("userid").alias("user_cnt"))
-
-
 def load_cell_register(warehouse: Warehouse, lines: DataFrame) -> LoadReport:
     """Replace the table of cells with the register's distinct cells, positions and cities."""
     feed = feeds.CELL_REGISTER
@@ -80,11 +79,17 @@ def load_cell_register(warehouse: Warehouse, lines: DataFrame) -> LoadReport:
 
 
 def load_mall_list(warehouse: Warehouse, lines: DataFrame) -> LoadReport:
-    """Replace the prepared list of malls."""
+    """Replace the hand-checked list of malls."""
     feed = feeds.MALL_LIST
     return _load(warehouse, feed, feed.parse(lines), partial(warehouse.replace, feed.table))
 
 
+def load_places(warehouse: Warehouse, path: str) -> None:
+    """Replace the points of interest from standard CSV files without a header; unreadable values become null."""
+    places = warehouse.spark.read.csv(path, schema=tables.POI.ddl, escape='"')
+    warehouse.replace(tables.POI, places)
+
+
 def append_mall_cells(warehouse: Warehouse, lines: DataFrame, mall: str) -> LoadReport:
     """Add cells that were measured at a mall to the mapped cells. Jobs ignore a cell listed twice."""
     feed = feeds.MALL_CELLS
@@ -113,7 +118,7 @@ def consolidate_trace_days(warehouse: Warehouse, path_pattern: str, days: Days)
 
 def export_trace_text(warehouse: Warehouse, folder: str, days: Days | None = None) -> None:
     """Export traces as delimited text in the delivered layout, replacing the folder of each day."""
-    exports.write_text(warehouse.read(tables.SIGNAL_TRACE, days and days.scope), feeds.TRACE, folder)
+    exports.write_text(warehouse.read(tables.SIGNAL_TRACE, scope_of(days)), feeds.TRACE, folder)
 
 
 def _load(

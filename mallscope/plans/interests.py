@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
 from mallscope.operators import apps, intention
-from mallscope.periods import Days, Period, Periods
+from mallscope.periods import Days, Periods, WithPrevious
 from mallscope.plans.workspace import Workspace
 from mallscope.sources import tables
-from mallscope.sources.tables import Table
 
 USAGE_MODES = ("hourly", "daily", "both")
 
@@ -47,15 +44,13 @@ def app_preference_portrait(work: Workspace, days: Days) -> None:
 
 def intention_portrait(work: Workspace, periods: Periods) -> None:
     """Store the shopping-intention portrait, which compares each period with the one before."""
-
-    def both(table: Table, current: Period, previous: Period) -> DataFrame:
-        return work.read(table, current).unionByName(work.read(table, previous))
-
+    compared = WithPrevious(periods)
     portrait = intention.intention_portrait(
-        both(tables.VIP_PORTRAIT, periods, periods.previous),
-        both(tables.TARGET_PORTRAIT, periods, periods.previous),
-        both(tables.APP_PREFERENCE_PORTRAIT, periods.days, periods.previous.days),
+        work.read(tables.VIP_PORTRAIT, compared),
+        work.read(tables.TARGET_PORTRAIT, compared),
+        work.read(tables.APP_PREFERENCE_PORTRAIT, compared.days),
         work.read(tables.APP_ACTIVE_HOUR, periods),
         periods,
+        work.settings,
     )
     work.write(tables.INTENTION_PORTRAIT, portrait, periods)

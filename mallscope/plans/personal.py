@@ -12,17 +12,15 @@ from mallscope.sources import tables
 from mallscope.sources.exports import write_csv
 
 
-def basic_info(work: Workspace, snapshot: str | None = None) -> None:
-    """Store a month's personal details from the customer snapshot of that date.
-
-    Without a date, every month is stored from the snapshot of its first day.
-    """
-    if snapshot is None:
-        months, customers = None, work.read(tables.CUSTOMER_BASE).where(F.col("part_date").endswith("01"))
-    else:
-        months, customers = Months.of([snapshot[:6]]), work.read(tables.CUSTOMER_BASE, Days.parse(snapshot))
-    details = people.personal_details(work.read(tables.SUBSCRIBER, months), customers, work.settings)
-    work.write(tables.BASIC_INFO, details, months)
+def basic_info(work: Workspace, snapshot: str) -> None:
+    """Store a month's personal details from the customer snapshot of that date."""
+    _store_details(work, work.read(tables.CUSTOMER_BASE, Days.parse(snapshot)), Months.of([snapshot[:6]]))
+
+
+def monthly_basic_info(work: Workspace, months: Months | None = None) -> None:
+    """Store each month's personal details from the customer snapshot of its first day."""
+    snapshots = months and Days.of(f"{month}01" for month in months.labels)
+    _store_details(work, work.read(tables.CUSTOMER_BASE, snapshots).where(F.col("part_date").endswith("01")), months)
 
 
 def basic_info_cohort(work: Workspace, months: Months | None = None) -> None:
@@ -41,3 +39,8 @@ def export_located_sample(work: Workspace, folder: str, months: Months | None =
     """Export details and homes of all core customers and a random fifth of the prospects as CSV."""
     sample = people.located_sample(work.read(tables.BASIC_INFO_COHORT, months), work.read(tables.RESIDENCE))
     return write_csv(sample, folder)
+
+
+def _store_details(work: Workspace, customers: DataFrame, months: Months | None) -> None:
+    details = people.personal_details(work.read(tables.SUBSCRIBER, months), customers, work.settings)
+    work.write(tables.BASIC_INFO, details, months)

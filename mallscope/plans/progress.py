@@ -2,42 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from itertools import groupby
+import logging
+from collections.abc import Iterable, Sequence
 
 from mallscope.plans.workspace import Workspace
 
-STARTED, FINISHED = "started", "finished"
+log = logging.getLogger(__name__)
+
+OPEN, FINISHED = "open", "finished"
 
 
 class Progress:
     """One small file per day, week or month of a step. In a named rerun, only its own work counts."""
 
     def __init__(self, work: Workspace, step: str, rerun: str | None = None):
+        self._step = step
         self._folder = work.output.root / f"_progress/{step}"
         self._finished = f"{FINISHED} in rerun {rerun!r}" if rerun else FINISHED
 
-    def pending(self, labels: Sequence[str]) -> list[str]:
+    def begin(self, labels: Sequence[str]) -> list[str]:
+        """The periods that still need doing, for periods that are independent of one another."""
         noted = set(labels) & set(self._folder.names())
         done = {label for label in noted if (self._folder / label).read_text().startswith(self._finished)}
-        return [label for label in labels if label not in done]
+        pending = [label for label in labels if label not in done]
+        self.reopen(pending)
+        return pending
 
-    def pending_stretches(self, labels: Sequence[str], longest: int) -> Iterator[list[str]]:
-        """The pending labels in unbroken stretches, each of which one job can handle."""
-        if longest < 1:
+    def begin_in_order(self, labels: Sequence[str], per_step: int) -> list[list[str]]:
+        """All periods from the first unfinished one on, since each builds on those before, cut into steps."""
+        if per_step < 1:
             raise ValueError("a step must cover at least one period")
-        pending = set(self.pending(labels))
-        for is_pending, group in groupby(labels, pending.__contains__):
-            stretch = list(group) if is_pending else []
-            for start in range(0, len(stretch), longest):
-                yield stretch[start : start + longest]
-
-    @contextmanager
-    def working_on(self, labels: Sequence[str], complete: Callable[[str], bool] = lambda _: True) -> Iterator[None]:
-        """Take back any earlier finish before the work, and note a new one only if the work succeeds."""
+        pending = self.begin(labels)
+        remaining = list(labels[labels.index(pending[0]) :]) if pending else []
+        self.reopen(remaining)
+        return [remaining[start : start + per_step] for start in range(0, len(remaining), per_step)]
+
+    def reopen(self, labels: Iterable[str]) -> None:
+        """Take back a finish, because the stored rows are out of date or about to be replaced."""
         for label in set(labels) & set(self._folder.names()):
-            (self._folder / label).write_text(STARTED)
-        yield
-        for label in filter(complete, labels):
+            (self._folder / label).write_text(OPEN)
+
+    def finish(self, labels: Iterable[str]) -> None:
+        """Note that these periods' rows are stored in full."""
+        for label in labels:
             (self._folder / label).write_text(self._finished)
+            log.info("%s finished for %s", self._step, label)

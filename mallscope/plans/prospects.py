@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from mallscope.operators import activity, portraits, visits
 from mallscope.periods import Days, Periods, day_label
 from mallscope.plans.workspace import Workspace
+from mallscope.session import together
 from mallscope.sources import tables
 from mallscope.sources.scope import Between, restrict
 
@@ -51,8 +53,7 @@ def visit_weekly(work: Workspace, periods: Periods) -> None:
 
 def visit_summaries(work: Workspace, periods: Periods) -> None:
     """Store the blacklist, the daily and the weekly visits in one run."""
-    visit_blacklist(work, periods)
-    visit_daily(work, periods)
+    together(work.spark, partial(visit_blacklist, work, periods), partial(visit_daily, work, periods))
     visit_weekly(work, periods)
 
 

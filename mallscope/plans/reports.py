@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from mallscope.operators import apps, audits, footfall, market, models, people, social, spending, stays, visits, voice
 from mallscope.operators.pagerank import CallGraph
-from mallscope.periods import Days, Months, Periods
+from mallscope.periods import Days, Months, Periods, WithPrevious
 from mallscope.plans.workspace import Workspace
 from mallscope.sources import tables
 from mallscope.sources.model_store import load_model
@@ -110,8 +110,7 @@ def competitor_overlap(work: Workspace, periods: Periods | None = None) -> DataF
 
 def retention(work: Workspace, periods: Periods) -> DataFrame:
     """How many core customers are new, came back, stayed away or were lost."""
-    portrait = work.read(tables.VIP_PORTRAIT, periods).unionByName(work.read(tables.VIP_PORTRAIT, periods.previous))
-    return market.retention(portrait, periods)
+    return market.retention(work.read(tables.VIP_PORTRAIT, WithPrevious(periods)), periods)
 
 
 def catchment(work: Workspace, months: Months | None = None) -> DataFrame:

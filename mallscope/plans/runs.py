@@ -6,7 +6,6 @@ data or the settings have changed, give ``rerun`` a name: every step is then don
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
@@ -14,15 +13,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from mallscope.operators.social import PAGERANK_ITERATIONS
-from mallscope.periods import WEEK, Days, Months, Periods, day_label, parse_day
+from mallscope.periods import Days, Months, Periods, day_label, parse_day
 from mallscope.plans import calls, core_customers, ingest, interests, personal, places, prospects, recommend
 from mallscope.plans.progress import Progress
 from mallscope.plans.workspace import Workspace
 from mallscope.session import together
 from mallscope.sources import feeds, tables
+from mallscope.sources.tables import Table
 
-log = logging.getLogger(__name__)
-
+WEEKLY_STEP, INTERESTS_STEP = "weekly_portraits", "interests"
 APP_TABLES = (tables.APP_USAGE_HOURLY, tables.APP_USAGE_DAILY, tables.APP_PREFERENCE_PORTRAIT)
 SOCIAL_TABLES = (
     tables.VOICE_STATS,
@@ -49,7 +48,7 @@ def weekly_portraits(work: Workspace, days: Days, weeks_per_step: int = 1, rerun
         together(work.spark, partial(core_chain, work, weeks), partial(prospect_chain, work, weeks))
 
     _once(Progress(work, tables.CELL_MALL_MATCH.name, rerun), "all", match_cells)
-    _by_week(work, Progress(work, "weekly_portraits", rerun), days, weeks_per_step, both_chains)
+    _by_week(work, Progress(work, WEEKLY_STEP, rerun), days, weeks_per_step, both_chains)
 
 
 def app_backfill(work: Workspace, days: Days, days_per_step: int = 35, rerun: str | None = None) -> None:
@@ -57,19 +56,18 @@ def app_backfill(work: Workspace, days: Days, days_per_step: int = 35, rerun: st
     for table in APP_TABLES:
         work.output.create(table)
     progress = Progress(work, "app_backfill", rerun)
-    for labels in progress.pending_stretches(days.labels, days_per_step):
-        with progress.working_on(labels):
-            interests.app_usage(work, Days.of(labels))
-            interests.app_preference_portrait(work, Days.of(labels))
-        log.info("app tables stored for %s to %s", labels[0], labels[-1])
+    for labels in progress.begin_in_order(days.labels, days_per_step):
+        interests.app_usage(work, Days.of(labels))
+        interests.app_preference_portrait(work, Days.of(labels))
+        progress.finish(labels)
 
 
 def call_circles(work: Workspace, months: Months, rerun: str | None = None) -> None:
     """The first half of the social chain: call totals and the cleaned call pairs."""
     for table in SOCIAL_TABLES:
         work.output.create(table)
-    _by_month(work, calls.voice_stats, months, rerun)
-    _by_month(work, calls.call_circle, months, rerun)
+    _by_month(work, tables.VOICE_STATS, calls.voice_stats, months, rerun)
+    _by_month(work, tables.CALL_CIRCLE, calls.call_circle, months, rerun)
 
 
 def monthly_social(
@@ -78,12 +76,12 @@ def monthly_social(
     """Build the social chain from call records to both social portraits, reusing finished tables."""
 
     def influence() -> None:
-        _by_month(work, calls.social_pagerank, months, rerun, iterations=iterations)
-        _by_month(work, calls.social_user_portrait, months, rerun)
+        _by_month(work, tables.SOCIAL_PAGERANK, partial(calls.social_pagerank, iterations=iterations), months, rerun)
+        _by_month(work, tables.SOCIAL_USER_PORTRAIT, calls.social_user_portrait, months, rerun)
 
     def closeness() -> None:
-        _by_month(work, calls.social_distance, months, rerun)
-        _by_month(work, calls.social_mutual_portrait, months, rerun)
+        _by_month(work, tables.SOCIAL_DISTANCE, calls.social_distance, months, rerun)
+        _by_month(work, tables.SOCIAL_MUTUAL_PORTRAIT, calls.social_mutual_portrait, months, rerun)
 
     call_circles(work, months, rerun)
     together(work.spark, influence, closeness)
@@ -98,14 +96,12 @@ def recommendation(work: Workspace, days: Days, weeks_per_step: int = 8, rerun:
 
     def behaviour() -> None:
         weekly_portraits(work, days, weeks_per_step, rerun)
-        _by_week(work, Progress(work, "interests", rerun), days, weeks_per_step, partial(interest_chain, work))
+        _by_week(work, Progress(work, INTERESTS_STEP, rerun), days, weeks_per_step, partial(interest_chain, work))
 
     def background() -> None:
         call_circles(work, weeks.months, rerun)
-        _by_month(work, calls.social_distance, weeks.months, rerun)
-        for month in weeks.months.labels:
-            job = partial(personal.basic_info, work, f"{month}01")
-            _once(Progress(work, tables.BASIC_INFO.name, rerun), month, job)
+        _by_month(work, tables.SOCIAL_DISTANCE, calls.social_distance, weeks.months, rerun)
+        _by_month(work, tables.BASIC_INFO, personal.monthly_basic_info, weeks.months, rerun)
 
     def describe() -> None:
         recommend.vip_clusters(work, weeks)
@@ -134,6 +130,7 @@ def refresh_core_portrait(work: Workspace, lines: DataFrame) -> None:
 
     The daily tables are redone for those days, the weekly visitors for their weeks, and the portrait from
     the first of these weeks on, because loyalty carries forward. Earlier weeks' files are not touched.
+    These weeks also count as unfinished again, so that the next weekly run updates the other chains.
     """
     delivered = Days.of(ingest.load_dated_feed(work.raw, feeds.TRACE, lines).periods)
     if not delivered.labels:
@@ -148,8 +145,10 @@ def refresh_core_portrait(work: Workspace, lines: DataFrame) -> None:
     stored_ends = [partition.values["end_date"] for partition in work.output.partitions(tables.VIP_PORTRAIT)]
     unbuilt_from = parse_day(max(stored_ends)) + timedelta(1) if stored_ends else delivered.first
     last_day = max(work.raw.periods(tables.SIGNAL_TRACE))
-    outdated = Days(min(delivered.first, unbuilt_from), parse_day(last_day))
-    core_customers.vip_portrait(work, outdated.weeks(work.settings.first_weekday))
+    outdated = Days(min(delivered.first, unbuilt_from), parse_day(last_day)).weeks(work.settings.first_weekday)
+    core_customers.vip_portrait(work, outdated)
+    for step in (WEEKLY_STEP, INTERESTS_STEP):
+        Progress(work, step).reopen(week.start_date for week in outdated.each())
 
 
 def core_chain(work: Workspace, weeks: Periods) -> None:
@@ -187,25 +186,27 @@ def _range_label(days: Days) -> str:
 
 
 def _once(progress: Progress, label: str, action: Callable[[], None]) -> None:
-    if progress.pending([label]):
-        with progress.working_on([label]):
-            action()
+    if progress.begin([label]):
+        action()
+        progress.finish([label])
 
 
 def _by_week(
     work: Workspace, progress: Progress, days: Days, weeks_per_step: int, action: Callable[[Periods], None]
 ) -> None:
-    def complete(start: str) -> bool:
-        return (days.last - parse_day(start)).days >= WEEK - 1
-
     weeks = days.weeks(work.settings.first_weekday)
-    for starts in progress.pending_stretches([week.start_date for week in weeks.each()], weeks_per_step):
-        with progress.working_on(starts, complete):
-            action(Periods(parse_day(starts[0]), count=len(starts)))
+    for starts in progress.begin_in_order([week.start_date for week in weeks.each()], weeks_per_step):
+        step = Periods(parse_day(starts[0]), count=len(starts))
+        action(step)
+        progress.finish(week.start_date for week in step.each() if week.days.last <= days.last)
 
 
-def _by_month(work: Workspace, job: Callable[..., None], months: Months, rerun: str | None, **options: int) -> None:
-    progress = Progress(work, job.__name__, rerun)
-    if pending := progress.pending(months.labels):
-        with progress.working_on(pending):
-            job(work, Months.of(pending), **options)
+def _by_month(
+    work: Workspace, table: Table, job: Callable[[Workspace, Months], None], months: Months, rerun: str | None
+) -> None:
+    """A month that yields no rows stays unfinished, because its input has probably not been delivered yet."""
+    progress = Progress(work, table.name, rerun)
+    if pending := progress.begin(months.labels):
+        job(work, Months.of(pending))
+        stored = work.output.partitions(table, Months.of(pending).scope)
+        progress.finish({partition.values["part_month"] for partition in stored})

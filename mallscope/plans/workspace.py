@@ -19,8 +19,12 @@ Values = str | Sequence[str] | Between | None
 
 
 def scope_of(period: Period | None, **partitions: Values) -> Scope:
-    limits = {name: [values] if isinstance(values, str) else values for name, values in partitions.items()}
-    return {**(period.scope if period else {}), **{name: v for name, v in limits.items() if v is not None}}
+    """The partitions of a period, narrowed by the values given for other partition columns."""
+    scope = dict(period.scope) if period else {}
+    for column, values in partitions.items():
+        if values is not None:
+            scope[column] = [values] if isinstance(values, str) else values
+    return scope
 
 
 class Workspace:
@@ -35,9 +39,13 @@ class Workspace:
         self.output = Warehouse(spark, output_folder)
         self.settings = settings
 
+    def home_of(self, table: Table) -> Warehouse:
+        """The warehouse in which a table is kept."""
+        return self.raw if table.raw else self.output
+
     def read(self, table: Table, period: Period | None = None, **partitions: Values) -> DataFrame:
         """Rows of a table that must be there."""
-        return (self.raw if table.raw else self.output).read(table, scope_of(period, **partitions))
+        return self.home_of(table).read(table, scope_of(period, **partitions))
 
     def read_if_stored(self, table: Table, period: Period | None = None, **partitions: Values) -> DataFrame | None:
         """Results of earlier periods that a job continues from, or None on a first run."""
@@ -54,12 +62,18 @@ class Workspace:
 
     def write(self, table: Table, rows: DataFrame, period: Period | None = None, **partitions: Values) -> None:
         """Make ``rows`` the content of the named partitions, creating the table if it is missing."""
-        single_day = isinstance(period, Days) and period.first == period.last
-        if "part_date" in table.partition_by and not single_day:
-            # Otherwise every task would leave a small file in every day. A large day is split again.
+        if "part_date" in table.partition_by:
+            # Otherwise every task would leave a small file in every day. Spark splits a large day again.
             rows = rows.hint("rebalance", *table.partition_by)
         self.output.replace(table, rows, scope_of(period, **partitions))
 
+    def create_views(self) -> list[str]:
+        """Make every stored table a temporary view for ``spark.sql``, and return their names."""
+        stored = [table for table in tables.ALL if self.home_of(table).exists(table)]
+        for table in stored:
+            self.read(table).createOrReplaceTempView(table.name)
+        return [table.name for table in stored]
+
     def weekly_cohorts(self, **partitions: Values) -> DataFrame:
         """Who is listed in which weekly portrait."""
         return cohorts.weekly_cohorts(

@@ -12,7 +12,7 @@ from mallscope.sources import tables
 def basic_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """One monthly record of personal details per local number, from its newest account and its customer."""
     history = History(spark, data_dir)
-    personal.basic_info(history)
+    personal.monthly_basic_info(history)
     return history.read(tables.BASIC_INFO)
 
 

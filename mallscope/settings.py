@@ -66,6 +66,10 @@ class Settings:
 
     # Apps and calls.
     app_classes: Mapping[str, Sequence[str]] = field(default_factory=APP_CLASSES.copy)
+    # Score traffic beyond two deviations at the opposite end of the scale instead of the nearer one.
+    reverse_extreme_app_scores: bool = False
+    # In the intention portrait, count the week's whole time at malls as the length of each of its visits.
+    intention_by_weekly_total: bool = False
     outlier_deviations: float = 3.0
 
     # Clusters of core customers. Each age band ends at one of the given ages.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -25,11 +27,15 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._hadoop_path)
 
-    def names(self) -> list[str]:
-        """The entries of a folder; none if it is missing."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._hadoop_path))
+    def names(self) -> Iterator[str]:
+        """The entries of a folder, or a file's own name; none if it is missing."""
+        if self.exists():
+            for entry in self._system.listStatus(self._hadoop_path):
+                yield entry.getPath().getName()
+
+    def any_content(self) -> str | None:
+        """One entry that Spark would read, without going through what may be very many."""
+        return next((name for name in self.names() if not name.startswith(("_", "."))), None)
 
     def size(self) -> int:
         """The bytes of all files at or below this location."""
@@ -39,6 +45,7 @@ class Location:
         self._system.mkdirs(self._hadoop_path)
 
     def read_text(self) -> str:
+        """The content of a small file."""
         stream = self._system.open(self._hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -46,6 +53,7 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Create or overwrite a small file, with any missing folders above it."""
         stream = self._system.create(self._hadoop_path, True)
         try:
             stream.write(text.encode())

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +26,11 @@ class Between:
 
 
 Scope = Mapping[str, Sequence[str] | Between]
+EVERYTHING: Scope = MappingProxyType({})
 
 
 def columns_of(scope: Scope) -> set[str]:
+    """The partition columns that a scope limits."""
     return {column for key in scope for column in key.split("/")}
 
 

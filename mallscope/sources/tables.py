@@ -22,6 +22,7 @@ class Table:
 
     @cached_property
     def types(self) -> dict[str, str]:
+        """Each column's type, in the table's order."""
         return dict(column.split(" ", 1) for column in self.ddl.split(", "))
 
     @property
@@ -33,6 +34,7 @@ class Table:
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in self.types.items()))
 
     def empty(self, spark: SparkSession) -> DataFrame:
+        """No rows, in a form that the optimiser recognises and removes from joins and unions."""
         nulls = (f"CAST(NULL AS {kind}) `{name}`" for name, kind in self.types.items())
         return spark.range(1).selectExpr(*nulls).limit(0)
 
@@ -132,12 +134,14 @@ SMS_SETTLEMENT = Table(
 )
 BANK_SMS = Table("bank_sms", "msg_id bigint, userid string, ts timestamp_ntz, msg string", raw=True)
 RESIDENCE = Table("residence", "userid string, lng double, lat double, days int", raw=True)
+RESIDENCE_SUMMARY = Table("residence_summary", "days int, row_cnt bigint, user_cnt bigint", raw=True)
 CELL_INFO = Table("cell_info", "baseid string, lng double, lat double, city string", raw=True)
 MALL_CELL_INFO = Table("mall_cell_info", "mall string, baseid string, lng double, lat double", raw=True)
 _PLACE = "store string, labels string, addr string, lng double, lat double, lnum int"
 POI = Table("poi", _PLACE, raw=True)
 MALLS = Table("malls", _PLACE, raw=True)
-MALL_LIST = Table("mall_list", f"{_PLACE}, label2 string, label3 string, area string", raw=True)
+# The same table as it is loaded. Jobs read it through MALLS, because a list may lack the last three columns.
+MALL_LIST = Table("malls", f"{_PLACE}, label2 string, label3 string, area string", raw=True)
 FEED_LINES = Table("feed_lines", "feed string, file_name string, line_no bigint, line string", raw=True)
 QUARANTINE = Table(
     "quarantine",
@@ -377,3 +381,5 @@ LIVE_APP_USAGE = Table("live_app_usage", APP_USAGE_HOURLY.ddl, BY_DAY)
 LIVE_SMS_SPEND = Table(
     "live_sms_spend", "userid string, part_date string, payment_cnt bigint, amount_sum decimal(28,2)", BY_DAY
 )
+
+ALL = [table for table in list(globals().values()) if isinstance(table, Table) and table is not MALL_LIST]

@@ -9,13 +9,13 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from mallscope.sources.files import Location
-from mallscope.sources.scope import Scope, admits, columns_of, restrict
+from mallscope.sources.scope import EVERYTHING, Scope, admits, columns_of, restrict
 from mallscope.sources.tables import Table
 
-# Spark files empty text under this name, and reads it back as null.
+# Spark files empty text under this name, and reads it back as null. Only a mall's name can be empty.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The commit log of a streaming file sink. Readers ignore any file that it does not list.
-STREAM_LOG = "_spark_metadata"
+_STREAM_LOG = "_spark_metadata"
 
 
 class MissingTableError(FileNotFoundError):
@@ -24,6 +24,8 @@ class MissingTableError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Partition:
+    """A partition's folder, and the column values that its path stands for."""
+
     path: str
     values: dict[str, str]
 
@@ -36,63 +38,71 @@ class Warehouse:
         self.root = Location(spark, root)
 
     def location(self, table: Table) -> Location:
+        """Where the table is, or would be."""
         return self.root / f"{table.name}.parquet"
 
     def exists(self, table: Table) -> bool:
+        """Whether the table is there, even if it has no rows."""
         return self.location(table).exists()
 
+    def is_streamed(self, table: Table) -> bool:
+        """Whether a streaming file sink owns the table."""
+        return (self.location(table) / _STREAM_LOG).exists()
+
     def create(self, table: Table) -> None:
         """Create the table, empty, if it is missing."""
         if not self.exists(table):
             self.location(table).make_folder()
 
-    def partitions(self, table: Table, scope: Scope | None = None, depth: int | None = None) -> list[Partition]:
+    def partitions(self, table: Table, scope: Scope = EVERYTHING, depth: int | None = None) -> list[Partition]:
         """The stored partitions in a scope, down to ``depth`` levels. Folders outside it are not opened."""
+        if not self._is_divided(table):
+            return []
         found = [Partition(self.location(table).path, {})]
         for column in table.partition_by[:depth]:
             children = (child for parent in found for child in self._children(parent, column))
-            found = [child for child in children if admits(scope or {}, child.values)]
+            found = [child for child in children if admits(scope, child.values)]
         return found
 
     def periods(self, table: Table) -> list[str]:
         """The days or months that a raw table holds: from its folders' names, or else from its rows."""
         (column,) = table.partition_by
         named = [partition.values[column] for partition in self.partitions(table)]
-        return named or sorted(label for (label,) in self.read(table).select(column).distinct().collect())
+        return sorted(named or (label for (label,) in self.read(table).select(column).distinct().collect()))
 
-    def read(self, table: Table, scope: Scope | None = None) -> DataFrame:
+    def read(self, table: Table, scope: Scope = EVERYTHING) -> DataFrame:
         """The table's rows in a scope. Only that scope's files are listed, however long the history is."""
         location = self.location(table)
         if not location.exists():
             raise MissingTableError(f"there is no table {table.name} in {self.root.path}")
-        entries = location.names()
         reader = self.spark.read.schema(table.ddl)
-        paths = [location.path] if entries else []
-        levels = [level for level, name in enumerate(table.partition_by, 1) if name in columns_of(scope or {})]
-        if levels and STREAM_LOG not in entries and not _data_files(entries):
+        levels = [level for level, column in enumerate(table.partition_by, 1) if column in columns_of(scope)]
+        if levels and self._is_divided(table):
             reader = reader.option("basePath", location.path)
-            paths = [_escape_glob(partition.path) for partition in self.partitions(table, scope, max(levels))]
+            paths = [partition.path for partition in self.partitions(table, scope, max(levels))]
+        else:
+            paths = [location.path] if location.any_content() else []
         if not paths:
             return table.empty(self.spark)
-        rows = reader.parquet(*paths).select(*table.columns)
+        rows = reader.parquet(*map(_escape_glob, paths)).selectExpr(*table.columns)
         if "part_mall" in table.partition_by:
             rows = rows.fillna("", "part_mall")
-        return restrict(rows, scope or {})
+        return restrict(rows, scope)
 
-    def replace(self, table: Table, rows: DataFrame, scope: Scope | None = None) -> None:
-        """Make ``rows`` the whole content of a scope, or of the table if no scope is given.
+    def replace(self, table: Table, rows: DataFrame, scope: Scope = EVERYTHING) -> None:
+        """Make ``rows`` the whole content of a scope.
 
         Spark only overwrites partitions that receive rows. One that had rows and now gets none would
-        keep its stale ones, so it is overwritten with no rows.
+        keep its stale ones, so it is overwritten with no rows. It is known by a file that is still there.
         """
         if not table.partition_by:
             table.conform(rows).write.mode("overwrite").parquet(self.location(table).path)
             return
         folders = [Location(self.spark, partition.path) for partition in self.partitions(table, scope)]
-        files_before = [folder.names() for folder in folders]
+        old_files = [folder.any_content() for folder in folders]
         self.overwrite_partitions(table, rows)
-        for folder, files in zip(folders, files_before):
-            if folder.names() == files:
+        for folder, old_file in zip(folders, old_files):
+            if old_file and (folder / old_file).exists():
                 table.empty(self.spark).drop(*table.partition_by).write.mode("overwrite").parquet(folder.path)
 
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
@@ -101,17 +111,22 @@ class Warehouse:
         The new files are staged and only moved into place once every task has succeeded, so a stopped job
         leaves no half-written partition, and running it again is always safe.
         """
-        location = self.location(table)
-        entries = location.names()
-        if STREAM_LOG in entries or _data_files(entries):
-            raise ValueError(f"{location.path} is not a batch table divided by {', '.join(table.partition_by)}")
+        path = self.location(table).path
+        if not self._is_divided(table):
+            raise ValueError(f"{path} is not a batch table divided by {', '.join(table.partition_by)}")
         writer = table.conform(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*table.partition_by).parquet(location.path)
+        writer.partitionBy(*table.partition_by).parquet(path)
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows and keep those that are there. Unlike replacing, this must not be repeated."""
         writer = table.conform(rows).write.mode("append").partitionBy(*table.partition_by)
         writer.parquet(self.location(table).path)
 
+    def _is_divided(self, table: Table) -> bool:
+        """Whether the table's rows, if it has any, lie in partition folders that can be handled one by one."""
+        entry = self.location(table).any_content()
+        return (entry is None or "=" in entry) and not self.is_streamed(table)
+
     def _children(self, parent: Partition, column: str) -> list[Partition]:
         children = []
         for name in Location(self.spark, parent.path).names():
@@ -123,8 +138,4 @@ class Warehouse:
 
 
 def _escape_glob(path: str) -> str:
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
-
-
-def _data_files(entries: list[str]) -> list[str]:
-    return [name for name in entries if "=" not in name and not name.startswith(("_", "."))]
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)

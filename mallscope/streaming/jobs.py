@@ -18,7 +18,7 @@ from mallscope.plans.workspace import Workspace
 from mallscope.sources import feeds, tables
 from mallscope.sources.scratch import materialize
 from mallscope.sources.tables import Table
-from mallscope.sources.warehouse import STREAM_LOG, Warehouse
+from mallscope.sources.warehouse import Warehouse
 from mallscope.streaming.live_table import LiveTable, start, state_folder
 
 
@@ -28,8 +28,7 @@ def ingest_traces(warehouse: Warehouse, lines: DataFrame, interval: str | None =
     The file sink's commit log makes each line count exactly once. It would also hide rows that a batch
     job wrote, so the table must be this stream's own.
     """
-    entries = warehouse.location(tables.SIGNAL_TRACE).names()
-    if entries and STREAM_LOG not in entries:
+    if warehouse.location(tables.SIGNAL_TRACE).any_content() and not warehouse.is_streamed(tables.SIGNAL_TRACE):
         raise ValueError(f"the trace table in {warehouse.root.path} is filled by batch loads")
 
     def append(rows: DataFrame, table: Table) -> StreamingQuery:

@@ -115,8 +115,7 @@ def test_homes_are_stripped_and_summarised(warehouse, deliver):
     lines = [" u\t| 126.5 |45.8|\t3|surplus", "u|126.6|45.7|3", "v|126.6|45.7|5", "w|east|45.7|3", "w|1|2"]
     ingest.load_residence(warehouse, deliver(homes=lines))
     assert stored(warehouse, tables.RESIDENCE) == [("u", 126.5, 45.8, 3), ("u", 126.6, 45.7, 3), ("v", 126.6, 45.7, 5)]
-    summary = ingest.residence_summary(warehouse.read(tables.RESIDENCE))
-    assert values(summary, "days", "row_cnt", "user_cnt") == [(None, 3, 2), (3, 2, 1), (5, 1, 1)]
+    assert stored(warehouse, tables.RESIDENCE_SUMMARY) == [(None, 3, 2), (3, 2, 1), (5, 1, 1)]
 
 
 def test_the_cell_register_gives_distinct_cells(warehouse, deliver):
@@ -129,6 +128,13 @@ def test_the_mall_list_drops_its_header(warehouse, deliver):
     lines = [",".join(tables.MALL_LIST.columns), "商城,a;b,,126.5,45.8,1,b,c,中心"]
     ingest.load_mall_list(warehouse, deliver(malls=lines))
     assert stored(warehouse, tables.MALL_LIST) == [("商城", "a;b", "", 126.5, 45.8, 1, "b", "c", "中心")]
+    assert stored(warehouse, tables.MALLS) == [("商城", "a;b", "", 126.5, 45.8, 1)]
+
+
+def test_points_of_interest_come_as_quoted_csv(warehouse, tmp_path):
+    (tmp_path / "places.csv").write_text('"A ""B"", C",a;b,[],126.5,north,1\n')
+    ingest.load_places(warehouse, str(tmp_path / "places.csv"))
+    assert stored(warehouse, tables.POI) == [('A "B", C', "a;b", "[]", 126.5, None, 1)]
 
 
 def test_measured_cells_are_appended_without_their_byte_order_mark(spark, warehouse, deliver):

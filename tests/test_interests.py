@@ -2,9 +2,11 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from mallscope.operators import apps, intention, spending
 from mallscope.periods import Days, Periods
+from mallscope.settings import Settings
 from mallscope.sources import tables
 from tests.support import ANN, BOB, frame, values
 
@@ -35,7 +37,11 @@ def test_the_busiest_hour_counts_phone_apps_only_and_prefers_the_earlier(spark):
 def test_app_scores_rise_with_traffic_and_stop_at_one_and_five(spark):
     rows = [{"flow": flow} for flow in [1, *[1000] * 20, 1_000_000, 0, None]]
     rows += [{"flow": 5, "appid": "C968"}, {"flow": 5, "appid": "c874"}, {"flow": 5, "appname": None}]
-    scores = apps.app_scores(frame(spark, tables.APP_USAGE_DAILY, rows, **USAGE))
+    daily = frame(spark, tables.APP_USAGE_DAILY, rows, **USAGE).withColumn("userid", F.col("flow"))
+    scores = apps.app_scores(daily)
+    reversed_scores = apps.app_scores(daily, Settings(reverse_extreme_app_scores=True))
+    assert values(scores.where("score IN (1, 5)"), "userid", "score") == [(1, 1), (1_000_000, 5)]
+    assert values(reversed_scores.where("score IN (1, 5)"), "userid", "score") == [(1, 5), (1_000_000, 1)]
     assert values(scores.where("app_class = 'shop'"), "score") == pytest.approx([1, *[3] * 20, 5])
     assert values(scores.where("app_class <> 'shop'"), "app_class", "score") == [("fin", None)]
 
@@ -71,6 +77,19 @@ def test_intention_can_be_compared_with_any_earlier_period(spark):
     ]
 
 
+def test_intention_can_go_by_weekly_totals(spark):
+    weeks = [("20200101", 1, 60, 60), ("20200108", 3, 90, 30)]
+    rows = [dict(zip(("start_date", "cnt_w", "duration_w", "duration_avg_w"), week)) for week in weeks]
+    others = (tables.TARGET_PORTRAIT, tables.APP_PREFERENCE_PORTRAIT, tables.APP_ACTIVE_HOUR)
+    portrait = intention.intention_portrait(
+        frame(spark, tables.VIP_PORTRAIT, rows, userid=ANN),
+        *(table.empty(spark) for table in others),
+        Periods.parse("20200108"),
+        Settings(intention_by_weekly_total=True),
+    )
+    assert values(portrait, "visit_avg", "visit_incr") == [(90, 3.5)]
+
+
 def test_payment_notices_give_their_bank_and_first_amount(spark):
     # These bank messages are made up for the test.
     expected = {

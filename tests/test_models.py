@@ -40,6 +40,45 @@ def test_missing_ages_are_filled_from_both_neighbours_across_bands(spark):
     assert values(ages, "age", "cid", "age_sim") == list(zip(range(18, 29), [2] * 8 + [4] * 3, [*first_band, 0, 0, 1]))
 
 
+def test_examples_take_two_negatives_per_contact_and_balance_each_week(spark):
+    closeness = {"e": 0.9, "d": 0.1, "c": 0.0, "a": 0.0, "b": 0.0}
+    rows = [{"userid": user, "social_sim": sim, "part_type": "target"} for user, sim in closeness.items()]
+    rows += [{"userid": "e"}, {"userid": "e", "start_date": "20200108", "end_date": "20200114"}]
+    labelled = models.training_examples(frame(spark, tables.FEATURES, rows, part_type="vip", social_sim=0.5, **WEEK))
+    assert values(labelled, "start_date", "label", "userid", "copies", "shop_dis") == [
+        *(("20200101", 0, user, 1, 0.0) for user in "abde"),
+        ("20200101", 1, "e", 4, 0.0),
+        ("20200108", 1, "e", 1, 0.0),
+    ]
+
+
+def test_both_models_find_a_planted_rule_and_ignore_constant_features(spark):
+    # A tree stops growing when the three features it draws are all constant, so several carry the rule.
+    telling = ["act_weekday_dis", "act_weekend_dis", "mall_sim"]
+    rows = [
+        {"userid": str(n), "part_type": "target" if n % 8 else "vip"}
+        | {name: (n % 8 == 0) + n % (5 + 2 * place) / 10 for place, name in enumerate(telling)}
+        for n in range(800)
+    ]
+    # All other features are null or, but for floating-point noise, constant.
+    planted = frame(spark, tables.FEATURES, rows, cid=1, social_sim=0.5, **WEEK)
+    labelled = models.training_examples(planted.withColumn("age_sim", 0.3 + F.col("mall_sim") * 1e-15))
+    forest, logistic = recommend.train_forest(labelled), recommend.train_logistic(labelled)
+    assert forest.evaluation.first().f1 == 1.0
+    assert logistic.evaluation.first().accuracy > 0.9
+    assert values(models.feature_importance(spark, forest.model).where("importance > 0"), "feature") == telling
+    weights = models.logistic_weights(logistic.model)
+    assert [name for name in FEATURES if weights[name]] == telling
+
+
+def test_the_campaign_list_leaves_out_that_weeks_customers_and_breaks_ties_by_user(spark):
+    scored = frame(spark, tables.RECOMMENDATIONS, [("a", 0.9), ("c", 0.5), ("b", 0.5), ("d", 0.7)], **WEEK)
+    customers = frame(spark, tables.VIP_PORTRAIT, [("a",), {"userid": "d", "start_date": "20200108"}], **WEEK)
+    details = frame(spark, "userid string, part_month string, age int", [("b", "202001", 30), ("c", "202002", 40)])
+    listed = models.campaign_list(scored, customers, details)
+    assert values(listed, "campaign_rank", "userid", "age") == [(1, "d", None), (2, "b", 30), (3, "c", None)]
+
+
 def test_examples_match_their_sql_and_a_fifth_of_the_users_is_held_out(examples, sample_db):
     assert_same_rows(examples.drop("split"), sql_rows(sample_db, statement("labelled_examples")))
     splits = set(values(examples, "userid", "split"))

@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 from mallscope.operators import market, people
 from mallscope.queries import personal
 from mallscope.queries.sql import statement
@@ -30,6 +32,14 @@ def test_catchment_goes_by_the_most_seen_home_that_is_a_real_position(spark):
     assert values(rings, "from_km", "user_cnt") == [(0, 1), (2, 1)]
 
 
+def test_copies_of_a_home_are_drawn_independently(spark):
+    users = [{"userid": ANN, "part_type": "vip"}, {"userid": ANN, "part_type": "target"}, {"userid": BOB}]
+    details = frame(spark, tables.BASIC_INFO_COHORT, users, part_type="vip")
+    homes = frame(spark, tables.RESIDENCE, [(ANN, 1, 2, 3)] * 1000 + [(None, 1, 2, 3)])
+    drawn = Counter(values(people.located_sample(details, homes), "part_type"))
+    assert drawn == {"vip": 1000, "target": pytest.approx(200, abs=60)}
+
+
 def test_the_located_sample_has_all_core_customers_and_a_fifth_of_the_prospects(spark, sample_dir, sample_db):
     def of_type(rows, part_type):
         return Counter(tuple(row.values()) for row in rows if row["part_type"] == part_type)

@@ -1,5 +1,10 @@
+import itertools
+import math
+import random
+
 from mallscope.operators import catalogue, cells
 from mallscope.queries import places
+from mallscope.queries.sql import statement
 from mallscope.sources import tables
 from tests.support import assert_same_rows, frame, sql_rows, values
 
@@ -52,15 +57,27 @@ def test_entries_of_one_mall_merge_and_branches_stay_apart(spark):
 
 
 def test_the_cleaned_mall_list_has_every_named_mall_of_the_sample_once(spark, sample_dir, sample_db):
-    expected = sql_rows(
-        sample_db,
-        """SELECT DISTINCT trim(store) AS store, lng, lat FROM poi
-           WHERE regexp_matches(labels, '^ *购物服务;商场($|[;|])') AND trim(store) NOT LIKE '%商行%'
-             AND lng IS NOT NULL AND lat IS NOT NULL""",
-    )
+    expected = sql_rows(sample_db, statement("named_malls"))
     assert_same_rows(places.mall_list_cleanup(spark, sample_dir).select("store", "lng", "lat"), expected)
 
 
+def test_merged_malls_hold_up_against_all_pairwise_distances(spark):
+    draw = random.Random(3)
+    entries = [(draw.choice("aab"), 126.6 + draw.random() / 10, 45.7 + draw.random() / 15) for _ in range(300)]
+    poi = listed(spark, *(dict(zip(("store", "lng", "lat"), entry)) for entry in entries))
+    kept = values(catalogue.distinct_malls(poi), "store", "lng", "lat")
+
+    def within(metres, a, b):
+        return a[0] == b[0] and math.hypot((a[1] - b[1]) * 77521, (a[2] - b[2]) * 111195) <= metres
+
+    assert not any(within(300, *pair) for pair in itertools.combinations(kept, 2))
+    # Every entry leads to a kept one in hops no longer than the diagonal of a grid square.
+    reached = set(kept)
+    while more := {a for a in set(entries) - reached if any(within(425, a, b) for b in reached)}:
+        reached |= more
+    assert reached == set(entries)
+
+
 def matched(spark, malls, cell_rows, mapped=()):
     return cells.match_cells_to_malls(
         frame(spark, tables.CELL_INFO, cell_rows, city="2301"),
@@ -86,6 +103,11 @@ def test_the_radius_shrinks_as_closer_sites_are_found(spark):
     assert {sites: [dis for store, dis in found if store == str(sites)] for sites in kept_of} == kept_of
 
 
+def test_sites_are_ordered_by_true_distance_but_held_to_the_radius_by_the_rounded_one(spark):
+    cell_rows = [("nearer", 126.6, 45.75 + 180.001 * METRE), ("farther", 126.6, 45.75 - 180.003 * METRE)]
+    assert values(matched(spark, [("mall", 126.6, 45.75)], cell_rows), "baseid", "dis") == [("nearer", 180.0)]
+
+
 def test_a_site_goes_to_one_mall_and_the_own_mall_keeps_its_mapped_cells(spark):
     malls = [("b", 126.6, 45.75), ("a", 126.6, 45.75), ("a", 126.6, 45.75), ("outlets", 126.5, 45.81)]
     cell_rows = [("c1", 126.6, 45.75), ("c2", 126.6, 45.75), ("c3", 126.6, 45.75, "2302"), ("c4", 126.5, 45.81)]

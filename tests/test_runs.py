@@ -29,25 +29,27 @@ def sample_work(spark, sample_dir, tmp_path):
     return Workspace(spark, sample_dir, str(tmp_path))
 
 
-def test_progress_offers_what_is_not_finished_in_unbroken_stretches(work):
+def test_periods_that_build_on_an_unfinished_one_are_redone_too(work):
     progress = Progress(work, "step")
-    with progress.working_on(["c", "g"], complete=lambda label: label != "g"):
-        pass
-    with pytest.raises(Stopped), progress.working_on(["a"]):
-        stop()
-    assert list(progress.pending_stretches("abcdefg", longest=3)) == [["a", "b"], ["d", "e", "f"], ["g"]]
+    progress.finish("abe")
+    assert progress.begin("abcdef") == ["c", "d", "f"]
+    assert progress.begin_in_order("abcdef", per_step=3) == [["c", "d", "e"], ["f"]]
+    progress.finish("cd")
+    assert progress.begin_in_order("abcdef", per_step=3) == [["e", "f"]]
 
 
 def test_a_named_rerun_redoes_each_step_once(work):
     usual, rerun = Progress(work, "step"), Progress(work, "step", rerun="fix")
-    with usual.working_on(["a", "b", "c"]):
-        pass
-    with rerun.working_on(["a"]):
-        pass
-    with pytest.raises(Stopped), rerun.working_on(["b"]):
-        stop()
-    assert rerun.pending("abc") == ["b", "c"]
-    assert usual.pending("abc") == ["b"]
+    usual.finish("abc")
+    assert rerun.begin("ab") == ["a", "b"]
+    rerun.finish("a")
+    assert usual.begin("abc") == ["b"]
+    assert rerun.begin("abc") == ["b", "c"]
+
+
+def test_a_month_that_is_not_delivered_yet_stays_unfinished(sample_work):
+    runs.call_circles(sample_work, Months.of(["202002", "202003"]))
+    assert Progress(sample_work, tables.CALL_CIRCLE.name).begin(["202002", "202003"]) == ["202003"]
 
 
 def test_the_weekly_run_redoes_only_the_week_it_was_stopped_in(sample_work, sample_db, tmp_path, monkeypatch):
@@ -121,6 +123,9 @@ def test_a_redelivery_updates_later_loyalty_and_leaves_earlier_weeks_alone(spark
         assert CAT not in values(work.read(tables.VIP_PORTRAIT), "userid")
         assert_same_rows(work.read(tables.VIP_PORTRAIT), from_scratch())
 
+    weeks = Progress(work, runs.WEEKLY_STEP)
+    weeks.finish(["20200101", "20200205"])
     runs.refresh_core_portrait(work, lines(("20200206", ANN, "11:00")))
+    assert weeks.begin(["20200101", "20200205"]) == ["20200205"]
     assert "20200129" in values(work.read(tables.VIP_PORTRAIT), "start_date")
     assert_same_rows(work.read(tables.VIP_PORTRAIT), from_scratch())

@@ -71,6 +71,12 @@ def test_a_missing_table_is_an_error_and_a_created_one_is_empty(warehouse):
     assert warehouse.read(STATS).columns == STATS.columns and warehouse.read(STATS).isEmpty()
 
 
+def test_stored_tables_can_be_queried_in_sql(spark, work):
+    work.write(STATS, stats(spark, (ANN, "20200101", "a")))
+    assert work.create_views() == [STATS.name]
+    assert values(spark.sql("SELECT * FROM mall_day_stats WHERE part_mall = 'a'"), "userid") == [ANN]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     snapshot = scratch.Snapshot(spark.range(3))
     assert snapshot.folder.path.startswith(scratch.shared_folder(spark))

@@ -1,5 +1,7 @@
 from collections import defaultdict
 
+import pytest
+
 from mallscope.operators import activity, audits, footfall, portraits, visits
 from mallscope.periods import Days, Periods
 from mallscope.queries import prospects
@@ -125,6 +127,35 @@ def test_the_audit_shows_gaps_repeats_and_late_rows(spark):
     ]
 
 
+def test_sketches_count_a_user_once_per_period_among_many_and_among_few(spark):
+    # Each day has 20,000 users, half of them also seen the day before, and a placeholder with as many rows.
+    crowd = spark.range(120_000).selectExpr(
+        "if(id % 2 = 0, '00000000000', string(id % 40000 DIV 2 + id DIV 40000 * 10000)) AS userid",
+        "'big' AS mall",
+        "array('20200131', '20200201', '20200205')[int(id DIV 40000)] AS part_date",
+    )
+    loner = frame(spark, "userid string, mall string, part_date string", [(ANN, "small", "20200131")] * 3)
+    estimates = footfall.estimated_visitors(crowd.union(loner).selectExpr("*", "'center' AS area"))
+    assert set(values(estimates.where("mall = 'small'"), "conn_cnt", "visitors")) == {(3, 1)}
+    assert values(estimates.where("mall = 'big' AND period <> 'day'"), "period_start", "conn_cnt", "visitors") == [
+        (start, rows, pytest.approx(users, rel=0.03))
+        for start, rows, users in [
+            ("20200101", 40_000, 20_001),
+            ("20200129", 80_000, 30_001),
+            ("20200201", 80_000, 30_001),
+            ("20200205", 40_000, 20_001),
+        ]
+    ]
+
+
+def test_dwell_quantiles_of_a_long_run_of_ties_and_of_a_single_visit(spark):
+    rows = [{"timespan": max(minutes, 180), "part_date": "20200101"} for minutes in range(1, 301)] * 20
+    rebuilt = frame(spark, tables.TARGET_VISITS, [*rows, {"part_date": "20200104"}], mall="a", **VISIT)
+    weekday, weekend = values(footfall.dwell_quantiles(rebuilt), "part_dtype", "visit_cnt", "p50", "p90", "p99")
+    assert weekday == ("weekday", 6000, 180, pytest.approx(270, abs=1), pytest.approx(297, abs=1))
+    assert weekend == ("weekend", 1, 60, 60, 60)
+
+
 def test_estimated_visitors_are_close_to_the_exact_counts(spark, sample_dir, sample_db):
     users = defaultdict(list)
     calendar = {day["part_date"]: day for day in sql_rows(sample_db, statement("period_calendar"))}
