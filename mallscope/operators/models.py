@@ -75,8 +75,9 @@ def fit_logistic(examples: DataFrame) -> PipelineModel:
 
 def fit_forest(examples: DataFrame) -> PipelineModel:
     """Fit a random forest. Only training rows are oversampled, so no copy leaks into the test rows."""
+    # With cached node ids, the growing trees need not be sent to every task again at each level.
     learner = RandomForestClassifier(
-        numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, seed=FOREST_SEED, **_OUTPUT_COLUMNS
+        numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, seed=FOREST_SEED, cacheNodeIds=True, **_OUTPUT_COLUMNS
     )
     return _fit(learner, examples.where(F.col("split") == TRAIN))
 

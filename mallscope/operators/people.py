@@ -27,7 +27,7 @@ def personal_details(subscribers: DataFrame, customers: DataFrame, settings: Set
         subscribers.where(F.col("city_code") == settings.city_code)
         .where(is_mobile_number(F.col("serv_no"), settings.number_length))
         .groupBy(F.col("serv_no").alias("userid"), "part_month")
-        .agg(F.max_by(account, "user_id").alias("account"))
+        .agg(F.max(account).alias("account"))
         .select(*USER_MONTH, "account.*")
     )
     owners = customers.select(

@@ -164,6 +164,7 @@ def campaign_list(work: Workspace, periods: Periods) -> None:
 
 
 def _evaluated(name: str, model: PipelineModel, scored: DataFrame, usage: str) -> Training:
+    scored = materialize(scored.select(*models.EXAMPLE, usage, "probability", "predict"))
     evaluation = models.evaluate(scored.where(F.col(usage) == models.TEST))
     log.info("%s on the held-out examples: %s", name, evaluation.first().asDict())
-    return Training(model, scored.select(*models.EXAMPLE, usage, "probability", "predict"), evaluation)
+    return Training(model, scored, evaluation)

@@ -77,6 +77,13 @@ class Settings:
     age_band_ends: Sequence[int] = (25, 35, 45, 60, 75)
     cluster_percent: int = 60
 
+    def __post_init__(self) -> None:
+        # These names are part of column names, so their boxes and apps can change but the names cannot.
+        if not {*self.districts, self.own_area} <= DISTRICTS.keys():
+            raise ValueError(f"districts must be named {', '.join(DISTRICTS)}")
+        if not self.app_classes.keys() <= APP_CLASSES.keys():
+            raise ValueError(f"classes of apps must be named {', '.join(APP_CLASSES)}")
+
     @classmethod
     def from_file(cls, path: str) -> Settings:
         """Read overrides from a TOML file; a misspelt name is an error rather than a silent default."""

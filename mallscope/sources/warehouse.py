@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import re
+import hashlib
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from mallscope.sources.files import Location
 from mallscope.sources.scope import EVERYTHING, Scope, admits, columns_of, restrict
 from mallscope.sources.tables import Table
 
-# Spark files empty text under this name, and reads it back as null. Only a mall's name can be empty.
-_BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A mall's name may be empty, long, or in a script that the locale cannot put into a path. So its folders
+# are named by a digest, under this column, and the name itself is kept in the files.
+_DIGEST_COLUMNS = {"part_mall": "mall_digest"}
 # The commit log of a streaming file sink. Readers ignore any file that it does not list.
 _STREAM_LOG = "_spark_metadata"
 
@@ -58,10 +59,10 @@ class Warehouse:
         """The stored partitions in a scope, down to ``depth`` levels. Folders outside it are not opened."""
         if not self._is_divided(table):
             return []
-        found = [Partition(self.location(table).path, {})]
-        for column in table.partition_by[:depth]:
+        found, wanted = [Partition(self.location(table).path, {})], _folder_scope(scope)
+        for column in _folder_columns(table)[:depth]:
             children = (child for parent in found for child in self._children(parent, column))
-            found = [child for child in children if admits(scope, child.values)]
+            found = [child for child in children if admits(wanted, child.values)]
         return found
 
     def periods(self, table: Table) -> list[str]:
@@ -84,10 +85,7 @@ class Warehouse:
             paths = [location.path] if location.any_content() else []
         if not paths:
             return table.empty(self.spark)
-        rows = reader.parquet(*map(_escape_glob, paths)).selectExpr(*table.columns)
-        if "part_mall" in table.partition_by:
-            rows = rows.fillna("", "part_mall")
-        return restrict(rows, scope)
+        return restrict(reader.parquet(*paths).selectExpr(*table.columns), scope)
 
     def replace(self, table: Table, rows: DataFrame, scope: Scope = EVERYTHING) -> None:
         """Make ``rows`` the whole content of a scope.
@@ -96,14 +94,14 @@ class Warehouse:
         keep its stale ones, so it is overwritten with no rows. It is known by a file that is still there.
         """
         if not table.partition_by:
-            table.conform(rows).write.mode("overwrite").parquet(self.location(table).path)
+            _writer(table, rows).mode("overwrite").parquet(self.location(table).path)
             return
         folders = [Location(self.spark, partition.path) for partition in self.partitions(table, scope)]
         old_files = [folder.any_content() for folder in folders]
         self.overwrite_partitions(table, rows)
         for folder, old_file in zip(folders, old_files):
             if old_file and (folder / old_file).exists():
-                table.empty(self.spark).drop(*table.partition_by).write.mode("overwrite").parquet(folder.path)
+                table.empty(self.spark).drop(*_folder_columns(table)).write.mode("overwrite").parquet(folder.path)
 
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace just the partitions that ``rows`` fall into.
@@ -114,13 +112,11 @@ class Warehouse:
         path = self.location(table).path
         if not self._is_divided(table):
             raise ValueError(f"{path} is not a batch table divided by {', '.join(table.partition_by)}")
-        writer = table.conform(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*table.partition_by).parquet(path)
+        _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows and keep those that are there. Unlike replacing, this must not be repeated."""
-        writer = table.conform(rows).write.mode("append").partitionBy(*table.partition_by)
-        writer.parquet(self.location(table).path)
+        _writer(table, rows).mode("append").parquet(self.location(table).path)
 
     def _is_divided(self, table: Table) -> bool:
         """Whether the table's rows, if it has any, lie in partition folders that can be handled one by one."""
@@ -128,14 +124,26 @@ class Warehouse:
         return (entry is None or "=" in entry) and not self.is_streamed(table)
 
     def _children(self, parent: Partition, column: str) -> list[Partition]:
-        children = []
-        for name in Location(self.spark, parent.path).names():
-            if name.startswith(f"{column}="):
-                text = name.removeprefix(f"{column}=")
-                value = "" if text == _BLANK_PARTITION else unquote(text)
-                children.append(Partition(f"{parent.path}/{name}", {**parent.values, column: value}))
-        return children
+        return [
+            Partition(f"{parent.path}/{name}", {**parent.values, column: name.removeprefix(f"{column}=")})
+            for name in Location(self.spark, parent.path).names()
+            if name.startswith(f"{column}=")
+        ]
 
 
-def _escape_glob(path: str) -> str:
-    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
+def _folder_columns(table: Table) -> list[str]:
+    return [_DIGEST_COLUMNS.get(column, column) for column in table.partition_by]
+
+
+def _folder_scope(scope: Scope) -> Scope:
+    digests = {
+        digest: [hashlib.md5(name.encode(), usedforsecurity=False).hexdigest() for name in scope[column]]
+        for column, digest in _DIGEST_COLUMNS.items()
+        if column in scope
+    }
+    return {**scope, **digests}
+
+
+def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+    digests = {digest: F.md5(name) for name, digest in _DIGEST_COLUMNS.items() if name in table.partition_by}
+    return table.conform(rows).withColumns(digests).write.partitionBy(*_folder_columns(table))

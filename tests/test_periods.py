@@ -55,3 +55,9 @@ def test_settings_files_override_defaults_and_refuse_unknown_names(tmp_path):
     file.write_text("closing_time = 19\n")
     with pytest.raises(ValueError, match="closing_time"):
         Settings.from_file(file)
+
+
+@pytest.mark.parametrize("override", [{"own_area": "harbour"}, {"app_classes": {"games": ["C1"]}}])
+def test_names_that_no_column_would_count_are_refused(override):
+    with pytest.raises(ValueError, match="must be named"):
+        Settings(**override)

@@ -27,9 +27,11 @@ def test_replacing_a_scope_empties_what_got_no_rows_and_leaves_the_rest(spark, w
 
 
 def test_any_mall_name_can_be_a_partition(spark, warehouse):
-    names = ["", "007", "a/b=c", "50% off*", "{x}", "东街 (二期)", "a:b", "_x", "a,b"]
+    names = ["", "007", "a/b=c", "50% off*", "{x}", "东街" * 100, "a:b", "_x", "a,b"]
     warehouse.replace(STATS, stats(spark, *((ANN, "20200101", name) for name in names)))
     assert values(warehouse.read(STATS, {"part_mall": names}), "part_mall") == sorted(names)
+    assert len(warehouse.read(STATS, {"part_mall": ["007"]}).inputFiles()) == 1
+    assert all(str(file).isascii() for file in file_states(warehouse.root.path))
     warehouse.replace(STATS, STATS.empty(spark), {"part_mall": names[:-1]})
     assert values(warehouse.read(STATS), "part_mall") == names[-1:]
 

@@ -7,7 +7,7 @@ from mallscope.periods import Days, Periods
 from mallscope.queries import prospects
 from mallscope.queries.sql import statement
 from mallscope.sources import tables
-from tests.support import ANN, BOB, CAT, DAN, frame, millis, sql_rows, values
+from tests.support import ANN, BOB, CAT, DAN, final_plan, frame, millis, sql_rows, values
 
 WEEKS = Days.parse("20200101", "20200121").weeks(first_weekday=2)
 VISIT = {"userid": ANN, "area": "center", "enter": "10:00:00", "leave": "11:00:00", "timespan": 60, "dura_sum_min": 30}
@@ -80,6 +80,12 @@ def test_weekly_mall_counts_keep_names_whole(spark):
     assert values(visits.top_mall(weekly), "mall", "distinct_malls", "visit_share") == [("[a, b]", 3, 0.5)]
 
 
+def test_raw_connections_become_weekly_summaries_in_three_shuffles(spark):
+    rebuilt = visits.rebuild_visits(connections(spark, (ANN, "a", "10:00", "11:00"), (BOB, "a", "10:00", "11:00")))
+    plan = final_plan(visits.period_summary(visits.daily_summary(rebuilt, WEEKS), WEEKS))
+    assert plan.count("Exchange ") == 3
+
+
 def test_activity_means_stay_within_the_month_and_end_six_days_after_the_last_week(spark):
     counts = {"20200120": 10, "20200125": 2, "20200131": 4, "20200201": 6, "20200210": 8, "20200211": 1}
     daily = frame(spark, "part_date string, act_d long, userid string", list(counts.items()), userid=ANN)
