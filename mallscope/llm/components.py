@@ -1,0 +1,46 @@
+"""Connected components of a graph that no machine has to hold.
+
+The method is the alternation of large-star and small-star steps of Kiveris, Lattanzi, Mirrokni, Rastogi and
+Vassilvitskii (2014). Each step is an aggregation and a join, so a node's neighbours are never gathered.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mallscope.sources.scratch import Snapshot
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, root`` for every node of a two-column edge table that is not itself the least of its component."""
+    ends = edges.columns
+    pointers = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+    current = Snapshot(pointers.where("node != root").distinct())
+    while not _only_stars(current.rows):
+        previous, current = current, Snapshot(_small_star(_large_star(current.rows)))
+        previous.folder.discard()
+    return current.rows
+
+
+def _only_stars(pointers: DataFrame) -> bool:
+    """Whether every node that points at a root has no other edge."""
+    roles = _both_ways(pointers).groupBy("node").agg(F.count("*").alias("edges"), F.min("root").alias("least"))
+    return roles.where("least < node AND edges > 1").isEmpty()
+
+
+def _both_ways(pointers: DataFrame) -> DataFrame:
+    return pointers.union(pointers.select("root", "node"))
+
+
+def _large_star(pointers: DataFrame) -> DataFrame:
+    """Point each node's greater neighbours at the least of its neighbourhood."""
+    least = pointers.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
+    return pointers.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+
+
+def _small_star(pointers: DataFrame) -> DataFrame:
+    """Point each node and its lesser neighbours at the least of them."""
+    least = pointers.groupBy("node").agg(F.min("root").alias("least"))
+    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
+    return pointers.join(least, "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
