@@ -18,19 +18,22 @@ class Lookup:
     """A side table whose size is measured before it is joined.
 
     Within the limit it is broadcast, and the large side is not shuffled at all. Beyond it, each key is
-    spread over ``SALTS`` tasks, so that a busy cell or app still does not end up in one.
+    spread over ``SALTS`` tasks, so that a busy cell or app still does not end up in one. That copies
+    the side as often, so keys that name single rows are joined with ``salted=False``.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], salted: bool = True):
         snapshot = Snapshot(rows)
         self._rows = snapshot.rows
-        self._keys = list(keys)
+        self._keys, self._salted = list(keys), salted
         self._fits = snapshot.folder.size() <= BROADCAST_LIMIT_BYTES
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join with ``facts`` on the left; ``how`` is inner, left, left_semi or left_anti."""
         if self._fits:
             return facts.join(F.broadcast(self._rows), self._keys, how)
+        if not self._salted:
+            return facts.join(self._rows, self._keys, how)
         # The partition id also spreads exact copies of a row, and a retried task gets the same salts.
         salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), SALTS))
         copies = self._rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
