@@ -56,7 +56,7 @@ def flag_contamination(
     ).select("owner.*", "window", "reading", F.col("position").alias("found_at"), F.col("values").alias("found"))
     findings = _per_document(_alignments(Lookup(items, ["window", "reading"]).join(suspects)), min_match)
     return source.finish(
-        Lookup(findings, ROW_KEY).join(source.keyed(), "left"),
+        Lookup(findings, ROW_KEY, salted=False).join(source.keyed(), "left"),
         contaminated=F.col("n_items").isNotNull(),
         n_items=F.coalesce("n_items", F.lit(0)),
         item_ids=F.coalesce("item_ids", F.array()),

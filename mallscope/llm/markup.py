@@ -38,6 +38,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_SERIAL_NUMBER = re.compile(r"(?<=[-_])\d{2,}|\d{3,}")
 _OPAQUE_ENDS = {name: re.compile(rf"</{name}\b[^>]*>?", re.I) for name in OPAQUE}
 
 
@@ -137,7 +138,7 @@ class _Page:
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, str]:
-    """The words of an element's class, id and role, and the reason why it is furniture, if there is one."""
+    """An element's class, id and role without serial numbers, and the reason why it is furniture, if any."""
     if tag in FURNITURE_TAGS or not attributes:
         return "", tag if tag in FURNITURE_TAGS else ""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
@@ -146,4 +147,5 @@ def _describe(tag: str, attributes: str) -> tuple[str, str]:
     reasons = [word for word in words if word in FURNITURE_WORDS] + [role] * (role in FURNITURE_ROLES)
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower():
         reasons.append("hidden")
-    return " ".join([*words, role]), reasons[0] if reasons else ""
+    names = [_SERIAL_NUMBER.sub("", values.get("class", "")), *_NAME_PARTS.findall(values.get("id", "")), role]
+    return " ".join(names).strip(), reasons[0] if reasons else ""

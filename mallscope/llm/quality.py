@@ -25,7 +25,7 @@ MAX_BUCKETS = 2**20
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``text`` of the documents that are labelled as of good ``quality`` and not as ``toxic``."""
     approved = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
-    return Lookup(approved, ["doc_id"]).join(docs.select("doc_id", "text"), "left_semi").select("text")
+    return Lookup(approved, ["doc_id"], salted=False).join(docs.select("doc_id", "text"), "left_semi").select("text")
 
 
 def fit_likelihood_ratio(trusted: DataFrame, raw: DataFrame, buckets: int = 2**16, prior: float = 20.0) -> DataFrame:

@@ -83,7 +83,7 @@ def test_quality_verdicts(spark, texts):
 
 def test_shard_manifest(spark, texts):
     rows = in_order(queries.shard_manifest(spark, FOLDER))
-    assert [row[1:4] for row in rows] == [(len(text.encode()) + 1, zlib.crc32(text.encode()), "bytes") for text in texts]
+    assert [row[1:4] for row in rows] == [(len(text) + 1, zlib.crc32(text), "bytes") for text in map(str.encode, texts)]
     assert sorted(rows, key=lambda row: (row.shard, row.slot)) == rows and rows[-1].shard == 15
 
 

@@ -18,7 +18,8 @@ FOLDER = Path(os.environ["TOKENIZER_DIR"])
 FILE = FOLDER / "byte_bpe_50k.json"
 LIBRARY = Tokenizer.from_file(str(FILE))
 COMPILED = CompiledTokenizer(**parse_tokenizer(FILE.read_text(encoding="utf-8")))
-AWKWARD = [*"'stremvldAx 1!\n\t\r\x1c\x85\xa0　é好🙂½\0", "  ", "'ll", "'re", "<|endoftext|>", "<|end", "aaaa", "===="]
+AWKWARD = [*"'stremvldAx 1!\n\t\r\x1c\x85\xa0\u3000é好🙂½\0"]
+AWKWARD += ["  ", "'ll", "'re", "<|endoftext|>", "<|end", "aaaa", "===="]
 
 
 def expected_counts(texts):
