@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from mallscope.llm.frames import Carried, computed_once, settle
 from mallscope.operators.joins import Lookup
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java's patterns, white space is the space and the characters from tab to carriage return.
+WORD = r"\S+"
 # The units of the n-grams: runs of punctuation, and what stands between them and white space.
 TERM = r"\p{Punct}+|[^\p{Punct}\s]+"
 SYMBOLS = "#*$%&|<>"
@@ -38,8 +39,9 @@ def fit_likelihood_ratio(trusted: DataFrame, raw: DataFrame, buckets: int = 2**1
         raise ValueError(f"buckets must be between 1 and {MAX_BUCKETS}, and prior positive")
 
     def counted(docs: DataFrame, name: str) -> DataFrame:
-        grams = _with_grams(docs.select("text"), F.coalesce("text", F.lit("")), buckets)
-        return grams.select(F.explode("grams").alias("bucket")).groupBy("bucket").agg(F.count("*").alias(name))
+        terms = computed_once(docs.select("text"), terms=_terms(F.col("text"))).select("terms", F.posexplode("terms"))
+        grams = terms.select(F.explode(F.array(*_buckets(F.col("col"), F.col("pos"), buckets))).alias("bucket"))
+        return grams.groupBy("bucket").agg(F.count("*").alias(name))
 
     counts = raw.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
     counts = counts.join(counted(trusted, "trusted"), "bucket", "left").join(counted(raw, "raw"), "bucket", "left")
@@ -61,16 +63,19 @@ def judge_quality(docs: DataFrame, model: DataFrame, threshold: float = -0.1) ->
     scatter around 0 when the raw corpus is as good as the trusted one. Each row is judged on its own text.
     """
     source = Carried(docs)
-    text = source.text
-    rows = computed_once(source.rows, words=F.regexp_extract_all(text, F.lit(WORD), 0))
-    rows = _with_grams(_with_repeat_starts(rows), text, model.select(F.size("weights")).first()[0])
-    rows = computed_once(rows, lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
+    text, buckets = source.text, model.select(F.size("weights")).first()[0]
+    rows = _with_repeat_starts(computed_once(source.rows, words=F.regexp_extract_all(text, F.lit(WORD), 0)))
+    rows = computed_once(rows, terms=_terms(text), lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
+
+    def weight(term: Column, place: Column) -> Column:
+        unigram, bigram = _buckets(term, place, buckets)
+        return F.get("weights", unigram) + F.coalesce(F.get("weights", bigram), F.lit(0.0))
 
     def newly_covered(start: Column, place: Column) -> Column:
         return F.least(F.lit(REPEAT_WINDOW), F.get("repeat_starts", place + 1) - start)
 
     # The weights reach each task once, as a scalar subquery, so scoring needs neither a join nor a shuffle.
-    evidence = F.aggregate("grams", F.lit(0.0), lambda total, bucket: total + F.get("weights", bucket))
+    evidence = F.aggregate(F.transform("terms", weight), F.lit(0.0), lambda total, part: total + part)
     rows = rows.withColumn("weights", model.select("weights").scalar()).withColumn("evidence", evidence).drop("weights")
     counts = {
         "n_words": F.size("words"),
@@ -79,28 +84,31 @@ def judge_quality(docs: DataFrame, model: DataFrame, threshold: float = -0.1) ->
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.aggregate(F.transform("repeat_starts", newly_covered), F.lit(0), lambda a, b: a + b),
     }
-    score = F.round(F.col("evidence") / F.greatest(F.size("grams"), F.lit(1)), 9)
+    score = F.round(F.col("evidence") / F.greatest(2 * F.size("terms") - 1, F.lit(1)), 9)
     rows = computed_once(rows, **{name: count.cast("long") for name, count in counts.items()}, score=score)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     kept = ~failed & (F.col("score") >= threshold)
     return source.finish(rows, *counts, base_failed=failed, kept=kept, score=F.col("score"))
 
 
-def _with_grams(rows: DataFrame, text: Column, buckets: int) -> DataFrame:
-    """Add ``grams``: the bucket of each term and of each pair of neighbouring terms."""
-    rows = computed_once(rows, terms=F.transform(F.regexp_extract_all(text, F.lit(TERM), 0), lambda term: F.hash(term)))
-    unigrams = F.transform("terms", lambda term: F.pmod(term, buckets))
-    seconds = F.slice("terms", 2, F.size("terms"))
-    bigrams = F.transform(seconds, lambda term, place: F.pmod(F.hash(F.get("terms", place), term), buckets))
-    return computed_once(rows, grams=F.concat(unigrams, bigrams))
+def _terms(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(TERM), 0)
+
+
+def _buckets(term: Column, place: Column, buckets: int) -> tuple[Column, Column]:
+    """The buckets of one of the ``terms`` alone and, unless it is the first, together with the one before."""
+    return F.pmod(F.hash(term), buckets), F.when(place > 0, F.pmod(F.hash(F.get("terms", place - 1), term), buckets))
 
 
 def _with_repeat_starts(rows: DataFrame) -> DataFrame:
     """Add ``repeat_starts``: in order, where those windows of ``words`` start whose 64-bit hash occurs again."""
     rows = computed_once(rows, word_hashes=F.transform("words", lambda word: F.xxhash64(word)))
-    last_words = F.slice("word_hashes", REPEAT_WINDOW, F.size("words"))
-    windows = F.transform(last_words, lambda _, start: F.xxhash64(F.slice("word_hashes", start + 1, REPEAT_WINDOW)))
-    rows = computed_once(rows, windows=windows)
+
+    # The last windows are cut short by the end of the text, each to a length of its own, and so match nothing.
+    def window_hash(first: Column, start: Column) -> Column:
+        return F.xxhash64(first, *(F.get("word_hashes", start + step) for step in range(1, REPEAT_WINDOW)))
+
+    rows = computed_once(rows, windows=F.transform("word_hashes", window_hash))
 
     # Sorting brings equal windows together; most texts have none and are spared it.
     placed = F.transform("windows", lambda window, start: F.struct(window.alias("window"), start.alias("start")))
