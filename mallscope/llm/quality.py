@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mallscope.llm.frames import Carried, computed_once, settle
+from mallscope.llm.frames import ROW_KEY, Carried, computed_once, settle
 from mallscope.operators.joins import Lookup
 
 # In Java's patterns, white space is the space and the characters from tab to carriage return.
@@ -39,9 +39,7 @@ def fit_likelihood_ratio(trusted: DataFrame, raw: DataFrame, buckets: int = 2**1
         raise ValueError(f"buckets must be between 1 and {MAX_BUCKETS}, and prior positive")
 
     def counted(docs: DataFrame, name: str) -> DataFrame:
-        terms = computed_once(docs.select("text"), terms=_terms(F.col("text"))).select("terms", F.posexplode("terms"))
-        grams = terms.select(F.explode(F.array(*_buckets(F.col("col"), F.col("pos"), buckets))).alias("bucket"))
-        return grams.groupBy("bucket").agg(F.count("*").alias(name))
+        return _grams(docs.select("text"), F.col("text"), buckets).groupBy("bucket").agg(F.count("*").alias(name))
 
     counts = raw.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
     counts = counts.join(counted(trusted, "trusted"), "bucket", "left").join(counted(raw, "raw"), "bucket", "left")
@@ -63,20 +61,13 @@ def judge_quality(docs: DataFrame, model: DataFrame, threshold: float = -0.1) ->
     scatter around 0 when the raw corpus is as good as the trusted one. Each row is judged on its own text.
     """
     source = Carried(docs)
-    text, buckets = source.text, model.select(F.size("weights")).first()[0]
-    rows = _with_repeat_starts(computed_once(source.rows, words=F.regexp_extract_all(text, F.lit(WORD), 0)))
-    rows = computed_once(rows, terms=_terms(text), lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
-
-    def weight(term: Column, place: Column) -> Column:
-        unigram, bigram = _buckets(term, place, buckets)
-        return F.get("weights", unigram) + F.coalesce(F.get("weights", bigram), F.lit(0.0))
+    text = source.text
+    rows = _with_repeat_starts(computed_once(source.keyed(), words=F.regexp_extract_all(text, F.lit(WORD), 0)))
+    rows = computed_once(rows, lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
 
     def newly_covered(start: Column, place: Column) -> Column:
         return F.least(F.lit(REPEAT_WINDOW), F.get("repeat_starts", place + 1) - start)
 
-    # The weights reach each task once, as a scalar subquery, so scoring needs neither a join nor a shuffle.
-    evidence = F.aggregate(F.transform("terms", weight), F.lit(0.0), lambda total, part: total + part)
-    rows = rows.withColumn("weights", model.select("weights").scalar()).withColumn("evidence", evidence).drop("weights")
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
@@ -84,38 +75,53 @@ def judge_quality(docs: DataFrame, model: DataFrame, threshold: float = -0.1) ->
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.aggregate(F.transform("repeat_starts", newly_covered), F.lit(0), lambda a, b: a + b),
     }
-    score = F.round(F.col("evidence") / F.greatest(2 * F.size("terms") - 1, F.lit(1)), 9)
-    rows = computed_once(rows, **{name: count.cast("long") for name, count in counts.items()}, score=score)
+    rows = computed_once(rows, **{name: count.cast("long") for name, count in counts.items()})
+    rows = Lookup(_scores(source, model), ROW_KEY, salted=False).join(rows, "left")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    kept = ~failed & (F.col("score") >= threshold)
-    return source.finish(rows, *counts, base_failed=failed, kept=kept, score=F.col("score"))
+    score = F.coalesce("score", F.lit(0.0))
+    return source.finish(rows, *counts, base_failed=failed, kept=~failed & (score >= threshold), score=score)
+
 
+def _grams(rows: DataFrame, text: Column, buckets: int) -> DataFrame:
+    """A row with the ``bucket`` of each term, and of each pair of neighbouring terms.
 
-def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(TERM), 0)
+    Exploded rows run through generated code, several times faster than a lambda over an array, and they are
+    summed up again before any shuffle.
+    """
+    terms = computed_once(rows, terms=F.regexp_extract_all(text, F.lit(TERM), 0))
+    terms = terms.select("*", F.posexplode("terms").alias("place", "term"))
+    bigram = F.when(F.col("place") > 0, F.hash(F.get("terms", F.col("place") - 1), "term"))
+    grams = terms.select(*rows.columns, F.explode(F.array(F.hash("term"), bigram)).alias("gram"))
+    return grams.where(F.col("gram").isNotNull()).withColumn("bucket", F.pmod("gram", F.lit(buckets)))
 
 
-def _buckets(term: Column, place: Column, buckets: int) -> tuple[Column, Column]:
-    """The buckets of one of the ``terms`` alone and, unless it is the first, together with the one before."""
-    return F.pmod(F.hash(term), buckets), F.when(place > 0, F.pmod(F.hash(F.get("terms", place - 1), term), buckets))
+def _scores(source: Carried, model: DataFrame) -> DataFrame:
+    """The mean weight of each text's n-grams. The weights reach the tasks as a scalar subquery."""
+    grams = _grams(source.keyed(), source.text, model.select(F.size("weights")).first()[0])
+    weighted = grams.withColumn("weight", F.get(model.select("weights").scalar(), F.col("bucket")))
+    return weighted.groupBy(*ROW_KEY).agg(F.round(F.avg("weight"), 9).alias("score"))
 
 
 def _with_repeat_starts(rows: DataFrame) -> DataFrame:
     """Add ``repeat_starts``: in order, where those windows of ``words`` start whose 64-bit hash occurs again."""
-    rows = computed_once(rows, word_hashes=F.transform("words", lambda word: F.xxhash64(word)))
-
-    # The last windows are cut short by the end of the text, each to a length of its own, and so match nothing.
-    def window_hash(first: Column, start: Column) -> Column:
-        return F.xxhash64(first, *(F.get("word_hashes", start + step) for step in range(1, REPEAT_WINDOW)))
-
-    rows = computed_once(rows, windows=F.transform("word_hashes", window_hash))
+    # Each step doubles the words that a hash covers. The end of the text cuts the last windows short, each to a
+    # length of its own, so that they match nothing.
+    windows, covered = "words", 1
+    while covered < REPEAT_WINDOW:
+        step = min(covered, REPEAT_WINDOW - covered)
+        covered += step
+        rows = computed_once(rows, later=F.slice(windows, step + 1, F.size(windows)))
+        wider = F.zip_with(windows, "later", lambda first, second: F.xxhash64(first, second))
+        windows = f"windows_of_{covered}"
+        rows = computed_once(rows, **{windows: wider}).drop("later")
 
     # Sorting brings equal windows together; most texts have none and are spared it.
-    placed = F.transform("windows", lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    repeats = F.size(F.array_distinct("windows")) < F.size("windows")
+    placed = F.arrays_zip(F.col(windows).alias("window"), F.sequence(F.lit(1), F.size(windows)).alias("start"))
+    repeats = F.size(F.array_distinct(windows)) < F.size(windows)
     rows = computed_once(rows, ranked=F.when(repeats, F.sort_array(placed)).otherwise(F.array()))
+    rows = computed_once(rows, in_order=F.col("ranked.window"))
 
-    def has_twin(entry: Column, place: Column) -> Column:
-        return entry["window"].isin(F.get("ranked", place - 1)["window"], F.get("ranked", place + 1)["window"])
+    def has_twin(_: Column, place: Column) -> Column:
+        return F.get("in_order", place).isin(F.get("in_order", place - 1), F.get("in_order", place + 1))
 
-    return computed_once(rows, repeat_starts=F.sort_array(F.filter("ranked", has_twin)["start"]))
+    return computed_once(rows, repeat_starts=F.sort_array(F.filter("ranked.start", has_twin)))
