@@ -99,9 +99,11 @@ def age_similarity(members: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 
 def other_mall_visits(weekly_visits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per entry of ``mall_list``, without the own mall and its annexes, which share its name."""
+    """One row per entry of ``mall_list``, without the excluded malls, the own one and annexes that share its name."""
     entries = weekly_visits.select("*", F.explode("mall_list").alias("mall", "cnt")).drop("mall_list")
-    return entries.where(~F.col("mall").startswith(settings.own_mall))
+    for prefix in (settings.own_mall, *settings.excluded_malls):
+        entries = entries.where(~F.col("mall").startswith(prefix))
+    return entries
 
 
 def mall_histogram(members: DataFrame, weekly_visits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

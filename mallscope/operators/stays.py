@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mallscope.functions.clock import MINUTE_MS, SECOND_MS, as_clock, as_date, as_label, second_of_day
+from mallscope.functions.clock import MINUTE_MS, SECOND_MS, as_clock, as_date, as_label, clock_seconds, second_of_day
 from mallscope.functions.numbers import quotient, truncated_mean
+from mallscope.functions.opening import is_open
 from mallscope.operators.joins import Lookup
 from mallscope.periods import Periods
 from mallscope.settings import DEFAULTS, Settings
@@ -40,6 +41,12 @@ def cell_totals(connections: DataFrame) -> DataFrame:
     )
 
 
+def merge_cell_totals(totals: DataFrame) -> DataFrame:
+    """The ``cell_totals`` of several batches as one row per stay and cell."""
+    ways = {"startt": F.min, "endt": F.max, "seconds": F.sum, "millis": F.sum, "connections": F.sum, "level": F.min}
+    return totals.groupBy(*STAY, "baseid").agg(*(combine(name).alias(name) for name, combine in ways.items()))
+
+
 def summarise_stays(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per user, day and mall from ``cell_totals``, with durations truncated only at the end."""
     connected_ms = F.sum("seconds").cast("decimal(19,0)") * SECOND_MS + F.sum("millis")
@@ -70,11 +77,13 @@ def day_stats(connections: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 def is_shopping_day(settings: Settings = DEFAULTS) -> Column:
     """Whether a day looks like shopping: in opening hours, of plausible length, moving between cells."""
-    opening, closing = f"{settings.opening_hour:02}:00:00", f"{settings.closing_hour - 1:02}:59:59"
+    enters_open, leaves_open = (
+        is_open(clock_seconds(clock), F.col("part_date"), F.col("part_mall"), settings) for clock in ("enter", "leave")
+    )
     return (
         (F.length("userid") == settings.number_length)
-        & F.col("enter").between(opening, closing)
-        & F.col("leave").between(opening, closing)
+        & enters_open
+        & leaves_open
         & F.col("dura").between(*settings.stay_minutes)
         & (F.col("dura_avg") >= settings.stay_min_mean_connection_minutes)
         & (F.col("base_uniq_cnt") >= settings.stay_min_cells)

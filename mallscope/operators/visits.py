@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mallscope.functions.clock import MINUTE_MS, SECOND_MS, as_clock, as_date, clock_seconds, local_hour, second_of_day
+from mallscope.functions.clock import MINUTE_MS, SECOND_MS, as_clock, as_date, clock_seconds, second_of_day
 from mallscope.functions.numbers import quotient, truncated_mean
+from mallscope.functions.opening import is_open
 from mallscope.operators.joins import Lookup
 from mallscope.periods import Periods
 from mallscope.settings import DEFAULTS, DISTRICTS, Settings
@@ -22,19 +23,17 @@ def tag_connections(traces: DataFrame, cell_match: DataFrame, settings: Settings
     """Plausible connections in opening hours, with the mall and district of their cell. Works on streams."""
     shortest, longest = settings.connection_seconds
     length = F.try_subtract("endt", "startt")
-    start_in_hours, end_in_hours = (
-        local_hour(end, settings.utc_offset_hours).between(settings.opening_hour, settings.closing_hour - 1)
+    starts_open, ends_open = (
+        is_open(second_of_day(end, settings.utc_offset_hours), F.col("part_date"), F.col("mall"), settings)
         for end in ("startt", "endt")
     )
     plausible = traces.select("userid", "baseid", "startt", "endt", "level", "part_date").where(
-        length.between(shortest * SECOND_MS, longest * SECOND_MS)
-        & start_in_hours
-        & end_in_hours
-        & (F.length("userid") == settings.number_length)
+        length.between(shortest * SECOND_MS, longest * SECOND_MS) & (F.length("userid") == settings.number_length)
     )
     cells = Lookup(cell_match.selectExpr("baseid", "store AS mall", "area").distinct(), ["baseid"])
     seconds = quotient(length, SECOND_MS).alias("dura_sec")
-    return cells.join(plausible).select("userid", seconds, "mall", "area", "startt", "endt", "level", "part_date")
+    tagged = cells.join(plausible).where(starts_open & ends_open)
+    return tagged.select("userid", seconds, "mall", "area", "startt", "endt", "level", "part_date")
 
 
 def rebuild_visits(connections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

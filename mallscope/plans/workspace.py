@@ -30,13 +30,14 @@ def scope_of(period: Period | None, **partitions: Values) -> Scope:
 class Workspace:
     """Raw tables in one folder and computed tables in another, which may be the same.
 
-    Wherever a period is optional, leaving it out means the whole table.
+    The output may also be a warehouse, such as one in the catalog. Wherever a period is optional, leaving it out
+    means the whole table.
     """
 
-    def __init__(self, spark: SparkSession, raw_folder: str, output_folder: str, settings: Settings = DEFAULTS):
+    def __init__(self, spark: SparkSession, raw_folder: str, output: str | Warehouse, settings: Settings = DEFAULTS):
         self.spark = spark
-        self.raw = Warehouse(spark, raw_folder)
-        self.output = Warehouse(spark, output_folder)
+        self.raw = Warehouse(spark, raw_folder, settings.table_sources)
+        self.output = output if isinstance(output, Warehouse) else Warehouse(spark, output)
         self.settings = settings
 
     def home_of(self, table: Table) -> Warehouse:
@@ -60,9 +61,28 @@ class Workspace:
         starts = Between(day_label(earlier.first), day_label(earlier.last))
         return rows.unionByName(self.read(table, start_date=starts, end_date=starts, **partitions))
 
-    def write(self, table: Table, rows: DataFrame, period: Period | None = None, **partitions: Values) -> None:
-        """Make ``rows`` the content of the named partitions, creating the table if it is missing."""
-        if "part_date" in table.partition_by:
+    def version(self, table: Table, days: Days) -> object:
+        """A value that changes with the table's files for these days, their months or the weeks that start on them."""
+        first, last = day_label(days.first), day_label(days.last)
+        spans = dict.fromkeys(("part_date", "start_date"), Between(first, last))
+        spans["part_month"] = Between(first[:6], last[:6])
+        return self.home_of(table).version(table, {name: spans[name] for name in table.partition_by if name in spans})
+
+    def write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        period: Period | None = None,
+        *,
+        filtered_from: Table | None = None,
+        **partitions: Values,
+    ) -> None:
+        """Make ``rows`` the content of the named partitions, creating the table if it is missing.
+
+        Rows that are only ``filtered_from`` a table that is divided by day are written without a shuffle.
+        """
+        by_day = filtered_from and self.home_of(filtered_from).partitions(filtered_from, scope_of(period))
+        if "part_date" in table.partition_by and not by_day:
             # Otherwise every task would leave a small file in every day. Spark splits a large day again.
             rows = rows.hint("rebalance", *table.partition_by)
         self.output.replace(table, rows, scope_of(period, **partitions))

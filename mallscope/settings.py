@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields
@@ -20,11 +21,39 @@ APP_CLASSES = {
     "fin": ("C66739", "C222343", "C968"),
 }
 
+CLOSED = "closed"
+
+
+@dataclass(frozen=True)
+class OpeningRule:
+    """Opening ``hours`` such as ``10:30-19:00``, or ``closed``, from one day through another, for one mall or all."""
+
+    hours: str
+    first: str = "00000101"
+    last: str = "99991231"
+    mall: str | None = None
+
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"[0-9]{8}-[0-9]{8}", f"{self.first}-{self.last}") or str(self.last) < str(self.first):
+            raise ValueError(f"{self.first} to {self.last} is not a range of days written yyyyMMdd")
+        clock = "[0-2][0-9]:[0-5][0-9]"
+        if self.hours != CLOSED and not (re.fullmatch(f"{clock}-{clock}", self.hours) and range(*self.seconds)):
+            raise ValueError(f"opening hours must be written like 10:30-19:00 or as {CLOSED}, not {self.hours!r}")
+
+    @property
+    def seconds(self) -> tuple[int, ...]:
+        """Opening and closing in seconds after midnight."""
+        clocks = ["00:00"] * 2 if self.hours == CLOSED else self.hours.split("-")
+        return tuple(int(clock[:2]) * 3600 + int(clock[3:]) * 60 for clock in clocks)
+
 
 @dataclass(frozen=True)
 class Settings:
     """Every tunable rule, with its default. Pairs are inclusive ranges unless a comment says otherwise."""
 
+    # Raw tables that are not in the raw folder, each with its path or its name in the session's catalog.
+    table_sources: Mapping[str, str] = field(default_factory=dict)
+
     # The place.
     own_mall: str = "outlets"
     own_area: str = "songbei"
@@ -40,6 +69,8 @@ class Settings:
     first_weekday: int = 2
     opening_hour: int = 9
     closing_hour: int = 22
+    # Exceptions to these hours. Of the rules that fit a mall and day, the last holds.
+    opening_calendar: Sequence[OpeningRule] = ()
 
     # Matching radio sites to malls.
     site_reach_metres: float = 300.0
@@ -76,6 +107,8 @@ class Settings:
     youngest_age: int = 18
     age_band_ends: Sequence[int] = (25, 35, 45, 60, 75)
     cluster_percent: int = 60
+    # Like the own mall, malls whose names start with one of these are left out when visits are compared.
+    excluded_malls: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         # These names are part of column names, so their boxes and apps can change but the names cannot.
@@ -92,7 +125,11 @@ class Settings:
         unknown = overrides.keys() - {setting.name for setting in fields(cls)}
         if unknown:
             raise ValueError(f"unknown settings in {path}: {', '.join(sorted(unknown))}")
-        return cls(**overrides)
+        try:
+            calendar = tuple(OpeningRule(**rule) for rule in overrides.pop("opening_calendar", ()))
+        except TypeError as error:
+            raise ValueError(f"an opening rule in {path} takes hours, first, last and mall") from error
+        return cls(**overrides, opening_calendar=calendar)
 
 
 DEFAULTS = Settings()

@@ -1,0 +1,84 @@
+"""Rows that a stream adds batch by batch, kept per day in a few layers that merge like a binary counter.
+
+A batch goes to the day's lowest free layer and takes the layers below it along. After n batches a day has at most
+log2(n) + 1 layers, and no row has been written more often. A layer counts once a note in it names its batch, and
+until a higher layer has a later note. Only layers that do not count are ever overwritten, so a stop at any point
+loses nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from mallscope.sources.files import Location
+from mallscope.sources.scope import EVERYTHING, Scope, admits
+from mallscope.sources.tables import Table
+
+_NOTE = "_batch"
+
+
+class Layers:
+    """The layers of a table that is divided by one day column."""
+
+    def __init__(self, spark: SparkSession, folder: Location, table: Table):
+        self._spark, self._folder, self._table = spark, folder, table
+        (self._day,) = table.partition_by
+
+    def read(self, scope: Scope = EVERYTHING) -> DataFrame:
+        """The rows of all layers that count, for the days of a scope."""
+        days = (name.partition("=")[2] for name in self._folder.names() if name.startswith(f"{self._day}="))
+        wanted = (day for day in days if admits(scope, {self._day: day}))
+        return self._rows([self._layer(day, layer) for day in wanted for layer in self._counting(day)])
+
+    def add(self, rows: DataFrame, days: Sequence[str], batch: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Add a batch's rows to those of its days that do not have them yet. ``merge`` shrinks what is put together."""
+        layers = {day: self._counting(day) for day in days}
+        free = {
+            day: next(layer for layer in count() if layer not in taken)
+            for day, taken in layers.items()
+            if batch not in taken.values()
+        }
+        if not free:
+            return
+        below = self._rows([self._layer(day, layer) for day, target in free.items() for layer in range(target)])
+        merged = self._table.conform(merge(below.unionByName(rows.where(F.col(self._day).isin(*free)))))
+        target = F.create_map(*(F.lit(value) for pair in free.items() for value in pair))[F.col(self._day)]
+        writer = merged.hint("rebalance", self._day).withColumn("layer", target).write.partitionBy(self._day, "layer")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._folder.path)
+        for day, layer in free.items():
+            (self._layer(day, layer) / _NOTE).write_text(str(batch))
+
+    def _layer(self, day: str, layer: int) -> Location:
+        return self._folder / f"{self._day}={day}/layer={layer}"
+
+    def _counting(self, day: str) -> dict[int, int]:
+        """The day's layers that count, each with the last batch in it."""
+        names = (self._folder / f"{self._day}={day}").names()
+        counting: dict[int, int] = {}
+        for layer in sorted((int(name.removeprefix("layer=")) for name in names if "=" in name), reverse=True):
+            note = self._layer(day, layer) / _NOTE
+            batch = int(note.exists() and note.read_text() or -1)
+            if batch > max(counting.values(), default=-1):
+                counting[layer] = batch
+        return counting
+
+    def _rows(self, layers: Sequence[Location]) -> DataFrame:
+        if not layers:
+            return self._table.empty(self._spark)
+        reader = self._spark.read.schema(self._table.ddl).option("basePath", self._folder.path)
+        return reader.parquet(*(layer.path for layer in layers)).select(self._table.columns)
+
+
+def versioned(table: Table) -> Table:
+    """The stored layout of a table with an ``upsert_key``: each row with the batch that wrote it."""
+    return Table(table.name, f"{table.ddl}, batch bigint", table.partition_by)
+
+
+def newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's rows from the last batch that changed it."""
+    age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("batch")))
+    return rows.withColumn("age", age).where("age = 1").drop("age")

@@ -21,9 +21,14 @@ def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
     (root / CURRENT).write_text(version)
 
 
+def current_version(spark: SparkSession, folder: str) -> str:
+    """The name of the version in use."""
+    pointer = Location(spark, folder) / CURRENT
+    if not pointer.exists():
+        raise FileNotFoundError(f"no model has been saved in {folder}")
+    return pointer.read_text().strip()
+
+
 def load_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The version in use."""
-    root = Location(spark, folder)
-    if not (root / CURRENT).exists():
-        raise FileNotFoundError(f"no model has been saved in {folder}")
-    return PipelineModel.load((root / (root / CURRENT).read_text().strip()).path)
+    return PipelineModel.load((Location(spark, folder) / current_version(spark, folder)).path)

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mallscope.sources.files import Location
 
+_snapshots_to_free: ContextVar[list[Snapshot] | None] = ContextVar("snapshots_to_free", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may leave it unset."""
@@ -18,8 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="mallscope-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 class ScratchFolder(Location):
@@ -44,6 +48,8 @@ class Snapshot:
 
     def __init__(self, rows: DataFrame):
         self.folder = ScratchFolder(rows.sparkSession)
+        if (listed := _snapshots_to_free.get()) is not None:
+            listed.append(self)
         rows.write.mode("append").parquet(self.folder.path)
         self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self.folder.path)
 
@@ -51,3 +57,16 @@ class Snapshot:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now, for plans that read them more than once."""
     return Snapshot(rows).rows
+
+
+@contextmanager
+def freeing_snapshots() -> Iterator[None]:
+    """Free the snapshots made in a block at its end, by which time their results must be stored."""
+    made: list[Snapshot] = []
+    token = _snapshots_to_free.set(made)
+    try:
+        yield
+    finally:
+        _snapshots_to_free.reset(token)
+        for snapshot in made:
+            snapshot.folder.discard()

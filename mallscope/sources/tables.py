@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 class Table:
     """A table's name, its columns in DDL form and the columns that divide it into folders.
 
-    A raw table is filled by loading delivered data; all others are computed from raw tables.
+    A raw table is filled by loading delivered data; all others are computed from raw tables. A table with an
+    ``upsert_key`` is kept by a stream, which stores new versions of the rows of the keys that have changed.
     """
 
     name: str
     ddl: str
     partition_by: tuple[str, ...] = ()
     raw: bool = False
+    upsert_key: tuple[str, ...] = ()
 
     @cached_property
     def types(self) -> dict[str, str]:
@@ -139,6 +141,7 @@ CELL_INFO = Table("cell_info", "baseid string, lng double, lat double, city stri
 MALL_CELL_INFO = Table("mall_cell_info", "mall string, baseid string, lng double, lat double", raw=True)
 _PLACE = "store string, labels string, addr string, lng double, lat double, lnum int"
 POI = Table("poi", _PLACE, raw=True)
+MALL_POI = Table("mall_poi", _PLACE, raw=True)
 MALLS = Table("malls", _PLACE, raw=True)
 # The same table as it is loaded. Jobs read it through MALLS, because a list may lack the last three columns.
 MALL_LIST = Table("malls", f"{_PLACE}, label2 string, label3 string, area string", raw=True)
@@ -149,6 +152,12 @@ QUARANTINE = Table(
     ("feed", "delivery"),
     raw=True,
 )
+LOAD_RECORD = Table(
+    "load_record",
+    f"feed string, file_name string, {_all('bigint', 'line_cnt good_cnt bad_cnt table_cnt')}, delivery string",
+    ("delivery", "feed"),
+    raw=True,
+)
 
 # Malls and their cells.
 
@@ -217,6 +226,7 @@ VISIT_WEEKLY = Table(
     f"mall_list map<string,bigint>, {_AREA_COUNTS}, {_WEEK}",
     BY_WEEK,
 )
+CONNECTION_COUNTS = Table("connection_counts", "userid string, act_d bigint, part_date string", BY_DAY)
 TARGET_ACTIVITY = Table(
     "target_activity",
     "userid string, act_d bigint, act_w double, act_m double, part_date string, part_dtype string",
@@ -316,6 +326,10 @@ RESIDENCE_COHORT = Table(
     "userid string, lng double, lat double, days int, part_type string, part_month string",
     ("part_type", *BY_MONTH),
 )
+INFERRED_RESIDENCE = Table("inferred_residence", f"{RESIDENCE.ddl}, night_cnt int")
+FAMILY_PROSPECTS = Table(
+    "family_prospects", f"userid string, core_cnt bigint, loyalty_max double, visit_cnt bigint, {_WEEK}", BY_WEEK
+)
 
 # Recommendation.
 
@@ -365,21 +379,36 @@ CAMPAIGN_LIST = Table(
 # Tables that streams keep current.
 
 STREAM_QUARANTINE = Table("stream_quarantine", "file_name string, line string, problem string", raw=True)
-LIVE_MALL_DAY_STATS = Table("live_mall_day_stats", f"{_STAY}, part_date string, part_mall string", BY_DAY)
+LIVE_MALL_DAY_STATS = Table(
+    "live_mall_day_stats",
+    f"{_STAY}, part_date string, part_mall string",
+    BY_DAY,
+    upsert_key=("userid", "part_mall", "part_date"),
+)
 LIVE_MALL_FOOTFALL = Table(
     "live_mall_footfall",
     "mall string, area string, event_date string, hour int, conn_cnt bigint, user_cnt bigint, "
     "dura_sec bigint",
     ("event_date",),
+    upsert_key=("mall", "area", "hour", "event_date"),
 )
 LIVE_VISIT_SESSIONS = Table(
     "live_visit_sessions",
     "userid string, mall string, area string, startt bigint, endt bigint, conn_cnt bigint, event_date string",
     ("event_date",),
+    upsert_key=("userid", "mall", "area", "event_date"),
+)
+LIVE_APP_USAGE = Table(
+    "live_app_usage",
+    APP_USAGE_HOURLY.ddl,
+    BY_DAY,
+    upsert_key=("userid", "appid", "appname", "hour", "part_type", "part_date"),
 )
-LIVE_APP_USAGE = Table("live_app_usage", APP_USAGE_HOURLY.ddl, BY_DAY)
 LIVE_SMS_SPEND = Table(
-    "live_sms_spend", "userid string, part_date string, payment_cnt bigint, amount_sum decimal(28,2)", BY_DAY
+    "live_sms_spend",
+    "userid string, part_date string, payment_cnt bigint, amount_sum decimal(28,2)",
+    BY_DAY,
+    upsert_key=("userid", "part_date"),
 )
 
 ALL = [table for table in list(globals().values()) if isinstance(table, Table) and table is not MALL_LIST]

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from mallscope.sources.files import Location
+from mallscope.sources.layers import Layers, newest, versioned
 from mallscope.sources.scope import EVERYTHING, Scope, admits, columns_of, restrict
 from mallscope.sources.tables import Table
 
@@ -32,20 +35,39 @@ class Partition:
 
 
 class Warehouse:
-    """Each table is ``<root>/<name>.parquet``: one file, or a folder with or without partitions."""
+    """Each table is ``<root>/<name>.parquet``: one file, or a folder with or without partitions.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``sources`` gives tables that lie elsewhere, each by a path or, if there is no slash in it, by its name in the
+    session's catalog. A table of the catalog is only read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, sources: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = Location(spark, root)
+        self._paths = {table: source for table, source in (sources or {}).items() if "/" in source}
+        self._names = {table: source for table, source in (sources or {}).items() if "/" not in source}
 
     def location(self, table: Table) -> Location:
         """Where the table is, or would be."""
-        return self.root / f"{table.name}.parquet"
+        if table.name in self._names:
+            raise ValueError(f"{table.name} is read from the catalog as {self._names[table.name]} and is not written")
+        return Location(self.spark, self._paths.get(table.name, f"{self.root.path}/{table.name}.parquet"))
 
     def exists(self, table: Table) -> bool:
         """Whether the table is there, even if it has no rows."""
+        if table.name in self._names:
+            return self.spark.catalog.tableExists(self._names[table.name])
         return self.location(table).exists()
 
+    def version(self, table: Table, scope: Scope = EVERYTHING) -> object:
+        """A value that changes when the files of a scope do. An undivided table has one version for all scopes."""
+        if table.name in self._names:
+            return sorted(self.read(table, scope).inputFiles())
+        if not table.partition_by or not self._is_divided(table):
+            return self.location(table).version()
+        folders = sorted(partition.path for partition in self.partitions(table, scope))
+        return [Location(self.spark, folder).version() for folder in folders]
+
     def is_streamed(self, table: Table) -> bool:
         """Whether a streaming file sink owns the table."""
         return (self.location(table) / _STREAM_LOG).exists()
@@ -57,7 +79,7 @@ class Warehouse:
 
     def partitions(self, table: Table, scope: Scope = EVERYTHING, depth: int | None = None) -> list[Partition]:
         """The stored partitions in a scope, down to ``depth`` levels. Folders outside it are not opened."""
-        if not self._is_divided(table):
+        if table.name in self._names or not self._is_divided(table):
             return []
         found, wanted = [Partition(self.location(table).path, {})], _folder_scope(scope)
         for column in _folder_columns(table)[:depth]:
@@ -73,9 +95,15 @@ class Warehouse:
 
     def read(self, table: Table, scope: Scope = EVERYTHING) -> DataFrame:
         """The table's rows in a scope. Only that scope's files are listed, however long the history is."""
+        if not self.exists(table):
+            place = {**self._paths, **self._names}.get(table.name, self.root.path)
+            raise MissingTableError(f"there is no table {table.name} in {place}")
+        if table.name in self._names:
+            return restrict(table.conform(self.spark.table(self._names[table.name])), scope)
         location = self.location(table)
-        if not location.exists():
-            raise MissingTableError(f"there is no table {table.name} in {self.root.path}")
+        if table.upsert_key:
+            versions = Layers(self.spark, location, versioned(table)).read(scope)
+            return restrict(newest(versions, table.upsert_key).select(table.columns), scope)
         reader = self.spark.read.schema(table.ddl)
         levels = [level for level, column in enumerate(table.partition_by, 1) if column in columns_of(scope)]
         if levels and self._is_divided(table):
@@ -125,12 +153,44 @@ class Warehouse:
 
     def _children(self, parent: Partition, column: str) -> list[Partition]:
         return [
-            Partition(f"{parent.path}/{name}", {**parent.values, column: name.removeprefix(f"{column}=")})
+            Partition(f"{parent.path}/{name}", {**parent.values, column: unquote(name.removeprefix(f"{column}="))})
             for name in Location(self.spark, parent.path).names()
             if name.startswith(f"{column}=")
         ]
 
 
+class CatalogWarehouse(Warehouse):
+    """Parquet tables of one namespace in the session's catalog, which other users can read by name."""
+
+    def __init__(self, spark: SparkSession, namespace: str):
+        spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?)", [namespace])
+        super().__init__(spark, spark.catalog.getDatabase(namespace).locationUri)
+        self._namespace = namespace
+
+    def name_of(self, table: Table) -> str:
+        return f"{self._namespace}.{table.name}"
+
+    def create(self, table: Table) -> None:
+        name = self.name_of(table)
+        if self.spark.catalog.tableExists(name):
+            if not self.exists(table):
+                raise ValueError(f"{name} is a table that these jobs did not create, and is left untouched")
+            return
+        super().create(table)
+        folders = _folder_columns(table)
+        columns = ", ".join([table.ddl, *(f"{column} string" for column in folders if column not in table.types)])
+        division = f"PARTITIONED BY ({', '.join(folders)})" if folders else ""
+        path = self.location(table).path.replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE IDENTIFIER(?) ({columns}) USING parquet {division} LOCATION '{path}'", [name])
+
+    def replace(self, table: Table, rows: DataFrame, scope: Scope = EVERYTHING) -> None:
+        self.create(table)
+        super().replace(table, rows, scope)
+        if table.partition_by:
+            self.spark.catalog.recoverPartitions(self.name_of(table))
+        self.spark.catalog.refreshTable(self.name_of(table))
+
+
 def _folder_columns(table: Table) -> list[str]:
     return [_DIGEST_COLUMNS.get(column, column) for column in table.partition_by]
 
