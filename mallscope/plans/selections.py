@@ -33,7 +33,6 @@ COMPARISONS = {
 }
 BOTH_TYPES = "both"
 EVERYONE = "all"
-GENDER_CODES = {"m": people.MALE, "w": people.FEMALE, "f": people.FEMALE}
 
 # Turns the text of one filter into a condition on a table, or raises ValueError.
 Option = Callable[[Table, str], Column]
@@ -75,9 +74,9 @@ def cohort_type(_: Table, text: str) -> Column:
 
 
 def gender(_: Table, text: str) -> Column:
-    if text not in GENDER_CODES:
-        raise ValueError(f"the gender must be one of {', '.join(GENDER_CODES)}, not {text!r}")
-    return F.col("gender") == GENDER_CODES[text]
+    if not text:
+        raise ValueError("the gender must be m for men, or any other word for women")
+    return F.col("gender") == (people.MALE if text == "m" else people.FEMALE)
 
 
 @dataclass(frozen=True)
@@ -191,7 +190,12 @@ def select(work: Workspace, portrait: Portrait, limit: int | None = None, **filt
 
 
 def export(
-    work: Workspace, portrait: Portrait, folder: str, limit: int | None = None, **filters: str | Sequence[str]
+    work: Workspace,
+    portrait: Portrait,
+    folder: str,
+    limit: int | None = None,
+    in_parts: bool = False,
+    **filters: str | Sequence[str],
 ) -> DataFrame:
-    """Write a selection to one CSV file in the folder, replacing the earlier export, and return its rows."""
-    return write_csv(select(work, portrait, limit, **filters), folder, single_file=True)
+    """Write a selection to the folder as one CSV file or ``in_parts``, replacing the last, and return its rows."""
+    return write_csv(select(work, portrait, limit, **filters), folder, single_file=not in_parts)

@@ -2,40 +2,30 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallscope.sources.feeds import LINE_SCHEMA, Feed
 from mallscope.sources.files import Location
-from mallscope.sources.scratch import Snapshot
-
-log = logging.getLogger(__name__)
+from mallscope.sources.scratch import materialize
 
-# As Parquet; the CSV is several times larger, and already beyond what a spreadsheet opens.
-SINGLE_FILE_LIMIT_BYTES = 128 * 1024 * 1024
 NULL_TEXT = "\\N"
 
 
 def write_csv(rows: DataFrame, folder: str, single_file: bool = False) -> DataFrame:
     """Write rows as CSV with a header, replacing an earlier export, and return exactly those rows.
 
-    A single file is written by a single task. So a result beyond the limit is written in several files,
-    each with the header, rather than cut short.
+    The rows are always computed in parallel. For a ``single_file``, of any size, one task then copies them;
+    otherwise every task writes a part with its own header.
     """
     others = [name for name in Location(rows.sparkSession, folder).names() if not _belongs_to_export(name)]
     if others:
         raise ValueError(f"{folder} holds {others[0]}, which is not part of an export, and is left untouched")
-    snapshot = Snapshot(rows)
-    parts = snapshot.rows
-    if single_file and snapshot.folder.size() <= SINGLE_FILE_LIMIT_BYTES:
-        parts = parts.coalesce(1)
-    elif single_file:
-        log.warning("the export to %s is too large for one file and is written in parts", folder)
+    computed = materialize(rows)
+    parts = computed.coalesce(1) if single_file else computed
     options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     parts.write.mode("overwrite").options(**options).csv(folder)
-    return snapshot.rows
+    return computed
 
 
 def write_text(rows: DataFrame, feed: Feed, folder: str) -> None:
@@ -60,13 +50,19 @@ def read_text_lines(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
     return text.select(feed.period_field, F.col("value").alias("line"))
 
 
-def read_text_table(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
-    """Folders that ``write_text`` wrote as a typed table, with nulls and empty text still apart."""
-    fields = read_text_lines(spark, feed, folder).select(F.split("line", f"\\{feed.separator}").alias("fields"))
-    values = (
-        F.nullif(F.get("fields", position), F.lit(NULL_TEXT)).alias(name) for position, name in enumerate(feed.fields)
-    )
-    return feed.table.conform(fields.select(*values))
+def read_text_table(spark: SparkSession, feed: Feed, *folders: str) -> DataFrame:
+    """All text files below some folders as one typed table, with a row for every line, however damaged.
+
+    Missing fields, ``\\N`` and unreadable numbers are null, surplus fields are ignored, and text stays as it is.
+    """
+    text = spark.read.schema(LINE_SCHEMA).option("recursiveFileLookup", "true").text(list(folders))
+
+    def value(position: int, name: str) -> Column:
+        field = F.nullif(F.get("fields", position), F.lit(NULL_TEXT))
+        return (field if feed.table.types[name] == "string" else feed.fields[name].read(field)).alias(name)
+
+    fields = text.select(F.split("value", f"\\{feed.separator}").alias("fields"))
+    return feed.table.conform(fields.select(*(value(*field) for field in enumerate(feed.fields))))
 
 
 def _belongs_to_export(name: str) -> bool:

@@ -53,7 +53,7 @@ def test_personal_details_come_from_the_cohorts_unless_everyone_is_asked_for(spa
 
     assert users(type="both", month="202001") == [ANN, BOB]
     assert users(type="vip") == [ANN]
-    assert users(gender="w") == [BOB]
+    assert users(gender="w") == users(gender="female") == [BOB]
     assert users(type="all", gender="m") == [ANN, CAT]
     with pytest.raises(ValueError):
         users(type="staff")

@@ -115,11 +115,12 @@ def test_a_csv_export_is_one_standard_file_that_replaces_the_last(spark, tmp_pat
     assert list(csv.reader(file.read_text(encoding="utf-8").splitlines())) == [["name"], *[['say "hi", 你好 ']] * 2]
 
 
-def test_an_export_too_large_for_one_file_keeps_all_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(exports, "SINGLE_FILE_LIMIT_BYTES", 0)
-    exports.write_csv(spark.range(100, numPartitions=4), str(tmp_path), single_file=True)
-    assert len(file_states(tmp_path)) > 1
-    assert spark.read.csv(str(tmp_path), header=True).count() == 100
+@pytest.mark.parametrize(("single_file", "files"), [(True, 1), (False, 4)])
+def test_the_caller_chooses_between_one_file_and_parts(spark, tmp_path, single_file, files):
+    returned = exports.write_csv(spark.range(100_000, numPartitions=4), str(tmp_path), single_file)
+    parts = [file.read_text().split() for file in file_states(tmp_path)]
+    assert [part[0] for part in parts] == ["id"] * files
+    assert sorted(int(line) for part in parts for line in part[1:]) == values(returned, "id")
 
 
 def test_an_export_does_not_replace_other_files(spark, tmp_path):
