@@ -11,7 +11,7 @@ from mallscope.functions.clock import as_date, as_label
 from mallscope.functions.numbers import clipped, denoised, deviation
 from mallscope.functions.parsing import hour_number
 from mallscope.operators.cohorts import USER_WEEK
-from mallscope.operators.joins import Lookup
+from mallscope.operators.joins import Lookup, prefilter
 from mallscope.periods import Days, Periods
 from mallscope.settings import APP_CLASSES, DEFAULTS, Settings
 
@@ -120,6 +120,7 @@ def preference_portrait(
 
 
 def _usage(traffic: DataFrame, listed_users: DataFrame, detail: Sequence[str]) -> DataFrame:
+    traffic = prefilter(traffic, listed_users, "userid")
     # Summing before the join shrinks a busy number to one row per app and hour before it meets its listing.
     totals = traffic.groupBy("userid", "part_date", *detail).agg(F.sum("flow").alias("flow"))
     listed_that_day = F.exists("listed", lambda week: F.col("part_date").between(week.start_date, week.end_date))

@@ -24,22 +24,32 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], salted: bool = True):
         snapshot = Snapshot(rows)
-        self._rows = snapshot.rows
+        self.rows = snapshot.rows
         self._keys, self._salted = list(keys), salted
-        self._fits = snapshot.folder.size() <= BROADCAST_LIMIT_BYTES
+        self.fits = snapshot.folder.size() <= BROADCAST_LIMIT_BYTES
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join with ``facts`` on the left; ``how`` is inner, left, left_semi or left_anti."""
-        if self._fits:
-            return facts.join(F.broadcast(self._rows), self._keys, how)
+        if self.fits:
+            return facts.join(F.broadcast(self.rows), self._keys, how)
         if not self._salted:
-            return facts.join(self._rows, self._keys, how)
+            return facts.join(self.rows, self._keys, how)
         # The partition id also spreads exact copies of a row, and a retried task gets the same salts.
         salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), SALTS))
-        copies = self._rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         return salted.join(copies, [*self._keys, "_salt"], how).drop("_salt")
 
 
+def prefilter(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Shed, without a shuffle, the rows whose key is not wanted, ahead of an exact join that is still to come.
+
+    Only 32-bit hashes of the keys are broadcast, so a few other rows pass. If even the hashes are beyond the
+    limit, all rows pass.
+    """
+    hashes = Lookup(wanted.select(F.hash(key).alias("_hash")).distinct(), ["_hash"])
+    return hashes.join(facts.withColumn("_hash", F.hash(key)), "left_semi").drop("_hash") if hashes.fits else facts
+
+
 def join_period_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

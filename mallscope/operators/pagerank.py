@@ -21,6 +21,7 @@ DAMPING = 0.85
 NODE = ["part_month", "userid"]
 # A number that calls more others than this is a hub; its list is cut into shards of about this length.
 SHARD_EDGES = 5_000
+HASHED_NODES_PER_TASK = 2_000_000
 # Iterations that run as one plan, which shuffles the edges once, before the scores are written out.
 PLAN_ITERATIONS = 10
 # When settling, each block of iterations starts from an extrapolation of the last few blocks' results.
@@ -54,6 +55,8 @@ class CallGraph:
         )
         self._hubs = None if hubs.isEmpty() else Lookup(hubs, NODE)
         self._links = materialize(self._callee_lists(edges))
+        partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._strategy = "shuffle_hash" if self.degrees.count() <= HASHED_NODES_PER_TASK * partitions else "merge"
 
     def pagerank(self, iterations: int) -> DataFrame:
         """The degrees and ``score`` of every number after so many iterations from a score of 1."""
@@ -98,16 +101,17 @@ class CallGraph:
     def _iterate(self, scores: DataFrame | None) -> DataFrame:
         """The next scores. Numbers that nobody calls have no row and stand at ``RESET``.
 
-        Hashing the narrow scores spares the lists a sort in every iteration.
+        Hashing the narrow scores spares the lists a sort in every iteration. A hash table cannot spill, so
+        that is done only while a task's share of the nodes fits in memory.
         """
         if scores is None:
             callers = self._links.withColumn("score", F.lit(1.0))
         elif self._hubs is None:
-            callers = self._links.join(scores.hint("shuffle_hash"), NODE, "left")
+            callers = self._links.join(scores.hint(self._strategy), NODE, "left")
         else:
             shard = F.explode(F.sequence(F.lit(0), F.coalesce("shards", F.lit(1)) - 1)).alias("shard")
             copies = self._hubs.join(scores, "left").select(*NODE, shard, "score")
-            callers = self._links.join(copies.hint("shuffle_hash"), [*NODE, "shard"], "left")
+            callers = self._links.join(copies.hint(self._strategy), [*NODE, "shard"], "left")
         share = F.coalesce("score", F.lit(RESET)) / F.col("out_d")
         return (
             callers.select("part_month", F.explode("callees").alias("userid"), share.alias("share"))

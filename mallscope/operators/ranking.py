@@ -26,7 +26,8 @@ class GroupRanker:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
         large = rows.groupBy(*keys).count().where(F.col("count") > LARGE_GROUP_ROWS).select(*keys)
-        self._large = None if large.isEmpty() else Lookup(large, keys)
+        stored = Lookup(large, keys)
+        self._large = None if stored.rows.isEmpty() else stored
 
     def rank(self, rows: DataFrame, **orders: Order) -> DataFrame:
         """Add one column per order: 1 plus the number of the group's rows that are strictly ahead."""

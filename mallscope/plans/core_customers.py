@@ -16,7 +16,7 @@ def mall_traces(work: Workspace, days: Days | None = None, mall: str | None = No
     if mall is not None:
         cells = cells.where(F.col("mall") == mall)
     connections = stays.mall_connections(work.read(tables.SIGNAL_TRACE, days), cells)
-    work.write(tables.MALL_TRACES, connections, days, part_mall=mall)
+    work.write(tables.MALL_TRACES, connections, days, filtered_from=tables.SIGNAL_TRACE, part_mall=mall)
 
 
 def mall_day_stats(work: Workspace, days: Days | None = None, mall: str | None = None) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
+from contextvars import Context
 from functools import partial
 from typing import Any
 
@@ -25,12 +26,14 @@ from mallscope.sources.tables import Table
 REUSED = {
     tables.VIP_WEEKLY,
     tables.VIP_PORTRAIT,
+    tables.TARGET_TRACES,
     tables.VISIT_WEEKLY,
     tables.TARGET_PORTRAIT,
     tables.APP_USAGE_HOURLY,
     tables.INTENTION_PORTRAIT,
     tables.CALL_CIRCLE,
     tables.BASIC_INFO,
+    tables.FAMILY_MEMBERS,
     tables.VIP_CLUSTERS,
     tables.FEATURES,
 }
@@ -111,7 +114,8 @@ class History(Workspace):
         """Compute a value once, also when several threads ask for it at the same time."""
         with self._locks.setdefault(key, threading.Lock()):
             if key not in self._known:
-                self._known[key] = compute()
+                # In a context of its own, its snapshots outlive the step that first asks for it.
+                self._known[key] = Context().run(compute)
             return self._known[key]
 
 
@@ -126,7 +130,7 @@ class _Draft(Workspace):
     def read(self, table: Table, period: Period | None = None, **partitions: Values) -> DataFrame:
         return self.history.read(table, period, **partitions)
 
-    def write(self, table: Table, rows: DataFrame, period: Period | None = None, **partitions: Values) -> None:
+    def write(self, table: Table, rows: DataFrame, period: Period | None = None, **options: Any) -> None:
         self.written[table] = table.conform(rows)
 
     def weekly_cohorts(self, **partitions: Values) -> DataFrame:
@@ -141,14 +145,15 @@ def _all_weeks(job: Callable[[Workspace, Periods], None], *inputs: Table) -> Pro
     return lambda draft: job(draft, draft.history.prepare(*inputs).weeks)
 
 
-def _staged_homes(draft: _Draft) -> None:
-    lines = feeds.staged_lines(draft.read(tables.FEED_LINES), feeds.RESIDENCE)
-    draft.write(tables.RESIDENCE, feeds.RESIDENCE.parse(lines).where("problem IS NULL"))
+def _staged(feed: feeds.Feed, draft: _Draft) -> None:
+    lines = feeds.staged_lines(draft.read(tables.FEED_LINES), feed)
+    draft.write(feed.table, feed.parse(lines).where("problem IS NULL"))
 
 
 # The job that supplies each table when it is not stored.
 PRODUCERS: dict[Table, Producer] = {
-    tables.RESIDENCE: _staged_homes,
+    tables.RESIDENCE: partial(_staged, feeds.RESIDENCE),
+    tables.FAMILY_MEMBERS: partial(_staged, feeds.FAMILY),
     tables.MAIN_MALLS: places.main_malls,
     tables.CELL_MALL_MATCH: places.cell_mall_match,
     tables.MALL_TRACES: core_customers.mall_traces,
@@ -160,6 +165,7 @@ PRODUCERS: dict[Table, Producer] = {
     tables.VISIT_BLACKLIST: _all_weeks(prospects.visit_blacklist),
     tables.VISIT_DAILY: _all_weeks(prospects.visit_daily),
     tables.VISIT_WEEKLY: _all_weeks(prospects.visit_weekly),
+    tables.CONNECTION_COUNTS: prospects.connection_counts,
     tables.TARGET_ACTIVITY: lambda draft: prospects.target_activity(draft, draft.history.days),
     tables.TARGET_PORTRAIT: _all_weeks(prospects.target_portrait),
     tables.APP_USAGE_HOURLY: lambda draft: interests.app_usage(draft, mode="hourly"),

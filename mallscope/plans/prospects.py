@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from mallscope.operators import activity, portraits, visits
+from mallscope.operators.joins import prefilter
 from mallscope.periods import Days, Periods, day_label
 from mallscope.plans.workspace import Workspace
 from mallscope.session import together
@@ -22,7 +23,7 @@ def target_traces(work: Workspace, days: Days | None = None) -> None:
     """Store the plausible connections at malls, tagged with mall and district."""
     traces = work.read(tables.SIGNAL_TRACE, days)
     tagged = visits.tag_connections(traces, work.read(tables.CELL_MALL_MATCH), work.settings)
-    work.write(tables.TARGET_TRACES, tagged, days)
+    work.write(tables.TARGET_TRACES, tagged, days, filtered_from=tables.SIGNAL_TRACE)
 
 
 def target_visits(work: Workspace, days: Days | None = None) -> None:
@@ -57,16 +58,30 @@ def visit_summaries(work: Workspace, periods: Periods) -> None:
     visit_weekly(work, periods)
 
 
+def connection_counts(work: Workspace, days: Days | None = None) -> None:
+    """Store each user's daily number of connections at malls."""
+    work.write(tables.CONNECTION_COUNTS, activity.connection_counts(work.read(tables.TARGET_TRACES, days)), days)
+
+
 def target_activity(work: Workspace, days: Days) -> None:
-    """Store each prospect's daily number of connections at malls, with its weekly and monthly mean."""
-    counts = activity.connection_counts(work.read(tables.TARGET_TRACES, days.from_month_start))
-    work.write(tables.TARGET_ACTIVITY, _of_prospects(work, counts, days), days)
+    """Store each prospect's daily number of connections at malls, with its weekly and monthly mean.
+
+    The means use the stored counts of the month's earlier days; only days without any are counted again.
+    """
+    month = days.from_month_start
+    counted = {part.values["part_date"] for part in work.output.partitions(tables.CONNECTION_COUNTS, month.scope)}
+    connection_counts(work, Days.of({*month.labels} - counted | {*days.labels}))
+    counts = work.read(tables.CONNECTION_COUNTS, month)
+    rows = restrict(activity.prospect_activity(counts, _recent_visits(work, days)), days.scope)
+    work.write(tables.TARGET_ACTIVITY, rows, days)
 
 
 def cell_activity(work: Workspace, days: Days) -> DataFrame:
     """Each prospect's daily number of distinct cells anywhere in the network, with the same means."""
-    counts = activity.distinct_cell_counts(work.read(tables.SIGNAL_TRACE, days.from_month_start))
-    return _of_prospects(work, counts, days).drop("part_dtype")
+    weekly = _recent_visits(work, days)
+    traces = prefilter(work.read(tables.SIGNAL_TRACE, days.from_month_start), weekly, "userid")
+    rows = activity.prospect_activity(activity.distinct_cell_counts(traces), weekly)
+    return restrict(rows, days.scope).drop("part_dtype")
 
 
 def target_portrait(work: Workspace, periods: Periods) -> None:
@@ -76,10 +91,10 @@ def target_portrait(work: Workspace, periods: Periods) -> None:
     work.write(tables.TARGET_PORTRAIT, portraits.prospect_portrait(weekly, daily_activity, periods), periods)
 
 
-def _of_prospects(work: Workspace, counts: DataFrame, days: Days) -> DataFrame:
-    weekly = work.read(
+def _recent_visits(work: Workspace, days: Days) -> DataFrame:
+    """The weekly visits that can make someone a prospect on these days."""
+    return work.read(
         tables.VISIT_WEEKLY,
         start_date=Between(high=day_label(days.last)),
         end_date=Between(low=day_label(days.first - _LONGEST_FOLLOW_UP)),
     )
-    return restrict(activity.prospect_activity(counts, weekly), days.scope)
