@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from mallscope.plans.workspace import Workspace
 
@@ -12,19 +13,37 @@ log = logging.getLogger(__name__)
 OPEN, FINISHED = "open", "finished"
 
 
+def digest(*values: object) -> str:
+    """A short name for some values that changes whenever their ``repr`` does."""
+    return hashlib.sha256(repr(values).encode()).hexdigest()[:24]
+
+
 class Progress:
-    """One small file per day, week or month of a step. In a named rerun, only its own work counts."""
+    """One small file per day, week or month of a step. In a named rerun, only its own work counts.
+
+    A note records a digest of the period's ``inputs`` as they were when the work began, and counts only while
+    they are the same. Where a period builds on the one that ``previous`` names, that one's digest is among them.
+    """
 
-    def __init__(self, work: Workspace, step: str, rerun: str | None = None):
+    def __init__(
+        self,
+        work: Workspace,
+        step: str,
+        rerun: str | None = None,
+        inputs: Callable[[str], object] | None = None,
+        previous: Callable[[str], str] | None = None,
+    ):
         self._step = step
         self._folder = work.output.root / f"_progress/{step}"
         self._finished = f"{FINISHED} in rerun {rerun!r}" if rerun else FINISHED
+        self._inputs, self._previous = inputs, previous
+        self._began_with: dict[str, object] = {}
 
     def begin(self, labels: Sequence[str]) -> list[str]:
         """The periods that still need doing, for periods that are independent of one another."""
-        noted = set(labels) & set(self._folder.names())
-        done = {label for label in noted if (self._folder / label).read_text().startswith(self._finished)}
-        pending = [label for label in labels if label not in done]
+        if self._inputs:
+            self._began_with |= {label: self._inputs(label) for label in labels}
+        pending = [label for label in labels if not self._is_current(label)]
         self.reopen(pending)
         return pending
 
@@ -43,7 +62,19 @@ class Progress:
             (self._folder / label).write_text(OPEN)
 
     def finish(self, labels: Iterable[str]) -> None:
-        """Note that these periods' rows are stored in full."""
+        """Note that these periods' rows are stored in full. Periods that build on one another come in order."""
         for label in labels:
-            (self._folder / label).write_text(self._finished)
+            (self._folder / label).write_text(f"{self._finished}\n{self._digest(label)}")
             log.info("%s finished for %s", self._step, label)
+
+    def _is_current(self, label: str) -> bool:
+        state, noted = self._note(label)
+        return state.startswith(self._finished) and (not self._inputs or noted == self._digest(label))
+
+    def _note(self, label: str) -> tuple[str, str]:
+        file = self._folder / label
+        state, _, noted = (file.read_text() if file.exists() else OPEN).partition("\n")
+        return state, noted
+
+    def _digest(self, label: str) -> str:
+        return digest(self._began_with.get(label), self._previous and self._note(self._previous(label))[1])

@@ -1,27 +1,36 @@
 """Whole chains of jobs over a range of dates. A run that was stopped continues where it left off.
 
-Every job replaces exactly its own partitions, so redoing an unfinished step is always safe. When the raw
-data or the settings have changed, give ``rerun`` a name: every step is then done again, once under that name.
+Every job replaces exactly its own partitions, so redoing an unfinished step is always safe. A finished step is
+also redone when its input files, its arguments or the settings have changed, and so is all that builds on it.
+To redo steps regardless, give ``rerun`` a name: every step is then done again, once under that name.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
 from mallscope.operators.social import PAGERANK_ITERATIONS
-from mallscope.periods import Days, Months, Periods, day_label, parse_day
+from mallscope.periods import WEEK, Days, Months, Periods, day_label, parse_day, parse_month
 from mallscope.plans import calls, core_customers, ingest, interests, personal, places, prospects, recommend
 from mallscope.plans.progress import Progress
 from mallscope.plans.workspace import Workspace
 from mallscope.session import together
 from mallscope.sources import feeds, tables
+from mallscope.sources.model_store import current_version
+from mallscope.sources.scratch import freeing_snapshots
 from mallscope.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 WEEKLY_STEP, INTERESTS_STEP = "weekly_portraits", "interests"
+CORE_TABLES = (tables.MALL_TRACES, tables.MALL_DAY_STATS, tables.VIP_WEEKLY, tables.VIP_PORTRAIT)
+PORTRAITS = (tables.VIP_PORTRAIT, tables.TARGET_PORTRAIT)
 APP_TABLES = (tables.APP_USAGE_HOURLY, tables.APP_USAGE_DAILY, tables.APP_PREFERENCE_PORTRAIT)
 SOCIAL_TABLES = (
     tables.VOICE_STATS,
@@ -31,13 +40,23 @@ SOCIAL_TABLES = (
     tables.SOCIAL_USER_PORTRAIT,
     tables.SOCIAL_MUTUAL_PORTRAIT,
 )
+# Each monthly table's job and the tables that it reads.
+MONTHLY_JOBS = {
+    tables.VOICE_STATS: (calls.voice_stats, [tables.VOICE_BY_CELL]),
+    tables.CALL_CIRCLE: (calls.call_circle, [tables.CALL_PAIRS, tables.VOICE_STATS]),
+    tables.SOCIAL_PAGERANK: (calls.social_pagerank, [tables.CALL_CIRCLE]),
+    tables.SOCIAL_DISTANCE: (calls.social_distance, [tables.CALL_CIRCLE]),
+    tables.SOCIAL_USER_PORTRAIT: (calls.social_user_portrait, [tables.VOICE_STATS, tables.SOCIAL_PAGERANK, *PORTRAITS]),
+    tables.SOCIAL_MUTUAL_PORTRAIT: (calls.social_mutual_portrait, [tables.SOCIAL_DISTANCE, *PORTRAITS]),
+    tables.BASIC_INFO: (personal.monthly_basic_info, [tables.SUBSCRIBER, tables.CUSTOMER_BASE]),
+}
 
 
 def weekly_portraits(work: Workspace, days: Days, weeks_per_step: int = 1, rerun: str | None = None) -> None:
     """Build both visit chains, from raw traces to the weekly portraits, for the weeks that hold the days.
 
     Each step builds on the stored weeks before it. Longer steps make a backfill cheaper and a stop dearer.
-    A last week that reaches beyond the days is built but stays unfinished, so the next run completes it.
+    Weeks after the last delivered day are left out, and a week that is delivered in part is redone as it fills.
     """
 
     def match_cells() -> None:
@@ -47,18 +66,33 @@ def weekly_portraits(work: Workspace, days: Days, weeks_per_step: int = 1, rerun
     def both_chains(weeks: Periods) -> None:
         together(work.spark, partial(core_chain, work, weeks), partial(prospect_chain, work, weeks))
 
-    _once(Progress(work, tables.CELL_MALL_MATCH.name, rerun), "all", match_cells)
-    _by_week(work, Progress(work, WEEKLY_STEP, rerun), days, weeks_per_step, both_chains)
+    for table in (*CORE_TABLES, tables.VISIT_BLACKLIST, tables.VISIT_WEEKLY, tables.TARGET_PORTRAIT):
+        work.output.create(table)
+    maps = _state_of(work, [tables.CELL_INFO, tables.MALLS, tables.MALL_CELL_INFO], days)
+    _once(Progress(work, tables.CELL_MALL_MATCH.name, rerun, lambda _: maps), "all", match_cells)
+    inputs = [tables.SIGNAL_TRACE, tables.MALL_CELL_INFO, tables.CELL_MALL_MATCH]
+    progress = _chained(work, WEEKLY_STEP, rerun, inputs, WEEK)
+    _by_week(work, progress, _delivered(work, tables.SIGNAL_TRACE, days), weeks_per_step, both_chains)
+
+
+def core_portraits(work: Workspace, days: Days) -> None:
+    """Store the four core-customer tables for the weeks that hold the days, replacing only those weeks."""
+    with freeing_snapshots():
+        core_chain(work, days.weeks(work.settings.first_weekday))
 
 
 def app_backfill(work: Workspace, days: Days, days_per_step: int = 35, rerun: str | None = None) -> None:
-    """Fill the app-usage tables and the consumer-interest portrait, continuing from the stored day before."""
+    """Fill the app-usage tables and the consumer-interest portrait, continuing from the stored day before.
+
+    Days after the last delivered one are left out, because they would pass for idle days.
+    """
     for table in APP_TABLES:
         work.output.create(table)
-    progress = Progress(work, "app_backfill", rerun)
-    for labels in progress.begin_in_order(days.labels, days_per_step):
-        interests.app_usage(work, Days.of(labels))
-        interests.app_preference_portrait(work, Days.of(labels))
+    progress = _chained(work, "app_backfill", rerun, [tables.APP_FLOW, *PORTRAITS], 1)
+    for labels in progress.begin_in_order(_delivered(work, tables.APP_FLOW, days).labels, days_per_step):
+        with freeing_snapshots():
+            interests.app_usage(work, Days.of(labels))
+            interests.app_preference_portrait(work, Days.of(labels))
         progress.finish(labels)
 
 
@@ -66,8 +100,8 @@ def call_circles(work: Workspace, months: Months, rerun: str | None = None) -> N
     """The first half of the social chain: call totals and the cleaned call pairs."""
     for table in SOCIAL_TABLES:
         work.output.create(table)
-    _by_month(work, tables.VOICE_STATS, calls.voice_stats, months, rerun)
-    _by_month(work, tables.CALL_CIRCLE, calls.call_circle, months, rerun)
+    _by_month(work, tables.VOICE_STATS, months, rerun)
+    _by_month(work, tables.CALL_CIRCLE, months, rerun)
 
 
 def monthly_social(
@@ -76,12 +110,12 @@ def monthly_social(
     """Build the social chain from call records to both social portraits, reusing finished tables."""
 
     def influence() -> None:
-        _by_month(work, tables.SOCIAL_PAGERANK, partial(calls.social_pagerank, iterations=iterations), months, rerun)
-        _by_month(work, tables.SOCIAL_USER_PORTRAIT, calls.social_user_portrait, months, rerun)
+        _by_month(work, tables.SOCIAL_PAGERANK, months, rerun, iterations=iterations)
+        _by_month(work, tables.SOCIAL_USER_PORTRAIT, months, rerun)
 
     def closeness() -> None:
-        _by_month(work, tables.SOCIAL_DISTANCE, calls.social_distance, months, rerun)
-        _by_month(work, tables.SOCIAL_MUTUAL_PORTRAIT, calls.social_mutual_portrait, months, rerun)
+        _by_month(work, tables.SOCIAL_DISTANCE, months, rerun)
+        _by_month(work, tables.SOCIAL_MUTUAL_PORTRAIT, months, rerun)
 
     call_circles(work, months, rerun)
     together(work.spark, influence, closeness)
@@ -90,34 +124,46 @@ def monthly_social(
 def recommendation(work: Workspace, days: Days, weeks_per_step: int = 8, rerun: str | None = None) -> None:
     """Go from the raw tables to the weekly campaign lists, reusing finished tables and the saved model.
 
-    One model is trained for the whole range and saved under ``model_folder``.
+    One model is trained for the delivered part of the range and saved under ``model_folder``.
     """
-    weeks = days.weeks(work.settings.first_weekday)
+    work.output.create(tables.CAMPAIGN_LIST)
+    delivered, forest = _delivered(work, tables.SIGNAL_TRACE, days), model_folder(work, days)
+    if not delivered.labels:
+        return
+    weeks = delivered.weeks(work.settings.first_weekday)
 
     def behaviour() -> None:
-        weekly_portraits(work, days, weeks_per_step, rerun)
-        _by_week(work, Progress(work, INTERESTS_STEP, rerun), days, weeks_per_step, partial(interest_chain, work))
+        weekly_portraits(work, delivered, weeks_per_step, rerun)
+        progress = _chained(work, INTERESTS_STEP, rerun, [tables.APP_FLOW, *PORTRAITS], WEEK)
+        _by_week(work, progress, delivered, weeks_per_step, partial(interest_chain, work))
 
     def background() -> None:
         call_circles(work, weeks.months, rerun)
-        _by_month(work, tables.SOCIAL_DISTANCE, calls.social_distance, weeks.months, rerun)
-        _by_month(work, tables.BASIC_INFO, personal.monthly_basic_info, weeks.months, rerun)
+        _by_month(work, tables.SOCIAL_DISTANCE, weeks.months, rerun)
+        _by_month(work, tables.BASIC_INFO, weeks.months, rerun)
 
     def describe() -> None:
         recommend.vip_clusters(work, weeks)
         recommend.similarity_features(work, weeks)
 
     def train() -> None:
-        recommend.train_forest(recommend.training_examples(work, weeks), model_folder(work, days))
+        recommend.train_forest(recommend.training_examples(work, weeks), forest)
 
     def publish() -> None:
-        recommend.recommend_prospects(work, weeks, model_folder(work, days))
+        recommend.recommend_prospects(work, weeks, forest)
         recommend.campaign_list(work, weeks)
 
+    def for_the_range(step: str, action: Callable[[], None], inputs: Sequence[Table], *arguments: object) -> None:
+        """Clusters look at a whole month's cohorts and the model at all weeks, so these go by the full range."""
+        months = Days(_days_of(weeks.months.labels[0]).first, _days_of(weeks.months.labels[-1]).last)
+        state = _state_of(work, inputs, months, weeks, *arguments)
+        _once(Progress(work, step, rerun, lambda _: state), _range_label(days), action)
+
     together(work.spark, behaviour, background)
-    # Clusters look at a whole month's cohorts and the model at all weeks, so these go by the full range.
-    for step, action in (("features", describe), ("model", train), ("campaign_list", publish)):
-        _once(Progress(work, step, rerun), _range_label(days), action)
+    habits = [tables.VISIT_WEEKLY, tables.INTENTION_PORTRAIT, tables.CALL_CIRCLE, tables.SOCIAL_DISTANCE]
+    for_the_range("features", describe, [*PORTRAITS, *habits, tables.BASIC_INFO])
+    for_the_range("model", train, [tables.FEATURES])
+    for_the_range("campaign_list", publish, [tables.FEATURES], current_version(work.spark, forest))
 
 
 def model_folder(work: Workspace, days: Days) -> str:
@@ -135,20 +181,20 @@ def refresh_core_portrait(work: Workspace, lines: DataFrame) -> None:
     delivered = Days.of(ingest.load_dated_feed(work.raw, feeds.TRACE, lines).periods)
     if not delivered.labels:
         return
-    core_customers.mall_traces(work, delivered)
-    core_customers.mall_day_stats(work, delivered)
-    for week in delivered.weeks(work.settings.first_weekday).each():
-        if set(week.days.dates) & set(delivered.dates):
-            core_customers.vip_weekly(work, week)
-
     # A delivery may lie weeks beyond the stored portrait; loyalty must then fade through the weeks between.
     stored_ends = [partition.values["end_date"] for partition in work.output.partitions(tables.VIP_PORTRAIT)]
     unbuilt_from = parse_day(max(stored_ends)) + timedelta(1) if stored_ends else delivered.first
     last_day = max(work.raw.periods(tables.SIGNAL_TRACE))
     outdated = Days(min(delivered.first, unbuilt_from), parse_day(last_day)).weeks(work.settings.first_weekday)
-    core_customers.vip_portrait(work, outdated)
-    for step in (WEEKLY_STEP, INTERESTS_STEP):
-        Progress(work, step).reopen(week.start_date for week in outdated.each())
+    Progress(work, WEEKLY_STEP).reopen(week.start_date for week in outdated.each())
+
+    with freeing_snapshots():
+        core_customers.mall_traces(work, delivered)
+        core_customers.mall_day_stats(work, delivered)
+        for week in delivered.weeks(work.settings.first_weekday).each():
+            if set(week.days.dates) & set(delivered.dates):
+                core_customers.vip_weekly(work, week)
+        core_customers.vip_portrait(work, outdated)
 
 
 def core_chain(work: Workspace, weeks: Periods) -> None:
@@ -171,7 +217,7 @@ def prospect_chain(work: Workspace, weeks: Periods) -> None:
 def interest_chain(work: Workspace, weeks: Periods) -> None:
     """The jobs from raw app traffic and the weekly portraits to the shopping-intention portrait."""
     # Days whose traffic is not loaded yet must not enter the weekly means as idle days.
-    loaded = Days(weeks.first, min(weeks.days.last, Days.of(work.raw.periods(tables.APP_FLOW)).last))
+    loaded = _delivered(work, tables.APP_FLOW, weeks.days)
     interests.app_usage(work, weeks.days)
     together(
         work.spark,
@@ -185,28 +231,59 @@ def _range_label(days: Days) -> str:
     return f"{day_label(days.first)}-{day_label(days.last)}"
 
 
+def _days_of(month: str) -> Days:
+    first = parse_month(month)
+    return Days(first, (first + timedelta(31)).replace(day=1) - timedelta(1))
+
+
+def _delivered(work: Workspace, table: Table, days: Days) -> Days:
+    """The days up to the last that a raw table has."""
+    last = Days.of(work.raw.periods(table)).last
+    if last < days.last:
+        log.warning("%s is not delivered through %s; the missing days are left out", table.name, day_label(days.last))
+    return replace(days, last=min(days.last, last))
+
+
+def _state_of(work: Workspace, inputs: Sequence[Table], days: Days, *arguments: object) -> object:
+    """All that a step's result depends on."""
+    return work.settings, arguments, [work.version(table, days) for table in inputs]
+
+
+def _chained(work: Workspace, step: str, rerun: str | None, inputs: Sequence[Table], length: int) -> Progress:
+    """The progress of periods of so many days, each named by its first and building on the one before."""
+    version = cache(work.version)
+
+    def state(label: str) -> object:
+        days = Periods(parse_day(label), length=length).days
+        week = days.weeks(work.settings.first_weekday).days
+        return work.settings, [version(table, week if "start_date" in table.types else days) for table in inputs]
+
+    return Progress(work, step, rerun, state, lambda label: day_label(parse_day(label) - timedelta(length)))
+
+
 def _once(progress: Progress, label: str, action: Callable[[], None]) -> None:
     if progress.begin([label]):
-        action()
+        with freeing_snapshots():
+            action()
         progress.finish([label])
 
 
 def _by_week(
     work: Workspace, progress: Progress, days: Days, weeks_per_step: int, action: Callable[[Periods], None]
 ) -> None:
-    weeks = days.weeks(work.settings.first_weekday)
-    for starts in progress.begin_in_order([week.start_date for week in weeks.each()], weeks_per_step):
-        step = Periods(parse_day(starts[0]), count=len(starts))
-        action(step)
-        progress.finish(week.start_date for week in step.each() if week.days.last <= days.last)
+    weeks = days.weeks(work.settings.first_weekday).each() if days.labels else []
+    for starts in progress.begin_in_order([week.start_date for week in weeks], weeks_per_step):
+        with freeing_snapshots():
+            action(Periods(parse_day(starts[0]), count=len(starts)))
+        progress.finish(starts)
 
 
-def _by_month(
-    work: Workspace, table: Table, job: Callable[[Workspace, Months], None], months: Months, rerun: str | None
-) -> None:
+def _by_month(work: Workspace, table: Table, months: Months, rerun: str | None, **arguments: object) -> None:
     """A month that yields no rows stays unfinished, because its input has probably not been delivered yet."""
-    progress = Progress(work, table.name, rerun)
+    job, inputs = MONTHLY_JOBS[table]
+    progress = Progress(work, table.name, rerun, lambda month: _state_of(work, inputs, _days_of(month), arguments))
     if pending := progress.begin(months.labels):
-        job(work, Months.of(pending))
+        with freeing_snapshots():
+            job(work, Months.of(pending), **arguments)
         stored = work.output.partitions(table, Months.of(pending).scope)
         progress.finish({partition.values["part_month"] for partition in stored})
