@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
@@ -16,6 +16,7 @@ from mallscope.plans.workspace import scope_of
 from mallscope.sources import exports, feeds, tables
 from mallscope.sources.feeds import Feed
 from mallscope.sources.files import Location
+from mallscope.sources.scope import Scope, restrict
 from mallscope.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,24 +26,27 @@ WHOLE_DELIVERY = "all"
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The numbers of good and bad lines in a delivery, and the days or months that it replaced."""
+    """The numbers of good and bad lines in a delivery, the periods that it replaced and where its bad lines are."""
 
     good_lines: int
     bad_lines: int
     periods: list[str]
+    quarantine: Scope = field(default_factory=dict, compare=False, repr=False)
 
 
 def load_dated_feed(warehouse: Warehouse, feed: Feed, lines: DataFrame, period: str | None = None) -> LoadReport:
     """Load one day or month, or all that were delivered. Each then holds exactly its good lines.
 
-    Periods without a good line keep their rows. When one period is asked for, a stray line of another
-    is quarantined, so that it cannot replace that period's rows on its own.
+    Periods without a good line keep their rows. When one period is asked for, its lines are taken from all
+    files, and those of other periods are left for their own loads. If such a line stands in a file that is named
+    for this period, it is quarantined as a stray.
     """
     parsed = feed.parse(lines)
     if period:
         (parse_day if feed.fields[feed.period_field] == feeds.DAY else parse_month)(period)
-        stray = F.when(F.col(feed.period_field) != period, f"not dated {period}")
-        parsed = parsed.withColumn("problem", F.coalesce("problem", stray))
+        foreign = (F.col(feed.period_field) != period).eqNullSafe(True)
+        parsed = parsed.where(~foreign | F.col("file_name").contains(period))
+        parsed = parsed.withColumn("problem", F.coalesce("problem", F.when(foreign, f"not dated {period}")))
     store = partial(warehouse.overwrite_partitions, feed.table)
     return _load(warehouse, feed, parsed, store, period or WHOLE_DELIVERY)
 
@@ -90,11 +94,25 @@ def load_places(warehouse: Warehouse, path: str) -> None:
     warehouse.replace(tables.POI, places)
 
 
-def append_mall_cells(warehouse: Warehouse, lines: DataFrame, mall: str) -> LoadReport:
-    """Add cells that were measured at a mall to the mapped cells. Jobs ignore a cell listed twice."""
+def append_mall_cells(
+    warehouse: Warehouse, lines: DataFrame, mall: str, already_added: DataFrame | None = None
+) -> LoadReport:
+    """Add cells that were measured at a mall to the mapped cells. Jobs ignore a cell listed twice.
+
+    ``already_added`` holds the rows that an earlier attempt with these lines has left in the table.
+    """
     feed = feeds.MALL_CELLS
-    parsed = feed.parse(lines).withColumn("mall", F.lit(mall))
-    return _load(warehouse, feed, parsed, partial(warehouse.append, feed.table), mall)
+
+    def store(rows: DataFrame) -> None:
+        warehouse.append(feed.table, rows if already_added is None else rows.exceptAll(already_added))
+
+    return _load(warehouse, feed, feed.parse(lines).withColumn("mall", F.lit(mall)), store, mall)
+
+
+def reject_unknown_feed(warehouse: Warehouse, name: str, lines: DataFrame) -> LoadReport:
+    """Quarantine all lines of a kind of file that has no table."""
+    scope = _quarantine(warehouse, lines.withColumn("problem", F.lit("unknown feed")), name, WHOLE_DELIVERY)
+    return LoadReport(0, warehouse.read(tables.QUARANTINE, scope).count(), [], scope)
 
 
 def consolidate_trace_days(warehouse: Warehouse, path_pattern: str, days: Days) -> list[str]:
@@ -116,9 +134,20 @@ def consolidate_trace_days(warehouse: Warehouse, path_pattern: str, days: Days)
     return missing
 
 
-def export_trace_text(warehouse: Warehouse, folder: str, days: Days | None = None) -> None:
-    """Export traces as delimited text in the delivered layout, replacing the folder of each day."""
+def export_trace_text(warehouse: Warehouse, folder: str, days: Days | None = None) -> DataFrame:
+    """Export traces as delimited text in the delivered layout, replacing the folder of each day.
+
+    The folders are read back as a typed table, whose rows for these days are counted in the log and returned.
+    """
     exports.write_text(warehouse.read(tables.SIGNAL_TRACE, scope_of(days)), feeds.TRACE, folder)
+    exported = restrict(external_traces(warehouse, [folder]), scope_of(days))
+    log.info("%s traces read back from %s", exported.count(), folder)
+    return exported
+
+
+def external_traces(warehouse: Warehouse, text_folders: Sequence[str]) -> DataFrame:
+    """Exported or delivered trace text, read where it lies as one typed table that drops no line."""
+    return exports.read_text_table(warehouse.spark, feeds.TRACE, *text_folders)
 
 
 def _load(
@@ -128,7 +157,7 @@ def _load(
     store: Callable[[DataFrame], None],
     delivery: str = WHOLE_DELIVERY,
 ) -> LoadReport:
-    """Quarantine the bad lines and store the good ones. The report is counted on the way, without a scan."""
+    """Quarantine the bad lines and store the good ones, if any. The report is counted on the way, without a scan."""
     good = F.col("problem").isNull()
     period = F.col(feed.period_field) if feed.period_field else F.lit(None).cast("string")
     tally = Observation()
@@ -138,10 +167,20 @@ def _load(
         F.count_if(~good).alias("bad"),
         F.concat_ws(" ", F.sort_array(F.collect_set(F.when(good, period)))).alias("periods"),
     )
-    rejected = counted.where(~good).withColumns({"feed": F.lit(feed.name), "delivery": F.lit(delivery)})
-    warehouse.replace(tables.QUARANTINE, rejected, {"feed": [feed.name], "delivery": [delivery]})
-    store(feed.table.conform(parsed.where(good)))
+    quarantine = _quarantine(warehouse, counted.where(~good), feed.name, delivery)
     counts = tally.get
-    report = LoadReport(counts["good"], counts["bad"], counts["periods"].split())
-    log.info("loaded %s: %s", feed.name, report)
+    report = LoadReport(counts["good"], counts["bad"], counts["periods"].split(), quarantine)
+    if report.good_lines:
+        store(feed.table.conform(parsed.where(good)))
+        log.info("loaded %s: %s", feed.name, report)
+    else:
+        warehouse.create(feed.table)
+        log.warning("%s has no good line, so %s stays as it was: %s", feed.name, feed.table.name, report)
     return report
+
+
+def _quarantine(warehouse: Warehouse, rejected: DataFrame, feed: str, delivery: str) -> Scope:
+    scope = {"feed": [feed], "delivery": [delivery]}
+    filed = rejected.withColumns({"feed": F.lit(feed), "delivery": F.lit(delivery)})
+    warehouse.replace(tables.QUARANTINE, filed, scope)
+    return scope

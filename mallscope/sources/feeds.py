@@ -178,10 +178,13 @@ MALL_CELLS = Feed(
 DATED_FEEDS = (TRACE, VOICE_DAILY, VOICE_MONTHLY, CALL_PAIRS, SUBSCRIBER, CUSTOMER, FAMILY, SMS_SETTLEMENT, APP_FLOW)
 
 
-def read_files(spark: SparkSession, folder: str, period: str | None = None) -> DataFrame:
-    """The lines of one feed's files below a landing folder; with a period, only of files named for it."""
+def read_files(spark: SparkSession, folder: str, named_for: str | None = None) -> DataFrame:
+    """The lines of one feed's files below a landing folder.
+
+    ``named_for`` saves reading files without that day or month in their name, and so misses its late lines in them.
+    """
     text = spark.read.schema(LINE_SCHEMA).option("recursiveFileLookup", "true").text(folder)
-    return _named_for(_with_file_names(text, folder), period)
+    return _named_for(_with_file_names(text, folder), named_for)
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -190,9 +193,9 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     return _with_file_names(spark.readStream.schema(LINE_SCHEMA).options(**options).text(folder), folder)
 
 
-def staged_lines(feed_lines: DataFrame, feed: Feed, period: str | None = None) -> DataFrame:
+def staged_lines(feed_lines: DataFrame, feed: Feed, named_for: str | None = None) -> DataFrame:
     """One feed's lines from the staging table, for deliveries that were collected there instead."""
-    return _named_for(feed_lines.where(F.col("feed") == feed.name).select("file_name", "line"), period)
+    return _named_for(feed_lines.where(F.col("feed") == feed.name).select("file_name", "line"), named_for)
 
 
 def _named_for(lines: DataFrame, period: str | None) -> DataFrame:
@@ -201,4 +204,5 @@ def _named_for(lines: DataFrame, period: str | None) -> DataFrame:
 
 def _with_file_names(text: DataFrame, folder: str) -> DataFrame:
     below_folder = F.substring_index("_metadata.file_path", f"{Location(text.sparkSession, folder).uri_path}/", -1)
-    return text.select(below_folder.alias("file_name"), F.col("value").alias("line"))
+    name = F.url_decode(F.replace(below_folder, F.lit("+"), F.lit("%2B")))
+    return text.select(name.alias("file_name"), F.col("value").alias("line"))

@@ -5,9 +5,10 @@ from datetime import date
 import pytest
 
 from mallscope.periods import Days
-from mallscope.plans import ingest
+from mallscope.plans import delivery, ingest
+from mallscope.plans.progress import Progress
 from mallscope.sources import feeds, tables
-from tests.support import assert_same_rows, frame, values
+from tests.support import assert_same_rows, file_states, frame, values
 
 
 @pytest.fixture
@@ -153,3 +154,65 @@ def test_one_day_tables_merge_across_a_month_end_and_gaps_are_reported(spark, wa
     assert ingest.consolidate_trace_days(warehouse, pattern, Days.parse("20200131")) == []
     assert ingest.consolidate_trace_days(warehouse, pattern, Days.parse("20200131", "20200202")) == ["20200201"]
     assert_same_rows(warehouse.read(tables.SIGNAL_TRACE), traces)
+
+
+def test_loading_one_day_takes_its_lines_from_files_of_any_name(warehouse, deliver):
+    lines = deliver(t_20200101=["20200101|||u|||1|2|3"], t_late=["20200101|||late|||1|2|3", "20200102|||u|||1|2|3"])
+    assert ingest.load_dated_feed(warehouse, feeds.TRACE, lines, "20200101") == ingest.LoadReport(2, 0, ["20200101"])
+    assert values(warehouse.read(tables.SIGNAL_TRACE), "userid") == ["late", "u"]
+
+
+@pytest.mark.parametrize(
+    ("load", "table"),
+    [
+        (ingest.load_residence, tables.RESIDENCE),
+        (ingest.load_cell_register, tables.CELL_INFO),
+        (ingest.load_mall_list, tables.MALL_LIST),
+    ],
+)
+def test_junk_does_not_empty_a_table_that_is_replaced_whole(spark, warehouse, deliver, load, table):
+    warehouse.replace(table, frame(spark, table, [("kept",)]))
+    assert load(warehouse, deliver(junk=["junk"])).bad_lines == 1
+    assert [row[0] for row in stored(warehouse, table)] == ["kept"]
+
+
+def test_an_export_comes_back_typed_and_damaged_lines_beside_it_stay(spark, warehouse, tmp_path):
+    traces = frame(spark, tables.SIGNAL_TRACE, [("a", "", None, "c", "d", 1, None, 3, "20200101")])
+    warehouse.replace(tables.SIGNAL_TRACE, traces)
+    assert_same_rows(ingest.export_trace_text(warehouse, f"{tmp_path}/text"), traces)
+    (tmp_path / "more.txt").write_text("\nday|||u||| 1|2.0|2147483648|surplus\n")
+    table = ingest.external_traces(warehouse, [f"{tmp_path}/text", f"{tmp_path}/more.txt"])
+    assert values(table, "part_date", "userid", "startt", "endt", "level") == [
+        ("", None, None, None, None),
+        ("20200101", None, 1, None, 3),
+        ("day", "u", None, None, None),
+    ]
+
+
+def test_a_delivery_accounts_for_every_line_and_appends_each_cell_once(work, tmp_path, monkeypatch):
+    def land(path, *lines):
+        (tmp_path / "delivery" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "delivery" / path).write_text("".join(f"{line}\n" for line in lines))
+
+    def load():
+        return sorted(map(tuple, delivery.load_delivery(work, f"{tmp_path}/delivery").collect()))
+
+    def stop_before_the_note(progress, labels, finish=Progress.finish):
+        if labels == ["mall_cells"]:
+            raise RuntimeError("stopped")
+        finish(progress, labels)
+
+    land("mall_cells/a.csv", "A,1,2", "A,1,2", "")
+    land("trace/day 1+2.txt", "20200101|||u|||1|2|3")
+    land("Trace/x.txt", "20200101|||u|||1|2|3")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Progress, "finish", stop_before_the_note)
+        load()
+    record = [("Trace", "x.txt", 1, 0, 1, 0), ("mall_cells", "a.csv", 3, 2, 1, 2), ("trace", "day 1+2.txt", 1, 1, 0, 1)]
+    assert load() == record
+    before = file_states(work.raw.root.path)
+    assert load() == record and file_states(work.raw.root.path) == before
+
+    land("mall_cells/b.csv", "B,3,4")
+    assert ("mall_cells", "b.csv", 1, 1, 0, 3) in load()
+    assert values(work.read(tables.MALL_CELL_INFO), "baseid") == ["A", "A", "B"]
