@@ -43,16 +43,17 @@ def dwell_quantiles(visits: DataFrame) -> DataFrame:
 
 
 def distinct_connections(connections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each tagged connection once, however often and late it was filed, with the day it began on."""
+    """Each tagged connection once, however often and late it was filed, with the day and hour it began in."""
     once = connections.select("userid", *MALL, "startt", "endt", "dura_sec").distinct()
-    return once.withColumn("event_date", as_label(local_date(F.col("startt"), settings.utc_offset_hours)))
+    start, offset = F.col("startt"), settings.utc_offset_hours
+    return once.withColumns({"event_date": as_label(local_date(start, offset)), "hour": local_hour(start, offset)})
 
 
 def hourly_footfall(connections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Connections, exact distinct users and connected seconds per mall and local hour."""
     return (
         distinct_connections(connections, settings)
-        .groupBy(*MALL, "event_date", local_hour("startt", settings.utc_offset_hours).alias("hour"))
+        .groupBy(*MALL, "event_date", "hour")
         .agg(
             F.count("*").alias("conn_cnt"),
             F.count_distinct("userid").alias("user_cnt"),

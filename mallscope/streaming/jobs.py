@@ -47,7 +47,7 @@ def mall_day_stats(work: Workspace, traces: DataFrame, interval: str | None = No
     """Keep each user's daily stay at the mapped malls current."""
     connections = stays.mall_connections(traces, work.read(tables.MALL_CELL_INFO))
     summarise = partial(stays.summarise_stays, settings=work.settings)
-    live = LiveTable(tables.LIVE_MALL_DAY_STATS, stays.cell_totals, summarise)
+    live = LiveTable(tables.LIVE_MALL_DAY_STATS, stays.cell_totals, stays.merge_cell_totals, summarise)
     return live.follow(connections, work.output, interval)
 
 
@@ -57,6 +57,7 @@ def mall_footfall(work: Workspace, traces: DataFrame, interval: str | None = Non
     live = LiveTable(
         tables.LIVE_MALL_FOOTFALL,
         partial(footfall.distinct_connections, settings=work.settings),
+        _once_each,
         partial(footfall.hourly_footfall, settings=work.settings),
     )
     return live.follow(connections, work.output, interval)
@@ -71,6 +72,7 @@ def visit_sessions(work: Workspace, traces: DataFrame, interval: str | None = No
     live = LiveTable(
         tables.LIVE_VISIT_SESSIONS,
         partial(footfall.distinct_connections, settings=work.settings),
+        _once_each,
         partial(footfall.sessions, settings=work.settings),
     )
     return live.follow(connections, work.output, interval)
@@ -83,7 +85,7 @@ def app_usage(work: Workspace, traffic: DataFrame, interval: str | None = None)
         return entries.groupBy(*apps.USER_DAY, *apps.APP, "hour").agg(F.sum("flow").alias("flow"))
 
     listed = materialize(apps.listings(work.weekly_cohorts()))
-    live = LiveTable(tables.LIVE_APP_USAGE, partial(apps.hourly_usage, listed_users=listed), add_up)
+    live = LiveTable(tables.LIVE_APP_USAGE, partial(apps.hourly_usage, listed_users=listed), add_up, add_up)
     return live.follow(traffic, work.output, interval)
 
 
@@ -92,6 +94,11 @@ def sms_spend(work: Workspace, messages: DataFrame, interval: str | None = None)
     live = LiveTable(
         tables.LIVE_SMS_SPEND,
         lambda batch: spending.attributable(spending.payments(batch)),
-        lambda entries: spending.daily_spend(entries.distinct()),
+        _once_each,
+        lambda entries: spending.daily_spend(_once_each(entries)),
     )
     return live.follow(messages, work.output, interval)
+
+
+def _once_each(entries: DataFrame) -> DataFrame:
+    return entries.distinct()

@@ -1,21 +1,26 @@
 """Keeping a table that is divided by day current from a stream, exactly once and without a watermark.
 
 Records come days late and must all count, so a state store could never evict a key. The state is kept on
-disk instead. Each micro-batch is condensed to partial results, which are filed in a ledger by day and
-batch number; then only the days that the batch touched are combined anew and replaced in the table.
-A replayed batch overwrites its own ledger entries and comes to the same days, so nothing counts twice,
-and a stop at any point is repaired by the replay.
+disk instead, where days that get no more records cost nothing. Each micro-batch is condensed to partial results,
+which are added to a ledger. Only the keys that the batch touched are combined anew, and only their rows are added
+to the table, as new versions. Ledger and table are both compacted as they grow (see ``sources.layers``) and take
+each batch once, so a stop at any point is repaired by the replay.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from mallscope.operators.joins import Lookup
+from mallscope.sources.files import Location
+from mallscope.sources.layers import Layers, newest, versioned
+from mallscope.sources.scratch import freeing_snapshots, materialize
 from mallscope.sources.tables import Table
 from mallscope.sources.warehouse import Warehouse
 
@@ -40,10 +45,11 @@ def start(writer: DataStreamWriter, state: str, interval: str | None) -> Streami
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table, how a batch is condensed for its ledger, and how a day's ledger is combined into its rows."""
+    """A table, and how a batch is condensed into entries, entries are merged, and a key's entries become its rows."""
 
     table: Table
     condense: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
 
     def follow(self, events: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -54,16 +60,18 @@ class LiveTable:
 
     def upsert(self, batch: DataFrame, number: int, warehouse: Warehouse) -> None:
         """Bring the table up to date with one micro-batch. Repeating a call changes nothing."""
-        (day,) = self.table.partition_by
-        state = Warehouse(warehouse.spark, state_folder(warehouse, self.table.name))
-        entries = self.condense(batch).withColumn("batch", F.lit(number).cast("long"))
-        ledger = Table("ledger", ", ".join(" ".join(column) for column in entries.dtypes), (day, "batch"))
-        entries.persist()
-        try:
-            touched = {day: [label for (label,) in entries.select(day).distinct().collect()]}
-            state.overwrite_partitions(ledger, entries.hint("rebalance", day))
-        finally:
-            entries.unpersist()
-        if touched[day]:
-            rows = self.combine(state.read(ledger, touched).drop("batch"))
-            warehouse.overwrite_partitions(self.table, rows.hint("rebalance", day))
+        spark, key, (day,) = warehouse.spark, self.table.upsert_key, self.table.partition_by
+        with freeing_snapshots():
+            entries = materialize(self.condense(batch))
+            days = [label for (label,) in entries.select(day).distinct().collect()]
+            layout = Table("ledger", ", ".join(" ".join(column) for column in entries.dtypes), (day,))
+            ledger = Layers(spark, Location(spark, state_folder(warehouse, self.table.name)) / "ledger", layout)
+            ledger.add(entries, days, number, self.merge)
+
+            # A hash also matches keys with nulls in them, and a key that shares one is merely stored again.
+            key_hash = F.xxhash64(*key)
+            changed = Lookup(entries.select(key_hash.alias("key_hash")).distinct(), ["key_hash"])
+            state = changed.join(ledger.read({day: days}).withColumn("key_hash", key_hash), "left_semi")
+            stored = versioned(self.table)
+            rows = stored.conform(self.combine(state.drop("key_hash")).withColumn("batch", F.lit(number)))
+            Layers(spark, warehouse.location(self.table), stored).add(rows, days, number, partial(newest, key=key))

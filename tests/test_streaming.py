@@ -3,13 +3,16 @@
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from mallscope.operators import footfall
 from mallscope.sources import feeds, tables
+from mallscope.sources.files import Location
 from mallscope.streaming import jobs
 from mallscope.streaming.live_table import LiveTable, stream_table
-from tests.support import ANN, BOB, file_states, frame, millis, values
+from tests.support import ANN, BOB, assert_same_rows, file_states, frame, millis, values
 
 
 @pytest.fixture
@@ -111,3 +114,39 @@ def test_a_message_delivered_again_in_a_later_batch_counts_once(work, arrive):
     arrive(jobs.sms_spend, tables.BANK_SMS, (1, *notice), (2, *notice), (3, None, *notice[1:]))
     spend = values(work.read(tables.LIVE_SMS_SPEND), "part_date", "payment_cnt", "amount_sum")
     assert spend == [("20200101", 2, Decimal("5.00"))]
+
+
+def test_thirty_batches_into_one_day_stay_cheap_and_survive_stops_in_compactions(spark, warehouse, monkeypatch):
+    once_each = footfall.distinct_connections
+    live = LiveTable(tables.LIVE_VISIT_SESSIONS, once_each, once_each, footfall.sessions)
+
+    def connections(rows):
+        return frame(spark, tables.TARGET_TRACES, rows, mall="mall", area="center", dura_sec=600)
+
+    def stop_at(folder):
+        def write_text(location, text, write=Location.write_text):
+            if folder in location.path:
+                raise RuntimeError("stopped")
+            write(location, text)
+
+        return write_text
+
+    batches = [[connection("10:00", "10:10", user=f"{batch}-{user}") for user in range(10)] for batch in range(30)]
+    batches[1].append(connection("11:00", "11:10", user="0-0"))
+    batches[28].append(connection("10:30", "10:40", user="0-0"))
+    stops, written = {7: "/ledger/", 15: ".parquet/"}, {}
+    for number, rows in enumerate(batches):
+        if number in stops:
+            with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+                patch.setattr(Location, "write_text", stop_at(stops[number]))
+                live.upsert(connections(rows), number, warehouse)
+            live.upsert(connections(rows), number, warehouse)
+        live.upsert(connections(rows), number, warehouse)
+        files = file_states(warehouse.root.path)
+        written |= {file: pq.read_metadata(file).num_rows for file in files}
+        assert len(files) <= 2 * 5
+
+    # Ledger and table each write a row under three times; rewriting the day would take fifteen.
+    assert sum(written.values()) < 2 * 3 * 300
+    expected = live.table.conform(footfall.sessions(connections([row for rows in batches for row in rows])))
+    assert_same_rows(warehouse.read(live.table), expected)
