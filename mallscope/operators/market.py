@@ -79,7 +79,11 @@ def catchment(cohort_homes: DataFrame, mapped_cells: DataFrame, settings: Settin
 
 
 def conversion(campaigns: DataFrame, core_portrait: DataFrame) -> DataFrame:
-    """Per campaign week and fifth of its list, best first: how many came to the own mall in the next week."""
+    """Per campaign week and fifth of its list, best first: how many came to the own mall in the next week.
+
+    The outcomes are null for a week after which the portrait has no rows yet.
+    """
+    known = F.col("start_date") < F.lit(core_portrait.agg(F.max("start_date")).first()[0])
     sizes = campaigns.groupBy("start_date").agg(F.count("*").alias("listed"))
     came = core_portrait.where("cnt_w > 0").select(
         "userid", as_label(F.date_sub(as_date("start_date"), 1)).alias("end_date"), F.lit(True).alias("came")
@@ -92,7 +96,7 @@ def conversion(campaigns: DataFrame, core_portrait: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("prospect_cnt"),
             F.avg("probability").alias("mean_probability"),
-            F.count("came").alias("converted_cnt"),
-            (F.count("came") / F.count("*")).alias("conversion_rate"),
+            F.when(known, F.count("came")).alias("converted_cnt"),
+            F.when(known, F.count("came") / F.count("*")).alias("conversion_rate"),
         )
     )

@@ -17,6 +17,7 @@ from mallscope.operators.cohorts import CORE, USER_MONTH, USER_WEEK, WEEK, with_
 from mallscope.operators.features import FEATURES
 from mallscope.operators.joins import join_period_summary
 from mallscope.operators.ranking import GroupRanker, rank_within
+from mallscope.sources.scratch import ScratchFolder
 
 EXAMPLE = ["userid", "start_date", "label"]
 TRAIN, TEST, UNUSED = "train", "test", "unused"
@@ -130,6 +131,17 @@ def logistic_weights(model: PipelineModel) -> dict[str, float]:
     return {**dict(zip(FEATURES, fitted.coefficients.toArray().tolist())), "intercept": fitted.intercept}
 
 
+def weighted_metrics(evaluation: DataFrame) -> dict[str, float]:
+    """Accuracy and the measures that weight both labels by their shares. Recall so weighted is the accuracy."""
+    row = evaluation.first()
+    return {
+        "accuracy": row.accuracy,
+        "weighted_precision": row.weighted_precision,
+        "weighted_recall": row.accuracy,
+        "weighted_f1": row.weighted_f1,
+    }
+
+
 def feature_importance(spark: SparkSession, forest: PipelineModel) -> DataFrame:
     """Each feature's share of the impurity that the forest's splits remove, and its rank by that."""
     fitted = forest.stages[-1]
@@ -182,6 +194,9 @@ def _fit(learner: LogisticRegression | RandomForestClassifier, training: DataFra
     finally:
         vectors.unpersist()
     # The training summary holds on to the session, which would be shipped to every scoring task with the
-    # model, and which can no longer be serialised once a loader has observed metrics in it.
-    fitted._java_obj.setSummary(training.sparkSession._jvm.scala.Option.empty())
-    return PipelineModel([*preparation, fitted])
+    # model, and which can no longer be serialised once a loader has observed metrics in it. Saving sheds it.
+    folder = ScratchFolder(training.sparkSession)
+    fitted.save((folder / "model").path)
+    reloaded = type(fitted).load((folder / "model").path)
+    folder.discard()
+    return PipelineModel([*preparation, reloaded])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -129,6 +129,15 @@ def train_logistic(examples: DataFrame) -> Training:
     return _evaluated("logistic regression", model, scored, "role")
 
 
+def logistic_report(examples: DataFrame) -> DataFrame:
+    """The regression's unscaled weights, null if it had nothing to learn from, and its held-out metrics."""
+    training = train_logistic(examples)
+    weights = models.logistic_weights(training.model)
+    rows = [("weight", name, weights.get(name)) for name in (*features.FEATURES, "intercept")]
+    rows += [("metric", *metric) for metric in models.weighted_metrics(training.evaluation).items()]
+    return examples.sparkSession.createDataFrame(rows, "kind string, name string, value double")
+
+
 def train_forest(examples: DataFrame, model_folder: str | None = None) -> Training:
     """Train the random forest, log how it does on the held-out examples, and save it if a folder is given."""
     model = models.fit_forest(examples)
@@ -153,6 +162,18 @@ def recommend_prospects(work: Workspace, periods: Periods, model_folder: str) ->
     work.write(tables.RECOMMENDATIONS, models.score(load_model(work.spark, model_folder), prospects), periods)
 
 
+def recommend_without_hindsight(work: Workspace, periods: Periods) -> None:
+    """Store each period's scores from a forest that has seen no later period, for judging past campaigns."""
+    examples = training_examples(work, periods)
+
+    def scores(period: Periods) -> DataFrame:
+        forest = models.fit_forest(examples.where(F.col("start_date") <= period.start_date))
+        return materialize(models.score(forest, work.read(tables.FEATURES, period, part_type=cohorts.PROSPECT)))
+
+    scored = together(work.spark, *(partial(scores, period) for period in periods.each()))
+    work.write(tables.RECOMMENDATIONS, reduce(DataFrame.unionByName, scored), periods)
+
+
 def campaign_list(work: Workspace, periods: Periods) -> None:
     """Store the ranked list of scored prospects who are not core customers yet."""
     listed = models.campaign_list(
@@ -166,5 +187,6 @@ def campaign_list(work: Workspace, periods: Periods) -> None:
 def _evaluated(name: str, model: PipelineModel, scored: DataFrame, usage: str) -> Training:
     scored = materialize(scored.select(*models.EXAMPLE, usage, "probability", "predict"))
     evaluation = models.evaluate(scored.where(F.col(usage) == models.TEST))
-    log.info("%s on the held-out examples: %s", name, evaluation.first().asDict())
+    figures = evaluation.first().asDict() | models.weighted_metrics(evaluation)
+    log.info("%s on the held-out examples: %s", name, figures)
     return Training(model, scored, evaluation)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from mallscope.plans import recommend, reports
@@ -29,11 +27,9 @@ def catchment_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether prospects high on a campaign list are likelier to come in the next week than those low on it.
 
-    The last week has no next one to be judged by, so it is neither trained on nor listed.
+    Each week is ranked by a model that knows no later week. The last has no next one, so its outcomes are null.
     """
     history = History(spark, data_dir)
-    weeks = replace(history.weeks, count=max(history.weeks.count - 1, 1))
-    recommend.train_forest(recommend.training_examples(history, weeks), history.folder("forest"))
-    recommend.recommend_prospects(history, weeks, history.folder("forest"))
-    recommend.campaign_list(history, weeks)
-    return reports.campaign_conversion(history, weeks)
+    recommend.recommend_without_hindsight(history, history.weeks)
+    recommend.campaign_list(history, history.weeks)
+    return reports.campaign_conversion(history, history.weeks)

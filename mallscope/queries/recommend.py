@@ -85,6 +85,11 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.train_logistic(training_examples(spark, data_dir)).scored
 
 
+def logistic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the regression learnt and how it does: its weights and intercept, and four held-out metrics."""
+    return recommend.logistic_report(training_examples(spark, data_dir))
+
+
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The examples, scored by a random forest that is trained for the same task and saved."""
     history = History(spark, data_dir)

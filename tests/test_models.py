@@ -1,3 +1,4 @@
+import math
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mallscope.operators import clusters, market, models
 from mallscope.operators.features import FEATURES
+from mallscope.periods import Days
 from mallscope.plans import recommend
 from mallscope.queries import recommend as queries
 from mallscope.queries.sql import statement
@@ -167,3 +169,39 @@ def test_conversion_counts_visits_in_the_week_after_the_campaign(spark):
     )
     expected = [(1, 2, 0.5), *((band, 2, 0.0) for band in range(2, 6))]
     assert values(bands, "band", "prospect_cnt", "conversion_rate") == expected
+
+
+def test_a_campaign_week_without_a_next_one_has_no_outcome(spark):
+    bands = market.conversion(
+        frame(spark, tables.CAMPAIGN_LIST, [{"userid": ANN, "campaign_rank": 1}], **WEEK),
+        frame(spark, tables.VIP_PORTRAIT, [(BOB, 1)], **WEEK),
+    )
+    assert values(bands, "prospect_cnt", "converted_cnt", "conversion_rate") == [(1, None, None)]
+
+
+def test_later_labels_do_not_change_an_earlier_weeks_scores(spark, work):
+    weeks = Days.parse("20200101", "20200114").weeks(first_weekday=2)
+
+    def scores(later_types):
+        rows = [
+            {"userid": f"{number}", "part_type": types[number % 2], "mall_sim": number % 2 + number / 100}
+            | {"start_date": week.start_date, "end_date": week.end_date}
+            for week, types in zip(weeks.each(), [("vip", "target"), later_types])
+            for number in range(40)
+        ]
+        work.write(tables.FEATURES, frame(spark, tables.FEATURES, rows, social_sim=0.5))
+        recommend.recommend_without_hindsight(work, weeks)
+        return [values(work.read(tables.RECOMMENDATIONS, week), "probability") for week in weeks.each()]
+
+    same, swapped = scores(("vip", "target")), scores(("target", "vip"))
+    assert same[0] == swapped[0] and same[1] != swapped[1]
+
+
+def test_the_reported_weights_give_the_regressions_probabilities(examples):
+    report = {row.name: row.value for row in recommend.logistic_report(examples).collect()}
+    assert len(report) == 14 and report["weighted_recall"] == report["accuracy"] > 0
+    for row in models.score(models.fit_logistic(examples), examples).collect():
+        total = report["intercept"] + sum(report[name] * (row[name] or 0) for name in FEATURES)
+        assert 1 / (1 + math.exp(-total)) == pytest.approx(row.probability, abs=1e-6)
+    one_label = recommend.logistic_report(examples.where("label = 1"))
+    assert values(one_label.where("kind = 'weight'"), "value") == [None] * 10
