@@ -43,6 +43,6 @@ def grid_square(lng: str, lat: str, metres: float, settings: Settings) -> dict[s
     }
 
 
-def touching(coordinate: str) -> Column:
-    """Generator: a grid coordinate and its two neighbours."""
-    return F.explode(F.sequence(F.col(coordinate) - 1, F.col(coordinate) + 1))
+def touching(coordinate: str, steps: int = 1) -> Column:
+    """Generator: a grid coordinate and so many neighbours on either side."""
+    return F.explode(F.sequence(F.col(coordinate) - steps, F.col(coordinate) + steps))

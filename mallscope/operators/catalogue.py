@@ -26,6 +26,11 @@ TRADING_FIRM = "商行"
 UNKNOWN_ADDRESS = "[]"
 
 SAME_MALL_METRES = 300.0
+SQUARES_PER_REACH = 2
+# What a mall's name may carry besides itself: white space and brackets, closed or not, and at its end a gate by
+# direction or number, a lettered wing or a building phase.
+NAME_NOISE = r"[(（][^()（）]*+[)）]?|[\s\p{Z}]"
+NAME_PARTS = r"(?:[东南西北]{1,2}门|[0-9]+号门|[a-z]座|[0-9一二三四五六七八九十]+期)+$"
 
 
 def with_categories(places: DataFrame) -> DataFrame:
@@ -67,19 +72,22 @@ def main_malls(malls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def distinct_malls(poi: DataFrame, settings: Settings = DEFAULTS, metres: float = SAME_MALL_METRES) -> DataFrame:
     """One entry per real mall, in the layout of the mall list.
 
-    A map lists a mall many times: per gate, wing and spelling. Entries are the same mall if their names
-    agree apart from case, spacing and bracketed additions and they lie close together, or if they share
-    both position and address. The entry with an address, the most listings and the plainest name stays.
-    Branches of a chain in different places stay apart.
+    A map lists a mall many times: per gate, wing, phase and spelling. Entries are namesakes if their names agree
+    apart from these, case, spacing and anything in brackets. An entry goes if a better namesake lies within
+    ``metres`` of it, or if a better remaining entry shares both its position and its address. Better means with
+    an address, with more listings, and with a plainer name. Branches of a chain in different places so stay
+    apart, and a string of nearby namesakes keeps those that are the best within reach of themselves.
     """
-    entries = _mall_entries(poi).withColumns(geo.grid_square("lng", "lat", metres, settings))
+    # The entries of one square are all within reach of one another, so only its best can stay. That one is then
+    # held against every entry around, which so meets at most 25 others however often the mall is listed.
+    entries = _mall_entries(poi).withColumns(geo.grid_square("lng", "lat", metres / SQUARES_PER_REACH, settings))
     square = ["name", "grid_x", "grid_y"]
-    # With one leader per name and square, an entry meets at most nine rivals however often it is listed.
-    leaders = materialize(entries.groupBy(*square).agg(F.min(_by_preference()).alias("entry")))
-    rivals = (
-        leaders.withColumnRenamed("entry", "rival")
-        .withColumn("grid_x", geo.touching("grid_x"))
-        .withColumn("grid_y", geo.touching("grid_y"))
+    rivals = materialize(entries.select(*square, _by_preference().alias("rival")).distinct())
+    leaders = (
+        rivals.groupBy(*square)
+        .agg(F.min("rival").alias("entry"))
+        .withColumn("grid_x", geo.touching("grid_x", SQUARES_PER_REACH))
+        .withColumn("grid_y", geo.touching("grid_y", SQUARES_PER_REACH))
     )
     near = geo.distance_metres("entry.lng", "entry.lat", "rival.lng", "rival.lat", settings) <= metres
     unbeaten = (
@@ -99,7 +107,7 @@ def _mall_entries(poi: DataFrame) -> DataFrame:
     address = F.trim("addr")
     tidy = poi.withColumns(
         {
-            "store": F.trim("store"),
+            "store": F.btrim("store", F.lit(" \t\u3000")),
             "labels": F.trim("labels"),
             "addr": F.when(~address.isin(UNKNOWN_ADDRESS, ""), address),
         }
@@ -108,7 +116,7 @@ def _mall_entries(poi: DataFrame) -> DataFrame:
         with_categories(tidy)
         .where((F.col("label1") == SHOPPING) & (F.col("label2") == MALL))
         .where(geo.is_position(F.col("lng"), F.col("lat")))
-        .withColumn("name", F.lower(F.regexp_replace("store", r"[(（][^()（）]*+[)）]|[\s\p{Z}]", "")))
+        .withColumn("name", F.regexp_replace(F.lower(F.regexp_replace("store", NAME_NOISE, "")), NAME_PARTS, ""))
         .where((F.col("name") != "") & ~F.col("name").endswith(TRADING_FIRM))
     )
 

@@ -25,6 +25,11 @@ def export_mall_candidates(work: Workspace, folder: str) -> DataFrame:
     return write_csv(catalogue.distinct_malls(work.read(tables.POI), work.settings), folder)
 
 
+def province_malls(work: Workspace) -> DataFrame:
+    """One entry per real mall among the city's points of interest and the province's shopping centres."""
+    return catalogue.distinct_malls(work.read(tables.POI).unionByName(work.read(tables.MALL_POI)), work.settings)
+
+
 def main_malls(work: Workspace) -> None:
     """Store the malls of the main districts."""
     work.write(tables.MAIN_MALLS, catalogue.main_malls(work.read(tables.MALLS), work.settings))

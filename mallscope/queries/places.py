@@ -27,6 +27,11 @@ def mall_list_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.distinct_malls(History(spark, data_dir).read(tables.POI))
 
 
+def province_mall_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One entry per real mall of the whole province, from both collections of places."""
+    return places.province_malls(History(spark, data_dir))
+
+
 def mall_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed mall with its district. Those of the main districts are stored as the main mall list."""
     history = History(spark, data_dir)

@@ -1,7 +1,8 @@
-import itertools
 import math
 import random
 
+import pytest
+
 from mallscope.operators import catalogue, cells
 from mallscope.queries import places
 from mallscope.queries.sql import statement
@@ -61,21 +62,33 @@ def test_the_cleaned_mall_list_has_every_named_mall_of_the_sample_once(spark, sa
     assert_same_rows(places.mall_list_cleanup(spark, sample_dir).select("store", "lng", "lat"), expected)
 
 
-def test_merged_malls_hold_up_against_all_pairwise_distances(spark):
+@pytest.mark.parametrize("shift", [0, 0.0007, 0.0019])
+def test_merged_malls_equal_the_pairwise_rule_wherever_they_lie(spark, shift):
     draw = random.Random(3)
-    entries = [(draw.choice("aab"), 126.6 + draw.random() / 10, 45.7 + draw.random() / 15) for _ in range(300)]
-    poi = listed(spark, *(dict(zip(("store", "lng", "lat"), entry)) for entry in entries))
-    kept = values(catalogue.distinct_malls(poi), "store", "lng", "lat")
-
-    def within(metres, a, b):
-        return a[0] == b[0] and math.hypot((a[1] - b[1]) * 77521, (a[2] - b[2]) * 111195) <= metres
-
-    assert not any(within(300, *pair) for pair in itertools.combinations(kept, 2))
-    # Every entry leads to a kept one in hops no longer than the diagonal of a grid square.
-    reached = set(kept)
-    while more := {a for a in set(entries) - reached if any(within(425, a, b) for b in reached)}:
-        reached |= more
-    assert reached == set(entries)
+    entries = [(draw.choice("aab"), draw.random() / 20, draw.random() / 30, listings) for listings in range(300)]
+    placed = [(name, 126.6 + east + shift, 45.7 + north + shift, lnum) for name, east, north, lnum in entries]
+    poi = listed(spark, *(dict(zip(("store", "lng", "lat", "lnum"), entry)) for entry in placed))
+
+    def beats(a, b):
+        return a[0] == b[0] and a[3] > b[3] and math.hypot((a[1] - b[1]) * 77521, (a[2] - b[2]) * 111195) <= 300
+
+    expected = [entry[3] for entry in entries if not any(beats(rival, entry) for rival in entries)]
+    assert values(catalogue.distinct_malls(poi), "lnum") == expected
+
+
+def test_a_string_of_gates_and_wings_keeps_the_entries_that_are_best_within_their_reach(spark):
+    names = ["Long Mall", "long mallB座", "Long Mall2期(北", "Long\u3000Mall12号门", "Long MallC座东门\t", "南门"]
+    rows = [
+        {"store": name, "lnum": lnum, "lat": 45.75 + 250 * place * METRE}
+        for place, (name, lnum) in enumerate(zip(names, [9, 8, 7, 1, 2, 5]))
+    ]
+    assert values(catalogue.distinct_malls(listed(spark, *rows)), "store") == ["Long Mall", "Long MallC座东门"]
+
+
+def test_the_province_list_is_much_shorter_than_its_entries(spark, sample_dir):
+    kept = places.province_mall_list(spark, sample_dir).count()
+    entries = spark.read.parquet(f"{sample_dir}/mall_poi.parquet").distinct().count()
+    assert places.mall_list_cleanup(spark, sample_dir).count() < kept < entries / 2
 
 
 def matched(spark, malls, cell_rows, mapped=()):
