@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mallscope.operators import people
-from mallscope.periods import Days, Months
+from mallscope.operators import households, people
+from mallscope.periods import Days, Months, Periods
 from mallscope.plans.workspace import Workspace
 from mallscope.sources import tables
 from mallscope.sources.exports import write_csv
+from mallscope.sources.scope import Between
 
 
 def basic_info(work: Workspace, snapshot: str) -> None:
@@ -29,10 +30,34 @@ def basic_info_cohort(work: Workspace, months: Months | None = None) -> None:
     work.write(tables.BASIC_INFO_COHORT, details, months)
 
 
-def residence_cohort(work: Workspace, months: Months | None = None) -> None:
-    """Store the homes of core customers and prospects, from the table of homes that was loaded once."""
-    homes = people.cohort_homes(work.monthly_cohorts(months), work.read(tables.RESIDENCE))
-    work.write(tables.RESIDENCE_COHORT, homes, months)
+def infer_residence(work: Workspace, days: Days | None = None) -> None:
+    """Store every user's home as the night connections of these days show it."""
+    homes = households.night_homes(work.read(tables.SIGNAL_TRACE, days), work.read(tables.CELL_INFO), work.settings)
+    work.write(tables.INFERRED_RESIDENCE, homes)
+
+
+def residence_cohort(work: Workspace, months: Months | None = None, inferred: bool = False) -> None:
+    """Store the homes of core customers and prospects, from the loaded table of homes or the inferred one."""
+    known = tables.RESIDENCE.conform(work.read(tables.INFERRED_RESIDENCE if inferred else tables.RESIDENCE))
+    work.write(tables.RESIDENCE_COHORT, people.cohort_homes(work.monthly_cohorts(months), known), months)
+
+
+def family_prospects(work: Workspace, periods: Periods) -> None:
+    """Store who shares a family plan with a core customer, by the latest memberships up to each period's end."""
+    filed = work.read(tables.FAMILY_MEMBERS, part_date=Between(high=periods.end_date))
+    days = [day for (day,) in filed.select("part_date").distinct().collect()]
+    latest = [
+        (period.start_date, period.end_date, max(earlier))
+        for period in periods.each()
+        if (earlier := [day for day in days if day <= period.end_date])
+    ]
+    listed = households.family_prospects(
+        work.read(tables.FAMILY_MEMBERS, part_date=[day for _, _, day in latest]),
+        work.spark.createDataFrame(latest, "start_date string, end_date string, part_date string"),
+        work.read(tables.VIP_PORTRAIT, periods),
+        work.settings,
+    )
+    work.write(tables.FAMILY_PROSPECTS, listed, periods)
 
 
 def export_located_sample(work: Workspace, folder: str, months: Months | None = None) -> DataFrame:

@@ -30,6 +30,20 @@ def residence_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read(tables.RESIDENCE_COHORT)
 
 
+def infer_residence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's home, taken to be the site at which their phone spends the most nights."""
+    history = History(spark, data_dir)
+    personal.infer_residence(history)
+    return history.read(tables.INFERRED_RESIDENCE)
+
+
+def family_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week, the people who share a family plan with a core customer and are none themselves."""
+    history = History(spark, data_dir).prepare(tables.VIP_PORTRAIT, tables.FAMILY_MEMBERS)
+    personal.family_prospects(history, history.weeks)
+    return history.read(tables.FAMILY_PROSPECTS)
+
+
 def export_located_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Details and homes of all core customers and a random fifth of the prospects, as exported to CSV."""
     history = History(spark, data_dir)
