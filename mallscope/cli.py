@@ -20,6 +20,7 @@ from mallscope.periods import Days, Months, Periods
 from mallscope.plans import (
     calls,
     core_customers,
+    delivery,
     ingest,
     interests,
     personal,
@@ -37,6 +38,7 @@ from mallscope.sources import feeds, tables
 from mallscope.sources.exports import write_csv
 from mallscope.sources.feeds import Feed
 from mallscope.sources.tables import Table
+from mallscope.sources.warehouse import CatalogWarehouse
 from mallscope.streaming import jobs as streams
 from mallscope.streaming.live_table import FILES_PER_BATCH, stream_table
 
@@ -61,10 +63,14 @@ def delivered(feed: Feed) -> Parameter:
 
     def lines(work: Workspace, args: Namespace) -> DataFrame:
         if args.landing:
-            return feeds.read_files(work.spark, args.landing, getattr(args, "period", None))
-        return feeds.staged_lines(work.read(tables.FEED_LINES), feed, getattr(args, "period", None))
+            return feeds.read_files(work.spark, args.landing, args.named_for)
+        return feeds.staged_lines(work.read(tables.FEED_LINES), feed, args.named_for)
 
-    return Parameter("lines", {"--landing": {"help": "this feed's files; default: the staging table"}}, lines)
+    flags = {
+        "--landing": {"help": "this feed's files; default: the staging table"},
+        "--named-for": {"help": "read only files with this text in their name, and miss late lines in others"},
+    }
+    return Parameter("lines", flags, lines)
 
 
 def arriving(keyword: str, table: Table | None = None) -> Parameter:
@@ -117,6 +123,7 @@ FOLDER = option("folder", "where the files go", required=True)
 MODEL = option("model_folder", "where the forest is kept", required=True)
 ITERATIONS = option("iterations", "of PageRank", type=int, default=PAGERANK_ITERATIONS)
 RERUN = option("rerun", "redo finished steps, once under this name")
+IN_PARTS = option("in_parts", "write several files side by side instead of one", action="store_true")
 INTERVAL = option("interval", "such as '5 minutes'; default: stop when caught up")
 
 JOBS = {
@@ -133,6 +140,7 @@ JOBS = {
     prospects.target_visits: [WORK, DAYS],
     prospects.visit_blacklist: [WORK, PERIODS],
     prospects.visit_summaries: [WORK, PERIODS],
+    prospects.connection_counts: [WORK, DAYS],
     prospects.target_activity: [WORK, DAYS],
     prospects.target_portrait: [WORK, PERIODS],
     interests.app_usage: [WORK, DAYS, option("mode", "tables to write", choices=interests.USAGE_MODES, default="both")],
@@ -147,7 +155,9 @@ JOBS = {
     calls.social_mutual_portrait: [WORK, MONTHS],
     personal.basic_info: [WORK, option("snapshot", "the customer snapshot's date, yyyyMMdd", required=True)],
     personal.basic_info_cohort: [WORK, MONTHS],
-    personal.residence_cohort: [WORK, MONTHS],
+    personal.infer_residence: [WORK, DAYS],
+    personal.residence_cohort: [WORK, MONTHS, option("inferred", "use the inferred homes", action="store_true")],
+    personal.family_prospects: [WORK, PERIODS],
     personal.export_located_sample: [WORK, MONTHS, FOLDER],
     recommend.vip_clusters: [WORK, PERIODS],
     recommend.similarity_features: [
@@ -158,12 +168,14 @@ JOBS = {
     recommend.train_logistic: [EXAMPLES],
     recommend.train_forest: [EXAMPLES, MODEL],
     recommend.recommend_prospects: [WORK, PERIODS, MODEL],
+    recommend.recommend_without_hindsight: [WORK, PERIODS],
     recommend.campaign_list: [WORK, PERIODS],
     ingest.consolidate_trace_days: [RAW, DAYS, option("path_pattern", "a table's path, with {day}", required=True)],
     ingest.export_trace_text: [RAW, DAYS, FOLDER],
 }
 RUNS = {
     runs.weekly_portraits: [WORK, DAYS, option("weeks_per_step", "default: 1", type=int, default=1), RERUN],
+    runs.core_portraits: [WORK, DAYS],
     runs.app_backfill: [WORK, DAYS, RERUN],
     runs.monthly_social: [WORK, MONTHS, ITERATIONS, RERUN],
     runs.recommendation: [WORK, DAYS, RERUN],
@@ -171,6 +183,8 @@ RUNS = {
 }
 REPORTS = {
     reports.trace_audit: [WORK, DAYS],
+    ingest.external_traces: [RAW, option("text_folders", "exported or delivered text", nargs="+", required=True)],
+    places.province_malls: [WORK],
     reports.calendar: [WORK, DAYS],
     reports.filter_funnel: [WORK, PERIODS],
     reports.monthly_visitors: [WORK, DAYS],
@@ -185,6 +199,7 @@ REPORTS = {
     reports.sigma_bands: [WORK, MONTHS],
     reports.settled_pagerank: [WORK, MONTHS],
     reports.customer_overview: [WORK, PERIODS],
+    recommend.logistic_report: [EXAMPLES],
     recommend.compare_models: [EXAMPLES],
     reports.feature_importance: [WORK, MODEL],
     reports.competitor_overlap: [WORK, PERIODS],
@@ -201,6 +216,12 @@ STREAMS = {
     streams.sms_spend: [WORK, arriving("messages", tables.BANK_SMS), INTERVAL],
 }
 OTHER_LOADS = {
+    delivery.load_delivery: [
+        WORK,
+        option("folder", "with a subfolder for each feed", required=True),
+        option("only", "these feeds; default: all", nargs="+"),
+        option("app_flow_month", "file the app traffic under this month, yyyyMM"),
+    ],
     ingest.load_app_flow_as_month: [RAW, delivered(feeds.APP_FLOW), option("month", "yyyyMM", required=True)],
     ingest.load_residence: [RAW, delivered(feeds.RESIDENCE)],
     ingest.load_cell_register: [RAW, delivered(feeds.CELL_REGISTER)],
@@ -213,7 +234,9 @@ OTHER_LOADS = {
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser("mallscope", allow_abbrev=False)
     parser.add_argument("--raw", required=True, help="the folder of raw tables")
-    parser.add_argument("--output", help="the folder of computed tables; default: the raw folder")
+    output = parser.add_mutually_exclusive_group()
+    output.add_argument("--output", help="the folder of computed tables; default: the raw folder")
+    output.add_argument("--namespace", help="keep computed tables in this namespace of the catalog instead")
     parser.add_argument("--settings", help="a TOML file that overrides business rules")
     groups = parser.add_subparsers(required=True)
 
@@ -233,11 +256,12 @@ def build_parser() -> ArgumentParser:
     portraits = group("select", "export users of a portrait as CSV", {})
     for portrait in selections.PORTRAITS:
         filters = [option(name, "may be repeated", action="append", default=[]) for name in portrait.options]
-        parameters = [WORK, FOLDER, option("limit", "the most rows to export", type=int), *filters]
+        parameters = [WORK, FOLDER, option("limit", "the most rows to export", type=int), IN_PARTS, *filters]
         job = partial(selections.export, portrait=portrait)
         _add_command(portraits, portrait.table.name, f"Filters: {', '.join(portrait.options)}.", job, parameters)
     for command in group("report", "write a report as CSV", REPORTS).choices.values():
-        command.add_argument("--folder", dest="report_folder", required=True, help="where the file goes")
+        command.add_argument("--folder", dest="report_folder", required=True, help="where the files go")
+        command.add_argument("--single-file", action="store_true", help="copy the rows into one file at the end")
     group("stream", "keep a table current from arriving files", STREAMS)
     return parser
 
@@ -249,10 +273,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("mallscope").setLevel(logging.INFO)
     try:
         settings = Settings.from_file(args.settings) if args.settings else DEFAULTS
-        work = Workspace(build_session(), args.raw, args.output or args.raw, settings)
+        spark = build_session()
+        output = CatalogWarehouse(spark, args.namespace) if args.namespace else args.output or args.raw
+        work = Workspace(spark, args.raw, output, settings)
         result = args.job(**{parameter.keyword: parameter.value(work, args) for parameter in args.parameters})
         if "report_folder" in args:
-            write_csv(result, args.report_folder, single_file=True)
+            write_csv(result, args.report_folder, args.single_file)
     except (ValueError, FileNotFoundError) as error:
         parser.error(str(error))
     if args.job in STREAMS:

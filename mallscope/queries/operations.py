@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -14,7 +16,15 @@ from mallscope.plans import ingest, reports, runs
 from mallscope.plans.history import History
 from mallscope.plans.workspace import Workspace
 from mallscope.session import together
+from mallscope.settings import CLOSED, DEFAULTS, OpeningRule
 from mallscope.sources import exports, feeds, tables
+from mallscope.sources.warehouse import CatalogWarehouse
+
+# From the Spring Festival of 2020 the malls kept shorter hours, and the own mall stayed shut for six weeks.
+SPRING_2020 = (
+    OpeningRule("10:30-19:00", first="20200125"),
+    OpeningRule(CLOSED, first="20200125", last="20200308", mall=DEFAULTS.own_mall),
+)
 
 
 def trace_day_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +63,32 @@ def weekly_portrait_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.table_audit(checks, ["start_date"])
 
 
+def catalog_site_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the core-customer chain from and into catalog tables, under the opening calendar of spring 2020.
+
+    The first week is then run again, and the four tables are audited as anyone would read them, by name.
+    """
+    history, namespace = History(spark, data_dir), f"site_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE NAMESPACE {namespace} LOCATION '{history.folder('catalog')}'")
+    sources = {table.name: f"{namespace}.{table.name}" for table in (tables.SIGNAL_TRACE, tables.MALL_CELL_INFO)}
+    for table, name in sources.items():
+        spark.catalog.createTable(name, (history.raw.root / f"{table}.parquet").uri, "parquet")
+        if any(column.isPartition for column in spark.catalog.listColumns(name)):
+            spark.catalog.recoverPartitions(name)
+
+    catalog = CatalogWarehouse(spark, namespace)
+    work = Workspace(spark, data_dir, catalog, replace(DEFAULTS, table_sources=sources, opening_calendar=SPRING_2020))
+    runs.core_portraits(work, history.days)
+    runs.core_portraits(work, history.weeks.each()[0].days)
+
+    checks = {}
+    for table, summed in zip(runs.CORE_TABLES, ("level", "dura", "cnt", "duration_m")):
+        mall = F.col("part_mall") if "part_mall" in table.types else F.lit(DEFAULTS.own_mall)
+        rows = spark.table(catalog.name_of(table)).withColumn("period", F.col(table.partition_by[0]))
+        checks[table.name] = rows.withColumn("part_mall", mall), F.sum(F.zeroifnull(summed)).alias("check_sum")
+    return audits.table_audit(checks, ["period", "part_mall"])
+
+
 def daily_app_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three app tables for the first ten days, resume for all others, and audit them."""
     history = History(spark, data_dir)

@@ -32,7 +32,7 @@ def test_from_raw_traces_to_an_exported_selection(spark, sample_dir, tmp_path):
     run("job vip-weekly --start 20200101 --end 20200110")
     run("job vip-portrait --start 20200101 --end 20200110")
     run(f"select vip-portrait --cnt >=2 --cnt <4 --limit 7 --folder {tmp_path}/selection")
-    run(f"report filter-funnel --start 20200101 --folder {tmp_path}/funnel")
+    run(f"report filter-funnel --start 20200101 --folder {tmp_path}/funnel --single-file")
 
     selected = exported(tmp_path / "selection")
     assert [row["end_date"] for row in selected] == ["20200110"] * 7
