@@ -100,6 +100,7 @@ def _keep_shared(bucket: pa.Table) -> pa.Table:
     records = records.take(sort_order(records["anchor"]))
     places, opens = records["text_key"] + records["start"], changes(records["anchor"])
     alone = group_minimum(places == group_minimum(places, opens), opens)
-    shared = records[~alone]
+    shared = np.flatnonzero(~alone)
+    shared = records.take(shared[np.unique(places[shared], return_index=True)[1]])
     narrow = {name: shared[name].astype(np.int32) for name in ("start", "size", "anchor")}
     return pa.table({"text_key": shared["text_key"].copy(), **narrow})

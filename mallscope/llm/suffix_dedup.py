@@ -52,7 +52,7 @@ def remove_repeated_substrings(docs: DataFrame, min_length: int = 50) -> DataFra
 
     total_bytes = listed.agg(F.sum("end")).first()[0] or 0
     stretches = settle(shared_stretches(rows.select(content, "text_key"), min_length, total_bytes))
-    wanted = _grouped(stretches).groupBy("text_key").agg(F.collect_list("stretch").alias("stretches"))
+    wanted = _grouped(stretches).groupBy("text_key").agg(F.collect_set("stretch").alias("stretches"))
     wanted = settle(wanted.join(originals.select("text_key", F.col("earliest").alias("seniority")), "text_key"))
     fragments = map_slabs(
         rows.join(wanted, ROW_KEY).select(content, *ROW_KEY, "stretches"),
