@@ -131,9 +131,17 @@ def _search_block(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
     seniority = block["seniority"].to_numpy()
     owners = np.full(len(encoded.dictionary), LAST)
     np.minimum.at(owners, codes, seniority)
-    earliest = earliest_owners(distinct, owners, length)
+    sizes, groups = np.diff(distinct.offsets), np.empty_like(owners)
+    groups[codes] = block["group"].to_numpy()
 
-    counts = np.diff(distinct.offsets)[codes] - length + 1
+    # The index has nothing to tell about a fragment that meets only its own copies in its group.
+    rivals = ~(changes(groups) & np.roll(changes(groups), -1))
+    earliest = np.repeat(owners, sizes)
+    if rivals.any():
+        indexed = Slab.of(encoded.dictionary.filter(rivals))
+        earliest[np.repeat(rivals, sizes)] = earliest_owners(indexed, owners[rivals], length)
+
+    counts = sizes[codes] - length + 1
     rows, steps = np.repeat(np.arange(len(codes)), counts), ranges(np.zeros_like(counts), counts)
     positions = distinct.offsets[codes][rows] + steps
     repeated = earliest[positions] < seniority[rows]
