@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mallscope.sources.scratch import materialize
+from mallscope.sources.scratch import Snapshot
 
 # Findings are joined back to their rows on these. The text's hash tells apart rows that share an id.
 ROW_KEY = ["seniority", "text_key"]
@@ -54,12 +54,17 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def settle(rows: DataFrame) -> DataFrame:
+    """The rows of a ``checkpoint`` that is kept until the application ends."""
+    return checkpoint(rows).rows
+
+
+def checkpoint(rows: DataFrame) -> Snapshot:
     """Write rows to the shared folder and free the shuffle files behind them, which no retry needs any more."""
     settings = rows.sparkSession.conf
     before = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return Snapshot(rows)
     finally:
         settings.set(_FREE_SHUFFLES, before)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from mallscope.llm.anchors import shared_stretches
 from mallscope.llm.arrays import changes, group_minimum, ranges
 from mallscope.llm.bwt import bounded_common_prefixes, suffix_array, terminated
-from mallscope.llm.frames import LAST, ROW_KEY, Carried, settle
+from mallscope.llm.frames import LAST, ROW_KEY, Carried, checkpoint, settle
 from mallscope.llm.slabs import Slab, map_slabs
 from mallscope.llm.spans import cut_spans
 from mallscope.operators.joins import Lookup
@@ -51,15 +51,17 @@ def remove_repeated_substrings(docs: DataFrame, min_length: int = 50) -> DataFra
     copies = listed.join(originals, ["text_key", "digest"]).where(F.col("seniority") > F.col("earliest"))
 
     total_bytes = listed.agg(F.sum("end")).first()[0] or 0
-    stretches = settle(shared_stretches(rows.select(content, "text_key"), min_length, total_bytes))
-    wanted = _grouped(stretches).groupBy("text_key").agg(F.collect_set("stretch").alias("stretches"))
-    wanted = settle(wanted.join(originals.select("text_key", F.col("earliest").alias("seniority")), "text_key"))
+    stretches = checkpoint(shared_stretches(rows.select(content, "text_key"), min_length, total_bytes))
+    wanted = _grouped(stretches.rows).groupBy("text_key").agg(F.collect_set("stretch").alias("stretches"))
+    wanted = checkpoint(wanted.join(originals.select("text_key", F.col("earliest").alias("seniority")), "text_key"))
+    stretches.folder.discard()
     fragments = map_slabs(
-        rows.join(wanted, ROW_KEY).select(content, *ROW_KEY, "stretches"),
+        rows.join(wanted.rows, ROW_KEY).select(content, *ROW_KEY, "stretches"),
         _extract,
         "fragment binary, seniority long, text_key long, start int, group long",
     )
     findings = _search(fragments, min_length)
+    wanted.folder.discard()
 
     spans = findings.unionByName(copies.select(*ROW_KEY, F.lit(0).cast("long").alias("start"), "end"))
     cuts = spans.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
