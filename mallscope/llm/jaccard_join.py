@@ -28,8 +28,9 @@ from mallscope.llm.components import connected_components
 from mallscope.llm.frames import LAST, ROW_KEY, Carried, computed_once, settle
 from mallscope.llm.shingles import private_counts, shared_by_rarity, with_shingles
 
-# The screen counts this many times the share of shingles that two linked sets may disagree on. It affects speed only.
-SCREEN_FACTOR = 1.5
+# A set with too many shingles of its own links with no other. The screen for such sets counts the share of all
+# shingles that two linked sets may disagree on, and this much more. It affects only the speed.
+SCREEN_MARGIN = 0.15
 # A family is split so that its parts have about this many members and shingles at most.
 FAMILY_MEMBERS, FAMILY_SHINGLES = 256, 2**17
 BLOCK_ENTRIES = 64
@@ -62,7 +63,7 @@ def _answers(source: Carried, width: int, threshold: float) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
     bar = Fraction(threshold).limit_denominator(10_000)
-    screened = with_shingles(source.keyed(), source.text, width, SCREEN_FACTOR * (1 - threshold))
+    screened = with_shingles(source.keyed(), source.text, width, 1 - threshold + SCREEN_MARGIN)
     screened = settle(screened.select(*ROW_KEY, "size", "set_key", "shingles"))
     sets = screened.where("size > 0").groupBy("set_key", "size")
     sets = sets.agg(F.count("*").alias("copies"), F.min(F.struct(*ROW_KEY)).alias("first"))
