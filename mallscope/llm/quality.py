@@ -76,7 +76,7 @@ def judge_quality(docs: DataFrame, model: DataFrame, threshold: float = -0.1) ->
         "n_repeat_words": F.aggregate(F.transform("repeat_starts", newly_covered), F.lit(0), lambda a, b: a + b),
     }
     rows = computed_once(rows, **{name: count.cast("long") for name, count in counts.items()})
-    rows = Lookup(_scores(source, model), ROW_KEY, salted=False).join(rows, "left")
+    rows = rows.join(_scores(source, model), ROW_KEY, "left")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     score = F.coalesce("score", F.lit(0.0))
     return source.finish(rows, *counts, base_failed=failed, kept=~failed & (score >= threshold), score=score)
