@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mallscope.llm.frames import join_summary
 from mallscope.sources.scratch import Snapshot
 
 
@@ -36,11 +37,11 @@ def _both_ways(pointers: DataFrame) -> DataFrame:
 def _large_star(pointers: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the least of its neighbourhood."""
     least = pointers.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return pointers.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    return join_summary(pointers, least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(pointers: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
     least = pointers.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return pointers.join(least, "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    return join_summary(pointers, least, "node").select(moved, "least").toDF("node", "root").distinct()

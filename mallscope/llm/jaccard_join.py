@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mallscope.llm.components import connected_components
-from mallscope.llm.frames import LAST, ROW_KEY, Carried, computed_once, settle
+from mallscope.llm.frames import LAST, ROW_KEY, Carried, computed_once, join_summary, settle
 from mallscope.llm.shingles import private_counts, shared_by_rarity, with_shingles
 
 # A set with too many shingles of its own links with no other. The screen for such sets counts the share of all
@@ -75,13 +75,13 @@ def _answers(source: Carried, width: int, threshold: float) -> DataFrame:
 
     roots = connected_components(found.select("profile", "root")).toDF("profile", "root")
     linked = found.groupBy("profile").agg(F.sum("links").alias("links"), F.max("inward").alias("inward"))
-    linked = linked.join(roots, "profile", "left").join(profiles.select("set_key", "profile"), "profile")
+    linked = join_summary(profiles.select("set_key", "profile"), linked.join(roots, "profile", "left"), "profile")
     # Where the sets of a profile link with one another, the count has the row itself and its copies in it.
     others = F.coalesce("links", F.lit(0)) + F.when(F.col("inward"), 0).otherwise(F.col("copies")) - 1
     group = F.coalesce("root", "profile", "set_key")
     sets = sets.join(linked, "set_key", "left")
     sets = settle(sets.select("set_key", "first", others.alias("n_links"), group.alias("group")))
-    sets = sets.join(sets.groupBy("group").agg(F.min("first").alias("head")), "group")
+    sets = join_summary(sets, sets.groupBy("group").agg(F.min("first").alias("head")), "group")
 
     rows = screened.select(*ROW_KEY, "size", "set_key").distinct().join(sets, "set_key", "left")
     head = F.coalesce("head", F.struct(*ROW_KEY))
@@ -132,7 +132,8 @@ def _families(profiles: DataFrame) -> DataFrame:
 
     family = F.xxhash64("kin", F.pmod("profile", "parts")).alias("family")
     whole = F.struct("profile", "size", "rows", "prefix", "shingles")
-    grouped = distinct.join(parts, "kin").groupBy(family).agg(F.sort_array(F.collect_list(whole)).alias("whole"))
+    grouped = join_summary(distinct, parts, "kin").groupBy(family)
+    grouped = grouped.agg(F.sort_array(F.collect_list(whole)).alias("whole"))
     leader = F.col("whole")[0]["shingles"]
 
     def member(own: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mallscope.llm.arrays import changes, window_hashes
+from mallscope.llm.frames import settle
 from mallscope.llm.slabs import Slab, list_array, with_slab_columns
 from mallscope.llm.words import spaced_words
 
@@ -35,7 +36,7 @@ def shared_by_rarity(sets: DataFrame) -> DataFrame:
 
     Each set must be given once.
     """
-    counts = _listed(sets).groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1")
+    counts = settle(_listed(sets).groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1"))
     entries = F.sort_array(F.collect_list(F.struct("frequency", "shingle")))
     return _listed(sets).join(counts, "shingle").groupBy("set_key").agg(entries.alias("shared"))
 

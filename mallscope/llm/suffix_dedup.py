@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from mallscope.llm.anchors import shared_stretches
 from mallscope.llm.arrays import changes, group_minimum, ranges
 from mallscope.llm.bwt import bounded_common_prefixes, suffix_array, terminated
-from mallscope.llm.frames import LAST, ROW_KEY, Carried, checkpoint, settle
+from mallscope.llm.frames import LAST, ROW_KEY, Carried, checkpoint, join_summary, settle
 from mallscope.llm.slabs import Slab, map_slabs
 from mallscope.llm.spans import cut_spans
 from mallscope.operators.joins import Lookup
@@ -91,7 +91,7 @@ def _search(fragments: DataFrame, length: int) -> DataFrame:
     # A window that is the earliest in one part of a split anchor still has to meet those of the other parts.
     finalists = outcome.where(F.col("contested").isNotNull())
     winners = finalists.groupBy("contested").agg(F.min("seniority").alias("earliest"))
-    beaten = finalists.join(winners, "contested").where(F.col("seniority") > F.col("earliest"))
+    beaten = join_summary(finalists, winners, "contested").where(F.col("seniority") > F.col("earliest"))
     columns = [*ROW_KEY, "start", "end"]
     return outcome.where(F.col("contested").isNull()).select(columns).unionByName(beaten.select(columns))
 
