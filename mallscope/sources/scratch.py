@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +24,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return f"file:{tempfile.gettempdir()}"
+    return f"file:{_private_folder().name}"
+
+
+@cache
+def _private_folder() -> tempfile.TemporaryDirectory:
+    """A folder that only this user can read, and that is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="mallscope-", ignore_cleanup_errors=True)
 
 
 class ScratchFolder(Location):
