@@ -60,7 +60,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 def article_blocks(nodes: list[Node], template: dict[int, float]) -> list[str]:
     """The blocks of a page's article, given the mean characters under each token of its host's template."""
     content = _outside_furniture(nodes)
-    slots = [node for node in content if node.tag or node.token not in template]
+    slots = [node for node in content if node.tag or node.token not in template or _is_article_title(node)]
     own, with_fixed = _chars_by_token(slots), _chars_by_token(content)
     # The host's mean keeps a short article from losing to a longer slot next to it.
     weights = {token: max(chars, template.get(token, 0) - with_fixed[token] + chars) for token, chars in own.items()}
@@ -76,6 +76,11 @@ def article_blocks(nodes: list[Node], template: dict[int, float]) -> list[str]:
     return blocks
 
 
+def _is_article_title(text: Node) -> bool:
+    """A series of articles may share one title, which does not make it a part of the template."""
+    return text.parent.tag == "h1" and any(node.tag == "article" for node in _ancestors([text]))
+
+
 def _main_region(slots: list[Node], weights: dict[int, float]) -> Node:
     """The heaviest marked article; or else the smallest element with the headline and a good part of the text."""
     root = slots[0]

@@ -71,6 +71,11 @@ def test_the_template_exposes_fixed_text_without_any_hint_in_the_markup(spark, m
     assert parent == outer
 
 
+def test_a_title_that_all_articles_share_stays():
+    nodes = read_page("<h1>Site</h1><article><h1>Daily notes</h1><p>fixed</p></article>")
+    assert article_blocks(nodes, {node.token: 0.0 for node in nodes}) == ["Daily notes"]
+
+
 def test_articles_that_repeat_or_quote_one_another_are_no_template(spark):
     texts = [blocks(1)] * 10 + [[*blocks(number), "A line", "that many quote"] for number in range(4)]
     hosts = ["//copies.example"] * 10 + ["//small.example"] * 4
