@@ -4,6 +4,9 @@ Two base rules reject texts that are very short or repeat themselves. The rest i
 between two multinomials over hashed n-grams, one counted on trusted texts and one on the whole raw corpus, as in
 Xie et al., "Data selection for language models via importance resampling" (2023), but with a fixed threshold in
 place of resampling.
+
+A few insults hardly move the mean of an otherwise good text. So the ratio is also summed over only those terms
+that the trusted texts shun, and that sum has a threshold of its own. No word list is needed for this.
 """
 
 from __future__ import annotations
@@ -20,7 +23,11 @@ WORD = r"\S+"
 TERM = r"\p{Punct}+|[^\p{Punct}\s]+"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS, REPEAT_WINDOW, MAX_REPEAT_PERCENT = 20, 8, 30
-MAX_BUCKETS = 2**20
+# Single terms are counted in so many buckets, lest a telling word drown among the others of its bucket.
+TERM_BUCKETS = 2**20
+# A shunned term has at most this log ratio, and occurs in so many different texts that it is no one's pet word.
+SHUNNED_LOG_RATIO, SHUNNED_IN_TEXTS = -2.0, 8
+_SCORES = ["score", "n_shunned", "shunned_score"]
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -30,35 +37,46 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def fit_likelihood_ratio(trusted: DataFrame, raw: DataFrame, buckets: int = 2**16, prior: float = 20.0) -> DataFrame:
-    """One row with the ``weights`` ln(p_trusted / p_raw) of all buckets, from the ``text`` of both whole tables.
+    """One row with the log ratios ln(p_trusted / p_raw) by bucket, from the ``text`` of both whole tables.
 
-    Both multinomials are smoothed by ``prior`` occurrences per bucket, on the scale of the trusted counts, so a
-    bucket with little evidence has a weight near 0. Without trusted text all weights are 0.
+    ``weights`` has those of all n-grams. Both multinomials are smoothed by ``prior`` occurrences per bucket, on the
+    scale of the trusted counts, so a bucket with little evidence has a weight near 0. ``shunned`` has those of the
+    shunned terms, smoothed by one occurrence, and null for all others. The bucket counts bound the row's size at
+    12 MB. Without trusted text all weights are 0 and nothing is shunned.
     """
-    if not 1 <= buckets <= MAX_BUCKETS or prior <= 0:
-        raise ValueError(f"buckets must be between 1 and {MAX_BUCKETS}, and prior positive")
+    if buckets < 1 or TERM_BUCKETS % buckets or prior <= 0:
+        raise ValueError(f"buckets must be a power of two up to {TERM_BUCKETS}, and prior positive")
+
+    in_trusted = _gram_counts(trusted, buckets).select("bucket", F.col("count").alias("trusted"))
+    in_raw = _gram_counts(raw, buckets).withColumnRenamed("count", "raw")
+    counts = settle(in_raw.join(in_trusted, "bucket", "full").fillna(0))
+    scale = counts.agg(F.try_divide(F.sum("trusted"), F.sum("raw"))).first()[0] or 0.0
 
-    def counted(docs: DataFrame, name: str) -> DataFrame:
-        return _grams(docs.select("text"), F.col("text"), buckets).groupBy("bucket").agg(F.count("*").alias(name))
+    def log_ratio(smoothing: float) -> Column:
+        return F.ln((F.col("trusted") + smoothing) / (F.col("raw") * scale + smoothing)).alias("weight")
 
-    counts = raw.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
-    counts = counts.join(counted(trusted, "trusted"), "bucket", "left").join(counted(raw, "raw"), "bucket", "left")
-    counts = settle(counts.fillna(0))
-    all_trusted, all_raw = counts.agg(F.sum("trusted"), F.sum("raw")).first()
-    weight = F.ln((F.col("trusted") + prior) / (F.col("raw") * (all_trusted / max(all_raw, 1)) + prior))
-    by_bucket = F.sort_array(F.collect_list(F.struct("bucket", weight.alias("weight"))))
-    return settle(counts.agg(by_bucket["weight"].alias("weights")))
+    grams = counts.groupBy((F.col("bucket") % buckets).alias("bucket"))
+    grams = grams.agg(F.sum("trusted").alias("trusted"), F.sum("raw").alias("raw")).select("bucket", log_ratio(prior))
+    terms = counts.where((F.col("bucket") < TERM_BUCKETS) & (F.col("texts") >= SHUNNED_IN_TEXTS))
+    shunned = terms.select("bucket", log_ratio(1.0).cast("float")).where(F.col("weight") <= SHUNNED_LOG_RATIO)
+    return settle(_by_bucket(grams).withColumns({"buckets": F.lit(buckets), "shunned": _by_bucket(shunned).scalar()}))
 
 
-def judge_quality(docs: DataFrame, model: DataFrame, threshold: float = -0.1) -> DataFrame:
-    """Add the base figures, the ``score`` under a fitted model and the verdict ``kept``.
+def judge_quality(
+    docs: DataFrame, model: DataFrame, threshold: float = -0.1, shunned_threshold: float = -0.02
+) -> DataFrame:
+    """Add the base figures, ``score``, ``n_shunned`` and ``shunned_score`` under a fitted model, and ``kept``.
 
     ``n_words`` and ``word_chars`` count the runs between ASCII white space and their code points. ``n_symbols``
     counts ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words``
     the words in eight-word windows that occur twice or more. ``base_failed`` means fewer than 20 words or over 30%
-    repeated ones. The score is the mean weight of a text's unigrams and bigrams, and 0 if it has none. A row is
-    kept if it passes the base rules and scores at least ``threshold``. That lies below 0 because good texts
-    scatter around 0 when the raw corpus is as good as the trusted one. Each row is judged on its own text.
+    repeated ones. The score is the mean weight of a text's unigrams and bigrams. ``shunned_score`` is the weight of
+    its ``n_shunned`` shunned terms, divided by the number of all its terms. Both are 0 for a text without terms.
+
+    A row is kept if it passes the base rules and both scores reach their thresholds; a single shunned term is
+    forgiven. ``threshold`` lies below 0 because good texts scatter around 0 when the raw corpus is as good as the
+    trusted one. The default ``shunned_threshold`` allows at most one shunned term in a hundred. Each row is judged
+    on its own text.
     """
     source = Carried(docs)
     text = source.text
@@ -76,14 +94,15 @@ def judge_quality(docs: DataFrame, model: DataFrame, threshold: float = -0.1) ->
         "n_repeat_words": F.aggregate(F.transform("repeat_starts", newly_covered), F.lit(0), lambda a, b: a + b),
     }
     rows = computed_once(rows, **{name: count.cast("long") for name, count in counts.items()})
-    rows = rows.join(_scores(source, model), ROW_KEY, "left")
+    rows = rows.join(_scores(source, model), ROW_KEY, "left").fillna(0, _SCORES)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    score = F.coalesce("score", F.lit(0.0))
-    return source.finish(rows, *counts, base_failed=failed, kept=~failed & (score >= threshold), score=score)
+    tainted = (F.col("n_shunned") > 1) & (F.col("shunned_score") < shunned_threshold)
+    rows = rows.withColumns({"base_failed": failed, "kept": ~failed & ~tainted & (F.col("score") >= threshold)})
+    return source.finish(rows, *counts, "base_failed", "kept", *_SCORES)
 
 
-def _grams(rows: DataFrame, text: Column, buckets: int) -> DataFrame:
-    """A row with the ``bucket`` of each term, and of each pair of neighbouring terms.
+def _terms(rows: DataFrame, text: Column) -> DataFrame:
+    """A row for each term, with its ``place`` and the hashes of the ``unigram`` and the ``bigram`` that end there.
 
     Exploded rows run through generated code, several times faster than a lambda over an array, and they are
     summed up again before any shuffle.
@@ -91,15 +110,45 @@ def _grams(rows: DataFrame, text: Column, buckets: int) -> DataFrame:
     terms = computed_once(rows, terms=F.regexp_extract_all(text, F.lit(TERM), 0))
     terms = terms.select("*", F.posexplode("terms").alias("place", "term"))
     bigram = F.when(F.col("place") > 0, F.hash(F.get("terms", F.col("place") - 1), "term"))
-    grams = terms.select(*rows.columns, F.explode(F.array(F.hash("term"), bigram)).alias("gram"))
-    return grams.where(F.col("gram").isNotNull()).withColumn("bucket", F.pmod("gram", F.lit(buckets)))
+    return terms.select(*rows.columns, "place", F.hash("term").alias("unigram"), bigram.alias("bigram"))
+
+
+def _gram_counts(docs: DataFrame, buckets: int) -> DataFrame:
+    """Each ``bucket`` with its ``count`` and a lower bound on its different ``texts``. Bigrams come after terms."""
+    one_of_64_bits = F.expr("shiftleft(1L, hash(text) & 63)")
+    terms = _terms(computed_once(docs.select("text"), mark=one_of_64_bits), F.col("text"))
+    both = F.array(F.pmod("unigram", F.lit(TERM_BUCKETS)), TERM_BUCKETS + F.pmod("bigram", F.lit(buckets)))
+    grams = terms.select("mark", F.explode(both).alias("bucket")).where(F.col("bucket").isNotNull())
+    return grams.groupBy("bucket").agg(F.count("*").alias("count"), F.bit_count(F.bit_or("mark")).alias("texts"))
+
+
+def _by_bucket(weights: DataFrame) -> DataFrame:
+    """One row whose array ``weights`` has each ``weight`` at the index of its ``bucket``, and null in between."""
+    listed = weights.agg(F.sort_array(F.collect_list(F.struct("bucket", "weight"))).alias("listed"))
+
+    def after_gap(entry: Column, place: Column) -> Column:
+        gap = entry["bucket"] - F.coalesce(F.get("listed", place - 1)["bucket"] + 1, F.lit(0))
+        return F.concat(F.array_repeat(F.lit(None), gap), F.array(entry["weight"]))
+
+    return listed.select(F.flatten(F.transform("listed", after_gap)).alias("weights"))
 
 
 def _scores(source: Carried, model: DataFrame) -> DataFrame:
-    """The mean weight of each text's n-grams. The weights reach the tasks as a scalar subquery."""
-    grams = _grams(source.keyed(), source.text, model.select(F.size("weights")).first()[0])
-    weighted = grams.withColumn("weight", F.get(model.select("weights").scalar(), F.col("bucket")))
-    return weighted.groupBy(*ROW_KEY).agg(F.round(F.avg("weight"), 9).alias("score"))
+    """The scores of each text. The weights reach the tasks as scalar subqueries."""
+    buckets = model.select("buckets").first()[0]
+    weights, shunned = model.select("weights").scalar(), model.select("shunned").scalar()
+
+    def weight(gram: str) -> Column:
+        return F.coalesce(F.get(weights, F.pmod(gram, F.lit(buckets))), F.lit(0.0))
+
+    terms = _terms(source.keyed(), source.text)
+    terms = terms.withColumn("shunned", F.get(shunned, F.pmod("unigram", F.lit(TERM_BUCKETS))))
+    # Repeated rows are summed up together; each has one first term.
+    return terms.groupBy(*ROW_KEY).agg(
+        F.round(F.sum(weight("unigram") + weight("bigram")) / (F.count("*") + F.count("bigram")), 9).alias("score"),
+        F.expr("count(shunned) div count_if(place = 0)").alias("n_shunned"),
+        F.round(F.sum("shunned") / F.count("*"), 9).alias("shunned_score"),
+    )
 
 
 def _with_repeat_starts(rows: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's base figures, its likeness to the trusted documents and whether it is kept."""
     result = judged(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     figures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return result.select("doc_id", *figures, "base_failed", "kept", "score")
+    return result.select("doc_id", *figures, "base_failed", "kept", "score", "n_shunned", "shunned_score")
 
 
 def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from mallscope.llm.quality import fit_likelihood_ratio, judge_quality, trusted_documents
 from mallscope.llm.stages import judged, read_table
 from tests.llm.corpus import documents, in_order, prose, words_of
-from tests.support import final_plan, frame, values
+from tests.support import data_dir, final_plan, frame, values
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -43,17 +43,43 @@ def test_the_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
     assert [row.score for row in in_order(judge_quality(raw, model))] == pytest.approx(expected)
 
 
+def test_terms_that_the_trusted_texts_shun_reject_a_text_that_its_mean_would_keep(spark):
+    # "grr" stands for an insult. "Quill" is as frequent and as absent from the trusted texts, but is one text's own.
+    common = prose(0, 200)
+    clean = [f"{common} {prose(seed, 5)}" for seed in range(1, 61)]
+    rude = [f"grr {common} {prose(seed, 5)} grr grr" for seed in range(61, 81)]
+    single, diluted = f"grr {prose(0, 30)}", f"grr {prose(0, 2000)} grr"
+    named = " Quill ".join(common.split(" ", 20))
+    docs = documents(spark, [single, diluted, named, named, named, *rude, *clean])
+    model = fit_likelihood_ratio(documents(spark, clean), docs)
+    rows = in_order(judge_quality(docs.union(docs.where("doc_id = 5")), model))
+    assert [row.n_shunned for row in rows] == [1, 2, 0, 0, 0] + [3] * 21 + [0] * 60
+    assert [row.kept for row in rows] == [True] * 5 + [False] * 21 + [True] * 60
+    assert min(row.score for row in rows) > -0.1
+
+    def grams(texts):
+        return sum(2 * len(text.split()) - 1 for text in texts)
+
+    expected = 63 * grams(clean) / grams(values(docs, "text"))
+    assert rows[5].shunned_score == pytest.approx(3 * math.log(1 / (expected + 1)) / 208)
+
+
 def test_only_good_and_harmless_labels_are_trusted(spark):
     labels = [(0, 1, 0), (0, 1, 0), (1, 1, 1), (2, 0, 0), (3, None, 0), (4, 1, None), (None, 1, 0), (9, 1, 0)]
     table = frame(spark, "doc_id long, quality int, toxic int", labels)
     assert values(trusted_documents(documents(spark, list("abcdef")), table), "text") == ["a", "e"]
 
 
-def test_held_out_documents_are_judged_like_their_labels(spark, sample_dir):
-    labels = read_table(spark, sample_dir, "labels")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_held_out_documents_are_judged_like_their_labels(spark, scale):
+    labels = read_table(spark, data_dir(scale), "labels")
     held_out = F.col("doc_id") % 2 == 1
-    verdicts = judged(read_table(spark, sample_dir, "documents"), labels.where(~held_out))
+    verdicts = judged(read_table(spark, data_dir(scale), "documents"), labels.where(~held_out))
     rows = verdicts.where("NOT base_failed").join(labels.where(held_out), "doc_id").collect()
     clean = [row.kept for row in rows if row.quality and not row.toxic]
     junk = [row.kept for row in rows if not row.quality]
     assert sum(clean) >= 0.98 * len(clean) > 100 and sum(junk) <= 0.1 * len(junk) and len(junk) > 10
+    # Half the labels of the smaller sample are too few to show that a word is shunned.
+    if scale == "sf0.1":
+        toxic = [row.kept for row in rows if row.quality and row.toxic]
+        assert sum(toxic) <= 0.35 * len(toxic) and len(toxic) > 100
