@@ -11,6 +11,9 @@ that the trusted texts shun, and that sum has a threshold of its own. No word li
 
 from __future__ import annotations
 
+import re
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +22,10 @@ from mallscope.operators.joins import Lookup
 
 # In Java's patterns, white space is the space and the characters from tab to carriage return.
 WORD = r"\S+"
-# The units of the n-grams: runs of punctuation, and what stands between them and white space.
-TERM = r"\p{Punct}+|[^\p{Punct}\s]+"
+# The units of the n-grams: runs of punctuation, and what stands between them and white space. Java looks listed
+# characters up in one table, which is faster than a union of named classes.
+_PUNCTUATION = re.escape(string.punctuation)
+TERM = rf"[^{_PUNCTUATION} \t\n\x0B\f\r]+|[{_PUNCTUATION}]+"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS, REPEAT_WINDOW, MAX_REPEAT_PERCENT = 20, 8, 30
 # Single terms are counted in so many buckets, lest a telling word drown among the others of its bucket.
