@@ -6,7 +6,7 @@ numbers of a month, so groups beyond a size are cut into ranges that are ranked
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,10 +18,15 @@ LARGE_GROUP_ROWS = 50_000
 
 # Column names, each optionally followed by " desc". Nulls count as the smallest value.
 Order = Sequence[str]
+# Takes rows and named orders, like ``GroupRanker.rank``.
+Rank = Callable[..., DataFrame]
 
 
 class GroupRanker:
-    """Ranks rows within the groups of ``keys``. It looks for large groups once, in the rows given here."""
+    """Ranks rows within the groups of ``keys``. It looks for large groups once, in the rows given here.
+
+    If there are any, the rows to rank are read once for them and once for the rest; see ``ready``.
+    """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
@@ -31,13 +36,26 @@ class GroupRanker:
 
     def rank(self, rows: DataFrame, **orders: Order) -> DataFrame:
         """Add one column per order: 1 plus the number of the group's rows that are strictly ahead."""
+        return self.apply(rows, lambda part, rank: rank(part, **orders))
+
+    def apply(self, rows: DataFrame, steps: Callable[[DataFrame, Rank], DataFrame]) -> DataFrame:
+        """Run steps that rank several times, such as by a score made of earlier ranks, on one split of the rows."""
         if self._large is None:
-            return _window_ranks(rows, self._keys, orders)
-        rows = materialize(rows)
-        large = self._large.join(rows, "left_semi")
+            return steps(rows, self._in_windows)
+        small, large = (self._large.join(rows, how) for how in ("left_anti", "left_semi"))
+        return steps(small, self._in_windows).unionByName(steps(large, self._in_ranges))
+
+    def ready(self, rows: DataFrame) -> DataFrame:
+        """Rows that are costly to compute, stored only if ranking would read them twice."""
+        return rows if self._large is None else materialize(rows)
+
+    def _in_windows(self, rows: DataFrame, **orders: Order) -> DataFrame:
+        return _window_ranks(rows, self._keys, orders)
+
+    def _in_ranges(self, rows: DataFrame, **orders: Order) -> DataFrame:
         for name, order in orders.items():
-            large = _range_rank(large, self._keys, order, name)
-        return _window_ranks(self._large.join(rows, "left_anti"), self._keys, orders).unionByName(large)
+            rows = _range_rank(rows, self._keys, order, name)
+        return rows
 
 
 def rank_within(rows: DataFrame, keys: Sequence[str], **orders: Order) -> DataFrame:

@@ -9,7 +9,7 @@ from mallscope.functions.numbers import comparable, harmonic_mean, log_scale
 from mallscope.functions.parsing import compact_date, is_mobile_number
 from mallscope.operators.cohorts import USER_MONTH
 from mallscope.operators.pagerank import CallGraph
-from mallscope.operators.ranking import GroupRanker, rank_within
+from mallscope.operators.ranking import GroupRanker, Rank, rank_within
 from mallscope.operators.standardise import with_z_scores
 from mallscope.settings import DEFAULTS, Settings
 from mallscope.sources.scratch import materialize
@@ -82,7 +82,7 @@ def closeness(circle: DataFrame) -> DataFrame:
     off_peak_time = 1 - F.try_divide(60 * F.col("busy_dur"), F.col("calling_dur") + F.col("called_dur"))
     off_peak_calls = 1 - F.try_divide("busy_cnt", F.col("calling_cnt") + F.col("called_cnt"))
 
-    def rank_side(pairs: DataFrame, side: str, ranker: GroupRanker) -> DataFrame:
+    def rank_side(pairs: DataFrame, side: str, rank: Rank) -> DataFrame:
         measures = {
             "length": comparable(F.try_divide(F.col(f"{side}_dur") * off_peak_time, f"{side}_cnt")),
             "calls": comparable(F.col(f"{side}_cnt") * off_peak_calls),
@@ -92,21 +92,25 @@ def closeness(circle: DataFrame) -> DataFrame:
             f"{side}_cnt_r": ["calls desc"],
             f"{side}_days_r": ["call_days desc", "call_days_span"],
         }
-        return ranker.rank(pairs.withColumns(measures), **orders).drop(*measures)
+        return rank(pairs.withColumns(measures), **orders).drop(*measures)
 
     def distance(side: str) -> Column:
         return harmonic_mean(f"{side}_avg_r", f"{side}_cnt_r", f"{side}_days_r")
 
+    def rank_contacts(pairs: DataFrame, rank: Rank) -> DataFrame:
+        scored = (
+            rank_side(pairs, "calling", rank)
+            .drop(*CIRCLE_SUMS, "call_days", "call_days_span")
+            .withColumn("call_score", 2 / (distance("calling") + distance("called")))
+            .withColumn("standing", comparable("call_score"))
+        )
+        return rank(scored, score_r=["standing desc", "opp_userid"]).drop("standing")
+
     by_caller, by_callee = GroupRanker(circle, USER_MONTH), GroupRanker(circle, ["opp_userid", "part_month"])
     # The caller's side comes last, so that the final rank reuses its shuffle.
     pairs = circle.drop("idle_dur", "idle_cnt", "call_dens")
-    ranked = rank_side(rank_side(pairs, "called", by_callee), "calling", by_caller)
-    scored = (
-        ranked.drop(*CIRCLE_SUMS, "call_days", "call_days_span")
-        .withColumn("call_score", 2 / (distance("calling") + distance("called")))
-        .withColumn("standing", comparable("call_score"))
-    )
-    return by_caller.rank(scored, score_r=["standing desc", "opp_userid"]).drop("standing")
+    ranked = by_callee.apply(pairs, lambda part, rank: rank_side(part, "called", rank))
+    return by_caller.apply(by_caller.ready(ranked), rank_contacts)
 
 
 def user_portrait(cohorts: DataFrame, voice_stats: DataFrame, pagerank: DataFrame) -> DataFrame:

@@ -80,8 +80,18 @@ def test_a_large_row_limit_is_exact(spark, monkeypatch, many_tasks):
 
 def test_closeness_is_the_same_when_ranked_in_ranges(spark, sample_dir, sample_db, monkeypatch, many_tasks):
     monkeypatch.setattr(ranking, "LARGE_GROUP_ROWS", 4)
-    closeness = History(spark, sample_dir).read(tables.SOCIAL_DISTANCE)
-    assert_same_rows(closeness, sql_rows(sample_db, statement("social_distance")))
+    stored = []
+
+    def store(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(ranking, "materialize", store)
+    expected = sql_rows(sample_db, statement("social_distance"))
+    assert_same_rows(History(spark, sample_dir).read(tables.SOCIAL_DISTANCE), expected)
+    # Both sides have large groups, yet all pairs are written only once.
+    sizes = [rows.count() for rows in stored]
+    assert len(sizes) == 8 and sizes.count(len(expected)) == 1
 
 
 @pytest.fixture(scope="module")
