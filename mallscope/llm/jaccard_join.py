@@ -9,12 +9,13 @@ It adapts Wang, Qin, Lin, Zhang and Chang, "Leveraging set relations in exact se
 
 Sets that differ only in shingles that no other set has are one *profile* and are compared once, so copies and
 form letters cost nothing extra. The pairs among other near copies are counted tile by tile, in parallel, and are
-never emitted. Shingles and sets are compared by 64-bit hashes.
+never emitted. Where only the groups are wanted, tiles between sets that are known to be connected are left out,
+so a large group of near copies costs in proportion to its size. Shingles and sets are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from mallscope.llm.components import connected_components
 from mallscope.llm.frames import LAST, ROW_KEY, Carried, computed_once, join_summary, settle
 from mallscope.llm.shingles import private_counts, shared_by_rarity, with_shingles
+from mallscope.operators.joins import Lookup
 
 # A set with too many shingles of its own links with no other. The screen for such sets counts the share of all
 # shingles that two linked sets may disagree on, and this much more. It affects only the speed.
@@ -34,6 +36,12 @@ SCREEN_MARGIN = 0.15
 # A family is split so that its parts have about this many members and shingles at most.
 FAMILY_MEMBERS, FAMILY_SHINGLES = 256, 2**17
 BLOCK_ENTRIES = 64
+# The parts of a split family are first connected along a tree in which each has so many children.
+TREE_CHILDREN = 16
+NO_CROWD = 0
+
+# Takes profiles and the threshold, and returns links in the form of ``_compare``.
+LinkSearch = Callable[[DataFrame, Fraction], DataFrame]
 
 
 def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -45,21 +53,25 @@ def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8)
     has only such rows has a null id.
     """
     source = Carried(docs)
-    rows = source.keyed().join(_answers(source, width, threshold), ROW_KEY)
+    rows = source.keyed().join(_answers(source, width, threshold, _all_links), ROW_KEY)
     return source.finish(
         rows, n_shingles=F.col("size"), component_id=F.nullif("head.seniority", F.lit(LAST)), n_links=F.col("n_links")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep exactly one row of each component: the one with the least id, and of equal ids the least text hash."""
+    """Keep exactly one row of each component: the one with the least id, and of equal ids the least text hash.
+
+    The components are those of ``jaccard_components``, but links are not counted, which spares most comparisons
+    within large groups.
+    """
     source = Carried(docs)
-    heads = _answers(source, width, threshold).where(F.col("head") == F.struct(*ROW_KEY))
+    heads = _answers(source, width, threshold, _connecting_links).where(F.col("head") == F.struct(*ROW_KEY))
     return source.finish(_once_each(source.keyed()).join(heads, ROW_KEY, "left_semi"))
 
 
-def _answers(source: Carried, width: int, threshold: float) -> DataFrame:
-    """Per ``ROW_KEY``: ``size``, ``n_links`` and ``head``, the first row of the component."""
+def _answers(source: Carried, width: int, threshold: float, search: LinkSearch) -> DataFrame:
+    """Per ``ROW_KEY``: ``size``, ``head``, the first row of the component, and, if all are searched, ``n_links``."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
     bar = Fraction(threshold).limit_denominator(10_000)
@@ -70,8 +82,7 @@ def _answers(source: Carried, width: int, threshold: float) -> DataFrame:
     sets = settle(sets.join(private_counts(screened), "set_key", "left").fillna({"private": 0}))
 
     profiles = settle(_profiles(source, sets, width, bar))
-    families = settle(_families(profiles))
-    found = settle(_compare(families, _candidates(families, bar), bar))
+    found = search(profiles, bar)
 
     roots = connected_components(found.select("profile", "root")).toDF("profile", "root")
     linked = found.groupBy("profile").agg(F.sum("links").alias("links"), F.max("inward").alias("inward"))
@@ -123,16 +134,68 @@ def _profiles(source: Carried, sets: DataFrame, width: int, bar: Fraction) -> Da
     )
 
 
+def _all_links(profiles: DataFrame, bar: Fraction) -> DataFrame:
+    """Every link, each counted once."""
+    return _links_among(settle(_families(profiles)), bar)
+
+
+def _links_among(families: DataFrame, bar: Fraction) -> DataFrame:
+    entries = _index_entries(families, bar)
+    return settle(_compare(families, _candidates(entries, entries), bar))
+
+
+def _connecting_links(profiles: DataFrame, bar: Fraction) -> DataFrame:
+    """Enough links to give the same components as all of them.
+
+    A few tiles for each part of a split family connect most of its profiles. A large group that is so connected is
+    a *crowd* and is dealt into families of its own. All other links are then searched in full, except for those
+    within a crowd, which could connect nothing new.
+    """
+    families = settle(_families(profiles))
+    split = families.where("parts > 1")
+    if split.isEmpty():
+        return _links_among(families, bar)
+    early = settle(_compare(split, _tree_tiles(split, bar), bar))
+
+    regrouped = Lookup(split.select("kin").distinct(), ["kin"]).join(profiles, "left_semi")
+    members, crowds = _crowds(early)
+    regrouped = join_summary(regrouped, members, "profile", "left").withColumn("kin", F.coalesce("crowd", "kin"))
+    families = families.where("parts = 1").unionByName(settle(_families(regrouped)))
+
+    named = Lookup(crowds.withColumn("kin", F.col("crowd")), ["kin"])
+    entries = settle(named.join(_index_entries(families, bar), "left").fillna({"crowd": NO_CROWD}))
+    return early.unionByName(settle(_compare(families, _candidates_across_crowds(entries), bar)))
+
+
+def _tree_tiles(split: DataFrame, bar: Fraction) -> DataFrame:
+    """Each part with itself and its parent in the tree, and the candidates among the trees' roots."""
+    parent = F.xxhash64("kin", F.expr(f"part div {TREE_CHILDREN}"))
+    branches = split.select("family", F.explode(F.array_distinct(F.array("family", parent)))).toDF("left", "right")
+    roots = _index_entries(split.where("part = 0"), bar)
+    return branches.unionByName(_candidates(roots, roots).where(F.col("left") != F.col("right")))
+
+
+def _crowds(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The components that are too large for one family: ``profile, crowd`` for their members, and each ``crowd``."""
+    followers = connected_components(links.select("profile", "root")).toDF("profile", "crowd")
+    sizes = followers.groupBy("crowd").count()
+    crowds = Lookup(sizes.where(F.col("count") >= FAMILY_MEMBERS).select("crowd"), ["crowd"])
+    firsts = crowds.rows.withColumn("profile", F.col("crowd"))
+    return crowds.join(followers, "left_semi").unionByName(firsts), crowds.rows
+
+
 def _families(profiles: DataFrame) -> DataFrame:
-    """``family, leader, members``: bounded groups of profiles, each as its differences from the leader's shingles."""
+    """``family, leader, members``: bounded groups of profiles, each as its differences from the leader's shingles.
+
+    A family is one ``part`` of the ``parts`` into which the profiles of a ``kin`` are split.
+    """
     loads = profiles.select("kin", "profile", "size").distinct().groupBy("kin")
     parts = loads.agg(F.ceil(F.greatest(F.count("*") / FAMILY_MEMBERS, F.sum("size") / FAMILY_SHINGLES)).alias("parts"))
     distinct = profiles.groupBy("kin", "profile", "size", "prefix")
     distinct = distinct.agg(F.sum("copies").alias("rows"), F.first("shingles").alias("shingles"))
 
-    family = F.xxhash64("kin", F.pmod("profile", "parts")).alias("family")
     whole = F.struct("profile", "size", "rows", "prefix", "shingles")
-    grouped = join_summary(distinct, parts, "kin").groupBy(family)
+    grouped = join_summary(distinct, parts, "kin").groupBy("kin", F.pmod("profile", "parts").alias("part"), "parts")
     grouped = grouped.agg(F.sort_array(F.collect_list(whole)).alias("whole"))
     leader = F.col("whole")[0]["shingles"]
 
@@ -144,33 +207,45 @@ def _families(profiles: DataFrame) -> DataFrame:
             F.array_except(leader, own["shingles"]).alias("removed"),
         )
 
-    return grouped.select("family", leader.alias("leader"), F.transform("whole", member).alias("members"))
+    family, members = F.xxhash64("kin", "part").alias("family"), F.transform("whole", member).alias("members")
+    return grouped.select(family, "kin", "part", "parts", leader.alias("leader"), members)
 
 
-def _candidates(families: DataFrame, bar: Fraction) -> DataFrame:
-    """The pairs of families, each with itself included, in which two members pass the prefix and position filters.
+def _index_entries(families: DataFrame, bar: Fraction) -> DataFrame:
+    """An entry for each ``shingle`` in the prefixes of a ``family``, with its ``kin``, least ``size`` and ``reach``.
 
-    An entry's *reach* is the greatest partner size for which enough shingles remain from its position on.
+    The reach is the greatest partner size for which enough shingles remain from the shingle's position on.
     """
-    members = families.select("family", F.size("leader").alias("leader_size"), F.inline("members"))
+    members = families.select("family", "kin", F.size("leader").alias("leader_size"), F.inline("members"))
     shared = F.col("leader_size") + F.size("added") - F.size("removed")
-    positions = members.select("family", "size", shared.cast("long").alias("shared"), F.posexplode("prefix"))
+    positions = members.select("family", "kin", "size", shared.cast("long").alias("shared"), F.posexplode("prefix"))
     remaining = F.col("shared") - F.col("pos")
     reach = F.floor(remaining * (bar.numerator + bar.denominator) / bar.numerator) - F.col("size")
     entries = positions.groupBy(F.col("col").alias("shingle"), "family")
-    entries = entries.agg(F.min("size").alias("size"), F.max(reach).alias("reach"))
+    return entries.agg(F.min("kin").alias("kin"), F.min("size").alias("size"), F.max(reach).alias("reach"))
 
+
+def _candidates(entries: DataFrame, probes: DataFrame) -> DataFrame:
+    """The pairs of a probing and an indexed family, which may be one, that pass the prefix and position filters."""
     by_position = F.row_number().over(Window.partitionBy("shingle", "size").orderBy(F.desc("reach"), "family"))
     blocks = entries.withColumn("block", F.ceil(by_position / BLOCK_ENTRIES))
     blocks = blocks.groupBy("shingle", F.col("size").alias("block_size"), "block")
     blocks = blocks.agg(F.max("reach").alias("best"), F.collect_list(F.struct("reach", "family")).alias("entries"))
 
-    opened = entries.join(blocks, "shingle").where("block_size <= least(size, reach) AND size <= best")
+    opened = probes.join(blocks, "shingle").where("block_size <= least(size, reach) AND size <= best")
     partners = F.filter("entries", lambda entry: entry["reach"] >= F.col("size"))["family"]
     pairs = opened.select("family", F.explode(partners).alias("partner"))
     return pairs.select(F.least("family", "partner"), F.greatest("family", "partner")).toDF("left", "right").distinct()
 
 
+def _candidates_across_crowds(entries: DataFrame) -> DataFrame:
+    """The candidates that are not of one crowd. Each crowd has index lists of its own, which only others probe."""
+    lists = entries.select("shingle", F.col("crowd").alias("owner")).distinct()
+    probes = join_summary(entries, lists, "shingle").where(f"crowd = {NO_CROWD} OR crowd != owner")
+    indexed = entries.withColumn("shingle", F.xxhash64("shingle", "crowd"))
+    return _candidates(indexed, probes.withColumn("shingle", F.xxhash64("shingle", "owner")))
+
+
 def _compare(families: DataFrame, candidates: DataFrame, bar: Fraction) -> DataFrame:
     """Per tile and linked profile: the rows it links with, its ``root`` in the tile and whether it links inward."""
     fields = [F.col(f"members.{name}").alias(name) for name in ("profile", "size", "rows", "added", "removed")]

@@ -68,3 +68,38 @@ def test_a_long_shuffled_chain_is_one_component(spark):
     edges = frame(spark, "one long, other long", [*zip(nodes, nodes[1:]), (500, 501), (700, 700)])
     expected = [*((node, -100) for node in range(-99, 100)), (501, 500)]
     assert values(connected_components(edges), "node", "root") == expected
+
+
+def variants(seed, count, changes):
+    """Copies of one text in which a few words are swapped for two others, so that the changes are shared too."""
+    generator, texts = random.Random(seed), []
+    for _ in range(count):
+        words = prose(seed, 120).split()
+        for place in generator.sample(range(len(words)), generator.choice(changes)):
+            words[place] = generator.choice("xy")
+        texts.append(" ".join(words))
+    return texts
+
+
+def test_leaving_out_the_tiles_within_crowds_loses_no_connection(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "FAMILY_MEMBERS", 8)
+    # A dense group with a fringe that hangs on single links, a loose group, and a chain that drifts away.
+    texts = variants(1, 200, [1, 1, 3, 4, 5, 6]) + variants(2, 120, [2, 3]) + [None, "", prose(3, 50)]
+    drifting = f"{prose(1, 120)} {prose(4, 120)}".split()
+    texts += [" ".join(drifting[start : start + 120]) for start in range(6, 120, 6)]
+    heads = sorted({component for _, component, _ in brute_force(texts, 3, 80)})
+    assert values(drop_near_duplicates(documents(spark, texts), width=3), "doc_id") == heads and len(heads) > 10
+
+
+def test_a_crowd_takes_tiles_in_proportion_to_its_size(spark, monkeypatch):
+    tiles, compare = [], jaccard_join._compare
+
+    def counting(families, candidates, bar):
+        tiles.append(candidates.count())
+        return compare(families, candidates, bar)
+
+    monkeypatch.setattr(jaccard_join, "FAMILY_MEMBERS", 10)
+    monkeypatch.setattr(jaccard_join, "_compare", counting)
+    assert values(drop_near_duplicates(documents(spark, variants(5, 3000, [2])), width=3), "doc_id") == [0]
+    # All pairs of its 300 families would be 45,000 tiles.
+    assert sum(tiles) < 1500
