@@ -17,7 +17,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mallscope.llm.frames import ROW_KEY, Carried, computed_once, settle
+from mallscope.llm.frames import ROW_KEY, Carried, computed_once, join_summary, settle
 from mallscope.operators.joins import Lookup
 
 # In Java's patterns, white space is the space and the characters from tab to carriage return.
@@ -99,7 +99,7 @@ def judge_quality(
         "n_repeat_words": F.aggregate(F.transform("repeat_starts", newly_covered), F.lit(0), lambda a, b: a + b),
     }
     rows = computed_once(rows, **{name: count.cast("long") for name, count in counts.items()})
-    rows = rows.join(_scores(source, model), ROW_KEY, "left").fillna(0, _SCORES)
+    rows = join_summary(rows, _scores(source, model), ROW_KEY, "left").fillna(0, _SCORES)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     tainted = (F.col("n_shunned") > 1) & (F.col("shunned_score") < shunned_threshold)
     rows = rows.withColumns({"base_failed": failed, "kept": ~failed & ~tainted & (F.col("score") >= threshold)})
