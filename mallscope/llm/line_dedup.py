@@ -3,6 +3,10 @@
 Each line is hashed, a rolling hash runs over the line hashes, and a chunk starts at every line where the rolling
 hash is lower than at both neighbours. Chunks so have three lines on average and, but for the last of a text, at
 least two. A line added to a text moves only the boundaries next to it.
+
+A short repeat, or the end of a long one, is cut by the lines around it and seldom gives the same chunk twice. So
+the shortest removable blocks that start and that end at each line are compared too. They cover any repeat in full:
+where the block that starts at a line reaches past the repeat, the one that ends with the repeat holds that line.
 """
 
 from __future__ import annotations
@@ -10,46 +14,50 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mallscope.llm.frames import ROW_KEY, Carried, computed_once, settle
+from mallscope.llm.frames import ROW_KEY, Carried, checkpoint, computed_once, join_summary, settle
 
 # The base and the prime modulus of the polynomial rolling hash.
 BASE, MODULUS = 1_000_003, 2**31 - 1
+SIZE_BITS = 32
 
 
 def remove_repeated_lines(docs: DataFrame, window: int = 2, min_lines: int = 2, min_bytes: int = 40) -> DataFrame:
-    """Cut from each text the line chunks that occur earlier in it or in a document with a smaller ``doc_id``.
+    """Cut from each text all blocks of lines that also start earlier in it or in a document with a smaller ``doc_id``.
 
-    Lines end at ``\\n``, and the rolling hash covers ``window`` of them. Chunks of fewer than ``min_lines`` lines
-    or ``min_bytes`` bytes always stay. Two chunks are the same only if all their bytes are.
+    Lines end at ``\\n``, and the rolling hash covers ``window`` of them. A block has at least ``min_bytes`` bytes and,
+    unless it is a whole text that repeats another, ``min_lines`` lines. Two blocks are the same only if all their
+    bytes are. The first occurrence of every line stays.
 
-    Returns ``text`` without the repeats, ``n_lines``, ``n_chunks``, ``n_removed_chunks`` and ``n_removed_lines``.
+    Returns ``text`` without the repeats, ``n_lines``, ``n_chunks``, ``n_removed_chunks`` (those with no line left)
+    and ``n_removed_lines``.
     A null text stays null and, like an empty one, has no lines. A row without an id comes after all others.
     Repeated rows are one document and get the same result; different texts under one id are ordered by their hash.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
     source = Carried(docs)
-
-    def removable(chunk: Column) -> Column:
-        return (chunk["size"] >= min_lines) & (F.octet_length(chunk["content"]) >= min_bytes)
-
     chunks = with_line_chunks(source.keyed(), source.text, window)
-    candidates = chunks.select(*ROW_KEY, F.inline(F.filter("chunks", removable)))
-    # The digest settles almost every comparison; the bytes in the key decide between chunks that share one.
-    equal = candidates.groupBy(F.xxhash64("content"), F.col("content").cast("binary"))
-    firsts = equal.agg(F.min(F.struct(*ROW_KEY, "line")).alias("first")).select("first.*")
-    originals = settle(firsts.groupBy(*ROW_KEY).agg(F.collect_list("line").alias("original_lines")))
-
-    rows = with_line_chunks(source.keyed().join(originals, ROW_KEY, "left"), source.text, window)
-    repeats = F.array_except(F.filter("chunks", removable)["line"], F.coalesce("original_lines", F.array()))
-    rows = computed_once(rows, kept=_without(F.col("chunks"), repeats))
+    blocks = _with_blocks(chunks, max(min_lines, 1), min_bytes)
+    digested = F.transform("blocks", lambda block: F.struct(block.alias("block"), _digest(block).alias("digest")))
+    digests = checkpoint(blocks.select(*ROW_KEY, F.inline(digested)))
+    repeats = _repeats(source, digests.rows)
+    digests.folder.discard()
+
+    rows = with_line_chunks(_with_lists(source, repeats, "left"), source.text, window)
+    removed = F.flatten(F.transform(F.coalesce("repeats", F.array()), _line_numbers))
+    rows = computed_once(
+        rows,
+        kept=F.array_except(F.transform("lines", lambda _, line: line), removed),
+        chunk_of=F.flatten(F.transform("chunks", lambda chunk, place: F.array_repeat(place, chunk["size"]))),
+    )
+    chunks_left = F.array_distinct(F.transform("kept", lambda line: F.get("chunk_of", line)))
     return source.finish(
         rows,
-        text=F.when(source["text"].isNotNull(), F.array_join(F.col("kept.content"), "\n")),
+        text=F.when(source["text"].isNotNull(), _joined(F.col("kept"))),
         n_lines=F.size("lines").cast("long"),
         n_chunks=F.size("chunks").cast("long"),
-        n_removed_chunks=(F.size("chunks") - F.size("kept")).cast("long"),
-        n_removed_lines=F.aggregate(F.col("kept.size"), F.size("lines").cast("long"), lambda rest, size: rest - size),
+        n_removed_chunks=(F.size("chunks") - F.size(chunks_left)).cast("long"),
+        n_removed_lines=(F.size("lines") - F.size("kept")).cast("long"),
     )
 
 
@@ -76,8 +84,86 @@ def with_line_chunks(rows: DataFrame, text: Column, window: int) -> DataFrame:
     return computed_once(rows, chunks=F.transform("boundaries", chunk))
 
 
-def _without(chunks: Column, first_lines: Column) -> Column:
-    """The chunks that start at none of the lines. Merging two maps keeps this linear in very long texts."""
-    by_line, marked = F.map_from_arrays(chunks["line"], chunks), F.map_from_arrays(first_lines, first_lines)
-    merged = F.map_zip_with(by_line, marked, lambda _, chunk, mark: F.when(mark.isNull(), chunk))
-    return F.array_compact(F.map_values(merged))
+def _with_blocks(rows: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
+    """Add the ``blocks`` to compare: the removable chunks, and the shortest removable block from and to each line."""
+    n_lines = F.size("lines")
+
+    def removable(chunk: Column) -> Column:
+        return (chunk["size"] >= min_lines) & (F.octet_length(chunk["content"]) >= min_bytes)
+
+    def shortest(lengths: str, first: Column) -> Column:
+        """How many lines from the first one on make a removable block; null if the text ends before."""
+
+        def enough(taken: Column) -> Column:
+            return (taken["size"] >= min_lines) & (taken["bytes"] >= min_bytes)
+
+        def take(taken: Column, line: Column) -> Column:
+            size, total = taken["size"] + 1, taken["bytes"] + 1 + F.get(lengths, line)
+            return F.when(enough(taken), taken).otherwise(F.struct(size.alias("size"), total.alias("bytes")))
+
+        def among(count: int) -> Column:
+            lines = F.sequence(first, F.least(first + count, n_lines) - 1)
+            nothing = F.struct(F.lit(0).alias("size"), F.lit(-1).alias("bytes"))
+            return F.aggregate(lines, nothing, take, lambda taken: F.when(enough(taken), taken["size"]))
+
+        # Mostly the fewest lines do. At worst, the line breaks alone make up the bytes.
+        return F.coalesce(among(min_lines), among(max(min_lines, min_bytes + 1)))
+
+    def starting(_: Column, line: Column) -> Column:
+        return _block(line, shortest("lengths", line))
+
+    rows = computed_once(rows, lengths=F.transform("lines", lambda line: F.octet_length(line)))
+    rows = computed_once(rows, backwards=F.reverse("lengths"))
+    back_sizes = F.transform("backwards", lambda _, after: shortest("backwards", after))
+    whole = (n_lines > 0) & (n_lines < min_lines) & (F.octet_length(F.array_join("lines", "\n")) >= min_bytes)
+    blocks = F.concat(
+        F.transform(F.filter("chunks", removable), lambda chunk: _block(chunk["line"], chunk["size"])),
+        F.transform("lengths", starting),
+        F.transform(back_sizes, lambda size, after: _block(n_lines - after - size, size)),
+        F.array(F.when(whole, _block(F.lit(0), n_lines))),
+    )
+    return computed_once(rows, blocks=F.array_distinct(F.array_compact(blocks)))
+
+
+def _repeats(source: Carried, digests: DataFrame) -> DataFrame:
+    """Each document's blocks that came before. Only those that share a digest have their bytes compared."""
+    shared = digests.groupBy("digest").count().where(F.col("count") > 1).select("digest")
+    per_document = join_summary(digests, shared, "digest").groupBy(*ROW_KEY)
+    suspects = checkpoint(per_document.agg(F.collect_set("block").alias("suspects")))
+
+    def with_content(block: Column) -> Column:
+        return F.struct(block.alias("block"), _joined(_line_numbers(block)).cast("binary").alias("content"))
+
+    texts = computed_once(_with_lists(source, suspects.rows, "inner"), lines=F.split(source.text, "\n"))
+    candidates = texts.select(*ROW_KEY, F.inline(F.transform("suspects", with_content)))
+    # The digest settles almost every comparison; the bytes in the key decide between blocks that share one.
+    equal = candidates.groupBy(F.xxhash64("content"), "content")
+    firsts = equal.agg(F.min(F.struct(*ROW_KEY, "block")).alias("first")).select("first.*")
+    originals = firsts.groupBy(*ROW_KEY).agg(F.collect_list("block").alias("originals"))
+    later = F.array_except("suspects", F.coalesce("originals", F.array()))
+    repeats = settle(suspects.rows.join(originals, ROW_KEY, "left").select(*ROW_KEY, later.alias("repeats")))
+    suspects.folder.discard()
+    return repeats
+
+
+def _with_lists(source: Carried, lists: DataFrame, how: str) -> DataFrame:
+    """Join lists of blocks to their rows, never by broadcast: they grow with the corpus and outsize their files."""
+    return source.keyed().join(lists.hint("merge"), ROW_KEY, how)
+
+
+def _block(line: Column, size: Column) -> Column:
+    """A block as one number that sorts by its first line. Set functions are linear on numbers, quadratic on structs."""
+    return F.shiftleft(line.cast("long"), SIZE_BITS) + size
+
+
+def _line_numbers(block: Column) -> Column:
+    first = F.shiftright(block, SIZE_BITS).cast("int")
+    return F.sequence(first, first + (block % 2**SIZE_BITS).cast("int") - 1)
+
+
+def _joined(line_numbers: Column) -> Column:
+    return F.array_join(F.transform(line_numbers, lambda line: F.get("lines", line)), "\n")
+
+
+def _digest(block: Column) -> Column:
+    return F.xxhash64(_joined(_line_numbers(block)))

@@ -1,5 +1,9 @@
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
+from mallscope.llm import line_dedup
 from mallscope.llm.line_dedup import remove_repeated_lines, with_line_chunks
 from tests.llm.corpus import DOCUMENTS, documents, in_order, prose
 from tests.support import final_plan, frame, values
@@ -14,6 +18,26 @@ def chunks_of(spark, texts):
     return [[chunk.content for chunk in row.chunks] for row in rows]
 
 
+def brute_force(texts, min_lines=2, min_bytes=40, longest=None):
+    """The numbers of the lines that go from each text, found by trying all blocks of up to ``longest`` lines."""
+    seen, result = set(), []
+    for text in texts:
+        own = text.split("\n") if text else []
+        result.append(set())
+        for start in range(len(own)):
+            for end in range(start + 1, min(start + (longest or len(own)), len(own)) + 1):
+                block = "\n".join(own[start:end])
+                if end - start >= min(min_lines, len(own)) and len(block.encode()) >= min_bytes:
+                    if block in seen:
+                        result[-1].update(range(start, end))
+                    seen.add(block)
+    return result
+
+
+def without_lines(text, numbers):
+    return text and "\n".join(line for number, line in enumerate(text.split("\n")) if number not in numbers)
+
+
 def test_chunks_have_several_lines_and_resist_shifts(spark):
     text = lines(1, 90)
     plain, shifted = chunks_of(spark, [text, "one more line\n" + text])
@@ -26,19 +50,34 @@ def test_repeats_go_as_in_a_sequential_pass(spark):
     texts = [f"{lines(10 + shift, 1 + shift)}\n{block}\n{lines(40 + shift, 3)}" for shift in range(12)]
     texts += [texts[0], texts[0].upper(), None, "", "\n\n\n\n", "\n\n\n\n", prose(3, 50), prose(3, 50)]
     texts += [lines(4, 30_000), lines(4, 30_000) + "\nthe end", f"{lines(5, 12)}\n" * 3]
-    seen, expected = set(), []
-    for chunks in chunks_of(spark, texts):
-        expected.append([])
-        for chunk in chunks:
-            if chunk not in seen or "\n" not in chunk or len(chunk.encode()) < 40:
-                expected[-1].append(chunk)
-            seen.add(chunk)
+    removed, chunks_left = brute_force(texts, longest=20), []
+    for chunks, numbers in zip(chunks_of(spark, texts), removed):
+        owners = [place for place, chunk in enumerate(chunks) for _ in chunk.split("\n")]
+        chunks_left.append({place for number, place in enumerate(owners) if number not in numbers})
 
     rows = in_order(remove_repeated_lines(documents(spark, texts)))
-    assert [row.text or "" for row in rows] == ["\n".join(chunks) for chunks in expected]
-    assert [row.n_chunks - row.n_removed_chunks for row in rows] == [len(chunks) for chunks in expected]
-    assert all(row.n_removed_lines >= 6 for row in rows[1:12]) and rows[12].n_removed_lines == rows[12].n_lines == 19
-    assert [row.text for row in rows[13:21]] == texts[13:21]
+    assert [row.text for row in rows] == list(map(without_lines, texts, removed))
+    assert [row.n_chunks - row.n_removed_chunks for row in rows] == [len(chunks) for chunks in chunks_left]
+    assert all(row.n_removed_lines == 15 for row in rows[1:12]) and rows[12].n_removed_lines == rows[12].n_lines == 19
+    assert [row.text for row in rows[13:21]] == [*texts[13:19], "", texts[20]]
+
+
+def test_short_blocks_go_whatever_surrounds_them_and_so_do_copies_of_one_line(spark):
+    blocks = [lines(size, size) for size in range(2, 6)]
+    blocks += ["\n".join("abcdefghijklmnopqrstu"), lines(7, 2) + "\nx\ny"]
+    hosts = [(prose(100 + place, 8), block, prose(200 + place, 8)) for place, block in enumerate(blocks * 4)]
+    texts = [*blocks, prose(9, 60), "tiny", "tiny"]
+    rows = in_order(remove_repeated_lines(documents(spark, [*texts, prose(9, 60), *map("\n".join, hosts)])))
+    assert [row.text for row in rows] == [*texts, "", *(f"{before}\n{after}" for before, _, after in hosts)]
+
+
+@pytest.mark.parametrize(("min_lines", "min_bytes"), [(2, 40), (3, 12), (1, 25)])
+def test_all_blocks_are_found_by_their_bytes_even_if_digests_collide(spark, monkeypatch, min_lines, min_bytes):
+    monkeypatch.setattr(line_dedup, "_digest", lambda block: block * 0)
+    generator, choices = random.Random(0), ["", "a", "好好", *(prose(seed, seed) for seed in range(1, 8))]
+    texts = ["\n".join(generator.choices(choices, k=generator.randint(1, 12))) for _ in range(150)] + ["\n" * 60]
+    rows = in_order(remove_repeated_lines(documents(spark, texts), min_lines=min_lines, min_bytes=min_bytes))
+    assert [row.text for row in rows] == list(map(without_lines, texts, brute_force(texts, min_lines, min_bytes)))
 
 
 def test_repeated_rows_are_one_document_and_rows_without_id_come_last(spark):
