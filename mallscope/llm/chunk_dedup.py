@@ -2,7 +2,8 @@
 
 A gear rolling hash runs over each text, and a chunk ends wherever the hash is lower than anywhere nearby. Such a
 boundary depends on the surrounding bytes only, so a passage is cut alike wherever it stands, and an insertion
-disturbs only the chunks next to it. Of all chunks with one digest, the first stays.
+disturbs only the chunks next to it. Text with a short period has only tied minima, and is cut at those into equal
+chunks of whole periods. Of all chunks with one digest, the first stays.
 """
 
 from __future__ import annotations
@@ -80,11 +81,11 @@ def chunk_edges(slab: Slab, mean_chunk: int) -> np.ndarray:
     radius = mean_chunk // 2
     hashes = gear_hashes(slab.data)
     nearby = sliding_minimum(np.pad(hashes, radius), radius)
-    cuts = np.flatnonzero((hashes < nearby[: len(hashes)]) & (hashes <= nearby[radius + 1 :]))
+    cuts = np.flatnonzero((hashes <= nearby[: len(hashes)]) & (hashes <= nearby[radius + 1 :]))
     rows = slab.rows_at(cuts)
     # Nearer to a text's ends, the neighbouring texts of the slab would have a say.
     cuts = cuts[(cuts >= slab.offsets[rows] + radius + GEAR_WINDOW) & (cuts + radius < slab.offsets[rows + 1])]
-    edges = np.sort(np.concatenate([cuts, slab.offsets]))
+    edges = np.sort(np.concatenate([_spread_ties(cuts, radius), slab.offsets]))
 
     longest = LONGEST_CHUNK_IN_MEANS * mean_chunk
     pieces = -(-np.diff(edges) // longest)
@@ -96,6 +97,14 @@ def chunk_edges(slab: Slab, mean_chunk: int) -> np.ndarray:
     return np.append(starts[changes(starts)], len(slab.data))
 
 
+def _spread_ties(minima: np.ndarray, radius: int) -> np.ndarray:
+    """Thin out each run of tied minima at an even step, until they are over ``radius`` apart like any other two."""
+    gaps = np.diff(minima, prepend=-radius - 1)
+    places = np.arange(len(minima))
+    in_run = places - np.maximum.accumulate(np.where(gaps > radius, places, 0))
+    return minima[in_run % (radius // gaps + 1) == 0]
+
+
 def _digest_chunks(slab: Slab, seniority: pa.Array, text_key: pa.Array, mean_chunk: int) -> dict:
     edges = chunk_edges(slab, mean_chunk)
     content, bounds = slab.data.tobytes(), edges.tolist()

@@ -61,6 +61,17 @@ def test_repeats_go_as_in_a_sequential_pass(spark):
         assert row.n_bytes - row.n_removed == len((row.text or "").encode())
 
 
+def test_a_run_of_one_word_goes_from_a_second_text(spark):
+    runs = [f"{word} " * 51 for word in ("ha", "buy", "spam", "ñandú", "好好", "abcdefghijklmnopqrs")]
+    texts = [f"{prose(100 + place, 20 + place)} {run}{prose(200 + place, 20)}" for place, run in enumerate(runs * 2)]
+    rows = in_order(remove_repeated_chunks(documents(spark, texts)))
+    assert [[tuple(span) for span in row.spans] for row in rows] == brute_force(texts)
+    for run, text, row in zip(runs, texts[len(runs) :], rows[len(runs) :]):
+        before, after = text.split(run)
+        assert row.n_removed > len(run.encode()) / 2
+        assert row.text.startswith(before) and row.text.endswith(after)
+
+
 def test_repeated_rows_are_one_document_and_rows_without_id_come_last(spark):
     text = prose(8, 100)
     result = remove_repeated_chunks(frame(spark, DOCUMENTS, [(None, text), (7, text), (7, text)]))
