@@ -7,24 +7,27 @@ from pyspark.sql import functions as F
 
 from mallscope.sources.feeds import LINE_SCHEMA, Feed
 from mallscope.sources.files import Location
-from mallscope.sources.scratch import materialize
+from mallscope.sources.scratch import ScratchFolder, materialize
 
 NULL_TEXT = "\\N"
+_CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def write_csv(rows: DataFrame, folder: str, single_file: bool = False) -> DataFrame:
     """Write rows as CSV with a header, replacing an earlier export, and return exactly those rows.
 
-    The rows are always computed in parallel. For a ``single_file``, of any size, one task then copies them;
-    otherwise every task writes a part with its own header.
+    All tasks compute, format and write the rows. For a ``single_file``, of any size, the bytes of their parts are
+    then joined behind one header; otherwise every part has its own. ``_SUCCESS`` appears once the export is whole.
     """
     others = [name for name in Location(rows.sparkSession, folder).names() if not _belongs_to_export(name)]
     if others:
         raise ValueError(f"{folder} holds {others[0]}, which is not part of an export, and is left untouched")
     computed = materialize(rows)
-    parts = computed.coalesce(1) if single_file else computed
-    options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    parts.write.mode("overwrite").options(**options).csv(folder)
+    if single_file:
+        _write_joined_csv(computed, folder)
+    else:
+        computed.write.mode("overwrite").options(**_CSV_OPTIONS).csv(folder, header=True)
     return computed
 
 
@@ -65,6 +68,20 @@ def read_text_table(spark: SparkSession, feed: Feed, *folders: str) -> DataFrame
     return feed.table.conform(fields.select(*(value(*field) for field in enumerate(feed.fields))))
 
 
+def _write_joined_csv(rows: DataFrame, folder: str) -> None:
+    body, target = ScratchFolder(rows.sparkSession), Location(rows.sparkSession, folder)
+    try:
+        rows.write.mode("append").options(**_CSV_OPTIONS).csv(body.path, header=False)
+        # Without rows, Spark writes one file with just the header, quoted by the same rules as the fields.
+        writer = rows.limit(0).write.mode("overwrite").options(**_CSV_OPTIONS)
+        writer.option(_MARK_SUCCESS, False).csv(folder, header=True)
+        (file,) = target.parts()
+        file.write_joined(file.read_text(), body.parts())
+        (target / "_SUCCESS").write_text("")
+    finally:
+        body.discard()
+
+
 def _belongs_to_export(name: str) -> bool:
     bare = name.removeprefix(".").removesuffix(".crc")
     return bare in ("_SUCCESS", "_temporary") or (bare.startswith("part-") and bare.endswith(".csv"))

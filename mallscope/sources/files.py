@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,11 @@ class Location:
         """One entry that Spark would read, without going through what may be very many."""
         return next((name for name in self.names() if not name.startswith(("_", "."))), None)
 
+    def parts(self) -> list[Location]:
+        """The files that one Spark job wrote into this folder, in the order of their rows."""
+        names = [name for name in self.names() if name.startswith("part-")]
+        return [self / name for name in sorted(names, key=lambda name: (int(name.split("-")[1]), len(name), name))]
+
     def size(self) -> int:
         """The bytes of all files at or below this location."""
         return self._system.getContentSummary(self._hadoop_path).getLength()
@@ -82,8 +88,15 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create or overwrite a small file, with any missing folders above it."""
+        self.write_joined(text, [])
+
+    def write_joined(self, head: str, files: Iterable[Location]) -> None:
+        """Create or overwrite a file with a short text and then the bytes of other files, streamed in their order."""
         stream = self._system.create(self._hadoop_path, True)
         try:
-            stream.write(text.encode())
+            stream.write(head.encode())
+            for file in files:
+                with closing(file._system.open(file._hadoop_path)) as content:
+                    content.transferTo(stream)
         finally:
             stream.close()

@@ -2,6 +2,7 @@ import csv
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from mallscope.periods import Days
@@ -123,6 +124,27 @@ def test_the_caller_chooses_between_one_file_and_parts(spark, tmp_path, single_f
     assert sorted(int(line) for part in parts for line in part[1:]) == values(returned, "id")
 
 
+def test_one_file_is_joined_from_the_parts_of_all_tasks(spark, tmp_path, monkeypatch):
+    tasks, write = [], DataFrameWriter.csv
+
+    def count_and_write(writer, *arguments, **options):
+        tasks.append(writer._df.rdd.getNumPartitions())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "csv", count_and_write)
+    rows = spark.range(1000, numPartitions=4).withColumn('a "b", c', F.lit("two\nlines"))
+    returned = exports.write_csv(rows, str(tmp_path), True)
+    (file,) = tmp_path.glob("*.csv")
+    expected = [rows.columns, *([str(number), text] for number, text in returned.collect())]
+    assert list(csv.reader(file.read_text().splitlines(keepends=True))) == expected
+    assert max(tasks) == 4 and (tmp_path / "_SUCCESS").exists()
+
+
+def test_one_file_without_rows_has_its_header(spark, tmp_path):
+    exports.write_csv(spark.range(0), str(tmp_path), True)
+    assert [file.read_text() for file in tmp_path.glob("*.csv")] == ["id\n"]
+
+
 def test_an_export_does_not_replace_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(ValueError, match="notes.txt"):
