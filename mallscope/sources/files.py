@@ -78,13 +78,13 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._hadoop_path)
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         """The content of a small file."""
-        stream = self._system.open(self._hadoop_path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        with closing(self._system.open(self._hadoop_path)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
 
     def write_text(self, text: str) -> None:
         """Create or overwrite a small file, with any missing folders above it."""
