@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +18,16 @@ from mallscope.llm.decontamination import flag_contamination
 from mallscope.llm.jaccard_join import jaccard_components
 from mallscope.llm.line_dedup import remove_repeated_lines
 from mallscope.llm.main_text import extract_main_text
+from mallscope.llm.prefix_trie import conversation_trie
+from mallscope.llm.quality_classifier import fit_quality_classifier, score_quality
 from mallscope.llm.sharding import assign_shards, stored_size
 from mallscope.llm.stages import SHARDS, judged, mixed, read_table
 from mallscope.llm.suffix_dedup import remove_repeated_substrings
+from mallscope.llm.token_alignment import FIGURES, align_tokenizers
 from mallscope.llm.token_counts import count_tokens
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SENTENCEPIECE_FILE = "piece_bpe_32k.model"
 
 
 def texts_without_repeated_chunks(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,8 +62,7 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's tokens, and whether they exceed 512. The local tokenizer folder defaults to TOKENIZER_DIR."""
-    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).absolute()
-    result = count_tokens(read_table(spark, folder, "documents"), f"file://{tokenizer}", limit=512)
+    result = count_tokens(read_table(spark, folder, "documents"), _tokenizer(tokenizer_dir, TOKENIZER_FILE), limit=512)
     return result.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
@@ -89,5 +97,54 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return result.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
+def token_alignments(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens, with a digest of the groups."""
+    paths = (_tokenizer(tokenizer_dir, name) for name in (TOKENIZER_FILE, SENTENCEPIECE_FILE))
+    docs = read_table(spark, folder, "documents")
+    result = align_tokenizers(docs, *paths, lambda groups: F.when(groups != "", F.sha2(groups, 256)).otherwise(""))
+    return result.select("doc_id", *FIGURES, "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def shared_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct beginning of a conversation, with the words that storing it once would save."""
+    return trie_report(read_table(spark, folder, "conversations"))
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' trie, each with a digest of the comma-joined ids that end there."""
+    trie = conversation_trie(turns, conversations)
+    pieces = trie.ends.repartition("node").sortWithinPartitions("node", "shard")
+    pieces = pieces.select("node", F.array_join(F.col("conv_ids").cast("array<string>"), ",").cast("binary"))
+    nodes = trie.nodes.join(pieces.mapInArrow(_digest_pieces, "node binary, ends_sha256 string"), "node", "left")
+    figures = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
+    return nodes.select(*figures, F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being good, from a classifier that has not seen the labels of a held-out third."""
+    docs, held_out = read_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    network = fit_quality_classifier(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_quality(docs, network).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def _tokenizer(folder: str | None, name: str) -> str:
+    return f"file://{Path(folder or os.environ['TOKENIZER_DIR'], name).absolute()}"
+
+
+def _digest_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 cannot be computed in parts, so each node's pieces stream through it; no whole list is ever held."""
+
+    def digest(pieces: Iterator[tuple[bytes, bytes]]) -> str:
+        state = hashlib.sha256(next(pieces)[1])
+        for _, ids in pieces:
+            state.update(b"," + ids)
+        return state.hexdigest()
+
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    digests = ({"node": node, "ends_sha256": digest(pieces)} for node, pieces in groupby(rows, key=itemgetter(0)))
+    while some := list(islice(digests, 10_000)):
+        yield pa.RecordBatch.from_pylist(some)
+
+
 def _n_spans() -> Column:
     return F.size("spans").cast("long").alias("n_spans")
