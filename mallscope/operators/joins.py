@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mallscope.sources.scratch import Snapshot
+from mallscope.sources.scratch import Snapshot, materialize
 
 # As compressed Parquet; the hash table built from it is some ten times larger.
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 SALTS = 64
+# A Bloom filter's block is so many words of 64 bits, in each of which a key sets one. At most that makes 64 MB.
+BLOOM_WORDS, BLOOM_KEYS_PER_BLOCK, BLOOM_MOST_BLOCKS = 8, 32, 2**20
 
 
 class Lookup:
@@ -35,19 +40,55 @@ class Lookup:
         if not self._salted:
             return facts.join(self.rows, self._keys, how)
         # The partition id also spreads exact copies of a row, and a retried task gets the same salts.
-        salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), SALTS))
+        salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), row_hash(facts)), SALTS))
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         return salted.join(copies, [*self._keys, "_salt"], how).drop("_salt")
 
 
-def prefilter(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def row_hash(rows: DataFrame) -> Column:
+    """A hash for spreading rows, of those columns that have a plain name of their own and a type Spark can hash."""
+    names = [name.lower() for name in rows.columns]
+    usable = (
+        name
+        for name, kind in rows.dtypes
+        if name.isidentifier() and names.count(name.lower()) == 1 and not re.search("map<|variant", kind)
+    )
+    return F.xxhash64(F.lit(0), *usable)
+
+
+def prefilter(facts: DataFrame, wanted: DataFrame, key: str, also: Sequence[str] = ()) -> DataFrame:
     """Shed, without a shuffle, the rows whose key is not wanted, ahead of an exact join that is still to come.
 
-    Only 32-bit hashes of the keys are broadcast, so a few other rows pass. If even the hashes are beyond the
-    limit, all rows pass.
+    The columns named in ``also`` must hold a wanted key too. The keys are folded into a split-block Bloom filter
+    that is an ordinary table, so it is built by an aggregation, probed by a broadcast join, and never leaves the JVM.
+    About one other row in a thousand passes. Beyond 33 million keys the filter stops growing and lets more pass: 1%
+    at 50 million and 15% at 100 million.
+    """
+    hashes = materialize(wanted.select(F.xxhash64(key).alias("hash")))
+    blocks = min(hashes.count() // BLOOM_KEYS_PER_BLOCK + 1, BLOOM_MOST_BLOCKS)
+
+    def block(hashed: str) -> Column:
+        return F.expr(f"pmod(xxhash64({hashed}), {blocks})")
+
+    def bits(hashed: str) -> dict[str, Column]:
+        chosen = (f"int(shiftright({hashed}, {6 * word}) & 63)" for word in range(BLOOM_WORDS))
+        return {f"_word_{word}": F.expr(f"shiftleft(1L, {bit})") for word, bit in enumerate(chosen)}
+
+    words = (F.bit_or(bit).alias(word) for word, bit in bits("hash").items())
+    bloom = F.broadcast(hashes.groupBy(block("hash").alias("_block")).agg(*words))
+    for hashed in (f"xxhash64({column})" for column in (key, *also)):
+        all_set = (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits(hashed).items())
+        facts = facts.join(bloom, reduce(and_, all_set, F.col("_block") == block(hashed)), "left_semi")
+    return facts
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """Join an aggregate back to rows of which one key may hold most.
+
+    Adaptive execution splits a hot key only where both sides come straight from a shuffle, so the aggregate's own
+    partitioning is given up.
     """
-    hashes = Lookup(wanted.select(F.hash(key).alias("_hash")).distinct(), ["_hash"])
-    return hashes.join(facts.withColumn("_hash", F.hash(key)), "left_semi").drop("_hash") if hashes.fits else facts
+    return rows.join(summary.hint("rebalance"), key, how)
 
 
 def join_period_summary(

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mallscope.operators.joins import Lookup
+from mallscope.operators.joins import Lookup, row_hash
 from mallscope.sources.scratch import materialize
 
 LARGE_GROUP_ROWS = 50_000
@@ -53,9 +53,10 @@ class GroupRanker:
         return _window_ranks(rows, self._keys, orders)
 
     def _in_ranges(self, rows: DataFrame, **orders: Order) -> DataFrame:
-        for name, order in orders.items():
-            rows = _range_rank(rows, self._keys, order, name)
-        return rows
+        if len(orders) > 1:
+            return _stacked_ranks(rows, self._keys, orders)
+        ((name, order),) = orders.items()
+        return _range_rank(rows, self._keys, order, name)
 
 
 def rank_within(rows: DataFrame, keys: Sequence[str], **orders: Order) -> DataFrame:
@@ -82,10 +83,29 @@ def _window_ranks(rows: DataFrame, keys: list[str], orders: dict[str, Order]) ->
     return rows.withColumns({name: rank.cast("long") for name, rank in ranks.items()})
 
 
+def _stacked_ranks(rows: DataFrame, keys: list[str], orders: dict[str, Order]) -> DataFrame:
+    """Several orders from one range shuffle, through which only the values that are compared have to go.
+
+    The rows are stored once and numbered. Each then gives one entry per order, in which the other orders' values are
+    null, so a single sort by all values ranks each order's entries among themselves.
+    """
+    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    values, joint_order = {}, []
+    for number, order in enumerate(orders.values()):
+        for term in order:
+            column, name = term.removesuffix(" desc"), f"_value_{len(values)}"
+            values[name] = F.when(F.col("_order") == number, F.col(column))
+            joint_order.append(name + term.removeprefix(column))
+    entries = numbered.withColumn("_order", F.explode(F.lit(list(range(len(orders)))))).withColumns(values)
+    ranked = _range_rank(entries.select("_row", *keys, "_order", *values), [*keys, "_order"], joint_order, "_standing")
+    ranks = (F.max(F.when(F.col("_order") == number, F.col("_standing"))) for number in range(len(orders)))
+    return numbered.join(ranked.groupBy("_row").agg(*ranks).toDF("_row", *orders), "_row").drop("_row")
+
+
 def _range_rank(rows: DataFrame, keys: list[str], order: Order, name: str) -> DataFrame:
     """Rank within sorted ranges, then add the number of rows in the group's earlier ranges."""
     # The trailing hash lets a long run of ties spread over several ranges.
-    ranges = rows.repartitionByRange(*keys, *_sort_columns(order), F.xxhash64(*rows.columns))
+    ranges = rows.repartitionByRange(*keys, *_sort_columns(order), row_hash(rows))
     ranges = ranges.withColumn("_range", F.spark_partition_id())
     # Range bounds come from a sample, so both readers below must see the same stored outcome.
     placed = materialize(_window_ranks(ranges, [*keys, "_range"], {"_place": order}))

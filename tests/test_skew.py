@@ -41,6 +41,15 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, monkeypatch, no_broadc
     assert_same_rows(salted, facts.join(side, "key", how))
 
 
+def test_columns_that_cannot_be_hashed_pass_through_salting_and_ranking(spark, monkeypatch, no_broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(ranking, "LARGE_GROUP_ROWS", 1)
+    facts = spark.range(3).selectExpr("id", "'hot' AS key", "array(map('a', id)) AS notes", "parse_json('1') AS more")
+    joined = joins.Lookup(frame(spark, "key string", [("hot",)]), ["key"]).join(facts)
+    ranked = ranking.rank_within(joined, ["key"], place=["id desc"])
+    assert values(ranked, "place", "notes") == [(3 - number, [{"a": number}]) for number in (2, 1, 0)]
+
+
 def test_salting_spreads_even_exact_copies(spark, monkeypatch, no_broadcast, many_tasks):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     copies = spark.range(3200, numPartitions=32).select(F.lit("hot").alias("key"))
@@ -89,9 +98,10 @@ def test_closeness_is_the_same_when_ranked_in_ranges(spark, sample_dir, sample_d
     monkeypatch.setattr(ranking, "materialize", store)
     expected = sql_rows(sample_db, statement("social_distance"))
     assert_same_rows(History(spark, sample_dir).read(tables.SOCIAL_DISTANCE), expected)
-    # Both sides have large groups, yet all pairs are written only once.
-    sizes = [rows.count() for rows in stored]
-    assert len(sizes) == 8 and sizes.count(len(expected)) == 1
+    # All pairs are written once, and the large groups once per side and once for the rank by the resulting score.
+    sizes = [rows.count() for rows in stored if {"userid", "opp_userid"} <= set(rows.columns)]
+    assert len(sizes) == 4 and sizes.count(len(expected)) == 1
+    assert sum("_range" in rows.columns for rows in stored) == 3
 
 
 @pytest.fixture(scope="module")
