@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from mallscope.functions.clock import DAY_MS, HOUR_MS, as_date
 from mallscope.functions.parsing import is_mobile_number
 from mallscope.operators.cohorts import USER_WEEK, WEEK
-from mallscope.operators.joins import Lookup, join_period_summary
+from mallscope.operators.joins import Lookup, join_period_summary, join_summary
 from mallscope.settings import DEFAULTS, Settings
 from mallscope.sources.scratch import materialize
 
 NIGHT_START_HOUR, NIGHT_HOURS = 22, 8
+# The members of a larger family, such as a firm's plan, are not paired one by one.
+SMALL_FAMILY = 32
 
 
 def night_homes(traces: DataFrame, cells: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -42,35 +44,63 @@ def family_prospects(
 ) -> DataFrame:
     """Each week's members of a core customer's family who are no core customers, with figures of those who are.
 
-    ``snapshots`` gives each week the ``part_date`` of its memberships. People who belong to the same families are
-    one circle and are matched together, so even a huge family is never paired member by member.
+    ``snapshots`` gives each week the ``part_date`` of its memberships. Members are paired only through small families.
+    People who belong to the same large families are one circle, whatever else they belong to, and are matched together.
     """
 
     def still_open(end: str) -> Column:
         return F.col(end).isNull() | (F.col(end) > as_date("end_date"))
 
-    members = materialize(
+    family = [*WEEK, "family_id"]
+    customers = core_portrait.select(*USER_WEEK, "loyalty", "cnt_w", F.lit(1).alias("core_cnt"))
+    plans = materialize(
         join_period_summary(memberships, snapshots, ["part_date"])
         .where((F.col("family_id") != "") & (F.length("serv_no") == settings.number_length))
         .where(still_open("offnet_date") & still_open("family_dismis_date"))
-        .groupBy(F.col("serv_no").alias("userid"), *WEEK)
-        .agg(F.sort_array(F.collect_set("family_id")).alias("families"))
-        .withColumn("circle", F.sha2(F.to_json("families"), 256))
-        .join(core_portrait.select(*USER_WEEK, "loyalty", "cnt_w", F.lit(True).alias("is_core")), USER_WEEK, "left")
+        .select(F.col("serv_no").alias("userid"), *family)
+        .distinct()
+        .join(customers, USER_WEEK, "left")
+    )
+    sizes = plans.groupBy(*family).agg(F.count("*").alias("size"), F.count("core_cnt").alias("customers"))
+    is_small = F.col("size") <= SMALL_FAMILY
+    members = materialize(
+        join_summary(plans, sizes.where("customers > 0 AND customers < size"), family)
+        .groupBy(*customers.columns)
+        .agg(
+            F.collect_set(F.when(is_small, F.col("family_id"))).alias("small"),
+            F.sort_array(F.collect_set(F.when(~is_small, F.col("family_id")))).alias("circle"),
+        )
     )
-    others = members.where("is_core IS NULL")
-    figures = [F.sum("core_cnt").alias("core_cnt"), F.max("loyalty").alias("loyalty"), F.sum("cnt_w").alias("cnt_w")]
-    family = F.explode("families").alias("family_id")
-    core_circles = members.where("is_core").withColumn("core_cnt", F.lit(1)).groupBy(*WEEK, "circle", "families")
-    core_circles = core_circles.agg(*figures).withColumnRenamed("circle", "core_circle").select("*", family)
+    core, others = members.where("core_cnt = 1"), members.where("core_cnt IS NULL").select(*USER_WEEK, "small", "circle")
+    reached = _through_large_families(others, core).unionByName(_through_small_families(others, core))
+    listed = reached.groupBy(*USER_WEEK).agg(*_customer_totals())
+    return listed.selectExpr("userid", "core_cnt", "loyalty AS loyalty_max", "cnt_w AS visit_cnt", *WEEK)
+
+
+def _customer_totals() -> list[Column]:
+    return [F.sum("core_cnt").alias("core_cnt"), F.max("loyalty").alias("loyalty"), F.sum("cnt_w").alias("cnt_w")]
+
+
+def _through_large_families(others: DataFrame, core: DataFrame) -> DataFrame:
+    """Per member, the totals of the customers with whom they share a large family."""
+    family = F.explode("circle").alias("family_id")
+    core_circles = core.groupBy(*WEEK, "circle").agg(*_customer_totals()).select("*", family)
     reached = (
         others.select(*WEEK, "circle", family)
         .distinct()
-        .join(core_circles.drop("families"), [*WEEK, "family_id"])
+        .join(core_circles.withColumnRenamed("circle", "core_circle"), [*WEEK, "family_id"])
         .drop("family_id")
         .distinct()
         .groupBy(*WEEK, "circle")
-        .agg(*figures)
+        .agg(*_customer_totals())
     )
-    listed = others.select(*USER_WEEK, "circle").join(reached, [*WEEK, "circle"])
-    return listed.selectExpr("userid", "core_cnt", "loyalty AS loyalty_max", "cnt_w AS visit_cnt", *WEEK)
+    return join_summary(others, reached, [*WEEK, "circle"]).drop("small", "circle")
+
+
+def _through_small_families(others: DataFrame, core: DataFrame) -> DataFrame:
+    """A row for each member and customer who share a small family, but no large one."""
+    family = F.explode("small").alias("family_id")
+    customers = core.select("*", family).withColumnsRenamed({"userid": "customer", "circle": "core_circle"})
+    pairs = others.select(*USER_WEEK, "circle", family).join(customers, [*WEEK, "family_id"])
+    pairs = pairs.where(~F.arrays_overlap("circle", "core_circle"))
+    return pairs.select(*USER_WEEK, "customer", "core_cnt", "loyalty", "cnt_w").distinct().drop("customer")

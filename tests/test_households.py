@@ -1,3 +1,4 @@
+import random
 from datetime import date
 
 from mallscope.operators import households
@@ -40,3 +41,32 @@ def test_a_core_customer_in_two_of_a_members_families_counts_once(spark, work):
     personal.family_prospects(work, Periods(date(2020, 1, 1), count=2))
     listed = work.read(tables.FAMILY_PROSPECTS)
     assert values(listed, *listed.columns) == [(CAT, 2, 4.0, 3, *week.values())]
+
+
+def prospects_of(spark, plans, customers):
+    week = {"start_date": "20200108", "end_date": "20200114"}
+    rows = [{"family_id": family, "serv_no": f"{number:011}"} for family, number in plans]
+    core = [{"userid": f"{number:011}", "cnt_w": number % 3, "loyalty": float(number)} for number in customers]
+    return households.family_prospects(
+        frame(spark, tables.FAMILY_MEMBERS, rows, part_date="20200114"),
+        frame(spark, "part_date string, start_date string, end_date string", [("20200114",)], **week),
+        frame(spark, tables.VIP_PORTRAIT, core, **week),
+    )
+
+
+def test_overlapping_large_and_small_families_equal_brute_force(spark):
+    draw = random.Random(1)
+    families = [set(draw.sample(range(200), size)) for size in [70, 60, 33, 32, *[3] * 80]]
+    customers, expected = set(range(0, 200, 3)), []
+    for number in sorted({*range(200)} - customers):
+        if near := {other for members in families if number in members for other in members & customers}:
+            expected.append((f"{number:011}", len(near), max(near), sum(other % 3 for other in near)))
+    plans = [(str(name), number) for name, members in enumerate(families) for number in members]
+    listed = prospects_of(spark, plans, customers)
+    assert values(listed, "userid", "core_cnt", "loyalty_max", "visit_cnt") == expected
+
+
+def test_a_huge_family_whose_members_all_have_a_second_one_is_not_paired(spark):
+    plans = [(family, number) for number in range(100_000) for family in ("firm", str(number // 2))]
+    listed = prospects_of(spark, plans, range(0, 100_000, 2))
+    assert values(listed.groupBy("core_cnt").count(), "core_cnt", "count") == [(50_000, 50_000)]
