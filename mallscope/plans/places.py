@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from mallscope.operators import catalogue, cells
+from mallscope.operators import catalogue, cells, namesakes
 from mallscope.plans.workspace import Workspace
 from mallscope.sources import tables
 from mallscope.sources.exports import write_csv
@@ -21,13 +21,13 @@ def export_category_counts(work: Workspace, folder: str) -> DataFrame:
 
 
 def export_mall_candidates(work: Workspace, folder: str) -> DataFrame:
-    """Export one entry per real mall among the points of interest, to be checked for the mall list."""
-    return write_csv(catalogue.distinct_malls(work.read(tables.POI), work.settings), folder)
+    """Export one entry per real mall, with the number of entries merged into it, to be checked for the mall list."""
+    return write_csv(namesakes.merged_malls(_all_places(work), work.settings), folder)
 
 
 def province_malls(work: Workspace) -> DataFrame:
-    """One entry per real mall among the city's points of interest and the province's shopping centres."""
-    return catalogue.distinct_malls(work.read(tables.POI).unionByName(work.read(tables.MALL_POI)), work.settings)
+    """The province's best-listed mall entries with their districts, tidied and in the layout of the mall list."""
+    return catalogue.distinct_malls(_all_places(work), work.settings)
 
 
 def main_malls(work: Workspace) -> None:
@@ -41,3 +41,8 @@ def cell_mall_match(work: Workspace) -> None:
         work.read(tables.CELL_INFO), work.read(tables.MAIN_MALLS), work.read(tables.MALL_CELL_INFO), work.settings
     )
     work.write(tables.CELL_MALL_MATCH, match)
+
+
+def _all_places(work: Workspace) -> DataFrame:
+    """The city's points of interest and the province's shopping centres."""
+    return work.read(tables.POI).unionByName(work.read(tables.MALL_POI))

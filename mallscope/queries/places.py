@@ -23,8 +23,9 @@ def shop_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mall_list_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One entry per real mall among the points of interest, with its district."""
-    return catalogue.distinct_malls(History(spark, data_dir).read(tables.POI))
+    """One entry per real mall, whose namesakes nearby are merged into it and counted, as exported to CSV."""
+    history = History(spark, data_dir)
+    return places.export_mall_candidates(history, history.folder("mall_candidates"))
 
 
 def province_mall_list(spark: SparkSession, data_dir: str) -> DataFrame:

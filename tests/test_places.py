@@ -1,9 +1,10 @@
 import math
 import random
 
+import duckdb
 import pytest
 
-from mallscope.operators import catalogue, cells
+from mallscope.operators import catalogue, cells, namesakes
 from mallscope.queries import places
 from mallscope.queries.sql import statement
 from mallscope.sources import tables
@@ -59,7 +60,8 @@ def test_entries_of_one_mall_merge_and_branches_stay_apart(spark):
 
 def test_the_cleaned_mall_list_has_every_named_mall_of_the_sample_once(spark, sample_dir, sample_db):
     expected = sql_rows(sample_db, statement("named_malls"))
-    assert_same_rows(places.mall_list_cleanup(spark, sample_dir).select("store", "lng", "lat"), expected)
+    cleaned = catalogue.distinct_malls(spark.read.parquet(f"{sample_dir}/poi.parquet"))
+    assert_same_rows(cleaned.select("store", "lng", "lat"), expected)
 
 
 @pytest.mark.parametrize("shift", [0, 0.0007, 0.0019])
@@ -88,7 +90,34 @@ def test_a_string_of_gates_and_wings_keeps_the_entries_that_are_best_within_thei
 def test_the_province_list_is_much_shorter_than_its_entries(spark, sample_dir):
     kept = places.province_mall_list(spark, sample_dir).count()
     entries = spark.read.parquet(f"{sample_dir}/mall_poi.parquet").distinct().count()
-    assert places.mall_list_cleanup(spark, sample_dir).count() < kept < entries / 2
+    assert catalogue.distinct_malls(spark.read.parquet(f"{sample_dir}/poi.parquet")).count() < kept < entries / 2
+
+
+def test_namesakes_merge_through_chains_as_in_the_sql(spark):
+    draw = random.Random(5)
+    stems, endings = ["Long Mall", "long\tmall", "É", "é", "7", ""], ["", "", "东门", "B座", "12期", "3号门", "（北", "门"]
+    rows = [
+        {
+            "store": draw.choice(stems) + "".join(draw.choices(endings, k=2)),
+            "lng": 126.6 + draw.random() / 30,
+            "lat": 45.7 + draw.random() / 50,
+            "lnum": draw.choice([None, 1, 2]),
+            "addr": draw.choice([None, "", "[]", "Main Street 1"]),
+        }
+        for _ in range(1200)
+    ]
+    rows += [{"store": "Street", "lat": 45.0 + 299 * step * METRE} for step in range(60)] + rows[:50]
+    poi, connection = listed(spark, *rows), duckdb.connect()
+    for name in ("poi", "mall_poi"):
+        connection.register(name, poi.toArrow())
+    expected = sql_rows(connection, statement("merged_malls"))
+    assert_same_rows(namesakes.merged_malls(poi), expected)
+    assert [row["entry_cnt"] for row in expected if row["name"] == "street"] == [60]
+
+
+def test_entries_with_impossible_positions_or_endless_names_stay_apart(spark):
+    rows = [{"store": "a", "lng": lng} for lng in (math.nan, math.inf, 1e300, 126.6)] + [{"store": "b" + "东门" * 50_000}]
+    assert values(namesakes.merged_malls(listed(spark, *rows)), "name") == list("aaaab")
 
 
 def matched(spark, malls, cell_rows, mapped=()):
