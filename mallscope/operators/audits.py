@@ -76,6 +76,15 @@ def table_audit(checks: Mapping[str, tuple[DataFrame, Column]], keys: Sequence[s
     return reduce(DataFrame.unionByName, audits)
 
 
+def part_audit(name: str, rows: DataFrame, part: str, identifier: str, summed: Column) -> DataFrame:
+    """Rows, distinct ids and a control total for each part of one table, as a sender would state them."""
+    return rows.groupBy(F.lit(name).alias("table_name"), F.col(part).alias("part")).agg(
+        F.count("*").alias("row_cnt"),
+        F.count_distinct(identifier).alias("id_cnt"),
+        F.sum(F.zeroifnull(summed)).alias("check_sum"),
+    )
+
+
 def _every_day(rows: DataFrame) -> DataFrame:
     # Taking the distinct days first lets a hash aggregate do the scan; min and max of text would sort.
     labels = rows.select("part_date").distinct().select(as_date("part_date").alias("day"))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mallscope.functions.clock import SECOND_MS, as_date, as_label, day_type, local_date, local_hour, week_start
 from mallscope.settings import DEFAULTS, Settings
 
 MALL = ["mall", "area"]
+VISITOR_DAY = ["userid", *MALL, "event_date"]
 # 2^14 registers give a standard error of 0.8% in at most 16 KB per mall and day.
 SKETCH_PRECISION = 14
 # A quantile's position is off by at most the number of values divided by this.
@@ -42,46 +43,61 @@ def dwell_quantiles(visits: DataFrame) -> DataFrame:
     )
 
 
-def distinct_connections(connections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each tagged connection once, however often and late it was filed, with the day and hour it began in."""
-    once = connections.select("userid", *MALL, "startt", "endt", "dura_sec").distinct()
-    start, offset = F.col("startt"), settings.utc_offset_hours
-    return once.withColumns({"event_date": as_label(local_date(start, offset)), "hour": local_hour(start, offset)})
-
-
 def hourly_footfall(connections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Connections, exact distinct users and connected seconds per mall and local hour."""
+    """Connections, exact distinct users and connected seconds per mall and local hour. Works on streams.
+
+    A stream cannot count distinct values. So each connection also gives a row without times that stands for its
+    user, and of both kinds of row each distinct one counts once.
+    """
+    hours = [*MALL, "event_date", "hour"]
+    marks = F.inline(F.array(F.struct("startt", "endt", "dura_sec"), F.lit(None)))
     return (
-        distinct_connections(connections, settings)
-        .groupBy(*MALL, "event_date", "hour")
+        _with_start_hour(connections, settings)
+        .select("userid", *hours, marks)
+        .distinct()
+        .groupBy(*hours)
         .agg(
-            F.count("*").alias("conn_cnt"),
-            F.count_distinct("userid").alias("user_cnt"),
+            F.count("startt").alias("conn_cnt"),
+            F.count_if(F.isnull("startt")).alias("user_cnt"),
             F.sum("dura_sec").alias("dura_sec"),
         )
     )
 
 
 def sessions(connections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """A user's separate stays at a mall within a day; a pause longer than the visit spacing ends a stay.
+    """A user's separate stays at a mall within a day; a pause longer than the visit spacing ends a stay."""
+    return merge_slots(session_slots(connections, settings), settings)
+
 
-    Connections that start within one pause of each other always share a stay. So they are first merged
-    per slot of that length, which leaves the window a few dozen rows per user and day at most.
+def session_slots(connections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The distinct connections' totals per slot of one pause's length. Works on streams.
+
+    Connections that start within one slot always share a stay, and a user has a few dozen slots a day at most.
     """
-    pause = settings.visit_spacing_seconds * SECOND_MS
-    keys = ["userid", *MALL, "event_date"]
-    extent = [F.min("startt").alias("startt"), F.max("endt").alias("endt")]
-    slots = (
-        distinct_connections(connections, settings)
-        .groupBy(*keys, F.floor(F.col("startt") / pause).alias("slot"))
-        .agg(*extent, F.count("*").alias("conn_cnt"))
-    )
-    timeline = Window.partitionBy(*keys).orderBy("slot")
+    slot = F.floor(F.col("startt") / (settings.visit_spacing_seconds * SECOND_MS)).alias("slot")
+    once = _with_start_hour(connections.select("userid", *MALL, "startt", "endt").distinct(), settings)
+    return once.groupBy(*VISITOR_DAY, slot).agg(*_extent(), F.count("*").alias("conn_cnt"))
+
+
+def merge_slots(slots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The stays that all ``session_slots`` of some users and days make."""
+    timeline = Window.partitionBy(*VISITOR_DAY).orderBy("slot")
     latest_end = F.max("endt").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slots.withColumn("after_pause", F.col("startt") - latest_end > pause)
+        slots.withColumn("after_pause", F.col("startt") - latest_end > settings.visit_spacing_seconds * SECOND_MS)
         .withColumn("session", F.count_if("after_pause").over(timeline))
-        .groupBy(*keys, "session")
-        .agg(*extent, F.sum("conn_cnt").alias("conn_cnt"))
+        .groupBy(*VISITOR_DAY, "session")
+        .agg(*_extent(), F.sum("conn_cnt").alias("conn_cnt"))
         .drop("session")
     )
+
+
+def _extent() -> list[Column]:
+    return [F.min("startt").alias("startt"), F.max("endt").alias("endt")]
+
+
+def _with_start_hour(connections: DataFrame, settings: Settings) -> DataFrame:
+    """Add the local day and hour in which a connection began, however late it was filed."""
+    start, offset = F.col("startt"), settings.utc_offset_hours
+    began = {"event_date": as_label(local_date(start, offset)), "hour": local_hour(start, offset)}
+    return connections.withColumns(began)

@@ -22,33 +22,17 @@ def mall_connections(traces: DataFrame, mapped_cells: DataFrame) -> DataFrame:
     return cells.join(traces.select(*columns)).select(*columns, "part_mall")
 
 
-def cell_totals(connections: DataFrame) -> DataFrame:
-    """Totals per stay and cell. Those of separate batches can be put together and summarised as one."""
+def _as_totals(connections: DataFrame) -> DataFrame:
     # An end of 0 makes a length of minus fifty years, and a few million of those would overflow a long.
     # So whole seconds and the milliseconds left over are summed apart.
     length = F.col("endt") - F.col("startt")
-    return (
-        connections.where("userid IS NOT NULL AND startt IS NOT NULL AND endt IS NOT NULL")
-        .groupBy(*STAY, "baseid")
-        .agg(
-            F.min("startt").alias("startt"),
-            F.max("endt").alias("endt"),
-            F.sum(quotient(length, SECOND_MS)).alias("seconds"),
-            F.sum(length % SECOND_MS).alias("millis"),
-            F.count("*").alias("connections"),
-            F.min("level").alias("level"),
-        )
-    )
-
-
-def merge_cell_totals(totals: DataFrame) -> DataFrame:
-    """The ``cell_totals`` of several batches as one row per stay and cell."""
-    ways = {"startt": F.min, "endt": F.max, "seconds": F.sum, "millis": F.sum, "connections": F.sum, "level": F.min}
-    return totals.groupBy(*STAY, "baseid").agg(*(combine(name).alias(name) for name, combine in ways.items()))
+    timed = connections.where("userid IS NOT NULL AND startt IS NOT NULL AND endt IS NOT NULL")
+    parts = {"seconds": quotient(length, SECOND_MS), "millis": length % SECOND_MS, "connections": F.lit(1)}
+    return timed.withColumns(parts)
 
 
-def summarise_stays(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per user, day and mall from ``cell_totals``, with durations truncated only at the end."""
+def _summarise_stays(totals: DataFrame, cell_count: Column, settings: Settings) -> DataFrame:
+    """One row per user, day and mall from partial totals, with durations truncated only at the end."""
     connected_ms = F.sum("seconds").cast("decimal(19,0)") * SECOND_MS + F.sum("millis")
     stays = totals.groupBy(*STAY).agg(
         quotient(F.max("endt") - F.min("startt"), MINUTE_MS).alias("dura"),
@@ -56,7 +40,7 @@ def summarise_stays(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFra
         second_of_day(F.min("startt"), settings.utc_offset_hours).alias("enter"),
         second_of_day(F.max("endt"), settings.utc_offset_hours).alias("leave"),
         F.sum("connections").alias("base_conn_cnt"),
-        F.count_distinct("baseid").alias("base_uniq_cnt"),
+        cell_count.alias("base_uniq_cnt"),
         F.min("level").alias("level"),
     )
     return stays.withColumns(
@@ -72,7 +56,15 @@ def summarise_stays(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 def day_stats(connections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each user's day at a mall: length of stay, connection time, arrival, departure and cells used."""
-    return summarise_stays(cell_totals(connections), settings)
+    ways = {"startt": F.min, "endt": F.max, "seconds": F.sum, "millis": F.sum, "connections": F.sum, "level": F.min}
+    sums = (combine(name).alias(name) for name, combine in ways.items())
+    by_cell = _as_totals(connections).groupBy(*STAY, "baseid").agg(*sums)
+    return _summarise_stays(by_cell, F.count_distinct("baseid"), settings)
+
+
+def running_day_stats(connections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``day_stats`` as the single aggregation that a stream allows. A stay holds at most its mall's mapped cells."""
+    return _summarise_stays(_as_totals(connections), F.size(F.collect_set("baseid")), settings)
 
 
 def is_shopping_day(settings: Settings = DEFAULTS) -> Column:

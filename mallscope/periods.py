@@ -54,6 +54,14 @@ class Months:
     def scope(self) -> Scope:
         return {"part_month": self.labels}
 
+    @property
+    def days(self) -> Days:
+        """From the first day of the first month through the last day of the last."""
+        if not self.labels:
+            return NO_DAYS
+        after = (parse_month(self.labels[-1]) + timedelta(31)).replace(day=1)
+        return Days(parse_month(self.labels[0]), after - timedelta(1))
+
 
 @dataclass(frozen=True)
 class Days:

@@ -2,82 +2,88 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mallscope.plans import ingest
-from mallscope.plans.progress import Progress, digest
+from mallscope.plans.progress import Progress
 from mallscope.plans.workspace import Workspace
+from mallscope.session import together
 from mallscope.sources import feeds, tables
-from mallscope.sources.feeds import Feed
 from mallscope.sources.files import Location
+from mallscope.sources.manifest import Manifest, digest
+from mallscope.sources.scratch import freeing_snapshots
 from mallscope.sources.warehouse import Warehouse
 
-Loader = Callable[[DataFrame], ingest.LoadReport]
-
 
 def load_delivery(
-    work: Workspace, folder: str, only: Sequence[str] | None = None, app_flow_month: str | None = None
+    work: Workspace,
+    folder: str,
+    only: Sequence[str] | None = None,
+    app_flow_month: str | None = None,
+    delivery: str | None = None,
+    table_names: Mapping[str, str] | None = None,
+    mall: str | None = None,
 ) -> DataFrame:
     """Load every feed of a delivery into its raw table, and return the record of all files' lines.
 
-    A restart skips the feeds that are finished, unless their files have changed. All lines of an unknown feed are
-    quarantined. ``only`` limits the run to some feeds, and ``app_flow_month`` files the app traffic under that month.
+    ``delivery`` is its id, by default the folder's path. Loading under the same id again corrects the delivery: its
+    cells, bad lines and record are replaced, and those of other deliveries stay. A finished feed is skipped unless
+    one of its files or arguments has changed, so a stopped load can simply be restarted.
+
+    ``table_names`` gives, per feed, the catalog table or path to load it into; a missing table is created. ``mall``
+    is where the cells were measured, by default the own mall. ``only`` limits the run to some feeds, and
+    ``app_flow_month`` files the app traffic under that month. All lines of an unknown feed are quarantined.
     """
     landing = Location(work.spark, folder)
     if not landing.exists():
         raise FileNotFoundError(f"there is no delivery at {folder}")
-    delivery = digest(landing.uri_path)
-    progress = Progress(work, f"delivery_{delivery}", inputs=lambda name: ((landing / name).listing(), app_flow_month))
-    loaders = _loaders(work, delivery, app_flow_month)
-    work.raw.create(tables.LOAD_RECORD)
-
-    names = sorted(name for name in landing.names() if not name.startswith(("_", ".")))
-    for name in progress.begin([name for name in names if only is None or name in only]):
-        lines = feeds.read_files(work.spark, (landing / name).path)
-        feed, load = loaders.get(name, (None, partial(ingest.reject_unknown_feed, work.raw, name)))
-        rejected = work.raw.read(tables.QUARANTINE, load(lines).quarantine)
-        stored = work.raw.read(feed.table).count() if feed else 0
-        record = _file_counts(lines, rejected).withColumns(
-            {"feed": F.lit(name), "table_cnt": F.lit(stored), "delivery": F.lit(delivery)}
-        )
-        work.raw.replace(tables.LOAD_RECORD, record, {"delivery": [delivery], "feed": [name]})
-        progress.finish([name])
-    return work.read(tables.LOAD_RECORD, delivery=delivery).drop("delivery")
+    delivery = landing.uri_path if delivery is None else delivery
+    raw = _with_tables(work, table_names or {})
+    arguments = {feeds.MALL_CELLS.name: [work.settings.own_mall if mall is None else mall]}
+    if app_flow_month:
+        arguments[feeds.APP_FLOW.name] = [app_flow_month]
 
+    def inputs(name: str) -> object:
+        target = raw.address(feeds.BY_NAME[name].table) if name in feeds.BY_NAME else None
+        return Manifest.of(work.spark, [(landing / name).path]).version(), target, arguments.get(name)
 
-def _loaders(work: Workspace, delivery: str, app_flow_month: str | None) -> dict[str, tuple[Feed, Loader]]:
-    raw = work.raw
-    loaders = [(feed, partial(ingest.load_dated_feed, raw, feed)) for feed in feeds.DATED_FEEDS]
-    loaders += [
-        (feeds.RESIDENCE, partial(ingest.load_residence, raw)),
-        (feeds.CELL_REGISTER, partial(ingest.load_cell_register, raw)),
-        (feeds.MALL_LIST, partial(ingest.load_mall_list, raw)),
-        (feeds.MALL_CELLS, partial(_append_cells_once, work, delivery)),
-    ]
-    if app_flow_month:
-        loaders.append((feeds.APP_FLOW, partial(ingest.load_app_flow_as_month, raw, month=app_flow_month)))
-    return {feed.name: (feed, load) for feed, load in loaders}
+    names = sorted(name for name in landing.names() if not name.startswith(("_", ".")) and (not only or name in only))
+    states = dict(zip(names, together(work.spark, *(partial(inputs, name) for name in names))))
+    progress = Progress(work, f"delivery_{digest(delivery)}", inputs=states.get)
+    raw.create(tables.LOAD_RECORD)
+    for name in progress.begin(names):
+        with freeing_snapshots():
+            lines = feeds.read_files(work.spark, (landing / name).path)
+            report = _loader(raw, name, bool(app_flow_month))(lines, *arguments.get(name, []), delivery=delivery)
+            stored = raw.read(feeds.BY_NAME[name].table).count() if name in feeds.BY_NAME else 0
+            filed = {"feed": F.lit(name), "table_cnt": F.lit(stored), "delivery": F.lit(delivery)}
+            raw.replace(tables.LOAD_RECORD, report.files.withColumns(filed), {"delivery": [delivery], "feed": [name]})
+        progress.finish([name])
+    return raw.read(tables.LOAD_RECORD, {"delivery": [delivery]}).drop("delivery")
 
 
-def _append_cells_once(work: Workspace, delivery: str, lines: DataFrame) -> ingest.LoadReport:
-    """A copy of the table from before the delivery shows which of its cells an earlier attempt has added."""
-    table = tables.MALL_CELL_INFO
-    before = Warehouse(work.spark, (work.output.root / f"_deliveries/{delivery}").path)
-    copied = Progress(work, "cells_before_delivery")
-    work.raw.create(table)
-    if copied.begin([delivery]):
-        before.replace(table, work.read(table))
-        copied.finish([delivery])
-    added = work.read(table).exceptAll(before.read(table))
-    return ingest.append_mall_cells(work.raw, lines, work.settings.own_mall, already_added=added)
+def _with_tables(work: Workspace, table_names: Mapping[str, str]) -> Warehouse:
+    if unknown := sorted(table_names.keys() - feeds.BY_NAME.keys()):
+        raise ValueError(f"there is no feed {', '.join(unknown)}")
+    named = {feeds.BY_NAME[feed].table.name: name for feed, name in table_names.items()}
+    return Warehouse(work.spark, work.raw.root.path, {**work.settings.table_sources, **named})
 
 
-def _file_counts(lines: DataFrame, rejected: DataFrame) -> DataFrame:
-    totals = lines.groupBy("file_name").agg(F.count("*").alias("line_cnt"))
-    bad = rejected.groupBy("file_name").agg(F.count("*").alias("bad_cnt"))
-    counts = totals.join(bad, "file_name", "left").fillna({"bad_cnt": 0})
-    return counts.withColumn("good_cnt", F.col("line_cnt") - F.col("bad_cnt"))
+def _loader(raw: Warehouse, name: str, redated: bool) -> Callable[..., ingest.LoadReport]:
+    special = {
+        feeds.RESIDENCE.name: ingest.load_residence,
+        feeds.CELL_REGISTER.name: ingest.load_cell_register,
+        feeds.MALL_LIST.name: ingest.load_mall_list,
+        feeds.MALL_CELLS.name: ingest.append_mall_cells,
+    }
+    if redated:
+        special[feeds.APP_FLOW.name] = ingest.load_app_flow_as_month
+    if name in special:
+        return partial(special[name], raw)
+    if name in feeds.BY_NAME:
+        return partial(ingest.load_dated_feed, raw, feeds.BY_NAME[name])
+    return partial(ingest.reject_unknown_feed, raw, name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Callable
 from contextvars import Context
 from functools import partial
@@ -79,6 +80,12 @@ class History(Workspace):
         """A place among the results for an export or a model."""
         return (self.output.root / name).path
 
+    def new_namespace(self) -> str:
+        """A new namespace of the session's catalog, whose tables lie among the results."""
+        name = f"history_{uuid.uuid4().hex}"
+        self.spark.sql("CREATE NAMESPACE IDENTIFIER(?) LOCATION ?", [name, self.folder(name)])
+        return name
+
     def prepare(self, *wanted: Table) -> History:
         """Derive tables side by side, where the coming job would ask for them one after another."""
         together(self.spark, *(partial(self.read, table) for table in wanted))
@@ -165,7 +172,7 @@ PRODUCERS: dict[Table, Producer] = {
     tables.VISIT_BLACKLIST: _all_weeks(prospects.visit_blacklist),
     tables.VISIT_DAILY: _all_weeks(prospects.visit_daily),
     tables.VISIT_WEEKLY: _all_weeks(prospects.visit_weekly),
-    tables.CONNECTION_COUNTS: prospects.connection_counts,
+    tables.CONNECTION_COUNTS: lambda draft: prospects.connection_counts(draft, draft.history.days),
     tables.TARGET_ACTIVITY: lambda draft: prospects.target_activity(draft, draft.history.days),
     tables.TARGET_PORTRAIT: _all_weeks(prospects.target_portrait),
     tables.APP_USAGE_HOURLY: lambda draft: interests.app_usage(draft, mode="hourly"),

@@ -1,4 +1,8 @@
-"""Jobs that move raw data in and out. Loaders take ``lines``, a DataFrame of ``file_name`` and ``line``."""
+"""Jobs that move raw data in and out.
+
+Loaders take ``lines``, a DataFrame of ``file_name`` and ``line``, and the id of their ``delivery``. Bad lines are
+quarantined under that id, in place of those of an earlier attempt. Without one, it follows from the files' names.
+"""
 
 from __future__ import annotations
 
@@ -7,34 +11,38 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mallscope.functions.parsing import compact_date
 from mallscope.periods import Days, parse_day, parse_month
 from mallscope.plans.workspace import scope_of
+from mallscope.session import together
 from mallscope.sources import exports, feeds, tables
+from mallscope.sources.appends import DeliveredRows
 from mallscope.sources.feeds import Feed
 from mallscope.sources.files import Location
-from mallscope.sources.scope import Scope, restrict
+from mallscope.sources.manifest import digest
+from mallscope.sources.scope import restrict
+from mallscope.sources.scratch import materialize
 from mallscope.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-WHOLE_DELIVERY = "all"
-
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The numbers of good and bad lines in a delivery, the periods that it replaced and where its bad lines are."""
+    """The numbers of good and bad lines in a delivery, the periods that it replaced, and the counts per file."""
 
     good_lines: int
     bad_lines: int
     periods: list[str]
-    quarantine: Scope = field(default_factory=dict, compare=False, repr=False)
+    files: DataFrame | None = field(default=None, compare=False, repr=False)
 
 
-def load_dated_feed(warehouse: Warehouse, feed: Feed, lines: DataFrame, period: str | None = None) -> LoadReport:
+def load_dated_feed(
+    warehouse: Warehouse, feed: Feed, lines: DataFrame, period: str | None = None, delivery: str | None = None
+) -> LoadReport:
     """Load one day or month, or all that were delivered. Each then holds exactly its good lines.
 
     Periods without a good line keep their rows. When one period is asked for, its lines are taken from all
@@ -47,11 +55,12 @@ def load_dated_feed(warehouse: Warehouse, feed: Feed, lines: DataFrame, period:
         foreign = (F.col(feed.period_field) != period).eqNullSafe(True)
         parsed = parsed.where(~foreign | F.col("file_name").contains(period))
         parsed = parsed.withColumn("problem", F.coalesce("problem", F.when(foreign, f"not dated {period}")))
-    store = partial(warehouse.overwrite_partitions, feed.table)
-    return _load(warehouse, feed, parsed, store, period or WHOLE_DELIVERY)
+    return _load(warehouse, feed, parsed, partial(warehouse.overwrite_partitions, feed.table), delivery)
 
 
-def load_app_flow_as_month(warehouse: Warehouse, lines: DataFrame, month: str) -> LoadReport:
+def load_app_flow_as_month(
+    warehouse: Warehouse, lines: DataFrame, month: str, delivery: str | None = None
+) -> LoadReport:
     """Load app traffic of another month as a stand-in, filing each day under the same day of ``month``."""
     parse_month(month)
     no_such_day = F.when(compact_date(F.col("part_date")).isNull(), f"no such day in {month}")
@@ -60,32 +69,33 @@ def load_app_flow_as_month(warehouse: Warehouse, lines: DataFrame, month: str) -
         .withColumn("part_date", F.concat(F.lit(month), F.substring("part_date", 7, 2)))
         .withColumn("problem", F.coalesce("problem", no_such_day))
     )
-    return _load(warehouse, feeds.APP_FLOW, parsed, partial(warehouse.overwrite_partitions, tables.APP_FLOW), month)
+    return _load(warehouse, feeds.APP_FLOW, parsed, partial(warehouse.overwrite_partitions, tables.APP_FLOW), delivery)
 
 
-def load_residence(warehouse: Warehouse, lines: DataFrame) -> LoadReport:
+def load_residence(warehouse: Warehouse, lines: DataFrame, delivery: str | None = None) -> LoadReport:
     """Replace the table of homes, and its summary of rows and users per number of days seen there.
 
     The summary's row with null ``days`` is the total.
     """
     feed = feeds.RESIDENCE
-    report = _load(warehouse, feed, feed.parse(lines), partial(warehouse.replace, feed.table))
+    report = _load(warehouse, feed, feed.parse(lines), partial(warehouse.replace, feed.table), delivery)
     by_days = warehouse.read(feed.table).rollup("days")
     summary = by_days.agg(F.count("*").alias("row_cnt"), F.count_distinct("userid").alias("user_cnt"))
     warehouse.replace(tables.RESIDENCE_SUMMARY, summary)
     return report
 
 
-def load_cell_register(warehouse: Warehouse, lines: DataFrame) -> LoadReport:
+def load_cell_register(warehouse: Warehouse, lines: DataFrame, delivery: str | None = None) -> LoadReport:
     """Replace the table of cells with the register's distinct cells, positions and cities."""
     feed = feeds.CELL_REGISTER
-    return _load(warehouse, feed, feed.parse(lines), lambda rows: warehouse.replace(feed.table, rows.distinct()))
+    parsed = feed.parse(lines)
+    return _load(warehouse, feed, parsed, lambda rows: warehouse.replace(feed.table, rows.distinct()), delivery)
 
 
-def load_mall_list(warehouse: Warehouse, lines: DataFrame) -> LoadReport:
+def load_mall_list(warehouse: Warehouse, lines: DataFrame, delivery: str | None = None) -> LoadReport:
     """Replace the hand-checked list of malls."""
     feed = feeds.MALL_LIST
-    return _load(warehouse, feed, feed.parse(lines), partial(warehouse.replace, feed.table))
+    return _load(warehouse, feed, feed.parse(lines), partial(warehouse.replace, feed.table), delivery)
 
 
 def load_places(warehouse: Warehouse, path: str) -> None:
@@ -94,25 +104,37 @@ def load_places(warehouse: Warehouse, path: str) -> None:
     warehouse.replace(tables.POI, places)
 
 
-def append_mall_cells(
-    warehouse: Warehouse, lines: DataFrame, mall: str, already_added: DataFrame | None = None
-) -> LoadReport:
+def append_mall_cells(warehouse: Warehouse, lines: DataFrame, mall: str, delivery: str | None = None) -> LoadReport:
     """Add cells that were measured at a mall to the mapped cells. Jobs ignore a cell listed twice.
 
-    ``already_added`` holds the rows that an earlier attempt with these lines has left in the table.
+    With a ``delivery`` id, they take the place of the cells that were added under that id before.
     """
     feed = feeds.MALL_CELLS
 
     def store(rows: DataFrame) -> None:
-        warehouse.append(feed.table, rows if already_added is None else rows.exceptAll(already_added))
+        if delivery is None:
+            warehouse.append(feed.table, rows)
+        else:
+            DeliveredRows(warehouse, feed.table).replace(delivery, rows)
+
+    return _load(warehouse, feed, feed.parse(lines).withColumn("mall", F.lit(mall)), store, delivery)
+
 
-    return _load(warehouse, feed, feed.parse(lines).withColumn("mall", F.lit(mall)), store, mall)
+def withdraw_mall_cells(warehouse: Warehouse, delivery: str) -> None:
+    """Take out the mapped cells that a delivery has added."""
+    DeliveredRows(warehouse, tables.MALL_CELL_INFO).replace(delivery, tables.MALL_CELL_INFO.empty(warehouse.spark))
 
 
-def reject_unknown_feed(warehouse: Warehouse, name: str, lines: DataFrame) -> LoadReport:
+def delivered_mall_cells(warehouse: Warehouse) -> DataFrame:
+    """The mapped cells that were added under a delivery's id, each with that id."""
+    return DeliveredRows(warehouse, tables.MALL_CELL_INFO).ledger()
+
+
+def reject_unknown_feed(warehouse: Warehouse, name: str, lines: DataFrame, delivery: str) -> LoadReport:
     """Quarantine all lines of a kind of file that has no table."""
-    scope = _quarantine(warehouse, lines.withColumn("problem", F.lit("unknown feed")), name, WHOLE_DELIVERY)
-    return LoadReport(0, warehouse.read(tables.QUARANTINE, scope).count(), [], scope)
+    _quarantine(warehouse, lines.withColumn("problem", F.lit("unknown feed")), name, delivery)
+    rejected = warehouse.read(tables.QUARANTINE, {"feed": [name], "delivery": [delivery]})
+    return LoadReport(0, rejected.count(), [], _file_counts(rejected))
 
 
 def consolidate_trace_days(warehouse: Warehouse, path_pattern: str, days: Days) -> list[str]:
@@ -151,36 +173,44 @@ def external_traces(warehouse: Warehouse, text_folders: Sequence[str]) -> DataFr
 
 
 def _load(
-    warehouse: Warehouse,
-    feed: Feed,
-    parsed: DataFrame,
-    store: Callable[[DataFrame], None],
-    delivery: str = WHOLE_DELIVERY,
+    warehouse: Warehouse, feed: Feed, parsed: DataFrame, store: Callable[[DataFrame], None], delivery: str | None
 ) -> LoadReport:
-    """Quarantine the bad lines and store the good ones, if any. The report is counted on the way, without a scan."""
+    """Quarantine the bad lines and store the good ones, if any.
+
+    The text is read and parsed once, into typed columns. Table, quarantine and report all come from those, and so
+    agree even if a file is replaced meanwhile.
+    """
     good = F.col("problem").isNull()
+    rows = materialize(parsed.withColumn("line", F.when(~good, F.col("line"))))
     period = F.col(feed.period_field) if feed.period_field else F.lit(None).cast("string")
-    tally = Observation()
-    counted = parsed.observe(
-        tally,
-        F.count_if(good).alias("good"),
-        F.count_if(~good).alias("bad"),
-        F.concat_ws(" ", F.sort_array(F.collect_set(F.when(good, period)))).alias("periods"),
-    )
-    quarantine = _quarantine(warehouse, counted.where(~good), feed.name, delivery)
-    counts = tally.get
-    report = LoadReport(counts["good"], counts["bad"], counts["periods"].split(), quarantine)
-    if report.good_lines:
-        store(feed.table.conform(parsed.where(good)))
-        log.info("loaded %s: %s", feed.name, report)
-    else:
-        warehouse.create(feed.table)
-        log.warning("%s has no good line, so %s stays as it was: %s", feed.name, feed.table.name, report)
+    files = _file_counts(rows, F.sort_array(F.collect_set(F.when(good, period))).alias("periods"))
+    good_lines, bad_lines, periods, names = files.agg(
+        F.zeroifnull(F.sum("good_cnt")),
+        F.zeroifnull(F.sum("bad_cnt")),
+        F.array_distinct(F.flatten(F.collect_set("periods"))),
+        F.bit_xor(F.xxhash64("file_name")),
+    ).first()
+    report = LoadReport(good_lines, bad_lines, sorted(periods), files.drop("periods"))
+
+    def keep_good_lines() -> None:
+        if good_lines:
+            store(feed.table.conform(rows.where(good)))
+            log.info("loaded %s: %s", feed.name, report)
+        else:
+            warehouse.create(feed.table)
+            log.warning("%s has no good line, so %s stays as it was: %s", feed.name, feed.table.name, report)
+
+    filed_under = digest(names) if delivery is None else delivery
+    together(warehouse.spark, keep_good_lines, partial(_quarantine, warehouse, rows.where(~good), feed.name, filed_under))
     return report
 
 
-def _quarantine(warehouse: Warehouse, rejected: DataFrame, feed: str, delivery: str) -> Scope:
-    scope = {"feed": [feed], "delivery": [delivery]}
+def _file_counts(lines: DataFrame, *more: Column) -> DataFrame:
+    total, bad = F.count("*"), F.count("problem")
+    counts = total.alias("line_cnt"), (total - bad).alias("good_cnt"), bad.alias("bad_cnt")
+    return lines.groupBy("file_name").agg(*counts, *more)
+
+
+def _quarantine(warehouse: Warehouse, rejected: DataFrame, feed: str, delivery: str) -> None:
     filed = rejected.withColumns({"feed": F.lit(feed), "delivery": F.lit(delivery)})
-    warehouse.replace(tables.QUARANTINE, filed, scope)
-    return scope
+    warehouse.replace(tables.QUARANTINE, filed, {"feed": [feed], "delivery": [delivery]})

@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Callable, Iterable, Sequence
 
 from mallscope.plans.workspace import Workspace
+from mallscope.sources.manifest import digest
 
 log = logging.getLogger(__name__)
 
 OPEN, FINISHED = "open", "finished"
 
 
-def digest(*values: object) -> str:
-    """A short name for some values that changes whenever their ``repr`` does."""
-    return hashlib.sha256(repr(values).encode()).hexdigest()[:24]
-
-
 class Progress:
     """One small file per day, week or month of a step. In a named rerun, only its own work counts.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from mallscope.operators import activity, portraits, visits
 from mallscope.operators.joins import prefilter
 from mallscope.periods import Days, Periods, day_label
+from mallscope.plans.lineage import derive_days
 from mallscope.plans.workspace import Workspace
 from mallscope.session import together
 from mallscope.sources import tables
@@ -58,19 +59,18 @@ def visit_summaries(work: Workspace, periods: Periods) -> None:
     visit_weekly(work, periods)
 
 
-def connection_counts(work: Workspace, days: Days | None = None) -> None:
-    """Store each user's daily number of connections at malls."""
-    work.write(tables.CONNECTION_COUNTS, activity.connection_counts(work.read(tables.TARGET_TRACES, days)), days)
+def connection_counts(work: Workspace, days: Days) -> Days:
+    """Store each user's daily number of connections at malls, for the days whose connections have changed."""
+    return derive_days(work, tables.CONNECTION_COUNTS, tables.TARGET_TRACES, days, activity.connection_counts)
 
 
 def target_activity(work: Workspace, days: Days) -> None:
     """Store each prospect's daily number of connections at malls, with its weekly and monthly mean.
 
-    The means use the stored counts of the month's earlier days; only days without any are counted again.
+    The means use the stored counts of the month's days. A day is counted again only if its connections have changed.
     """
     month = days.from_month_start
-    counted = {part.values["part_date"] for part in work.output.partitions(tables.CONNECTION_COUNTS, month.scope)}
-    connection_counts(work, Days.of({*month.labels} - counted | {*days.labels}))
+    connection_counts(work, month)
     counts = work.read(tables.CONNECTION_COUNTS, month)
     rows = restrict(activity.prospect_activity(counts, _recent_visits(work, days)), days.scope)
     work.write(tables.TARGET_ACTIVITY, rows, days)

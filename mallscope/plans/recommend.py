@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from mallscope.operators import clusters, cohorts, features, models, social
 from mallscope.periods import Periods
 from mallscope.plans.workspace import Workspace
-from mallscope.session import together
+from mallscope.session import session_option, together
 from mallscope.sources import tables
 from mallscope.sources.model_store import load_model, save_model
 from mallscope.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# Each forest caches its examples while it is fitted.
+FORESTS_AT_ONCE = 3
+
 
 @dataclass(frozen=True)
 class Training:
@@ -82,6 +85,11 @@ def cluster_activity_profile(work: Workspace, periods: Periods) -> None:
 def vip_clusters(work: Workspace, periods: Periods) -> None:
     """Store the cluster members and the six descriptions of their clusters."""
     cluster_members(work, periods)
+    cluster_descriptions(work, periods)
+
+
+def cluster_descriptions(work: Workspace, periods: Periods) -> None:
+    """Store the six descriptions of the stored clusters."""
     descriptions = (
         cluster_age_similarity,
         cluster_mall_histogram,
@@ -111,7 +119,9 @@ def similarity_features(work: Workspace, periods: Periods, types: Sequence[str]
         shopping=work.read(tables.CLUSTER_SHOP_PROFILE, periods),
         activity=work.read(tables.CLUSTER_ACTIVITY_PROFILE, periods),
     )
-    wanted = materialize(users.where(F.col("part_type").isin(*types)))
+    # These tables are joined by user and period. Where they are bucketed by user alone, that is to be enough.
+    with session_option(work.spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+        wanted = materialize(users.where(F.col("part_type").isin(*types)))
     compared = features.similarity_features(wanted, descriptions, work.settings)
     work.write(tables.FEATURES, compared, periods, part_type=types)
 
@@ -170,7 +180,7 @@ def recommend_without_hindsight(work: Workspace, periods: Periods) -> None:
         forest = models.fit_forest(examples.where(F.col("start_date") <= period.start_date))
         return materialize(models.score(forest, work.read(tables.FEATURES, period, part_type=cohorts.PROSPECT)))
 
-    scored = together(work.spark, *(partial(scores, period) for period in periods.each()))
+    scored = together(work.spark, *(partial(scores, period) for period in periods.each()), at_once=FORESTS_AT_ONCE)
     work.write(tables.RECOMMENDATIONS, reduce(DataFrame.unionByName, scored), periods)
 
 

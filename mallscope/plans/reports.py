@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mallscope.operators import apps, audits, footfall, market, models, people, social, spending, stays, visits, voice
 from mallscope.operators.pagerank import CallGraph
@@ -17,12 +19,50 @@ from mallscope.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# Per loaded table: the column whose distinct values are counted, and what is summed as a control total.
+LOAD_CONTROLS = {
+    tables.SIGNAL_TRACE: ("userid", "level"),
+    tables.CUSTOMER_BASE: ("cust_id", "age"),
+    tables.SUBSCRIBER: ("user_id", "cust_age"),
+    tables.VOICE_BY_CELL: ("serv_no", "call_cnt"),
+    tables.CALL_PAIRS: ("opp_serv_no", "call_days"),
+    tables.VOICE_DAILY: ("serv_no", "toll_call_cnt"),
+    tables.MALL_CELL_INFO: ("baseid", "length(baseid)"),
+}
+INTENTION_CONTROLS = {
+    tables.VISIT_BLACKLIST: "visit_cnt",
+    tables.VISIT_DAILY: "dura_sum_sum",
+    tables.TARGET_ACTIVITY: "act_m",
+    tables.TARGET_PORTRAIT: "act_m",
+    tables.APP_PREFERENCE_PORTRAIT: "shop_score",
+    tables.INTENTION_PORTRAIT: "shop_score",
+}
+
 
 def trace_audit(work: Workspace, days: Days | None = None) -> DataFrame:
     """Each trace day's volume and its repeated, incomplete and late rows."""
     return audits.trace_day_audit(work.read(tables.SIGNAL_TRACE, days), work.settings)
 
 
+def load_audit(work: Workspace) -> DataFrame:
+    """Rows, distinct ids and a control total of the loaded tables per day, month or mall, to hold against the sender's."""
+    parts = []
+    for table, (identifier, summed) in LOAD_CONTROLS.items():
+        rows = work.read(table) if work.raw.exists(table) else table.empty(work.spark)
+        (part,) = table.partition_by or ["mall"]
+        parts.append(audits.part_audit(table.name, rows, part, identifier, F.expr(summed)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def intention_audit(work: Workspace) -> DataFrame:
+    """Rows, users and a control total per day or week of the tables that lead to the shopping-intention portrait."""
+    checks = {}
+    for table, summed in INTENTION_CONTROLS.items():
+        rows = work.read(table).withColumn("period", F.col("part_date" if "part_date" in table.types else "start_date"))
+        checks[table.name] = rows, F.sum(F.zeroifnull(summed)).cast("double").alias("check_sum")
+    return audits.table_audit(checks, ["period"])
+
+
 def calendar(work: Workspace, days: Days | None = None) -> DataFrame:
     """The week and month that each trace day belongs to."""
     return audits.period_calendar(work.read(tables.SIGNAL_TRACE, days), work.settings)

@@ -11,13 +11,14 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import timedelta
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from mallscope.operators.social import PAGERANK_ITERATIONS
-from mallscope.periods import WEEK, Days, Months, Periods, day_label, parse_day, parse_month
+from mallscope.periods import WEEK, Days, Months, Periods, day_label, parse_day
 from mallscope.plans import calls, core_customers, ingest, interests, personal, places, prospects, recommend
+from mallscope.plans.lineage import Inputs
 from mallscope.plans.progress import Progress
 from mallscope.plans.workspace import Workspace
 from mallscope.session import together
@@ -28,8 +29,15 @@ from mallscope.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-WEEKLY_STEP, INTERESTS_STEP = "weekly_portraits", "interests"
+DAILY_STEP, WEEKLY_STEP = "daily_visits", "weekly_portraits"
 CORE_TABLES = (tables.MALL_TRACES, tables.MALL_DAY_STATS, tables.VIP_WEEKLY, tables.VIP_PORTRAIT)
+PROSPECT_TABLES = (
+    tables.VISIT_BLACKLIST,
+    tables.VISIT_DAILY,
+    tables.VISIT_WEEKLY,
+    tables.TARGET_ACTIVITY,
+    tables.TARGET_PORTRAIT,
+)
 PORTRAITS = (tables.VIP_PORTRAIT, tables.TARGET_PORTRAIT)
 APP_TABLES = (tables.APP_USAGE_HOURLY, tables.APP_USAGE_DAILY, tables.APP_PREFERENCE_PORTRAIT)
 SOCIAL_TABLES = (
@@ -57,6 +65,7 @@ def weekly_portraits(work: Workspace, days: Days, weeks_per_step: int = 1, rerun
 
     Each step builds on the stored weeks before it. Longer steps make a backfill cheaper and a stop dearer.
     Weeks after the last delivered day are left out, and a week that is delivered in part is redone as it fills.
+    A changed day is carried through all later weeks, but only that day's raw traces are read again.
     """
 
     def match_cells() -> None:
@@ -64,13 +73,17 @@ def weekly_portraits(work: Workspace, days: Days, weeks_per_step: int = 1, rerun
         places.cell_mall_match(work)
 
     def both_chains(weeks: Periods) -> None:
-        together(work.spark, partial(core_chain, work, weeks), partial(prospect_chain, work, weeks))
+        changed = Days.of(daily.begin(weeks.days.labels))
+        together(work.spark, partial(core_chain, work, weeks, changed), partial(prospect_chain, work, weeks, changed))
+        daily.finish(changed.labels)
 
-    for table in (*CORE_TABLES, tables.VISIT_BLACKLIST, tables.VISIT_WEEKLY, tables.TARGET_PORTRAIT):
+    for table in (*CORE_TABLES, *PROSPECT_TABLES):
         work.output.create(table)
-    maps = _state_of(work, [tables.CELL_INFO, tables.MALLS, tables.MALL_CELL_INFO], days)
+    maps = Inputs(work, [tables.CELL_INFO, tables.MALLS, tables.MALL_CELL_INFO], days).version(days)
     _once(Progress(work, tables.CELL_MALL_MATCH.name, rerun, lambda _: maps), "all", match_cells)
-    inputs = [tables.SIGNAL_TRACE, tables.MALL_CELL_INFO, tables.CELL_MALL_MATCH]
+    sources = [tables.SIGNAL_TRACE, tables.MALL_CELL_INFO, tables.CELL_MALL_MATCH]
+    inputs = Inputs(work, sources, days.weeks(work.settings.first_weekday).days)
+    daily = Progress(work, DAILY_STEP, rerun, lambda day: inputs.version(Days.parse(day)))
     progress = _chained(work, WEEKLY_STEP, rerun, inputs, WEEK)
     _by_week(work, progress, _delivered(work, tables.SIGNAL_TRACE, days), weeks_per_step, both_chains)
 
@@ -88,7 +101,7 @@ def app_backfill(work: Workspace, days: Days, days_per_step: int = 35, rerun: st
     """
     for table in APP_TABLES:
         work.output.create(table)
-    progress = _chained(work, "app_backfill", rerun, [tables.APP_FLOW, *PORTRAITS], 1)
+    progress = _chained(work, "app_backfill", rerun, Inputs(work, [tables.APP_FLOW, *PORTRAITS], days), 1)
     for labels in progress.begin_in_order(_delivered(work, tables.APP_FLOW, days).labels, days_per_step):
         with freeing_snapshots():
             interests.app_usage(work, Days.of(labels))
@@ -96,6 +109,28 @@ def app_backfill(work: Workspace, days: Days, days_per_step: int = 35, rerun: st
         progress.finish(labels)
 
 
+def intention_portraits(
+    work: Workspace, days: Days | None = None, weeks_per_step: int = 8, rerun: str | None = None
+) -> None:
+    """Build or refresh the shopping-intention portrait and all the daily and weekly tables that it rests on.
+
+    Without ``days`` it covers all that has been delivered. It need not be told what has changed: it finds the days
+    whose files differ from those it last saw, redoes what follows from them, and leaves all else untouched.
+    """
+
+    def intention(weeks: Periods) -> None:
+        interests.app_active_hour(work, weeks)
+        interests.intention_portrait(work, weeks)
+
+    traced = _delivered(work, tables.SIGNAL_TRACE, days)
+    in_weeks = traced.weeks(work.settings.first_weekday).days
+    weekly_portraits(work, traced, weeks_per_step, rerun)
+    app_backfill(work, in_weeks if days else _delivered(work, tables.APP_FLOW), weeks_per_step * WEEK, rerun)
+    work.output.create(tables.INTENTION_PORTRAIT)
+    inputs = Inputs(work, [tables.APP_USAGE_HOURLY, tables.APP_PREFERENCE_PORTRAIT, *PORTRAITS], in_weeks)
+    _by_week(work, _chained(work, "intention", rerun, inputs, WEEK), traced, weeks_per_step, intention)
+
+
 def call_circles(work: Workspace, months: Months, rerun: str | None = None) -> None:
     """The first half of the social chain: call totals and the cleaned call pairs."""
     for table in SOCIAL_TABLES:
@@ -132,11 +167,6 @@ def recommendation(work: Workspace, days: Days, weeks_per_step: int = 8, rerun:
         return
     weeks = delivered.weeks(work.settings.first_weekday)
 
-    def behaviour() -> None:
-        weekly_portraits(work, delivered, weeks_per_step, rerun)
-        progress = _chained(work, INTERESTS_STEP, rerun, [tables.APP_FLOW, *PORTRAITS], WEEK)
-        _by_week(work, progress, delivered, weeks_per_step, partial(interest_chain, work))
-
     def background() -> None:
         call_circles(work, weeks.months, rerun)
         _by_month(work, tables.SOCIAL_DISTANCE, weeks.months, rerun)
@@ -155,11 +185,11 @@ def recommendation(work: Workspace, days: Days, weeks_per_step: int = 8, rerun:
 
     def for_the_range(step: str, action: Callable[[], None], inputs: Sequence[Table], *arguments: object) -> None:
         """Clusters look at a whole month's cohorts and the model at all weeks, so these go by the full range."""
-        months = Days(_days_of(weeks.months.labels[0]).first, _days_of(weeks.months.labels[-1]).last)
-        state = _state_of(work, inputs, months, weeks, *arguments)
+        months = weeks.months.days
+        state = Inputs(work, inputs, months, weeks, *arguments).version(months)
         _once(Progress(work, step, rerun, lambda _: state), _range_label(days), action)
 
-    together(work.spark, behaviour, background)
+    together(work.spark, partial(intention_portraits, work, delivered, weeks_per_step, rerun), background)
     habits = [tables.VISIT_WEEKLY, tables.INTENTION_PORTRAIT, tables.CALL_CIRCLE, tables.SOCIAL_DISTANCE]
     for_the_range("features", describe, [*PORTRAITS, *habits, tables.BASIC_INFO])
     for_the_range("model", train, [tables.FEATURES])
@@ -197,68 +227,48 @@ def refresh_core_portrait(work: Workspace, lines: DataFrame) -> None:
         core_customers.vip_portrait(work, outdated)
 
 
-def core_chain(work: Workspace, weeks: Periods) -> None:
-    """The four jobs from raw traces to the core-customer portrait."""
-    core_customers.mall_traces(work, weeks.days)
-    core_customers.mall_day_stats(work, weeks.days)
+def core_chain(work: Workspace, weeks: Periods, changed: Days | None = None) -> None:
+    """The four jobs from raw traces to the core-customer portrait; the daily ones for the ``changed`` days or all."""
+    days = changed or weeks.days
+    if days.labels:
+        core_customers.mall_traces(work, days)
+        core_customers.mall_day_stats(work, days)
     core_customers.vip_weekly(work, weeks)
     core_customers.vip_portrait(work, weeks)
 
 
-def prospect_chain(work: Workspace, weeks: Periods) -> None:
-    """The jobs from raw traces and the cell match to the prospect portrait."""
-    prospects.target_traces(work, weeks.days)
-    prospects.target_visits(work, weeks.days)
+def prospect_chain(work: Workspace, weeks: Periods, changed: Days | None = None) -> None:
+    """The jobs from raw traces to the prospect portrait. Traces are read for the ``changed`` days or all."""
+    days = changed or weeks.days
+    if days.labels:
+        prospects.target_traces(work, days)
+        prospects.target_visits(work, days)
     prospects.visit_summaries(work, weeks)
     prospects.target_activity(work, weeks.days)
     prospects.target_portrait(work, weeks)
 
 
-def interest_chain(work: Workspace, weeks: Periods) -> None:
-    """The jobs from raw app traffic and the weekly portraits to the shopping-intention portrait."""
-    # Days whose traffic is not loaded yet must not enter the weekly means as idle days.
-    loaded = _delivered(work, tables.APP_FLOW, weeks.days)
-    interests.app_usage(work, weeks.days)
-    together(
-        work.spark,
-        partial(interests.app_active_hour, work, weeks),
-        partial(interests.app_preference_portrait, work, loaded),
-    )
-    interests.intention_portrait(work, weeks)
-
-
 def _range_label(days: Days) -> str:
     return f"{day_label(days.first)}-{day_label(days.last)}"
 
 
-def _days_of(month: str) -> Days:
-    first = parse_month(month)
-    return Days(first, (first + timedelta(31)).replace(day=1) - timedelta(1))
-
-
-def _delivered(work: Workspace, table: Table, days: Days) -> Days:
-    """The days up to the last that a raw table has."""
-    last = Days.of(work.raw.periods(table)).last
-    if last < days.last:
+def _delivered(work: Workspace, table: Table, days: Days | None = None) -> Days:
+    """The days up to the last that a raw table has; without ``days``, from its first."""
+    held = Days.of(work.raw.periods(table))
+    if days is None:
+        return Days(held.first, held.last)
+    if held.last < days.last:
         log.warning("%s is not delivered through %s; the missing days are left out", table.name, day_label(days.last))
-    return replace(days, last=min(days.last, last))
-
-
-def _state_of(work: Workspace, inputs: Sequence[Table], days: Days, *arguments: object) -> object:
-    """All that a step's result depends on."""
-    return work.settings, arguments, [work.version(table, days) for table in inputs]
+    return replace(days, last=min(days.last, held.last))
 
 
-def _chained(work: Workspace, step: str, rerun: str | None, inputs: Sequence[Table], length: int) -> Progress:
+def _chained(work: Workspace, step: str, rerun: str | None, inputs: Inputs, length: int) -> Progress:
     """The progress of periods of so many days, each named by its first and building on the one before."""
-    version = cache(work.version)
 
-    def state(label: str) -> object:
-        days = Periods(parse_day(label), length=length).days
-        week = days.weeks(work.settings.first_weekday).days
-        return work.settings, [version(table, week if "start_date" in table.types else days) for table in inputs]
+    def version(label: str) -> str:
+        return inputs.version(Periods(parse_day(label), length=length).days)
 
-    return Progress(work, step, rerun, state, lambda label: day_label(parse_day(label) - timedelta(length)))
+    return Progress(work, step, rerun, version, lambda label: day_label(parse_day(label) - timedelta(length)))
 
 
 def _once(progress: Progress, label: str, action: Callable[[], None]) -> None:
@@ -280,8 +290,9 @@ def _by_week(
 
 def _by_month(work: Workspace, table: Table, months: Months, rerun: str | None, **arguments: object) -> None:
     """A month that yields no rows stays unfinished, because its input has probably not been delivered yet."""
-    job, inputs = MONTHLY_JOBS[table]
-    progress = Progress(work, table.name, rerun, lambda month: _state_of(work, inputs, _days_of(month), arguments))
+    job, sources = MONTHLY_JOBS[table]
+    inputs = Inputs(work, sources, months.days, arguments)
+    progress = Progress(work, table.name, rerun, lambda month: inputs.version(Months.of([month]).days))
     if pending := progress.begin(months.labels):
         with freeing_snapshots():
             job(work, Months.of(pending), **arguments)

@@ -61,13 +61,6 @@ class Workspace:
         starts = Between(day_label(earlier.first), day_label(earlier.last))
         return rows.unionByName(self.read(table, start_date=starts, end_date=starts, **partitions))
 
-    def version(self, table: Table, days: Days) -> object:
-        """A value that changes with the table's files for these days, their months or the weeks that start on them."""
-        first, last = day_label(days.first), day_label(days.last)
-        spans = dict.fromkeys(("part_date", "start_date"), Between(first, last))
-        spans["part_month"] = Between(first[:6], last[:6])
-        return self.home_of(table).version(table, {name: spans[name] for name in table.partition_by if name in spans})
-
     def write(
         self,
         table: Table,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
@@ -12,8 +11,8 @@ from pyspark.sql import functions as F
 
 from mallscope.operators import audits
 from mallscope.periods import Days
-from mallscope.plans import ingest, reports, runs
-from mallscope.plans.history import History
+from mallscope.plans import ingest, recommend, reports, runs
+from mallscope.plans.history import FEATURE_INPUTS, History
 from mallscope.plans.workspace import Workspace
 from mallscope.session import together
 from mallscope.settings import CLOSED, DEFAULTS, OpeningRule
@@ -68,8 +67,8 @@ def catalog_site_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The first week is then run again, and the four tables are audited as anyone would read them, by name.
     """
-    history, namespace = History(spark, data_dir), f"site_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE NAMESPACE {namespace} LOCATION '{history.folder('catalog')}'")
+    history = History(spark, data_dir)
+    namespace = history.new_namespace()
     sources = {table.name: f"{namespace}.{table.name}" for table in (tables.SIGNAL_TRACE, tables.MALL_CELL_INFO)}
     for table, name in sources.items():
         spark.catalog.createTable(name, (history.raw.root / f"{table}.parquet").uri, "parquet")
@@ -83,12 +82,25 @@ def catalog_site_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     checks = {}
     for table, summed in zip(runs.CORE_TABLES, ("level", "dura", "cnt", "duration_m")):
-        mall = F.col("part_mall") if "part_mall" in table.types else F.lit(DEFAULTS.own_mall)
-        rows = spark.table(catalog.name_of(table)).withColumn("period", F.col(table.partition_by[0]))
+        # The catalog shows an empty partition value as null.
+        mall = F.coalesce("part_mall", F.lit("")) if "part_mall" in table.types else F.lit(DEFAULTS.own_mall)
+        rows = spark.table(catalog.address(table)).withColumn("period", F.col(table.partition_by[0]))
         checks[table.name] = rows.withColumn("part_mall", mall), F.sum(F.zeroifnull(summed)).alias("check_sum")
     return audits.table_audit(checks, ["period", "part_mall"])
 
 
+def catalog_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of members and prospects, joined from catalog tables that are bucketed by user."""
+    history = History(spark, data_dir).prepare(*FEATURE_INPUTS)
+    buckets = spark.sparkContext.defaultParallelism
+    work = Workspace(spark, data_dir, CatalogWarehouse(spark, history.new_namespace(), buckets))
+    published = (*FEATURE_INPUTS, tables.TARGET_PORTRAIT, tables.VISIT_WEEKLY, tables.BASIC_INFO)
+    together(spark, *(partial(work.write, table, history.read(table)) for table in published))
+    recommend.cluster_descriptions(work, history.weeks)
+    recommend.similarity_features(work, history.weeks)
+    return work.read(tables.FEATURES)
+
+
 def daily_app_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three app tables for the first ten days, resume for all others, and audit them."""
     history = History(spark, data_dir)

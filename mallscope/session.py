@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -22,6 +25,11 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+ACTIONS_AT_ONCE = 8
+
+_options_lock = threading.Lock()
+_option_users: Counter = Counter()
+_earlier_values: dict[tuple[int, str], str | None] = {}
 
 
 def build_session(
@@ -32,11 +40,31 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent actions at once, so that one's tasks fill the cores another leaves idle.
+@contextmanager
+def session_option(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Set an option for a block. Threads that need the same value may overlap; the last to leave restores it."""
+    option = id(spark), key
+    with _options_lock:
+        if not _option_users[option]:
+            _earlier_values[option] = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        _option_users[option] += 1
+    try:
+        yield
+    finally:
+        with _options_lock:
+            _option_users[option] -= 1
+            if not _option_users[option]:
+                spark.conf.unset(key)
+                if (earlier := _earlier_values.pop(option)) is not None:
+                    spark.conf.set(key, earlier)
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any], at_once: int = ACTIONS_AT_ONCE) -> list[Any]:
+    """Run independent actions, so many at once, so that one's tasks fill the cores another leaves idle.
 
     The actions keep the caller's job group, tags and context. All have ended when this returns or raises.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -176,6 +176,7 @@ MALL_CELLS = Feed(
 
 # The feeds whose lines carry the day or month they are filed under.
 DATED_FEEDS = (TRACE, VOICE_DAILY, VOICE_MONTHLY, CALL_PAIRS, SUBSCRIBER, CUSTOMER, FAMILY, SMS_SETTLEMENT, APP_FLOW)
+BY_NAME = {feed.name: feed for feed in (*DATED_FEEDS, RESIDENCE, CELL_REGISTER, MALL_LIST, MALL_CELLS)}
 
 
 def read_files(spark: SparkSession, folder: str, named_for: str | None = None) -> DataFrame:

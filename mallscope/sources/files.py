@@ -52,29 +52,6 @@ class Location:
         """The bytes of all files at or below this location."""
         return self._system.getContentSummary(self._hadoop_path).getLength()
 
-    def listing(self) -> list[tuple[str, int, int]]:
-        """The name, length and time of writing of every file at or below this location."""
-        found = []
-        for entry in self._system.listStatus(self._hadoop_path):
-            name = entry.getPath().getName()
-            if entry.isDirectory():
-                found += [(f"{name}/{inner}", *details) for inner, *details in (self / name).listing()]
-            else:
-                found.append((name, entry.getLen(), entry.getModificationTime()))
-        return sorted(found)
-
-    def version(self) -> tuple | None:
-        """What changes when data is added or written anew: the files' number and bytes, and one of them.
-
-        Unlike ``listing``, it takes a few calls however many files there are.
-        """
-        sample = self.any_content()
-        if sample is None:
-            return None
-        summary = self._system.getContentSummary(self._hadoop_path)
-        one_entry = self / sample if summary.getDirectoryCount() else self
-        return summary.getFileCount(), summary.getLength(), one_entry.listing()
-
     def make_folder(self) -> None:
         self._system.mkdirs(self._hadoop_path)
 

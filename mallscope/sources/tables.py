@@ -14,6 +14,7 @@ class Table:
 
     A raw table is filled by loading delivered data; all others are computed from raw tables. A table with an
     ``upsert_key`` is kept by a stream, which stores new versions of the rows of the keys that have changed.
+    In the catalog, the files of a table with ``bucket_by`` are divided by a hash of that column.
     """
 
     name: str
@@ -21,6 +22,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     raw: bool = False
     upsert_key: tuple[str, ...] = ()
+    bucket_by: str | None = None
 
     @cached_property
     def types(self) -> dict[str, str]:
@@ -31,6 +33,11 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def as_stored(self) -> Table:
+        """The layout of the files: with an ``upsert_key``, rows are filed under the batch that wrote them."""
+        return Table(self.name, f"{self.ddl}, batch bigint", (*self.partition_by, "batch")) if self.upsert_key else self
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick the table's columns by name, in its order and with its types."""
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in self.types.items()))
@@ -225,8 +232,11 @@ VISIT_WEEKLY = Table(
     "timespan_mall_avg bigint, dura_day_avg bigint, dura_mall_avg bigint, mall_cnt bigint, "
     f"mall_list map<string,bigint>, {_AREA_COUNTS}, {_WEEK}",
     BY_WEEK,
+    bucket_by="userid",
+)
+CONNECTION_COUNTS = Table(
+    "connection_counts", "userid string, act_d bigint, source_version string, part_date string", BY_DAY
 )
-CONNECTION_COUNTS = Table("connection_counts", "userid string, act_d bigint, part_date string", BY_DAY)
 TARGET_ACTIVITY = Table(
     "target_activity",
     "userid string, act_d bigint, act_w double, act_m double, part_date string, part_dtype string",
@@ -237,6 +247,7 @@ TARGET_PORTRAIT = Table(
     f"userid string, {_VISIT_TOTALS}, act_weekday double, act_weekend double, act_w double, act_m double, "
     f"{_WEEK}",
     BY_WEEK,
+    bucket_by="userid",
 )
 
 # Apps and shopping intention.
@@ -267,6 +278,7 @@ INTENTION_PORTRAIT = Table(
     "userid string, visit_cnt bigint, visit_avg bigint, visit_incr double, act_incr double, "
     f"shop_score double, shop_incr double, act_hour int, part_type string, {_WEEK}",
     ("part_type", *BY_WEEK),
+    bucket_by="userid",
 )
 
 # Calls.
@@ -309,12 +321,27 @@ SOCIAL_MUTUAL_PORTRAIT = Table(
     "score_dis double, part_type string, part_month string",
     ("part_type", *BY_MONTH),
 )
+CALL_COMMUNITIES = Table(
+    "call_communities",
+    "userid string, community string, member_cnt bigint, core_cnt bigint, tie_cnt bigint, is_core boolean, "
+    "part_month string",
+    BY_MONTH,
+)
+SHOPPING_COMPANIONS = Table(
+    "shopping_companions",
+    "userid string, opp_userid string, mall string, visit_cnt bigint, together_sec bigint, last_date string, "
+    "part_month string",
+    BY_MONTH,
+)
 
 # Personal details.
 
 _DETAILS = "gender string, age int, birth_date string, nation string, language string"
 BASIC_INFO = Table(
-    "basic_info", f"userid string, user_id bigint, cust_id bigint, {_DETAILS}, part_month string", BY_MONTH
+    "basic_info",
+    f"userid string, user_id bigint, cust_id bigint, {_DETAILS}, part_month string",
+    BY_MONTH,
+    bucket_by="userid",
 )
 BASIC_INFO_COHORT = Table(
     "basic_info_cohort",
@@ -334,7 +361,10 @@ FAMILY_PROSPECTS = Table(
 # Recommendation.
 
 VIP_CLUSTERS = Table(
-    "vip_clusters", f"userid string, cid int, gender string, age int, loyalty double, {_WEEK}", BY_WEEK
+    "vip_clusters",
+    f"userid string, cid int, gender string, age int, loyalty double, {_WEEK}",
+    BY_WEEK,
+    bucket_by="userid",
 )
 CLUSTER_AGE_SIMILARITY = Table(
     "cluster_age_similarity", f"cid int, age int, gender string, age_sim double, {_WEEK}", BY_WEEK
@@ -392,6 +422,13 @@ LIVE_MALL_FOOTFALL = Table(
     ("event_date",),
     upsert_key=("mall", "area", "hour", "event_date"),
 )
+LIVE_VISIT_SLOTS = Table(
+    "live_visit_slots",
+    "userid string, mall string, area string, slot bigint, startt bigint, endt bigint, conn_cnt bigint, "
+    "event_date string",
+    ("event_date",),
+    upsert_key=("userid", "mall", "area", "slot", "event_date"),
+)
 LIVE_VISIT_SESSIONS = Table(
     "live_visit_sessions",
     "userid string, mall string, area string, startt bigint, endt bigint, conn_cnt bigint, event_date string",

@@ -1,44 +1,31 @@
-"""A folder of Parquet tables, read and replaced partition by partition."""
+"""A set of tables, in folders or in the catalog, that are read and replaced partition by partition."""
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Mapping
-from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mallscope.sources.catalog import NamedTable, RegisteredFolder
 from mallscope.sources.files import Location
-from mallscope.sources.layers import Layers, newest, versioned
-from mallscope.sources.scope import EVERYTHING, Scope, admits, columns_of, restrict
+from mallscope.sources.folder_table import DIGEST_COLUMNS, FolderTable, Partition
+from mallscope.sources.manifest import Manifest
+from mallscope.sources.scope import EVERYTHING, Scope
 from mallscope.sources.tables import Table
 
-# A mall's name may be empty, long, or in a script that the locale cannot put into a path. So its folders
-# are named by a digest, under this column, and the name itself is kept in the files.
-_DIGEST_COLUMNS = {"part_mall": "mall_digest"}
-# The commit log of a streaming file sink. Readers ignore any file that it does not list.
-_STREAM_LOG = "_spark_metadata"
+BUCKETS = 64
 
 
 class MissingTableError(FileNotFoundError):
     """A job needs a table that has not been loaded or computed yet."""
 
 
-@dataclass(frozen=True)
-class Partition:
-    """A partition's folder, and the column values that its path stands for."""
-
-    path: str
-    values: dict[str, str]
-
-
 class Warehouse:
     """Each table is ``<root>/<name>.parquet``: one file, or a folder with or without partitions.
 
     ``sources`` gives tables that lie elsewhere, each by a path or, if there is no slash in it, by its name in the
-    session's catalog. A table of the catalog is only read.
+    session's catalog. They are read and written where they lie.
     """
 
     def __init__(self, spark: SparkSession, root: str, sources: Mapping[str, str] | None = None):
@@ -50,86 +37,60 @@ class Warehouse:
     def location(self, table: Table) -> Location:
         """Where the table is, or would be."""
         if table.name in self._names:
-            raise ValueError(f"{table.name} is read from the catalog as {self._names[table.name]} and is not written")
+            raise ValueError(f"{table.name} is {self._names[table.name]} of the catalog and has no folder here")
         return Location(self.spark, self._paths.get(table.name, f"{self.root.path}/{table.name}.parquet"))
 
+    def address(self, table: Table) -> str:
+        """The table's name in the catalog, or else its full path."""
+        return self._names.get(table.name) or self.location(table).uri
+
     def exists(self, table: Table) -> bool:
         """Whether the table is there, even if it has no rows."""
-        if table.name in self._names:
-            return self.spark.catalog.tableExists(self._names[table.name])
-        return self.location(table).exists()
+        return self._stored(table).exists()
 
-    def version(self, table: Table, scope: Scope = EVERYTHING) -> object:
-        """A value that changes when the files of a scope do. An undivided table has one version for all scopes."""
-        if table.name in self._names:
-            return sorted(self.read(table, scope).inputFiles())
-        if not table.partition_by or not self._is_divided(table):
-            return self.location(table).version()
-        folders = sorted(partition.path for partition in self.partitions(table, scope))
-        return [Location(self.spark, folder).version() for folder in folders]
+    def manifest(self, table: Table, scope: Scope = EVERYTHING) -> Manifest:
+        """The state of all files of a scope, as far as the table is divided by the scope's columns."""
+        own = {key: allowed for key, allowed in scope.items() if {*key.split("/")} <= {*table.partition_by}}
+        return self._stored(table).manifest(own)
 
     def is_streamed(self, table: Table) -> bool:
         """Whether a streaming file sink owns the table."""
-        return (self.location(table) / _STREAM_LOG).exists()
+        return FolderTable(self.spark, table, self.location(table)).is_streamed()
 
     def create(self, table: Table) -> None:
         """Create the table, empty, if it is missing."""
-        if not self.exists(table):
-            self.location(table).make_folder()
-
-    def partitions(self, table: Table, scope: Scope = EVERYTHING, depth: int | None = None) -> list[Partition]:
-        """The stored partitions in a scope, down to ``depth`` levels. Folders outside it are not opened."""
-        if table.name in self._names or not self._is_divided(table):
-            return []
-        found, wanted = [Partition(self.location(table).path, {})], _folder_scope(scope)
-        for column in _folder_columns(table)[:depth]:
-            children = (child for parent in found for child in self._children(parent, column))
-            found = [child for child in children if admits(wanted, child.values)]
-        return found
+        self._stored(table).create()
+
+    def partitions(self, table: Table, scope: Scope = EVERYTHING) -> list[Partition]:
+        """The stored partitions in a scope. Folders outside it are not opened."""
+        return self._stored(table).partitions(scope)
 
     def periods(self, table: Table) -> list[str]:
-        """The days or months that a raw table holds: from its folders' names, or else from its rows."""
+        """The days or months that a raw table holds: from its partitions' names, or else from its rows."""
         (column,) = table.partition_by
         named = [partition.values[column] for partition in self.partitions(table)]
         return sorted(named or (label for (label,) in self.read(table).select(column).distinct().collect()))
 
     def read(self, table: Table, scope: Scope = EVERYTHING) -> DataFrame:
-        """The table's rows in a scope. Only that scope's files are listed, however long the history is."""
-        if not self.exists(table):
-            place = {**self._paths, **self._names}.get(table.name, self.root.path)
-            raise MissingTableError(f"there is no table {table.name} in {place}")
-        if table.name in self._names:
-            return restrict(table.conform(self.spark.table(self._names[table.name])), scope)
-        location = self.location(table)
-        if table.upsert_key:
-            versions = Layers(self.spark, location, versioned(table)).read(scope)
-            return restrict(newest(versions, table.upsert_key).select(table.columns), scope)
-        reader = self.spark.read.schema(table.ddl)
-        levels = [level for level, column in enumerate(table.partition_by, 1) if column in columns_of(scope)]
-        if levels and self._is_divided(table):
-            reader = reader.option("basePath", location.path)
-            paths = [partition.path for partition in self.partitions(table, scope, max(levels))]
-        else:
-            paths = [location.path] if location.any_content() else []
-        if not paths:
-            return table.empty(self.spark)
-        return restrict(reader.parquet(*paths).selectExpr(*table.columns), scope)
+        """The table's rows in a scope. Only that scope's files are listed, however long the history is.
+
+        Of a table with an ``upsert_key``, each key's rows come from the last batch that changed it.
+        """
+        stored = self._stored(table)
+        if not stored.exists():
+            raise MissingTableError(f"there is no table {table.name} at {stored}")
+        if not table.upsert_key:
+            return stored.read(scope)
+        age = F.rank().over(Window.partitionBy(*table.upsert_key).orderBy(F.desc("batch")))
+        return stored.read(scope).withColumn("age", age).where("age = 1").select(table.columns)
 
     def replace(self, table: Table, rows: DataFrame, scope: Scope = EVERYTHING) -> None:
         """Make ``rows`` the whole content of a scope.
 
         Spark only overwrites partitions that receive rows. One that had rows and now gets none would
-        keep its stale ones, so it is overwritten with no rows. It is known by a file that is still there.
+        keep its stale ones, so it is overwritten with no rows.
         """
-        if not table.partition_by:
-            _writer(table, rows).mode("overwrite").parquet(self.location(table).path)
-            return
-        folders = [Location(self.spark, partition.path) for partition in self.partitions(table, scope)]
-        old_files = [folder.any_content() for folder in folders]
-        self.overwrite_partitions(table, rows)
-        for folder, old_file in zip(folders, old_files):
-            if old_file and (folder / old_file).exists():
-                table.empty(self.spark).drop(*_folder_columns(table)).write.mode("overwrite").parquet(folder.path)
+        self._stored(table).replace(rows, scope)
 
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace just the partitions that ``rows`` fall into.
@@ -137,73 +98,35 @@ class Warehouse:
         The new files are staged and only moved into place once every task has succeeded, so a stopped job
         leaves no half-written partition, and running it again is always safe.
         """
-        path = self.location(table).path
-        if not self._is_divided(table):
-            raise ValueError(f"{path} is not a batch table divided by {', '.join(table.partition_by)}")
-        _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+        self._stored(table).overwrite_partitions(rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows and keep those that are there. Unlike replacing, this must not be repeated."""
-        _writer(table, rows).mode("append").parquet(self.location(table).path)
-
-    def _is_divided(self, table: Table) -> bool:
-        """Whether the table's rows, if it has any, lie in partition folders that can be handled one by one."""
-        entry = self.location(table).any_content()
-        return (entry is None or "=" in entry) and not self.is_streamed(table)
+        """Add rows and keep those that are there. Unlike replacing, this must not be repeated; see ``appends``."""
+        self._stored(table).append(rows)
 
-    def _children(self, parent: Partition, column: str) -> list[Partition]:
-        return [
-            Partition(f"{parent.path}/{name}", {**parent.values, column: unquote(name.removeprefix(f"{column}="))})
-            for name in Location(self.spark, parent.path).names()
-            if name.startswith(f"{column}=")
-        ]
+    def _stored(self, table: Table) -> FolderTable | NamedTable:
+        if table.name in self._names:
+            return NamedTable(self.spark, table.as_stored, self._names[table.name])
+        return FolderTable(self.spark, table.as_stored, self.location(table))
 
 
 class CatalogWarehouse(Warehouse):
-    """Parquet tables of one namespace in the session's catalog, which other users can read by name."""
+    """Parquet tables of one namespace in the session's catalog, which other users can read by name.
 
-    def __init__(self, spark: SparkSession, namespace: str):
+    Tables that are joined by user are created with so many ``buckets``, which spares those joins their shuffles.
+    It is also the number of tasks that write and join them. With 0 they get none.
+    """
+
+    def __init__(self, spark: SparkSession, namespace: str, buckets: int = BUCKETS):
         spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?)", [namespace])
         super().__init__(spark, spark.catalog.getDatabase(namespace).locationUri)
-        self._namespace = namespace
+        self._namespace, self._buckets = namespace, buckets
 
-    def name_of(self, table: Table) -> str:
+    def address(self, table: Table) -> str:
         return f"{self._namespace}.{table.name}"
 
-    def create(self, table: Table) -> None:
-        name = self.name_of(table)
-        if self.spark.catalog.tableExists(name):
-            if not self.exists(table):
-                raise ValueError(f"{name} is a table that these jobs did not create, and is left untouched")
-            return
-        super().create(table)
-        folders = _folder_columns(table)
-        columns = ", ".join([table.ddl, *(f"{column} string" for column in folders if column not in table.types)])
-        division = f"PARTITIONED BY ({', '.join(folders)})" if folders else ""
-        path = self.location(table).path.replace("'", "\\'")
-        self.spark.sql(f"CREATE TABLE IDENTIFIER(?) ({columns}) USING parquet {division} LOCATION '{path}'", [name])
-
-    def replace(self, table: Table, rows: DataFrame, scope: Scope = EVERYTHING) -> None:
-        self.create(table)
-        super().replace(table, rows, scope)
-        if table.partition_by:
-            self.spark.catalog.recoverPartitions(self.name_of(table))
-        self.spark.catalog.refreshTable(self.name_of(table))
-
-
-def _folder_columns(table: Table) -> list[str]:
-    return [_DIGEST_COLUMNS.get(column, column) for column in table.partition_by]
-
-
-def _folder_scope(scope: Scope) -> Scope:
-    digests = {
-        digest: [hashlib.md5(name.encode(), usedforsecurity=False).hexdigest() for name in scope[column]]
-        for column, digest in _DIGEST_COLUMNS.items()
-        if column in scope
-    }
-    return {**scope, **digests}
-
-
-def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    digests = {digest: F.md5(name) for name, digest in _DIGEST_COLUMNS.items() if name in table.partition_by}
-    return table.conform(rows).withColumns(digests).write.partitionBy(*_folder_columns(table))
+    def _stored(self, table: Table) -> FolderTable | NamedTable:
+        place = self.address(table), self.location(table)
+        if DIGEST_COLUMNS.keys() & table.partition_by:
+            return RegisteredFolder(self.spark, table, *place)
+        return NamedTable(self.spark, table.as_stored, *place, self._buckets)

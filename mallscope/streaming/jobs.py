@@ -7,19 +7,17 @@ Cell lists and portraits are read when a job starts.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mallscope.operators import apps, footfall, spending, stays, visits
+from mallscope.operators.joins import Lookup
 from mallscope.plans.workspace import Workspace
 from mallscope.sources import feeds, tables
-from mallscope.sources.scratch import materialize
+from mallscope.sources.scratch import freeing_snapshots, materialize
 from mallscope.sources.tables import Table
 from mallscope.sources.warehouse import Warehouse
-from mallscope.streaming.live_table import LiveTable, start, state_folder
+from mallscope.streaming.live_table import keep_current, start, state_folder, upsert
 
 
 def ingest_traces(warehouse: Warehouse, lines: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
@@ -46,59 +44,46 @@ def ingest_traces(warehouse: Warehouse, lines: DataFrame, interval: str | None =
 def mall_day_stats(work: Workspace, traces: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep each user's daily stay at the mapped malls current."""
     connections = stays.mall_connections(traces, work.read(tables.MALL_CELL_INFO))
-    summarise = partial(stays.summarise_stays, settings=work.settings)
-    live = LiveTable(tables.LIVE_MALL_DAY_STATS, stays.cell_totals, stays.merge_cell_totals, summarise)
-    return live.follow(connections, work.output, interval)
+    stats = stays.running_day_stats(connections, work.settings)
+    return keep_current(work.output, tables.LIVE_MALL_DAY_STATS, stats, interval)
 
 
 def mall_footfall(work: Workspace, traces: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep each mall's visitors per hour current."""
     connections = visits.tag_connections(traces, work.read(tables.CELL_MALL_MATCH), work.settings)
-    live = LiveTable(
-        tables.LIVE_MALL_FOOTFALL,
-        partial(footfall.distinct_connections, settings=work.settings),
-        _once_each,
-        partial(footfall.hourly_footfall, settings=work.settings),
-    )
-    return live.follow(connections, work.output, interval)
+    hours = footfall.hourly_footfall(connections, work.settings)
+    return keep_current(work.output, tables.LIVE_MALL_FOOTFALL, hours, interval)
 
 
 def visit_sessions(work: Workspace, traces: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep users' separate stays at malls current. A late connection may join two stays into one.
 
-    Malls close overnight, so no stay reaches into the next day and each day can be rebuilt on its own.
+    The stream keeps the totals of short slots. Malls close overnight, so no stay reaches into the next day, and
+    the stays of a user and day whose slots have changed can be rebuilt on their own.
     """
+
+    def store(warehouse: Warehouse, slots: Table, changed: DataFrame, batch: int) -> None:
+        with freeing_snapshots():
+            changed, visitor = materialize(changed), ["userid", "event_date"]
+            upsert(warehouse, slots, changed, batch)
+            days = [day for (day,) in changed.select("event_date").distinct().collect()]
+            visitors = Lookup(changed.select(*visitor).distinct(), visitor, salted=False)
+            theirs = visitors.join(warehouse.read(slots, {"event_date": days}), "left_semi")
+            upsert(warehouse, tables.LIVE_VISIT_SESSIONS, footfall.merge_slots(theirs, work.settings), batch)
+
+    work.output.create(tables.LIVE_VISIT_SESSIONS)
     connections = visits.tag_connections(traces, work.read(tables.CELL_MALL_MATCH), work.settings)
-    live = LiveTable(
-        tables.LIVE_VISIT_SESSIONS,
-        partial(footfall.distinct_connections, settings=work.settings),
-        _once_each,
-        partial(footfall.sessions, settings=work.settings),
-    )
-    return live.follow(connections, work.output, interval)
+    totals = footfall.session_slots(connections, work.settings)
+    return keep_current(work.output, tables.LIVE_VISIT_SLOTS, totals, interval, store)
 
 
 def app_usage(work: Workspace, traffic: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the hourly app traffic of core customers and prospects current."""
-
-    def add_up(entries: DataFrame) -> DataFrame:
-        return entries.groupBy(*apps.USER_DAY, *apps.APP, "hour").agg(F.sum("flow").alias("flow"))
-
     listed = materialize(apps.listings(work.weekly_cohorts()))
-    live = LiveTable(tables.LIVE_APP_USAGE, partial(apps.hourly_usage, listed_users=listed), add_up, add_up)
-    return live.follow(traffic, work.output, interval)
+    return keep_current(work.output, tables.LIVE_APP_USAGE, apps.hourly_usage(traffic, listed), interval)
 
 
 def sms_spend(work: Workspace, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep each user's daily card spending current. Copies of a message share its day, so they always meet."""
-    live = LiveTable(
-        tables.LIVE_SMS_SPEND,
-        lambda batch: spending.attributable(spending.payments(batch)),
-        _once_each,
-        lambda entries: spending.daily_spend(_once_each(entries)),
-    )
-    return live.follow(messages, work.output, interval)
-
-
-def _once_each(entries: DataFrame) -> DataFrame:
-    return entries.distinct()
+    """Keep each user's daily card spending current. A message counts once, however far apart its copies come."""
+    spend = spending.daily_spend(spending.payments(messages))
+    return keep_current(work.output, tables.LIVE_SMS_SPEND, spend, interval)

@@ -1,30 +1,29 @@
-"""Keeping a table that is divided by day current from a stream, exactly once and without a watermark.
+"""Keeping a table that is divided by day current from a streaming aggregation, exactly once and without a watermark.
 
-Records come days late and must all count, so a state store could never evict a key. The state is kept on
-disk instead, where days that get no more records cost nothing. Each micro-batch is condensed to partial results,
-which are added to a ledger. Only the keys that the batch touched are combined anew, and only their rows are added
-to the table, as new versions. Ledger and table are both compacted as they grow (see ``sources.layers``) and take
-each batch once, so a stop at any point is repaired by the replay.
+Records come days late and must all count, so no key is ever evicted. The state is Spark's own, in RocksDB, where
+keys that get no more records lie on disk and cost no work. Each micro-batch yields just the rows that changed. They
+are written as plain Parquet under their day and the batch's number, so a replayed batch overwrites its own files, and
+a reader takes each key's rows from its last batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from mallscope.operators.joins import Lookup
-from mallscope.sources.files import Location
-from mallscope.sources.layers import Layers, newest, versioned
-from mallscope.sources.scratch import freeing_snapshots, materialize
+from mallscope.session import session_option
 from mallscope.sources.tables import Table
 from mallscope.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 1000
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Takes the warehouse, the table, a batch's changed rows and the batch's number.
+Store = Callable[[Warehouse, Table, DataFrame, int], None]
 
 
 def stream_table(spark: SparkSession, table: Table, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -33,7 +32,7 @@ def stream_table(spark: SparkSession, table: Table, folder: str, files_per_batch
 
 
 def state_folder(warehouse: Warehouse, name: str) -> str:
-    """Where a stream keeps its checkpoint and its ledger, which only make sense together."""
+    """Where a stream keeps its checkpoint, which only makes sense together with its table."""
     return (warehouse.root / f"_streams/{name}").path
 
 
@@ -43,35 +42,21 @@ def start(writer: DataStreamWriter, state: str, interval: str | None) -> Streami
     return writer.option("checkpointLocation", f"{state}/checkpoint").start()
 
 
-@dataclass(frozen=True)
-class LiveTable:
-    """A table, and how a batch is condensed into entries, entries are merged, and a key's entries become its rows."""
-
-    table: Table
-    condense: Callable[[DataFrame], DataFrame]
-    merge: Callable[[DataFrame], DataFrame]
-    combine: Callable[[DataFrame], DataFrame]
-
-    def follow(self, events: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-        """Start keeping the table current, or resume after a stop."""
-        warehouse.create(self.table)
-        writer = events.writeStream.foreachBatch(lambda batch, number: self.upsert(batch, number, warehouse))
-        return start(writer, state_folder(warehouse, self.table.name), interval)
-
-    def upsert(self, batch: DataFrame, number: int, warehouse: Warehouse) -> None:
-        """Bring the table up to date with one micro-batch. Repeating a call changes nothing."""
-        spark, key, (day,) = warehouse.spark, self.table.upsert_key, self.table.partition_by
-        with freeing_snapshots():
-            entries = materialize(self.condense(batch))
-            days = [label for (label,) in entries.select(day).distinct().collect()]
-            layout = Table("ledger", ", ".join(" ".join(column) for column in entries.dtypes), (day,))
-            ledger = Layers(spark, Location(spark, state_folder(warehouse, self.table.name)) / "ledger", layout)
-            ledger.add(entries, days, number, self.merge)
-
-            # A hash also matches keys with nulls in them, and a key that shares one is merely stored again.
-            key_hash = F.xxhash64(*key)
-            changed = Lookup(entries.select(key_hash.alias("key_hash")).distinct(), ["key_hash"])
-            state = changed.join(ledger.read({day: days}).withColumn("key_hash", key_hash), "left_semi")
-            stored = versioned(self.table)
-            rows = stored.conform(self.combine(state.drop("key_hash")).withColumn("batch", F.lit(number)))
-            Layers(spark, warehouse.location(self.table), stored).add(rows, days, number, partial(newest, key=key))
+def upsert(warehouse: Warehouse, table: Table, changed: DataFrame, batch: int) -> None:
+    """Store the new rows of the keys that a batch has changed. Repeating a call changes nothing."""
+    rows = changed.hint("rebalance", *table.partition_by).withColumn("batch", F.lit(batch))
+    warehouse.overwrite_partitions(table, rows)
+
+
+def keep_current(
+    warehouse: Warehouse, table: Table, aggregate: DataFrame, interval: str | None = None, store: Store = upsert
+) -> StreamingQuery:
+    """Start storing the changes of a streaming aggregate in a table, or resume after a stop."""
+    warehouse.create(table)
+    writer = aggregate.writeStream.outputMode("update")
+    writer = writer.foreachBatch(lambda changed, batch: store(warehouse, table, changed, batch))
+    with (
+        session_option(warehouse.spark, f"{_STATE_STORE}.providerClass", _ROCKSDB),
+        session_option(warehouse.spark, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true"),
+    ):
+        return start(writer, state_folder(warehouse, table.name), interval)

@@ -1,3 +1,5 @@
+import uuid
+
 import pytest
 
 from mallscope.plans.workspace import Workspace
@@ -57,3 +59,11 @@ def warehouse(spark, tmp_path):
 def work(spark, warehouse):
     """An empty workspace whose raw and computed tables both lie in ``warehouse``."""
     return Workspace(spark, warehouse.root.path, warehouse.root.path)
+
+
+@pytest.fixture
+def namespace(spark, tmp_path):
+    """A new namespace of the catalog, whose tables lie in the test's folder."""
+    name = f"test_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE NAMESPACE {name} LOCATION '{tmp_path}/catalog'")
+    return name

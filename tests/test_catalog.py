@@ -1,17 +1,18 @@
 """Tables that lie elsewhere or in the catalog, and the calendar of opening hours."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from mallscope.operators import stays
-from mallscope.periods import Days
-from mallscope.plans import runs
+from mallscope.periods import Days, Periods
+from mallscope.plans import recommend, runs
 from mallscope.plans.workspace import Workspace
 from mallscope.queries import operations
 from mallscope.queries.sql import statement
 from mallscope.settings import OpeningRule, Settings
 from mallscope.sources import tables
-from mallscope.sources.warehouse import CatalogWarehouse
-from tests.support import ANN, BOB, assert_same_rows, frame, millis, sql_rows, values
+from mallscope.sources.warehouse import CatalogWarehouse, Warehouse
+from tests.support import ANN, BOB, assert_same_rows, file_states, final_plan, frame, millis, sql_rows, values
 
 
 def test_the_last_fitting_rule_sets_the_hours_to_the_minute(spark, tmp_path):
@@ -72,3 +73,68 @@ def test_the_audit_of_the_catalog_run_matches_the_sql_under_its_calendar(spark,
     sql = sql.replace(usual, f"{usual} AND (part_date < '20200125' OR part_mall <> 'outlets' AND {short_hours})")
     assert short_hours in sql
     assert_same_rows(operations.catalog_site_run(spark, sample_dir), sql_rows(sample_db, sql))
+
+
+def traces(spark, *rows):
+    return frame(spark, tables.SIGNAL_TRACE, [{"userid": user, "part_date": day} for user, day in rows])
+
+
+def test_a_named_table_is_written_where_it_lies_in_its_own_format_and_column_order(spark, tmp_path, namespace):
+    name, table = f"{namespace}.traces", tables.SIGNAL_TRACE
+    given = traces(spark, (ANN, "20200101"), (ANN, "20200102"), (ANN, "20200103")).withColumn("note", F.lit("old"))
+    given.select(*reversed(given.columns)).write.partitionBy("part_date").saveAsTable(name, "orc")
+    spark.sql(f"ALTER TABLE {name} ADD PARTITION (part_date = '20200104') LOCATION '{tmp_path}/elsewhere'")
+    first_day = file_states(tmp_path / "catalog/traces/part_date=20200101")
+
+    warehouse = Warehouse(spark, f"{tmp_path}/raw", {table.name: name})
+    warehouse.replace(table, traces(spark, (BOB, "20200102"), (BOB, "20200104")), Days.parse("20200102", "20200104").scope)
+    stored = values(spark.table(name), "part_date", "userid", "note")
+    assert stored == [("20200101", ANN, "old"), ("20200102", BOB, None), ("20200104", BOB, None)]
+    assert first_day and first_day.items() <= file_states(tmp_path).items() and file_states(tmp_path / "elsewhere")
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+
+    warehouse.replace(table, table.empty(spark), Days.parse("20200102", "20200104").scope)
+    assert values(spark.table(name), "part_date") == ["20200101"]
+
+
+def test_a_named_table_that_is_divided_otherwise_is_left_untouched(spark, tmp_path, namespace):
+    traces(spark, (ANN, "20200101")).write.saveAsTable(f"{namespace}.flat")
+    warehouse = Warehouse(spark, str(tmp_path), {"signal_trace": f"{namespace}.flat"})
+    with pytest.raises(ValueError, match="divided by part_date"):
+        warehouse.overwrite_partitions(tables.SIGNAL_TRACE, traces(spark, (BOB, "20200102")))
+    assert values(spark.table(f"{namespace}.flat"), "userid") == [ANN]
+
+
+def test_a_filter_on_any_mall_name_prunes_and_a_write_registers_only_its_own_partitions(spark, tmp_path, namespace):
+    catalog, table = CatalogWarehouse(spark, namespace), tables.MALL_DAY_STATS
+    malls = ["outlets", "东街", "it's ${x}? a\\b/c=d", ""]
+    catalog.replace(table, frame(spark, table, [{"part_mall": mall} for mall in malls], part_date="20200101"))
+    stray = f"{catalog.location(table).path}/part_date=20200109/part_mall=stray"
+    frame(spark, table, [(ANN,)]).drop(*table.partition_by).write.parquet(stray)
+    scope = {"part_date": ["20200102"], "part_mall": malls[:1]}
+    catalog.replace(table, frame(spark, table, [{"part_mall": malls[0]}], part_date="20200102"), scope)
+
+    by_name = spark.table(catalog.address(table))
+    assert by_name.columns == table.columns and by_name.count() == 5
+    for mall in malls[:3]:
+        chosen = by_name.where((F.col("part_mall") == mall) & (F.col("part_date") == "20200101"))
+        assert len(chosen.inputFiles()) == 1 and values(chosen, "part_mall") == [mall]
+    assert all(str(file).isascii() for file in file_states(tmp_path))
+    catalog.replace(table, table.empty(spark), scope)
+    assert spark.table(catalog.address(table)).count() == 4
+
+
+def test_the_star_join_of_bucketed_tables_needs_no_exchange(spark, tmp_path, namespace, spark_options, monkeypatch):
+    spark_options({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    work = Workspace(spark, str(tmp_path), CatalogWarehouse(spark, namespace, buckets=3))
+    known = {"start_date": "20200101", "end_date": "20200107", "part_month": "202001", "part_type": "vip"}
+    for table in tables.ALL:
+        if table.bucket_by:
+            work.write(table, frame(spark, table, [(ANN,), (BOB,)], cid=3, age=30, gender="1", **known))
+        elif table.name.startswith("cluster_"):
+            work.output.create(table)
+    plans, materialize = [], recommend.materialize
+    monkeypatch.setattr(recommend, "materialize", lambda rows: plans.append(final_plan(rows)) or materialize(rows))
+    recommend.similarity_features(work, Periods.parse("20200101"))
+    assert plans[0].count("SortMergeJoin") == 4 and "Exchange" not in plans[0]
+    assert values(work.read(tables.FEATURES), "userid") == [ANN, BOB]

@@ -4,13 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from mallscope.periods import Days, Months
-from mallscope.plans import runs
+from mallscope.plans import reports, runs
 from mallscope.plans.history import History
 from mallscope.plans.workspace import Workspace
+from mallscope.queries.sql import statement
 from mallscope.settings import Settings
 from mallscope.sources import tables
 from mallscope.sources.warehouse import Warehouse
-from tests.support import ANN, BOB, assert_same_rows, file_states, frame, millis, values
+from tests.support import ANN, BOB, assert_same_rows, duckdb_over, file_states, frame, millis, sql_rows, values
 
 FIRST_WEEK = Days.parse("20200101", "20200107")
 WEEK = {"start_date": "20200101", "end_date": "20200107"}
@@ -92,6 +93,27 @@ def test_a_week_delivered_in_part_is_redone_and_later_weeks_are_not_invented(gro
         assert_same_rows(growing.read(table), fresh.read(table))
 
 
+def test_the_intention_run_finds_a_changed_day_and_reads_only_its_traces_again(spark, growing, sample_dir):
+    deliver_traces(growing, sample_dir, Days.parse("20200101", "20200121"))
+    runs.intention_portraits(growing)
+    before = file_states(growing.output.root.path)
+
+    day = Warehouse(spark, sample_dir).read(tables.SIGNAL_TRACE, Days.parse("20200109").scope)
+    growing.raw.overwrite_partitions(tables.SIGNAL_TRACE, day.where(F.pmod(F.hash("userid"), 2) == 0))
+    runs.intention_portraits(growing)
+    after = file_states(growing.output.root.path)
+    rewritten = [str(file) for file in before.keys() - after.keys()]
+    assert rewritten and not any(f"={label}" in file for file in rewritten for label in FIRST_WEEK.labels)
+    assert all("=20200109" in file for file in rewritten if "_traces." in file or "connection_counts" in file)
+
+    connection, traces = duckdb_over(sample_dir), growing.read(tables.SIGNAL_TRACE).toArrow()
+    connection.execute("DROP VIEW signal_trace").register("signal_trace", traces)
+    assert_same_rows(growing.read(tables.INTENTION_PORTRAIT), sql_rows(connection, statement("intention_portrait")))
+    assert_same_rows(reports.intention_audit(growing), sql_rows(connection, statement("intention_table_audit")))
+    runs.intention_portraits(growing)
+    assert file_states(growing.output.root.path) == after
+
+
 def test_the_campaign_list_follows_a_refresh(spark, growing, sample_dir):
     deliver_traces(growing, sample_dir, FIRST_WEEK)
     runs.recommendation(growing, FIRST_WEEK)

@@ -1,6 +1,6 @@
 """Jobs filter before they shuffle, and read no more than they need."""
 
-from mallscope.operators import apps
+from mallscope.operators import activity, apps, joins
 from mallscope.periods import Days
 from mallscope.plans import prospects
 from mallscope.plans.history import History
@@ -35,18 +35,36 @@ def test_visits_and_counts_share_one_tagging_pass(spark, sample_dir):
     assert sorted(read[0]) == sorted(read[1]) and not any("signal_trace" in file for file in read[0])
 
 
-def test_a_day_of_activity_reads_only_that_days_connections(spark, work):
+def test_a_day_of_activity_reads_only_that_days_connections(spark, work, monkeypatch):
     def store_connections(day, count):
-        work.write(tables.TARGET_TRACES, frame(spark, tables.TARGET_TRACES, [(ANN,)] * count, part_date=day))
+        rows = frame(spark, tables.TARGET_TRACES, [(ANN,)] * count, part_date=day)
+        work.write(tables.TARGET_TRACES, rows, Days.parse(day))
         prospects.target_activity(work, Days.parse(day))
 
+    counted, count = [], activity.connection_counts
+    monkeypatch.setattr(activity, "connection_counts", lambda rows: counted.append(rows.count()) or count(rows))
     work.write(tables.VISIT_WEEKLY, frame(spark, tables.VISIT_WEEKLY, [(ANN,)], **WEEK))
     store_connections("20200101", 2)
     store_connections("20200102", 4)
-    assert values(work.read(tables.TARGET_TRACES), "part_date") == ["20200102"] * 4
+    assert counted == [2, 4]
     assert values(work.read(tables.TARGET_ACTIVITY), "act_d", "act_m") == [(2, 2.0), (4, 3.0)]
 
 
+def test_the_bloom_filter_keeps_every_wanted_row_and_sheds_the_others_of_millions(spark):
+    numbers = spark.range(7_000_000).selectExpr("id", "string(13000000000 + id) AS userid")
+    passed = joins.prefilter(numbers, numbers.where("id < 6000000"), "userid")
+    wanted, others = passed.selectExpr("count_if(id < 6000000)", "count_if(id >= 6000000)").first()
+    assert wanted == 6_000_000 and others < 2000
+
+
+def test_a_bloom_filter_at_its_greatest_size_only_lets_more_rows_pass(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BLOOM_MOST_BLOCKS", 100)
+    numbers = spark.range(20_000)
+    passed = values(joins.prefilter(numbers, numbers.where("id < 9500"), "id"), "id")
+    assert passed[:9500] == list(range(9500)) and 0.1 < len(passed[9500:]) / 10_500 < 0.2
+    assert joins.prefilter(numbers, numbers.limit(0), "id").isEmpty()
+
+
 def test_a_step_frees_its_own_snapshots_only(spark):
     outer = Snapshot(spark.range(1))
     with freeing_snapshots():

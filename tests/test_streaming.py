@@ -9,9 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from mallscope.operators import footfall
 from mallscope.sources import feeds, tables
-from mallscope.sources.files import Location
+from mallscope.sources.warehouse import Warehouse
 from mallscope.streaming import jobs
-from mallscope.streaming.live_table import LiveTable, stream_table
+from mallscope.streaming.live_table import stream_table
 from tests.support import ANN, BOB, assert_same_rows, file_states, frame, millis, values
 
 
@@ -94,14 +94,14 @@ def test_a_batch_replayed_after_a_crash_counts_once_and_null_keys_are_updated(sp
     burst = {"userid": ANN, "flow": 5, "part_date": "20200101"}
     arrive(jobs.app_usage, tables.APP_FLOW, burst)
 
-    upsert = LiveTable.upsert
+    upsert = Warehouse.overwrite_partitions
 
     def crash_before_the_commit(*arguments):
         upsert(*arguments)
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(LiveTable, "upsert", crash_before_the_commit)
+        patch.setattr(Warehouse, "overwrite_partitions", crash_before_the_commit)
         arrive(jobs.app_usage, tables.APP_FLOW, burst)
     arrive(jobs.app_usage, tables.APP_FLOW, burst, burst | {"userid": BOB})
     assert values(work.read(tables.LIVE_APP_USAGE), "userid", "appid", "hour", "flow") == [(ANN, None, None, 15)]
@@ -116,37 +116,29 @@ def test_a_message_delivered_again_in_a_later_batch_counts_once(work, arrive):
     assert spend == [("20200101", 2, Decimal("5.00"))]
 
 
-def test_thirty_batches_into_one_day_stay_cheap_and_survive_stops_in_compactions(spark, warehouse, monkeypatch):
-    once_each = footfall.distinct_connections
-    live = LiveTable(tables.LIVE_VISIT_SESSIONS, once_each, once_each, footfall.sessions)
+def test_batches_write_only_their_own_keys_and_survive_a_stop_between_slots_and_sessions(
+    spark, work, arrive, monkeypatch
+):
+    def stop_at_the_sessions(warehouse, table, rows, write=Warehouse.overwrite_partitions):
+        if table is tables.LIVE_VISIT_SESSIONS:
+            raise RuntimeError("stopped")
+        write(warehouse, table, rows)
 
-    def connections(rows):
-        return frame(spark, tables.TARGET_TRACES, rows, mall="mall", area="center", dura_sec=600)
-
-    def stop_at(folder):
-        def write_text(location, text, write=Location.write_text):
-            if folder in location.path:
-                raise RuntimeError("stopped")
-            write(location, text)
-
-        return write_text
-
-    batches = [[connection("10:00", "10:10", user=f"{batch}-{user}") for user in range(10)] for batch in range(30)]
-    batches[1].append(connection("11:00", "11:10", user="0-0"))
-    batches[28].append(connection("10:30", "10:40", user="0-0"))
-    stops, written = {7: "/ledger/", 15: ".parquet/"}, {}
+    users = [[f"1200000{batch:02}{user:02}" for user in range(10)] for batch in range(5)]
+    batches = [[connection("10:00", "10:10", user=user) for user in own] for own in users]
+    batches[1].append(connection("11:00", "11:10", user=users[0][0]))
+    batches[3].append(connection("10:30", "10:40", user=users[0][0]))
     for number, rows in enumerate(batches):
-        if number in stops:
-            with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-                patch.setattr(Location, "write_text", stop_at(stops[number]))
-                live.upsert(connections(rows), number, warehouse)
-            live.upsert(connections(rows), number, warehouse)
-        live.upsert(connections(rows), number, warehouse)
-        files = file_states(warehouse.root.path)
-        written |= {file: pq.read_metadata(file).num_rows for file in files}
-        assert len(files) <= 2 * 5
-
-    # Ledger and table each write a row under three times; rewriting the day would take fifteen.
-    assert sum(written.values()) < 2 * 3 * 300
-    expected = live.table.conform(footfall.sessions(connections([row for rows in batches for row in rows])))
-    assert_same_rows(warehouse.read(live.table), expected)
+        if number == 3:
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+                patch.setattr(Warehouse, "overwrite_partitions", stop_at_the_sessions)
+                arrive(jobs.visit_sessions, tables.SIGNAL_TRACE, *rows)
+        else:
+            arrive(jobs.visit_sessions, tables.SIGNAL_TRACE, *rows)
+
+    written = file_states(work.output.location(tables.LIVE_VISIT_SESSIONS).path)
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 50 + 2 + 1
+    connections = frame(spark, tables.TARGET_TRACES, sum(batches, []), mall="mall", area="center")
+    expected = tables.LIVE_VISIT_SESSIONS.conform(footfall.sessions(connections))
+    assert_same_rows(work.read(tables.LIVE_VISIT_SESSIONS), expected)
+    assert "RocksDB" in (work.output.root / "_streams/live_visit_slots/checkpoint/offsets/0").read_text()
