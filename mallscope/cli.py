@@ -38,7 +38,7 @@ from mallscope.sources import feeds, tables
 from mallscope.sources.exports import write_csv
 from mallscope.sources.feeds import Feed
 from mallscope.sources.tables import Table
-from mallscope.sources.warehouse import CatalogWarehouse
+from mallscope.sources.warehouse import BUCKETS, CatalogWarehouse
 from mallscope.streaming import jobs as streams
 from mallscope.streaming.live_table import FILES_PER_BATCH, stream_table
 
@@ -102,6 +102,11 @@ DAYS = Parameter(
     {"--first": {"required": True, "help": "yyyyMMdd"}, "--last": {"help": "default: the first day"}},
     lambda _, args: Days.parse(args.first, args.last),
 )
+ANY_DAYS = Parameter(
+    "days",
+    {**DAYS.flags, "--first": {"help": "yyyyMMdd; default: all delivered days"}},
+    lambda work, args: args.first and DAYS.value(work, args),
+)
 PERIODS = Parameter(
     "periods",
     {
@@ -124,6 +129,12 @@ MODEL = option("model_folder", "where the forest is kept", required=True)
 ITERATIONS = option("iterations", "of PageRank", type=int, default=PAGERANK_ITERATIONS)
 RERUN = option("rerun", "redo finished steps, once under this name")
 IN_PARTS = option("in_parts", "write several files side by side instead of one", action="store_true")
+DELIVERY = option("delivery", "the delivery's id; loading under the same id again corrects that delivery")
+TABLE_NAMES = Parameter(
+    "table_names",
+    {"--table": {"nargs": 2, "action": "append", "metavar": ("FEED", "NAME"), "help": "a feed's catalog table"}},
+    lambda _, args: dict(args.table or []),
+)
 INTERVAL = option("interval", "such as '5 minutes'; default: stop when caught up")
 
 JOBS = {
@@ -153,6 +164,8 @@ JOBS = {
     calls.social_distance: [WORK, MONTHS],
     calls.social_user_portrait: [WORK, MONTHS],
     calls.social_mutual_portrait: [WORK, MONTHS],
+    calls.call_communities: [WORK, MONTHS],
+    calls.shopping_companions: [WORK, MONTHS],
     personal.basic_info: [WORK, option("snapshot", "the customer snapshot's date, yyyyMMdd", required=True)],
     personal.basic_info_cohort: [WORK, MONTHS],
     personal.infer_residence: [WORK, DAYS],
@@ -177,12 +190,16 @@ RUNS = {
     runs.weekly_portraits: [WORK, DAYS, option("weeks_per_step", "default: 1", type=int, default=1), RERUN],
     runs.core_portraits: [WORK, DAYS],
     runs.app_backfill: [WORK, DAYS, RERUN],
+    runs.intention_portraits: [WORK, ANY_DAYS, RERUN],
     runs.monthly_social: [WORK, MONTHS, ITERATIONS, RERUN],
     runs.recommendation: [WORK, DAYS, RERUN],
     runs.refresh_core_portrait: [WORK, delivered(feeds.TRACE)],
 }
 REPORTS = {
     reports.trace_audit: [WORK, DAYS],
+    reports.load_audit: [WORK],
+    ingest.delivered_mall_cells: [RAW],
+    reports.intention_audit: [WORK],
     ingest.external_traces: [RAW, option("text_folders", "exported or delivered text", nargs="+", required=True)],
     places.province_malls: [WORK],
     reports.calendar: [WORK, DAYS],
@@ -221,13 +238,17 @@ OTHER_LOADS = {
         option("folder", "with a subfolder for each feed", required=True),
         option("only", "these feeds; default: all", nargs="+"),
         option("app_flow_month", "file the app traffic under this month, yyyyMM"),
+        DELIVERY,
+        TABLE_NAMES,
+        option("mall", "where the cells were measured; default: the own mall"),
     ],
-    ingest.load_app_flow_as_month: [RAW, delivered(feeds.APP_FLOW), option("month", "yyyyMM", required=True)],
-    ingest.load_residence: [RAW, delivered(feeds.RESIDENCE)],
-    ingest.load_cell_register: [RAW, delivered(feeds.CELL_REGISTER)],
-    ingest.load_mall_list: [RAW, delivered(feeds.MALL_LIST)],
+    ingest.load_app_flow_as_month: [RAW, delivered(feeds.APP_FLOW), option("month", "yyyyMM", required=True), DELIVERY],
+    ingest.load_residence: [RAW, delivered(feeds.RESIDENCE), DELIVERY],
+    ingest.load_cell_register: [RAW, delivered(feeds.CELL_REGISTER), DELIVERY],
+    ingest.load_mall_list: [RAW, delivered(feeds.MALL_LIST), DELIVERY],
     ingest.load_places: [RAW, option("path", "a CSV file or a folder of them", required=True)],
-    ingest.append_mall_cells: [RAW, delivered(feeds.MALL_CELLS), option("mall", "the mall's name", required=True)],
+    ingest.append_mall_cells: [RAW, delivered(feeds.MALL_CELLS), option("mall", "its name", required=True), DELIVERY],
+    ingest.withdraw_mall_cells: [RAW, option("delivery", "the delivery's id", required=True)],
 }
 
 
@@ -237,6 +258,7 @@ def build_parser() -> ArgumentParser:
     output = parser.add_mutually_exclusive_group()
     output.add_argument("--output", help="the folder of computed tables; default: the raw folder")
     output.add_argument("--namespace", help="keep computed tables in this namespace of the catalog instead")
+    parser.add_argument("--buckets", type=int, default=BUCKETS, help="of new catalog tables that are joined by user")
     parser.add_argument("--settings", help="a TOML file that overrides business rules")
     groups = parser.add_subparsers(required=True)
 
@@ -248,7 +270,7 @@ def build_parser() -> ArgumentParser:
 
     loads = group("load", "load delivered files into a raw table", OTHER_LOADS)
     for feed in feeds.DATED_FEEDS:
-        parameters = [RAW, delivered(feed), option("period", "one day or month; default: all delivered")]
+        parameters = [RAW, delivered(feed), option("period", "one day or month; default: all delivered"), DELIVERY]
         job = partial(ingest.load_dated_feed, feed=feed)
         _add_command(loads, feed.name, f"Replace the delivered periods of {feed.table.name}.", job, parameters)
     group("job", "compute one table from stored ones", JOBS)
@@ -274,7 +296,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         settings = Settings.from_file(args.settings) if args.settings else DEFAULTS
         spark = build_session()
-        output = CatalogWarehouse(spark, args.namespace) if args.namespace else args.output or args.raw
+        output = CatalogWarehouse(spark, args.namespace, args.buckets) if args.namespace else args.output or args.raw
         work = Workspace(spark, args.raw, output, settings)
         result = args.job(**{parameter.keyword: parameter.value(work, args) for parameter in args.parameters})
         if "report_folder" in args:

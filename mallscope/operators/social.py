@@ -61,6 +61,12 @@ def call_edges(circle: DataFrame) -> DataFrame:
     return circle.where("calling_dur > 0 AND calling_cnt > 0").select("part_month", "userid", "opp_userid")
 
 
+def undirected(pairs: DataFrame) -> DataFrame:
+    """Each month's pairs once, whichever way they are given, with the smaller number as ``userid``."""
+    ends = F.least("userid", "opp_userid").alias("userid"), F.greatest("userid", "opp_userid").alias("opp_userid")
+    return pairs.select("part_month", *ends).distinct()
+
+
 def graph_members(circle: DataFrame) -> DataFrame:
     """The numbers in each month's call graph, which is known without ranking them."""
     ends = F.explode(F.array("userid", "opp_userid")).alias("userid")

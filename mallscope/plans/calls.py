@@ -1,11 +1,12 @@
-"""Monthly jobs that lead from call records to the two social portraits."""
+"""Monthly jobs that lead from call records to the social portraits, communities and companions."""
 
 from __future__ import annotations
 
-from mallscope.operators import social, voice
-from mallscope.periods import Months
+from mallscope.operators import communities, companions, social, voice
+from mallscope.periods import Months, day_label
 from mallscope.plans.workspace import Workspace
 from mallscope.sources import tables
+from mallscope.sources.scope import Between
 from mallscope.sources.scratch import materialize
 
 
@@ -50,3 +51,19 @@ def social_mutual_portrait(work: Workspace, months: Months | None = None) -> Non
     cohorts = materialize(work.monthly_cohorts(months))
     portrait = social.mutual_portrait(cohorts, work.read(tables.SOCIAL_DISTANCE, months))
     work.write(tables.SOCIAL_MUTUAL_PORTRAIT, portrait, months)
+
+
+def call_communities(work: Workspace, months: Months | None = None) -> None:
+    """Store the communities of the call graph, with the core customers through whom a campaign can reach each."""
+    starts = months and Between(day_label(months.days.first), day_label(months.days.last))
+    circle, customers = work.read(tables.CALL_CIRCLE, months), work.read(tables.VIP_PORTRAIT, start_date=starts)
+    work.write(tables.CALL_COMMUNITIES, communities.call_communities(circle, customers), months)
+
+
+def shopping_companions(work: Workspace, months: Months | None = None) -> None:
+    """Store the contacts who were at a mall at the same time, leaving out its staff and residents."""
+    days = months and months.days
+    blacklists = work.read(tables.VISIT_BLACKLIST, start_date=days and Between(high=day_label(days.last)))
+    visits = companions.shopping_visits(work.read(tables.TARGET_VISITS, days), blacklists)
+    pairs = companions.companions(visits, work.read(tables.CALL_CIRCLE, months), work.settings)
+    work.write(tables.SHOPPING_COMPANIONS, pairs, months)

@@ -59,3 +59,17 @@ def social_mutual_portrait(spark: SparkSession, data_dir: str) -> DataFrame:
     history = History(spark, data_dir).prepare(*COHORT_INPUTS, tables.SOCIAL_DISTANCE)
     calls.social_mutual_portrait(history)
     return history.read(tables.SOCIAL_MUTUAL_PORTRAIT)
+
+
+def call_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every number's community in the monthly call graph, with its size and the core customers in it."""
+    history = History(spark, data_dir).prepare(tables.CALL_CIRCLE, tables.VIP_PORTRAIT)
+    calls.call_communities(history)
+    return history.read(tables.CALL_COMMUNITIES)
+
+
+def shopping_companions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and mall, the people who call each other and were there at the same time."""
+    history = History(spark, data_dir).prepare(tables.CALL_CIRCLE, tables.TARGET_TRACES)
+    calls.shopping_companions(history)
+    return history.read(tables.SHOPPING_COMPANIONS)

@@ -89,6 +89,8 @@ class Settings:
     visit_minutes: Sequence[int] = (20, 360)
     visit_connected_seconds_above: int = 600
     visit_spacing_seconds: int = 1200
+    # Two contacts are at a mall together if their visits overlap by this long.
+    together_seconds: int = 1200
 
     # Loyalty: points for one, two and more visits in a week, and what is left of a score a week later.
     visit_points: Sequence[float] = (2.0, 3.0, 3.5)
