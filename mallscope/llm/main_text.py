@@ -1,13 +1,16 @@
 """Extracting the main text of web pages with the templates of their hosts.
 
-The text that a page's template (see ``page_templates``) does not account for fills its slots. The article is the
-slot, or group of slots, that holds most of the host's text. Adverts, teasers and reader comments vary from page to
-page like the article, so no template can expose them; these slots are known by their markup and their links.
+A template (see ``page_templates``) tells a page's fixed text from its slots, and says how each slot is filled across
+the host. The slot with the most text of its own is the *main slot*, and the element around it and the headline is
+the *core* of the article. Every slot of the core stays unless its markup calls it furniture. A slot outside stays too,
+unless the template shows it to be a list of records, a rotating notice or a stray line beyond fixed text. No slot
+goes for being short.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -16,26 +19,29 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from mallscope.llm.frames import Carried, settle
-from mallscope.llm.markup import Node, read_page
-from mallscope.llm.page_templates import deduce_templates
+from mallscope.llm.markup import FURNITURE_WORDS, NAMED, Node, read_page
+from mallscope.llm.page_templates import TEMPLATE_COLUMNS, Template, deduce_templates
 from mallscope.llm.slabs import Slab, map_slabs, with_slab_columns
 from mallscope.operators.joins import Lookup
 
 HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_TOKENS = pa.list_(pa.struct({"token": pa.int64(), "element": pa.int64(), "chars": pa.int64()}))
+# Elements that say nothing about the text that stands directly in them.
+BARE = frozenset("body div center".split())
+_TOKEN_FIELDS = "token: long, element: long, chars: long, named: boolean"
+_TOKENS = pa.list_(pa.struct({"token": pa.int64(), "element": pa.int64(), "chars": pa.int64(), "named": pa.bool_()}))
 
 
 def host_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.1, sure_pages: int = 8) -> DataFrame:
-    """The tokens of every host's template, as ``deduce_templates`` gives them.
+    """The tokens and slots of every host's template, as ``deduce_templates`` gives them.
 
     Pages of a host with the same content count once. Text that shares its element with other text, such as a
     closing line in the last paragraph, is taken for template only on the evidence of ``sure_pages`` pages.
     """
     source = Carried(pages)
     rows = _with_host(source).where(F.col("host") != "").select(_content(source), "host")
-    schema = "host string, page long, tokens array<struct<token: long, element: long, chars: long>>"
-    distinct = map_slabs(rows, _tokenise, schema).groupBy("host", "page").agg(F.min("tokens").alias("tokens"))
+    tokenised = map_slabs(rows, _tokenise, f"host string, page long, tokens array<struct<{_TOKEN_FIELDS}>>")
+    distinct = tokenised.groupBy("host", "page").agg(F.min("tokens").alias("tokens"))
     return deduce_templates(settle(distinct), min_pages, min_share, sure_pages)
 
 
@@ -49,84 +55,125 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """
     source = Carried(pages)
     templates = host_templates(pages) if templates is None else templates
-    by_host = templates.groupBy("host").agg(F.collect_list(F.struct("token", "mean_chars")).alias("template"))
-    rows = Lookup(by_host, ["host"]).join(_with_host(source), "left")
-    inputs = [F.coalesce(f"template.{field}", F.array()) for field in ("token", "mean_chars")]
-    rows = with_slab_columns(rows, _extract, "text string, n_template_blocks long", _content(source), *inputs)
+    packed = F.to_json(F.collect_list(F.struct(*TEMPLATE_COLUMNS))).alias("template")
+    # Templates grow with the hosts. Beyond a broadcast, Spark copies only those of hosts that it has to split.
+    rows = Lookup(templates.groupBy("host").agg(packed), ["host"], salted=False).join(_with_host(source), "left")
+    rows = with_slab_columns(rows, _extract, "text string, n_template_blocks long", _content(source), F.col("template"))
     rows = rows.withColumn("n_chars", F.length("text").cast("long"))
     return source.finish(rows, "text", "n_chars", "n_template_blocks")
 
 
-def article_blocks(nodes: list[Node], template: dict[int, float]) -> list[str]:
-    """The blocks of a page's article, given the mean characters under each token of its host's template."""
-    content = _outside_furniture(nodes)
-    slots = [node for node in content if node.tag or node.token not in template or _is_article_title(node)]
-    own, with_fixed = _chars_by_token(slots), _chars_by_token(content)
-    # The host's mean keeps a short article from losing to a longer slot next to it.
-    weights = {token: max(chars, template.get(token, 0) - with_fixed[token] + chars) for token, chars in own.items()}
-    region = _main_region(slots, weights)
-
-    inside, blocks = set(), []
-    for node in slots:
-        if node.token == region.token or node.parent in inside:
-            inside.add(node)
-            only_links = node.link_chars > 0.8 * len(node.text) and node.parent.tag not in HEADINGS
-            if node.text and (region.tag == "article" or not only_links):
-                blocks.append(node.text)
-    return blocks
-
-
-def _is_article_title(text: Node) -> bool:
-    """A series of articles may share one title, which does not make it a part of the template."""
-    return text.parent.tag == "h1" and any(node.tag == "article" for node in _ancestors([text]))
-
-
-def _main_region(slots: list[Node], weights: dict[int, float]) -> Node:
-    """The heaviest marked article; or else the smallest element with the headline and a good part of the text."""
-    root = slots[0]
-    total = weights[root.token]
-    articles = [node for node in slots if node.tag == "article" and weights[node.token] > 0]
-    headlines = [node for node in slots if node.tag == "h1" and weights[node.token] > 0]
-    titled = set(_ancestors(headlines))
-    if marked := [node for node in articles if node in titled or 3 * weights[node.token] >= total]:
-        return max(marked, key=lambda node: (node in titled, weights[node.token]))
-
-    containers = [node for node in slots if node.tag in ("main", "section", "div", "center", "td")]
-    title_chars = max((weights[node.token] for node in headlines), default=0)
-    if headlines:
-        fitting = [node for node in containers if node in titled and 5 * (weights[node.token] - title_chars) >= total]
-    else:
-        fitting = [node for node in containers if 3 * weights[node.token] > 2 * total]
-    return min(reversed(fitting), key=lambda node: weights[node.token], default=root)
-
-
-def _outside_furniture(nodes: list[Node]) -> list[Node]:
-    """The nodes that are not in menus, adverts and the like. Of an article's own header the headings stay."""
-    chars = _chars_by_token(nodes)
-    # A wrapper around the article is no furniture, even if it is a form or is called "with-sidebar".
-    wrappers = set(_ancestors([node for node in nodes if node.tag == "main"]))
-    titled = _ancestors([node for node in nodes if node.tag == "h1"])
-    wrappers.update(_ancestors([node for node in titled if node.tag == "article"]))
-    if not wrappers:
-        wrappers.update(node for node in titled if node.furniture != "header" and 2 * chars[node.token] > chars[0])
-
-    kept, places = nodes[:1], {nodes[0]: "page"}
+def article_blocks(nodes: list[Node], template: Template) -> list[str]:
+    """The blocks of a page's article, in page order."""
+
+    def filled(blocks: list[Node]) -> list[Node]:
+        return [block for block in blocks if block.token not in template.fixed or _is_article_title(block)]
+
+    blocks = _outside_furniture(nodes)
+    if not any(map(_prose_chars, filled(blocks))):
+        # A word in a class or id does not outweigh the evidence of the whole host.
+        around = _ancestors(node for node in nodes if node.token == template.main_slot)
+        blocks = _outside_furniture(nodes, [node for node in around if node.furniture.startswith(NAMED)])
+    if not (slots := filled(blocks)):
+        return []
+
+    records = _below(nodes, {node for node in nodes if node.token in template.records})
+    main = _main_block(slots, template, records)
+    core = _core(slots, main)
+    inside = _below(nodes, {node for node in nodes if node.token == core.token})
+    doubtful = _below(nodes, {node for node in nodes if node.doubtful}.difference(_ancestors([main, core])))
+    run = _unbroken_run(blocks, inside, template)
+
+    def belongs(block: Node) -> bool:
+        element = block.parent
+        only_links = block.link_chars > 0.8 * len(block.text) and element.tag not in HEADINGS
+        if block in inside:
+            return not (block in doubtful and element.tag in BARE or only_links and core.tag != "article")
+        if core.tag in ("article", "main") or only_links or block in doubtful or block in records:
+            return False
+        return element.token not in template.rotating and (block in run or element.tag not in BARE)
+
+    kept = set(filter(belongs, slots))
+    # A fixed subheading, such as "Ingredients", is part of the article if it introduces some of it.
+    kept.update([one for one, after in zip(blocks, blocks[1:]) if after in kept and one in inside and _is_subheading(one)])
+    return [block.text for block in blocks if block in kept]
+
+
+def _main_block(slots: list[Node], template: Template, records: set[Node]) -> Node:
+    """A block of the fullest slot. The host's mean keeps a short article from losing to a longer slot next to it."""
+    own = Counter()
+    for block in slots:
+        own[block.parent.token] += _prose_chars(block)
+    weights = {token: template.slots.get(token, chars) for token, chars in own.items()}
+    return max(slots, key=lambda block: (_prose_chars(block) > 0, block not in records, weights[block.parent.token]))
+
+
+def _core(slots: list[Node], main: Node) -> Node:
+    """The element that the markup calls the article, or else the smallest one around headline and main block."""
+    headlines = [block for block in slots if block.parent.tag == "h1"]
+    titled, with_prose = set(_ancestors(headlines)), _ancestors(filter(_prose_chars, [main, *slots]))
+    around = [node for node in _ancestors([main]) if node.tag and (node in titled or not headlines)]
+    for tag, candidates in (("article", filter(titled.__contains__, with_prose)), ("article", around), ("main", around)):
+        if marked := [node for node in candidates if node.tag == tag]:
+            return marked[0]
+    return around[0].parent if around[0].tag == "p" else around[0]
+
+
+def _unbroken_run(blocks: list[Node], inside: set[Node], template: Template) -> set[Node]:
+    """The blocks that no fixed text separates from a slot of the core."""
+    runs: list[list[Node]] = [[]]
+    for block in blocks:
+        if block.token in template.fixed and not _is_subheading(block):
+            runs.append([])
+        else:
+            runs[-1].append(block)
+    return {block for run in runs if not inside.isdisjoint(run) for block in run}
+
+
+def _outside_furniture(nodes: list[Node], spared: Iterable[Node] = ()) -> list[Node]:
+    """The text blocks that are not in menus, adverts and the like. Of an article's own header the headings stay."""
+    # A wrapper around the article is no furniture, even if it is a form or is called "sidebar-layout".
+    wrappers = set(_ancestors(node for node in nodes if node.tag == "main"))
+    titled = _ancestors(node for node in nodes if node.tag == "h1")
+    wrappers.update(_ancestors(node for node in titled if node.tag == "article"))
+    if not wrappers and any(node.furniture for node in titled):
+        chars = Counter()
+        for node in reversed(nodes):
+            chars[node.parent] += chars[node] + len(node.text) - node.link_chars
+        wrappers.update(node for node in titled if "header" not in node.furniture and 2 * chars[node] > chars[None])
+    wrappers.update(spared)
+
+    blocks, places = [], {nodes[0]: "page"}
     for node in nodes[1:]:
         place = places[node.parent]
         if node.furniture and node not in wrappers:
-            place = "header" if (place, node.furniture) == ("article", "header") else "furniture"
+            place = "header" if place == "article" and "header" in node.furniture else "furniture"
         elif place == "page" and node.tag in ("article", "main"):
             place = "article"
         if place == "header" and node.tag in HEADINGS:
             place = "article"
         places[node] = place
-        if place != "furniture" and (place != "header" or node.tag):
-            kept.append(node)
-    return kept
+        if node.text and place in ("page", "article"):
+            blocks.append(node)
+    return blocks
+
+
+def _is_article_title(block: Node) -> bool:
+    """A series of articles may share one title, which does not make it a part of the template."""
+    return block.parent.tag == "h1" and any(node.tag == "article" for node in _ancestors([block]))
+
+
+def _is_subheading(block: Node) -> bool:
+    return block.parent.tag in HEADINGS and block.parent.tag != "h1" and block.text.lower() not in FURNITURE_WORDS
+
+
+def _prose_chars(block: Node) -> int:
+    """A block's characters outside links, unless it is a heading."""
+    return 0 if block.parent.tag in HEADINGS else len(block.text) - block.link_chars
 
 
-def _ancestors(nodes: list[Node]) -> list[Node]:
-    """The nodes and all elements around them, each once."""
+def _ancestors(nodes: Iterable[Node]) -> list[Node]:
+    """The nodes and all elements around them, each once and from the inside out."""
     found: dict[Node, None] = {}
     for node in nodes:
         while node is not None and node not in found:
@@ -134,15 +181,13 @@ def _ancestors(nodes: list[Node]) -> list[Node]:
     return list(found)
 
 
-def _chars_by_token(nodes: list[Node]) -> Counter:
-    """The characters outside links in and below all nodes of each token. Those of a linked heading count."""
-    below, by_token = Counter(), Counter()
-    for node in reversed(nodes):
-        links = node.link_chars if node.text and node.parent.tag not in HEADINGS else 0
-        chars = below[node] + len(node.text) - links
-        below[node.parent] += chars
-        by_token[node.token] += chars
-    return by_token
+def _below(nodes: list[Node], tops: set[Node]) -> set[Node]:
+    """Some of a page's nodes and everything in them."""
+    found = set(tops)
+    for node in nodes if tops else ():
+        if node.parent in found:
+            found.add(node)
+    return found
 
 
 def _content(source: Carried) -> Column:
@@ -160,17 +205,18 @@ def _read(slab: Slab) -> list[list[Node]]:
 def _tokenise(slab: Slab, hosts: pa.Array) -> dict:
     pages, sequences = [], []
     for nodes in _read(slab):
-        content = _outside_furniture(nodes)
-        chars = _chars_by_token(content)
-        pages.append(xxh3_64_intdigest(np.array([node.token for node in content if node.text])) >> 1)
-        sequences.append([(n.token, n.parent.token if n.text else None, chars.pop(n.token, 0)) for n in nodes])
+        plain = dict.fromkeys(_outside_furniture(nodes))
+        possible = _outside_furniture(nodes, [node for node in nodes if node.furniture.startswith(NAMED)])
+        content = plain if any(map(_prose_chars, plain)) else possible
+        pages.append(xxh3_64_intdigest(np.array([block.token for block in content])) >> 1)
+        chars = {block: _prose_chars(block) for block in possible}
+        sequences.append([(n.token, n.parent.token if n.text else None, chars.get(n, 0), n not in plain) for n in nodes])
     return {"host": hosts, "page": pa.array(pages, pa.int64()), "tokens": pa.array(sequences, _TOKENS)}
 
 
-def _extract(slab: Slab, tokens: pa.ListArray, mean_chars: pa.ListArray) -> dict:
-    texts, fixed = [], []
-    for nodes, known, means in zip(_read(slab), tokens.to_numpy(False), mean_chars.to_numpy(False)):
-        template = dict(zip(known.tolist(), means.tolist()))
+def _extract(slab: Slab, packed: pa.Array) -> dict:
+    templates, texts, fixed = {text: Template.parse(text) for text in packed.unique().to_pylist()}, [], []
+    for nodes, template in zip(_read(slab), map(templates.get, packed.to_pylist())):
         texts.append("\n\n".join(article_blocks(nodes, template)))
-        fixed.append(sum(node.token in template for node in nodes if node.text))
+        fixed.append(sum(node.token in template.fixed for node in nodes))
     return {"text": pa.array(texts, pa.string()), "n_template_blocks": pa.array(fixed, pa.int64())}

@@ -24,6 +24,19 @@ FURNITURE_WORDS = frozenset(
     comment comments reply replies
     """.split()
 )
+# Words that only say where furniture stands or how it is built, as in "cookie-bar" or "related-posts".
+LAYOUT_WORDS = frozenset(
+    """
+    top bottom left right primary secondary main inner outer inline sticky mobile desktop small large
+    area bar block body box button buttons column container content form group holder icons item items layout link links
+    list message module panel placeholder region row section slot text thread title tools unit wrap wrapper zone
+    articles news posts products stories
+    """.split()
+)
+# A class with one of these before its last word describes a state or a subject, as "has-comments" or "tag-social" do.
+STATE_WORDS = frozenset("has have is no not with without show allow tag category topic".split())
+# How the reason for furniture begins if it is only a word of a class or id.
+NAMED = "named "
 # Elements whose whole content is skipped, and those that have none.
 OPAQUE = "script style title textarea select button noscript template iframe svg object canvas video audio".split()
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -47,13 +60,15 @@ class Node:
     """A block element or, with an empty tag, a block of text.
 
     ``token`` is a hash of the path from the root with the names of classes and ids, and for text of its words
-    too. One word or tag in two roles so gives two tokens.
+    too. One word or tag in two roles so gives two tokens. ``furniture`` is the reason to take an element for
+    such, and it is ``doubtful`` if a word for furniture merely qualifies another in its name, as in "related-work".
     """
 
     token: int
     tag: str
     parent: Node | None
     furniture: str = ""
+    doubtful: bool = False
     text: str = ""
     link_chars: int = 0
 
@@ -108,7 +123,7 @@ class _Page:
         elif tag == "hr":
             self.end_block()
         elif tag not in VOID and tag not in ("", "html", "body"):
-            label, furniture = _describe(tag, attributes)
+            label, furniture, doubtful = _describe(tag, attributes)
             if tag in _BLOCKS:
                 self.end_block()
                 while self._open[-1].tag == "p" or self._open[-1].tag in CLOSES.get(tag, ()):
@@ -116,7 +131,7 @@ class _Page:
             # Other elements matter only as furniture between paragraphs, or inside such furniture.
             if tag in _BLOCKS or self._open_count.get(tag) or furniture and self._open[-1].tag not in PARAGRAPHS:
                 self.end_block()
-                self._open.append(self._add(f"<{tag} {label}>", tag, furniture=furniture))
+                self._open.append(self._add(f"<{tag} {label}>", tag, furniture=furniture, doubtful=doubtful))
                 self._open_count[tag] = self._open_count.get(tag, 0) + 1
 
     def close(self, tag: str) -> None:
@@ -137,15 +152,19 @@ class _Page:
         return self.nodes[-1]
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, str]:
-    """An element's class, id and role without serial numbers, and the reason why it is furniture, if any."""
+def _describe(tag: str, attributes: str) -> tuple[str, str, bool]:
+    """An element's class, id and role without states and serial numbers, and its ``furniture`` and ``doubtful``."""
     if tag in FURNITURE_TAGS or not attributes:
-        return "", tag if tag in FURNITURE_TAGS else ""
+        return "", tag if tag in FURNITURE_TAGS else "", False
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     role = values.get("role", "").lower()
-    words = [word.lower() for word in _NAME_PARTS.findall(f"{values.get('class', '')} {values.get('id', '')}")]
-    reasons = [word for word in words if word in FURNITURE_WORDS] + [role] * (role in FURNITURE_ROLES)
+    reasons, labels, doubtful = [role] * (role in FURNITURE_ROLES), [role], False
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower():
         reasons.append("hidden")
-    names = [_SERIAL_NUMBER.sub("", values.get("class", "")), *_NAME_PARTS.findall(values.get("id", "")), role]
-    return " ".join(names).strip(), reasons[0] if reasons else ""
+    for name in [*values.get("class", "").split(), "-".join(_NAME_PARTS.findall(values.get("id", "")))]:
+        words = [word for word in map(str.lower, _NAME_PARTS.findall(name)) if word not in LAYOUT_WORDS] or [""]
+        if STATE_WORDS.isdisjoint(words[:-1]):
+            labels.append(_SERIAL_NUMBER.sub("", name))
+            reasons += [NAMED + words[-1]] * (words[-1] in FURNITURE_WORDS)
+            doubtful |= not FURNITURE_WORDS.isdisjoint(words[:-1])
+    return " ".join(labels), reasons[0] if reasons else "", doubtful

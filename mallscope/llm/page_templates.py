@@ -3,13 +3,17 @@
 The method is that of Arasu and Garcia-Molina, "Extracting structured data from web pages" (2003). A token's
 occurrence vector says how often it occurs in each page of its host. Tokens with one vector are an equivalence
 class. A large and frequent class hardly arises by chance: its tokens come from one part of the template. It is
-valid if they always come in one order and it nests with the other classes.
+valid if they always come in one order and it nests with the other classes. The elements in which the text
+changes from page to page are the template's slots.
 """
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Set
+from types import MappingProxyType
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,55 +22,112 @@ from pyspark.sql import functions as F
 from mallscope.llm.frames import settle
 from mallscope.operators.joins import Lookup
 
+TEMPLATE_COLUMNS = ["token", "class", "parent_class", "is_text", "repeats", "slot_chars", "named", "rotating"]
+# A slot rotates if each of its texts is on so many pages, on average.
+ROTATION_PAGES = 3
+
+
+class Template(NamedTuple):
+    """One host's template, as sets of tokens.
+
+    ``fixed`` is its text, and ``slots`` has each slot's mean characters of prose. ``records`` are the elements of
+    classes that repeat within a page together with fixed text, like comments that each end in "Reply", and of the
+    classes nested in those. ``main_slot`` is the fullest slot that does not rotate, and if possible is not named as
+    furniture.
+    """
+
+    fixed: Set[int] = frozenset()
+    slots: Mapping[int, float] = MappingProxyType({})
+    rotating: Set[int] = frozenset()
+    records: Set[int] = frozenset()
+    main_slot: int | None = None
+
+    @classmethod
+    def parse(cls, packed: str | None) -> Template:
+        """From a host's rows as JSON, in which nulls are left out."""
+        rows = json.loads(packed or "[]")
+        members, slots = [row for row in rows if "class" in row], [row for row in rows if "slot_chars" in row]
+        records, nested = set(), {row["class"] for row in members if row["is_text"] and row["repeats"]}
+        while not nested <= records:
+            records |= nested
+            nested = {row["class"] for row in members if row.get("parent_class") in nested}
+        own = [row for row in slots if row["slot_chars"] and not row["rotating"]]
+        return cls(
+            {row["token"] for row in members if row["is_text"]},
+            {row["token"]: 0.0 if row["rotating"] else row["slot_chars"] for row in slots},
+            {row["token"] for row in slots if row["rotating"]},
+            {row["token"] for row in members if row["class"] in records},
+            max(((not row["named"], row["slot_chars"], row["token"]) for row in own), default=[None])[-1],
+        )
+
 
 def deduce_templates(pages: DataFrame, min_pages: int, min_share: float, sure_pages: int) -> DataFrame:
-    """One row for each token of a template: ``host, class, parent_class, token, is_text, mean_chars``.
+    """``host`` and the ``TEMPLATE_COLUMNS`` for each token of a valid class, and for each slot.
+
+    A class's token has ``class``, ``parent_class``, ``is_text`` and whether it ``repeats`` within a page. A slot has
+    its mean ``slot_chars``, whether it is ``named`` as furniture and whether its texts are ``rotating``.
 
     ``pages`` has one row per distinct ``host`` and ``page``, with the page's ``tokens`` in order. Each has its
-    ``token``, the ``chars`` of text in and below it and, if it is text, the token of its ``element``. A class
+    ``token`` and, if it is text, the token of its ``element``, its ``chars`` of prose and ``named``. A class or slot
     needs ``min_pages`` pages and ``min_share`` of its host's. A template so has at most 1 / ``min_share`` times
     the tokens of the host's mean page, however many pages there are.
     """
-    members = settle(_class_members(pages, min_pages, min_share, sure_pages))
+    tokens = settle(_token_totals(pages))
+    host_sizes = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
+    frequent = tokens.where(F.col("support") >= min_pages).join(host_sizes, "host")
+    frequent = frequent.where(F.col("support") >= min_share * F.col("host_pages"))
+
+    members = settle(_class_members(tokens, frequent, min_pages, sure_pages))
     by_host = members.groupBy("host").agg(F.collect_list(F.struct("token", "class", "support")).alias("members"))
-    sequences = Lookup(by_host, ["host"]).join(pages.select("host", F.col("tokens.token").alias("sequence")))
+    sequences = Lookup(by_host, ["host"], salted=False).join(pages.selectExpr("host", "tokens.token AS sequence"))
     seen = sequences.select("host", "sequence", "members.token", "members.class", "members.support")
     seen = seen.mapInArrow(_nest_pages, "host string, class long, order long, parent_class long")
     valid = seen.groupBy("host", "class").agg(
         (F.every(F.col("order").isNotNull()) & (F.min("order") == F.max("order"))).alias("valid"),
         F.min("parent_class").alias("parent_class"),
     )
-    tokens = members.join(valid.where("valid"), ["host", "class"])
-    return tokens.select("host", "class", "parent_class", "token", "is_text", "mean_chars")
+    nested = settle(members.join(valid.where("valid"), ["host", "class"]))
+    rows = nested.unionByName(_slots(tokens, frequent, nested), allowMissingColumns=True)
+    return rows.select("host", *TEMPLATE_COLUMNS)
 
 
-def _class_members(pages: DataFrame, min_pages: int, min_share: float, sure_pages: int) -> DataFrame:
-    """The tokens of the large and frequent classes."""
-    per_page = pages.select("host", "page", F.inline("tokens")).groupBy("host", "token", "element", "page")
-    per_page = per_page.agg(F.count("*").alias("times"), F.sum("chars").alias("chars"))
+def _token_totals(pages: DataFrame) -> DataFrame:
+    """Each token of a host with its ``class``, its ``support`` in pages, and its totals."""
+    token = ["host", "token", "element"]
+    totals = [F.sum("chars").alias("chars"), F.min("named").alias("named")]
+    per_page = pages.select("host", "page", F.inline("tokens")).groupBy(*token, "page")
+    per_page = per_page.agg(F.count("*").alias("times"), *totals)
     # The vector is folded into a hash that is independent of page order, so no task needs all pages of a host.
-    tokens = per_page.groupBy("host", "token", "element").agg(
-        F.bit_xor(F.xxhash64("page", "times")).alias("class"),
-        F.count("*").alias("support"),
-        F.avg("chars").alias("mean_chars"),
-    )
-    tokens = settle(tokens)
-    host_sizes = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
-    frequent = tokens.where(F.col("support") >= min_pages).join(host_sizes, "host")
-    frequent = frequent.where(F.col("support") >= min_share * F.col("host_pages"))
-    is_text = F.col("element").isNotNull()
+    vector = F.bit_xor(F.xxhash64("page", "times")).alias("class")
+    repeats = (F.max("times") > 1).alias("repeats")
+    return per_page.groupBy(*token).agg(vector, F.count("*").alias("support"), repeats, *totals)
+
 
+def _class_members(tokens: DataFrame, frequent: DataFrame, min_pages: int, sure_pages: int) -> DataFrame:
+    """The tokens of the large and frequent classes."""
+    is_text = F.col("element").isNotNull()
     # A class of text alone is a passage that several articles quote.
-    classes = frequent.groupBy("host", "class", "support").agg(
-        F.every(is_text).alias("only_text"),
-        F.collect_list(F.struct("token", "element", "mean_chars")).alias("members"),
+    classes = frequent.groupBy("host", "class", "support", "repeats").agg(
+        F.every(is_text).alias("only_text"), F.collect_list(F.struct("token", "element")).alias("members")
     )
     members = classes.where(~F.col("only_text") & (F.size("members") > 1)).select("*", F.inline("members"))
     # Among few pages, text in an element that also holds changing text may well share a vector by chance.
     elements = tokens.groupBy("host", "element").agg((F.min("support") >= min_pages).alias("unchanging"))
     members = members.join(elements, ["host", "element"], "left")
     members = members.where(~is_text | F.col("unchanging") | (F.col("support") >= sure_pages))
-    return members.select("host", "class", "support", "token", is_text.alias("is_text"), "mean_chars")
+    return members.select("host", "class", "support", "repeats", "token", is_text.alias("is_text"))
+
+
+def _slots(tokens: DataFrame, frequent: DataFrame, nested: DataFrame) -> DataFrame:
+    """The frequent elements with text that the valid classes do not account for."""
+    fillings = tokens.where("element IS NOT NULL").join(nested, ["host", "token"], "left_anti")
+    slots = fillings.groupBy("host", F.col("element").alias("token")).agg(
+        F.sum("chars").alias("chars"),
+        F.min("named").alias("named"),
+        (F.avg("support") >= ROTATION_PAGES).alias("rotating"),
+    )
+    slots = slots.join(frequent.select("host", "token", "support"), ["host", "token"])
+    return slots.withColumn("slot_chars", F.col("chars") / F.col("support"))
 
 
 def nest_classes(sequence: list[int], classes: dict[int, int], support: dict[int, int]) -> dict[int, tuple]:

@@ -1,8 +1,12 @@
+"""The extraction of articles. All sites here are made up for the tests."""
+
+from collections import Counter, defaultdict
+
 import pytest
 
 from mallscope.llm.main_text import article_blocks, extract_main_text, host_templates
 from mallscope.llm.markup import read_page
-from mallscope.llm.page_templates import nest_classes
+from mallscope.llm.page_templates import Template, nest_classes
 from mallscope.operators import joins
 from tests.llm.corpus import in_order, prose
 from tests.support import frame, values
@@ -49,7 +53,7 @@ def unmarked_page(number):
     ids=range(9),
 )
 def test_a_page_on_its_own(html, expected):
-    assert article_blocks(read_page(html), {}) == expected
+    assert article_blocks(read_page(html), Template()) == expected
 
 
 def test_classes_nest_and_those_that_cross_or_lose_their_order_are_invalid():
@@ -67,13 +71,14 @@ def test_the_template_exposes_fixed_text_without_any_hint_in_the_markup(spark, m
     rows = in_order(extract_main_text(pages, templates), "page_id")
     assert [row.text for row in rows] == ["\n\n".join(blocks(number)) for number in range(12)]
     assert [row.n_template_blocks for row in rows] == [4, 6] * 6 and all(row.n_chars == len(row.text) for row in rows)
-    (_, outer), (parent, _) = values(templates.select("parent_class", "class").distinct(), "parent_class", "class")
+    classes = templates.where("class IS NOT NULL").select("parent_class", "class")
+    (_, outer), (parent, _) = values(classes.distinct(), "parent_class", "class")
     assert parent == outer
 
 
 def test_a_title_that_all_articles_share_stays():
     nodes = read_page("<h1>Site</h1><article><h1>Daily notes</h1><p>fixed</p></article>")
-    assert article_blocks(nodes, {node.token: 0.0 for node in nodes}) == ["Daily notes"]
+    assert article_blocks(nodes, Template({node.token for node in nodes})) == ["Daily notes"]
 
 
 def test_articles_that_repeat_or_quote_one_another_are_no_template(spark):
@@ -86,3 +91,63 @@ def test_articles_that_repeat_or_quote_one_another_are_no_template(spark):
     pages = frame(spark, PAGES, [*zip(range(99), hosts, html), (99, "//large.example", None)])
     rows = in_order(extract_main_text(pages), "page_id")
     assert [row.text for row in rows] == ["\n\n".join(text) for text in [*texts, []]]
+
+
+def between_fixed_text(layout):
+    return f'<div class="a1">{prose(1, 9)}</div>{layout}<p class="a2">{prose(2, 9)}</p>'
+
+
+# Each site's layout. Its article is the four numbered blocks, or what follows the layout here.
+SITES = {
+    "lead": "<main><div class=lead><h1>{0}</h1><p>{1}</p></div><div class=body><p>{2}</p><p>{3}</p></div></main>",
+    "plain": "<div class=lead><h1>{0}</h1><p>{1}</p></div><div>{2}</div><div>Read on</div><div class=b><p>{3}</div>",
+    "state": "<article><h1>{0}</h1><div class='entry-content has-comments'><p>{1}<p>{2}<p>{3}</div></article>",
+    "subject": "<article class='post tag-social'><h2>{0}</h2><p>{1}<p>{2}<p>{3}</article>",
+    "named": "<h1>{0}</h1><div class=widget><p>{1}<p>{2}<p>{3}</div><div class=ad>{other}</div>",
+    "talk": "<h1>{0}</h1><p>{1}<p>{2}<p>{3}<div class=comments>" + "<p>{other}" * 40 + "</div>",
+    "records": "<div><h1>{0}</h1><p>{1}<p>{2}<p>{3}</div><div class=q1>{replies}</div><p class=q4>{notice}",
+    "paper": (
+        "<article><h1>{0}</h1><p>{1}<section id=related-work><h2>Related work</h2><p>{2}</section>"
+        "<div class=ad-leaderboard>{other}</div><p>{3}</article>",
+        "{0}|{1}|Related work|{2}|{3}",
+    ),
+}
+
+
+def site_pages():
+    """The host, HTML and article of twelve pages for each site."""
+    for host, site in SITES.items():
+        layout, article = (site, "{0}|{1}|{2}|{3}") if isinstance(site, str) else site
+        for number in range(12):
+            own = [prose(1000 + 10 * number + block, words) for block, words in enumerate([5, 90, 8, 12, 14])]
+            replies = (prose(5000 + 10 * number + reply, 70) for reply in range(1 + number % 3))
+            listed = "".join(f"<div class=q2><p>{reply}</p><div class=q3>Answer</div></div>" for reply in replies)
+            html = between_fixed_text(layout.format(*own, other=own[4], replies=listed, notice=prose(number % 3, 20)))
+            yield host, html, article.format(*own).replace("|", "\n\n")
+
+
+def brute_force_classes(pages):
+    """The frequent classes with more than one token and some markup, from the occurrence vectors written out."""
+    nodes = [read_page(html) for html in pages]
+    counts, classes = [Counter(node.token for node in page) for page in nodes], defaultdict(set)
+    for node in sum(nodes, []):
+        classes[tuple(page[node.token] for page in counts)].add((node.token, bool(node.text)))
+    frequent = (members for vector, members in classes.items() if sum(map(bool, vector)) >= 3 and len(members) > 1)
+    return sorted(sorted(members) for members in frequent if not all(is_text for _, is_text in members))
+
+
+def test_ordinary_layouts_come_back_whole_and_unmarked_ones_only_with_their_templates(spark):
+    hosts, html, articles = zip(*site_pages())
+    pages = frame(spark, PAGES, [(number, f"//{host}", page) for number, (host, page) in enumerate(zip(hosts, html))])
+    templates = host_templates(pages)
+    assert tuple(row.text for row in in_order(extract_main_text(pages, templates), "page_id")) == articles
+    without = in_order(extract_main_text(pages, templates.limit(0)), "page_id")
+    wrong = Counter(host for host, row, article in zip(hosts, without, articles) if row.text != article)
+    assert wrong == dict.fromkeys(["plain", "named", "talk", "records"], 12)
+
+    deduced = defaultdict(lambda: defaultdict(list))
+    for host, name, *member in values(templates.where("class IS NOT NULL"), "host", "class", "token", "is_text"):
+        deduced[host][name].append(tuple(member))
+    for site in SITES:
+        own = [page for host, page in zip(hosts, html) if host == site]
+        assert sorted(deduced[site].values()) == brute_force_classes(own)
