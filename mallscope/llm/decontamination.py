@@ -8,6 +8,7 @@ must then ask about Raj.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 from mallscope.llm.arrays import window_hashes
 from mallscope.llm.frames import ROW_KEY, Carried, settle
 from mallscope.llm.slabs import Slab, list_array, map_slabs
-from mallscope.llm.templates import LITERAL, NUMBER, Reading, readings
+from mallscope.llm.templates import LITERAL, NAME, UNIT, Reading, readings
 from mallscope.operators.joins import Lookup
 
+log = logging.getLogger(__name__)
+
 # A window with fewer literal words, such as a row of figures, would match anything of its shape.
 MIN_LITERALS = 3
 # The Bloom filter of the benchmark's windows has at most 2**22 words of 64 bits, which is 32 MB.
@@ -36,7 +39,8 @@ def flag_contamination(
     """Mark the documents in which consistent alignments cover ``min_match`` tokens of an item, or a whole shorter one.
 
     ``benchmark`` has ``item_id`` and ``text``. An item with fewer than ``window`` tokens is one window. One with
-    fewer than ``min_item`` tokens, or a null one, cannot be told from ordinary language and matches nothing.
+    fewer than ``min_item`` tokens, or a null one, cannot be told from ordinary language and matches nothing. Their
+    number is logged as a warning, and ``unmatchable_items`` lists them.
 
     Adds ``contaminated``, ``n_items``, ``item_ids`` (sorted; items without an id are counted but not listed),
     ``matched_tokens`` (the most of any one item) and ``reparameterised`` (some item was found with other slot
@@ -46,6 +50,8 @@ def flag_contamination(
         raise ValueError("min_item must be between 1 and window")
     source = Carried(docs)
     items = settle(_item_windows(benchmark, window, min_item))
+    if skipped := _without_windows(benchmark, items).count():
+        log.warning("%s benchmark items have fewer than %s tokens and are not searched for", skipped, min_item)
     widths = [row[0] for row in items.select(F.size("values")).distinct().collect()]
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items))
 
@@ -65,6 +71,16 @@ def flag_contamination(
     )
 
 
+def unmatchable_items(benchmark: DataFrame, min_item: int = 5) -> DataFrame:
+    """``item_id`` and ``text`` of the items that ``flag_contamination`` leaves out as too short."""
+    return _without_windows(benchmark, _item_windows(benchmark, min_item, min_item))
+
+
+def _without_windows(benchmark: DataFrame, windows: DataFrame) -> DataFrame:
+    items = benchmark.select("item_id", "text", F.xxhash64("text").alias("wording")).distinct()
+    return items.join(windows.select("item.wording").distinct(), "wording", "left_anti").drop("wording")
+
+
 def _comparable(text: Column) -> Column:
     """Valid UTF-8 in which ß is spelt as it is in capitals."""
     return F.replace(F.make_valid_utf8(text), F.lit("ß"), F.lit("ss")).cast("binary")
@@ -122,8 +138,8 @@ def _windows(slab: Slab, owners: pa.Array, widths: Sequence[int], bloom: Broadca
 def _alignments(hits: DataFrame) -> DataFrame:
     """The alignments whose slots are consistent, with the item's tokens that they cover.
 
-    A value of the item must be replaced by the same value throughout. Different names or units must also stay
-    different, while two numbers may happen to become equal.
+    A name or unit of the item must be replaced by the same one throughout, and different names must stay different.
+    Numbers may be equal by chance, so each varies on its own.
     """
     keys = [*ROW_KEY, "item", "reading", "length"]
     tokens = hits.select(
@@ -136,15 +152,15 @@ def _alignments(hits: DataFrame) -> DataFrame:
     filling = F.struct(asked.alias("asked"), found.alias("found"))
     aligned = tokens.groupBy(*keys, "shift").agg(
         F.collect_set(F.col("position") + F.col("pos")).alias("covered"),
-        F.collect_set(F.when(kind != LITERAL, filling)).alias("slots"),
-        F.collect_set(F.when(~kind.isin(LITERAL, NUMBER), filling)).alias("labels"),
+        F.collect_set(F.when(kind.isin(NAME, UNIT), filling)).alias("slots"),
+        F.collect_set(F.when(kind == NAME, filling)).alias("names"),
         F.bool_or(asked != found).alias("changed"),
     )
 
     def all_different(values: str) -> Column:
         return F.size(F.array_distinct(values)) == F.size(values)
 
-    return aligned.where(all_different("slots.asked") & all_different("labels.found"))
+    return aligned.where(all_different("slots.asked") & all_different("names.found"))
 
 
 def _per_document(alignments: DataFrame, min_match: int) -> DataFrame:

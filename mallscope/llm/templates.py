@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from mallscope.llm.arrays import mix
+from mallscope.llm.arrays import mix, ranges
 from mallscope.llm.slabs import Slab, character_table
 from mallscope.llm.words import Words, plain_words
 
@@ -21,21 +22,24 @@ NUMBER_WORDS = """
 # Units of length, mass, volume, time, money and other measures. They count only after a number, also with an s.
 UNIT_WORDS = """
     mm cm m km millimeter millimetre centimeter centimetre meter metre kilometer kilometre
-    inch inches ft foot feet yd yard mi mile acre hectare
+    inch ft foot yd yard mi mile acre hectare
     mg g kg milligram gram kilogram ton tonne oz ounce lb pound
     ml l milliliter millilitre liter litre cup pint quart gal gallon
     ms sec second min minute h hr hour day week month year
     cent dollar euro yen yuan rupee usd eur gbp
     percent degree celsius fahrenheit kelvin mph kph calorie joule watt kw kwh volt newton hz byte kb mb gb tb
 """
+IRREGULAR_PLURALS = {"inch": "inches", "foot": "feet"}
 
 
-def _hashes_of(words: str) -> np.ndarray:
-    return np.sort(plain_words(Slab.of(pa.array([words])))[0].hashes)
+def _hashes_of(words: Iterable[str]) -> np.ndarray:
+    return plain_words(Slab.of(pa.array([" ".join(words)])))[0].hashes
 
 
-_NUMBERS = _hashes_of(NUMBER_WORDS)
-_UNITS = _hashes_of(" ".join(f"{unit} {unit}s" for unit in UNIT_WORDS.split()))
+_NUMBERS = np.sort(_hashes_of(NUMBER_WORDS.split()))
+_SINGULARS = {form: unit for unit in UNIT_WORDS.split() for form in (unit, IRREGULAR_PLURALS.get(unit, f"{unit}s"))}
+_UNITS, _UNIT_ORDER = np.unique(_hashes_of(_SINGULARS), return_index=True)
+_UNIT_VALUES = _hashes_of(_SINGULARS.values())[_UNIT_ORDER]
 _PLACEHOLDERS = mix(np.arange(4))
 
 
@@ -59,12 +63,20 @@ def readings(slab: Slab) -> tuple[Reading, Reading]:
     continues = np.ones(len(words.hashes) + 1, bool)
     continues[words.offsets] = False
     kinds = _kinds(words, points, continues[:-1])
-    # "Mary Ann" and "twenty-five" fill one slot, which takes the value of their last word.
+    # "Mary Ann" and "twenty-five" fill one slot, whose value covers all its words in their order.
     slots = np.flatnonzero(((kinds == NAME) | (kinds == NUMBER)) & continues[1:])
     gap = points[words.ends[slots]]
     adjacent = (words.starts[slots + 1] == words.ends[slots] + 1) & ((gap == ord(" ")) | (gap == ord("-")))
     leading = slots[adjacent & (kinds[slots] == kinds[slots + 1])]
-    kinds, values = np.delete(kinds, leading), np.delete(words.hashes, leading)
+    firsts = np.delete(np.arange(len(kinds)), leading + 1)
+    sizes = np.diff(firsts, append=len(kinds))
+    kinds, values = kinds[firsts], words.hashes[firsts]
+    longer = np.flatnonzero(sizes > 1)
+    steps = ranges(np.ones_like(longer), sizes[longer] - 1)
+    owners = np.repeat(longer, sizes[longer] - 1)
+    np.add.at(values, owners, mix(words.hashes[firsts[owners] + steps] + steps.astype(np.uint64)))
+    units = np.flatnonzero(kinds == UNIT)
+    values[units] = _UNIT_VALUES[_UNITS.searchsorted(values[units])]
     canonical = np.where(kinds == LITERAL, values, _PLACEHOLDERS[kinds])
     return literal, Reading(kinds, canonical, values, words.offsets - leading.searchsorted(words.offsets))
 

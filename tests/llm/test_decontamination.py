@@ -1,6 +1,11 @@
+import random
+import re
+from collections import defaultdict
+
 import pytest
 
-from mallscope.llm.decontamination import flag_contamination
+from mallscope.llm.decontamination import flag_contamination, unmatchable_items
+from mallscope.llm.templates import NUMBER_WORDS, UNIT_WORDS
 from mallscope.operators import joins
 from tests.llm.corpus import documents, in_order, prose
 from tests.support import frame, values
@@ -52,3 +57,85 @@ def test_whole_texts_are_searched_and_no_match_crosses_documents(spark):
 
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert values(flag_contamination(documents(spark, [ITEM]), frame(spark, BENCHMARK, [])), "contaminated") == [False]
+
+
+def test_items_too_short_to_search_for_are_reported(spark, caplog):
+    benchmark = frame(spark, BENCHMARK, ITEMS)
+    flag_contamination(documents(spark, [ITEM]), benchmark)
+    assert "2 benchmark items" in caplog.text and values(unmatchable_items(benchmark), "item_id") == [4, 5]
+
+
+FORMS = [
+    "{a} has {x} apples and {y} pears in a basket and gives half of them to {b}. How many does {a} keep in the end?",
+    "A train waits {x} {u} at the first station and {y} {v} at the second. How long does it wait in all on that day?",
+    "When {a} and {b} share a rope of {x} {u}, {a} takes {y} {v} of it. What part of the rope is left for {b} to use?",
+    "If {a} saves {x} {u} each time and {b} saves {y} {v}, how much have both of them saved after {z} such times?",
+]
+NAMES = ["Ann", "Bob", "Mary Lee", "John Lee", "Lee John", "Jean-Luc", "Zoë", "Mary Ann Smith"]
+NUMBERS = ["1", "3", "3", "12", "2.5", "1,200", "seven", "twenty-five", "one hundred"]
+UNITS = [("hour", "hours"), ("foot", "feet"), ("inch", "inches"), ("kg", "kg"), ("dollar", "dollars")]
+
+
+def filled(form, draw):
+    (a, b), (x, y, z), unit = draw.sample(NAMES, 2), draw.choices(NUMBERS, k=3), draw.choice(UNITS)
+    return form.format(a=a, b=b, x=x, y=y, z=z, u=unit[x != "1"], v=unit[y != "1"])
+
+
+def plain_readings(text):
+    """A text's words, and its template, both as pairs of what is matched and what it says."""
+    words, template, end = [], [], -2
+    for found in re.finditer(r"\d+(?:[.,]\d+)*|[^\W\d_]+", text):
+        word, before = found[0].lower(), template[-1][0] if template else None
+        singular = {"feet": "foot", "inches": "inch"}.get(word, word.removesuffix("s"))
+        if word[0].isdigit() or word in NUMBER_WORDS.split():
+            kind = "<number>"
+        elif before == "<number>" and singular in UNIT_WORDS.split():
+            kind = "<unit>"
+        else:
+            kind = "<name>" if found[0][0].isupper() and not found[0][-1].isupper() else word
+        if kind == before and kind in ("<number>", "<name>") and text[end : found.start()] in (" ", "-"):
+            template.append((kind, f"{template.pop()[1]} {word}"))
+        else:
+            template.append((kind, singular if kind == "<unit>" else word))
+        words, end = [*words, (word, word)], found.end()
+    return words, template
+
+
+def quotes(text, item):
+    for asked, found in zip(plain_readings(item), plain_readings(text)):
+        covered = set()
+        for shift in range(-len(asked), len(found)):
+            aligned = set()
+            for start in range(max(-shift, 0), min(len(asked), len(found) - shift) - 7):
+                window = range(start, start + 8)
+                if all(asked[place][0] == found[place + shift][0] for place in window):
+                    aligned.update(window if sum("<" not in asked[place][0] for place in window) >= 3 else ())
+            became = defaultdict(set)
+            for place in aligned:
+                if asked[place][0] in ("<name>", "<unit>"):
+                    became[asked[place]].add(found[place + shift])
+            names = [min(now) for (kind, _), now in became.items() if kind == "<name>"]
+            if all(len(now) == 1 for now in became.values()) and len(set(names)) == len(names):
+                covered |= aligned
+        if len(covered) >= min(len(asked), 13):
+            return True
+    return False
+
+
+def test_generated_copies_are_all_found_and_damaged_ones_as_by_a_plain_matcher(spark):
+    draw = random.Random(7)
+    items = [filled(form, draw) for form in FORMS]
+    items[:2] = (FORMS[0].format(a="Ann", b="Bob", x=3, y=3), FORMS[1].format(x=1, u="hour", y=2, v="hours"))
+    copies = [filled(FORMS[number % 4], draw) for number in range(400)]
+    shuffled = [" ".join(draw.sample(copy.split(), len(copy.split()))) for copy in copies]
+    damaged = []
+    for words in map(str.split, copies[:200]):
+        words[draw.randrange(len(words))] = draw.choice(["", "other", "Ann", "Bob", "3 cups"])
+        damaged.append(" ".join(words))
+
+    texts = [f"{prose(1, 10)}. {text} {prose(2, 10)}" for text in copies + shuffled + damaged]
+    rows = in_order(flag_contamination(documents(spark, texts), frame(spark, BENCHMARK, list(enumerate(items)))))
+    found = [row.item_ids for row in rows]
+    assert found[:800] == [[number % 4] for number in range(400)] + [[]] * 400
+    expected = [[number for number, item in enumerate(items) if quotes(text, item)] for text in texts[800:]]
+    assert found[800:] == expected and [] in expected
