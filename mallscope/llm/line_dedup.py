@@ -4,8 +4,9 @@ Each line is hashed, a rolling hash runs over the line hashes, and a chunk start
 hash is lower than at both neighbours. Chunks so have three lines on average and, but for the last of a text, at
 least two. A line added to a text moves only the boundaries next to it.
 
-A short repeat, or the end of a long one, is cut by the lines around it and seldom gives the same chunk twice. So
-the shortest removable blocks that start and that end at each line are compared too. They cover any repeat in full:
+Chunks that repeat an earlier one are removed first. That leaves *remnants*: a short repeat, or the end of a long one,
+is cut by the lines around it and seldom gives the same chunk twice. So a second pass compares the shortest removable
+blocks that start and that end at each line, except those within a removed chunk. They cover any repeat in full:
 where the block that starts at a line reaches past the repeat, the one that ends with the repeat holds that line.
 """
 
@@ -14,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mallscope.llm.frames import ROW_KEY, Carried, checkpoint, computed_once, join_summary, settle
+from mallscope.llm.frames import ROW_KEY, Carried, checkpoint, computed_once, settle
+from mallscope.operators.joins import join_summary
 
 # The base and the prime modulus of the polynomial rolling hash.
 BASE, MODULUS = 1_000_003, 2**31 - 1
@@ -29,27 +31,27 @@ def remove_repeated_lines(docs: DataFrame, window: int = 2, min_lines: int = 2,
     bytes are. The first occurrence of every line stays.
 
     Returns ``text`` without the repeats, ``n_lines``, ``n_chunks``, ``n_removed_chunks`` (those with no line left)
-    and ``n_removed_lines``.
+    and ``n_removed_lines``, which is the first pass's ``n_lines_in_chunks`` plus the second's ``n_lines_in_remnants``.
     A null text stays null and, like an empty one, has no lines. A row without an id comes after all others.
     Repeated rows are one document and get the same result; different texts under one id are ordered by their hash.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
     source = Carried(docs)
-    chunks = with_line_chunks(source.keyed(), source.text, window)
-    blocks = _with_blocks(chunks, max(min_lines, 1), min_bytes)
-    digested = F.transform("blocks", lambda block: F.struct(block.alias("block"), _digest(block).alias("digest")))
-    digests = checkpoint(blocks.select(*ROW_KEY, F.inline(digested)))
-    repeats = _repeats(source, digests.rows)
+    blocks = _with_blocks(with_line_chunks(source.keyed(), source.text, window), max(min_lines, 1), min_bytes)
+    digests = checkpoint(_digests(blocks))
+    chunks = _repeats(source, digests.rows.where("is_chunk"))
+    gone = chunks.select(*ROW_KEY, F.explode("repeats").alias("chunk")).hint("merge")
+    remnants = _repeats(source, digests.rows.where("NOT is_chunk").join(gone, [*ROW_KEY, "chunk"], "left_anti"))
     digests.folder.discard()
 
-    rows = with_line_chunks(_with_lists(source, repeats, "left"), source.text, window)
-    removed = F.flatten(F.transform(F.coalesce("repeats", F.array()), _line_numbers))
-    rows = computed_once(
-        rows,
-        kept=F.array_except(F.transform("lines", lambda _, line: line), removed),
-        chunk_of=F.flatten(F.transform("chunks", lambda chunk, place: F.array_repeat(place, chunk["size"]))),
-    )
+    def lines_in(repeats: str) -> Column:
+        return F.flatten(F.transform(F.coalesce(repeats, F.array()), _line_numbers))
+
+    both = chunks.join(remnants.withColumnRenamed("repeats", "remnants"), ROW_KEY, "full")
+    rows = with_line_chunks(_with_lists(source, both, "left"), source.text, window)
+    rows = computed_once(rows, left=F.array_except(F.transform("lines", lambda _, line: line), lines_in("repeats")))
+    rows = computed_once(rows, kept=F.array_except("left", lines_in("remnants")))
     chunks_left = F.array_distinct(F.transform("kept", lambda line: F.get("chunk_of", line)))
     return source.finish(
         rows,
@@ -58,11 +60,13 @@ def remove_repeated_lines(docs: DataFrame, window: int = 2, min_lines: int = 2,
         n_chunks=F.size("chunks").cast("long"),
         n_removed_chunks=(F.size("chunks") - F.size(chunks_left)).cast("long"),
         n_removed_lines=(F.size("lines") - F.size("kept")).cast("long"),
+        n_lines_in_chunks=(F.size("lines") - F.size("left")).cast("long"),
+        n_lines_in_remnants=(F.size("left") - F.size("kept")).cast("long"),
     )
 
 
 def with_line_chunks(rows: DataFrame, text: Column, window: int) -> DataFrame:
-    """Add a text's ``lines`` and its ``chunks``, each with its first ``line`` from 0, ``size`` and ``content``."""
+    """Add a text's ``lines``, its ``chunks`` (first ``line`` from 0, ``size``, ``content``) and ``chunk_of`` each line."""
     rows = computed_once(rows, lines=F.when(text != "", F.split(text, "\n")).otherwise(F.array()))
     rows = computed_once(rows, line_hashes=F.transform("lines", lambda line: F.pmod(F.xxhash64(line), MODULUS)))
 
@@ -81,11 +85,13 @@ def with_line_chunks(rows: DataFrame, text: Column, window: int) -> DataFrame:
 
     rows = computed_once(rows, rolling=F.transform("line_hashes", rolling_hash))
     rows = computed_once(rows, boundaries=F.array_compact(F.transform("rolling", boundary)))
-    return computed_once(rows, chunks=F.transform("boundaries", chunk))
+    rows = computed_once(rows, chunks=F.transform("boundaries", chunk))
+    places = F.transform("chunks", lambda own, place: F.array_repeat(place, own["size"]))
+    return computed_once(rows, chunk_of=F.flatten(places))
 
 
 def _with_blocks(rows: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
-    """Add the ``blocks`` to compare: the removable chunks, and the shortest removable block from and to each line."""
+    """Add the removable chunks as ``chunk_blocks``, and the shortest removable ``blocks`` from and to each line."""
     n_lines = F.size("lines")
 
     def removable(chunk: Column) -> Column:
@@ -117,12 +123,25 @@ def _with_blocks(rows: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
     back_sizes = F.transform("backwards", lambda _, after: shortest("backwards", after))
     whole = (n_lines > 0) & (n_lines < min_lines) & (F.octet_length(F.array_join("lines", "\n")) >= min_bytes)
     blocks = F.concat(
-        F.transform(F.filter("chunks", removable), lambda chunk: _block(chunk["line"], chunk["size"])),
         F.transform("lengths", starting),
         F.transform(back_sizes, lambda size, after: _block(n_lines - after - size, size)),
         F.array(F.when(whole, _block(F.lit(0), n_lines))),
     )
-    return computed_once(rows, blocks=F.array_distinct(F.array_compact(blocks)))
+    chunks = F.transform(F.filter("chunks", removable), lambda chunk: _block(chunk["line"], chunk["size"]))
+    return computed_once(rows, chunk_blocks=chunks, blocks=F.array_distinct(F.array_compact(blocks)))
+
+
+def _digests(rows: DataFrame) -> DataFrame:
+    """Each ``block`` of both passes with its ``digest``, and with the ``chunk`` that it lies in wholly, if any."""
+
+    def described(block: Column, place: Column) -> Column:
+        lines = _line_numbers(block)
+        chunk = F.get("chunks", F.get("chunk_of", lines[0]))
+        around = F.when(F.array_max(lines) < chunk["line"] + chunk["size"], _block(chunk["line"], chunk["size"]))
+        fields = {"block": block, "digest": _digest(block), "chunk": around, "is_chunk": place < F.size("chunk_blocks")}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    return rows.select(*ROW_KEY, F.inline(F.transform(F.concat("chunk_blocks", "blocks"), described)))
 
 
 def _repeats(source: Carried, digests: DataFrame) -> DataFrame:

@@ -85,3 +85,22 @@ def test_repeated_rows_are_one_document_and_rows_without_id_come_last(spark):
     result = remove_repeated_lines(frame(spark, DOCUMENTS, [(None, text), (7, text), (7, text)]))
     assert values(result, "doc_id", "text") == [(None, ""), (7, text), (7, text)]
     assert "Python" not in final_plan(result)
+
+
+def test_the_chunks_remove_the_interior_of_a_shifted_repeat_and_the_second_pass_only_sees_the_rest(spark, monkeypatch):
+    compared, repeats = [], line_dedup._repeats
+
+    def counting(source, digests):
+        compared.append(digests.where("seniority > 0").count())
+        return repeats(source, digests)
+
+    monkeypatch.setattr(line_dedup, "_repeats", counting)
+    texts = [f"{lines(10 + shift, 1 + shift)}\n{lines(8, 200)}\n{lines(20 + shift, 2)}" for shift in range(4)]
+    seen, expected = set(), []
+    for chunks in chunks_of(spark, texts):
+        expected.append(sum(chunk.count("\n") + 1 for chunk in chunks if chunk in seen))
+        seen.update(chunks)
+    rows = in_order(remove_repeated_lines(documents(spark, texts)))
+    assert [row.n_lines_in_chunks for row in rows] == expected and min(expected[1:]) > 185
+    assert [row.n_lines_in_chunks + row.n_lines_in_remnants for row in rows] == [0, 200, 200, 200]
+    assert compared[1] < 3 * 200 / 2
