@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from mallscope.llm.arrays import changes, group_minimum, mix, sliding_minimum, sort_order
 from mallscope.llm.frames import shuffle_partitions
+from mallscope.llm.periodic import in_a_middle
 from mallscope.llm.slabs import Slab, map_slabs, slabs
 
 # There is a stretch for every dozen bytes, so they cross the shuffle packed, one row for a slab and bucket.
@@ -29,7 +30,8 @@ def shared_stretches(texts: DataFrame, length: int, total_bytes: int) -> DataFra
     """``text_key, start, size, anchor`` of every stretch whose anchor another stretch has too.
 
     ``texts`` has the bytes and their ``text_key``; equal texts count as one. Anchors are compared by hash, so
-    a few stretches are listed needlessly, and some twice, but none is missed.
+    a few stretches are listed needlessly, and some twice. None is missed but those in the middle of a long periodic
+    run (see ``periodic``).
     """
     buckets = max(shuffle_partitions(texts), total_bytes // (_choices(length) * STRETCHES_PER_BUCKET))
     dealt = map_slabs(texts, partial(_deal, length=length, buckets=buckets), "bucket long, packed binary", SLAB_BYTES)
@@ -88,6 +90,8 @@ def _deal(large: Slab, text_keys: pa.Array, length: int, buckets: int) -> dict:
 
 def _records(slab: Slab, text_keys: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     starts, sizes, hashes = stretches(slab, length)
+    needed = ~in_a_middle(slab, length, starts, starts + sizes)
+    starts, sizes, hashes = starts[needed], sizes[needed], hashes[needed]
     rows = slab.rows_at(starts)
     records = np.empty(len(starts), STRETCH)
     records["anchor"], records["size"] = hashes.astype(np.uint32), sizes

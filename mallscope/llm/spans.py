@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,12 +13,18 @@ from mallscope.llm.slabs import Slab, list_array, with_slab_columns
 SPANS = "array<struct<start: long, end: long>>"
 
 
-def cut_spans(rows: DataFrame, content: Column, cuts: Column) -> DataFrame:
+def cut_spans(
+    rows: DataFrame, content: Column, cuts: Column, complete: Callable[[Slab, pa.Array], pa.Array] | None = None
+) -> DataFrame:
     """Add ``kept``, the bytes outside the half-open ranges ``cuts``, and ``spans``, the maximal removed runs.
 
-    The cuts may overlap, touch and come in any order; null stands for none.
+    The cuts may overlap, touch and come in any order; null stands for none. ``complete`` may add to a slab's cuts.
     """
-    return with_slab_columns(rows, _cut, f"kept binary, spans {SPANS}", content, cuts, size=2**20)
+
+    def cut(slab: Slab, given: pa.Array) -> dict[str, pa.Array]:
+        return _cut(slab, complete(slab, given) if complete else given)
+
+    return with_slab_columns(rows, cut, f"kept binary, spans {SPANS}", content, cuts, size=2**20)
 
 
 def _cut(slab: Slab, cuts: pa.ListArray) -> dict[str, pa.Array]:

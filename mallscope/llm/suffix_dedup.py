@@ -19,14 +19,17 @@ from pyspark.sql import functions as F
 from mallscope.llm.anchors import shared_stretches
 from mallscope.llm.arrays import changes, group_minimum, ranges
 from mallscope.llm.bwt import bounded_common_prefixes, suffix_array, terminated
-from mallscope.llm.frames import LAST, ROW_KEY, Carried, checkpoint, join_summary, settle
+from mallscope.llm.frames import LAST, ROW_KEY, Carried, checkpoint, settle
+from mallscope.llm.periodic import with_middles
 from mallscope.llm.slabs import Slab, map_slabs
 from mallscope.llm.spans import cut_spans
-from mallscope.operators.joins import Lookup
+from mallscope.operators.joins import Lookup, join_summary
 
 BLOCK_BYTES = 2**18
 # An anchor with more bytes of stretches than this is dealt out over several groups.
 GROUP_BYTES = 2**17
+# Gathering bytes takes an index many times their size, so only so many substrings are gathered at once.
+SUBSTRINGS_AT_ONCE = 2**14
 
 
 def remove_repeated_substrings(docs: DataFrame, min_length: int = 50) -> DataFrame:
@@ -65,7 +68,8 @@ def remove_repeated_substrings(docs: DataFrame, min_length: int = 50) -> DataFra
 
     spans = findings.unionByName(copies.select(*ROW_KEY, F.lit(0).cast("long").alias("start"), "end"))
     cuts = spans.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
-    result = cut_spans(rows.join(cuts, ROW_KEY, "left"), content, F.col("cuts"))
+    complete = partial(with_middles, length=min_length)
+    result = cut_spans(rows.join(cuts, ROW_KEY, "left"), content, F.col("cuts"), complete)
     return source.finish(result, "kept", "spans", n_bytes=size, n_removed=size - F.length("kept"))
 
 
@@ -109,7 +113,9 @@ def _extract(slab: Slab, seniority: pa.Array, text_key: pa.Array, stretches: pa.
 
 
 def _substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return Slab(data.take(ranges(starts, sizes)), np.append(0, np.cumsum(sizes))).to_arrow()
+    pieces = (slice(first, first + SUBSTRINGS_AT_ONCE) for first in range(0, len(starts) + 1, SUBSTRINGS_AT_ONCE))
+    gathered = np.concatenate([data.take(ranges(starts[piece], sizes[piece])) for piece in pieces])
+    return Slab(gathered, np.append(0, np.cumsum(sizes))).to_arrow()
 
 
 def _search_blocks(batches: Iterator[pa.RecordBatch], length: int, block_bytes: int) -> Iterator[pa.RecordBatch]:

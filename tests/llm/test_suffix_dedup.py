@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mallscope.llm import suffix_dedup
-from mallscope.llm.anchors import stretches
+from mallscope.llm.anchors import shared_stretches, stretches
 from mallscope.llm.bwt import bounded_common_prefixes, suffix_array, terminated
 from mallscope.llm.slabs import Slab
 from mallscope.llm.suffix_dedup import remove_repeated_substrings
@@ -84,3 +84,25 @@ def test_rows_of_one_id_take_nothing_from_each_other_and_rows_without_id_come_la
     text = "x" * 60
     result = remove_repeated_substrings(frame(spark, DOCUMENTS, [(None, text), (7, text), (7, text), (7, text + "y")]))
     assert values(result, "doc_id", "n_removed") == [(None, 60), (7, 0), (7, 0), (7, 0)]
+
+
+@pytest.mark.parametrize("length", [16, 50])
+def test_long_periodic_runs_equal_brute_force(spark, length):
+    draw, patterns = random.Random(3), ["-", "ab", "aab", "é好", prose(1, 2), "x" * 15 + "y", prose(2, 20)[:45]]
+
+    def run(longest):
+        pattern = draw.choice(patterns) * 900
+        return pattern[draw.randrange(50) :][: draw.choice([length - 1, length, length + 2, longest])]
+
+    texts = [run(length) for _ in range(8)]
+    texts += [draw.choice(["", "z"]).join(run(draw.randint(400, 700)) for _ in range(3)) for _ in range(40)]
+    rows = in_order(remove_repeated_substrings(documents(spark, texts), length))
+    assert [(row.kept, len(row.spans)) for row in rows] == brute_force(texts, length)
+
+
+def test_ten_megabytes_of_one_byte_give_few_stretches(spark):
+    texts = [f"first{'-' * 10**7}", f"second{'-' * 10**7}end"]
+    stored = documents(spark, texts).selectExpr("binary(text)", "doc_id AS text_key")
+    assert shared_stretches(stored, 50, 2 * 10**7).count() < 500
+    result = remove_repeated_substrings(documents(spark, texts))
+    assert values(result.where("n_removed > 0"), "doc_id", "n_removed", "kept") == [(1, 10**7, b"secondend")]
