@@ -27,10 +27,11 @@ def assign_shards(
     """Add ``size``, ``byte_offset`` (the sizes of all earlier rows), ``shard`` and ``slot``, gapless from 0 per shard.
 
     Read shard after shard and slot after slot, the rows are sorted by the first ``order`` column, nulls last; a
-    hash of the others breaks ties. A row belongs to the shard that holds its middle byte, so a shard misses its
-    target by less than the largest row, and may be empty if a row is larger than that target. Repeated rows
-    and equal texts are placed like any others. Sizes are those of the stored texts, or come from
-    ``size_column``, where anything below 1 and null count as 1.
+    hash of the others breaks ties, and rows that tie in all of them come in the order of their input partitions.
+    A row belongs to the shard that holds its middle byte, so a shard misses its target by less than the largest
+    row, and may be empty if a row is larger than that target. Repeated rows and equal texts are placed like any
+    others. Sizes are those of the stored texts, or come from ``size_column``, where anything below 1 and null count
+    as 1.
     """
     if shards < 1 or not order:
         raise ValueError("at least one shard and one order column are needed")

@@ -1,3 +1,5 @@
+from itertools import accumulate, pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -12,11 +14,25 @@ def chunks_of(*texts):
     return Slab(slab.data, chunk_edges(slab, 40)).to_arrow().to_pylist()
 
 
+def plain_chunks(content, radius=20, longest=320):
+    """The chunks of one text, from a hash that is rolled byte by byte."""
+    hashes = list(accumulate(content, lambda state, byte: (2 * state + int(GEAR[byte])) % 2**16, initial=0))[1:]
+    places = range(radius + 16, len(content) - radius)
+    minima = [place for place in places if hashes[place] == min(hashes[place - radius : place + radius + 1])]
+    edges, tied = [0], 0
+    for place, before in zip(minima, [-radius - 1, *minima]):
+        tied = tied + 1 if place - before <= radius else 0
+        edges += [place] * (tied % (radius // (place - before) + 1) == 0)
+    starts = {start for edge, end in pairwise([*edges, len(content)]) for start in range(edge, end, longest)}
+    whole = {next(own for own in range(start, -1, -1) if content[own] & 0xC0 != 0x80) for start in starts}
+    return [content[start:end] for start, end in pairwise([*sorted(whole), len(content)])]
+
+
 def brute_force(texts, min_span=64):
     seen, result = set(), []
     for text in texts:
         spans, position = [], 0
-        for chunk in chunks_of(text or ""):
+        for chunk in plain_chunks((text or "").encode()):
             if chunk in seen:
                 start = spans.pop()[0] if spans and spans[-1][1] == position else position
                 spans.append((start, position + len(chunk)))

@@ -1,5 +1,8 @@
 import math
+import random
 from collections import Counter
+from itertools import pairwise, product
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,3 +86,26 @@ def test_held_out_documents_are_judged_like_their_labels(spark, scale):
     if scale == "sf0.1":
         toxic = [row.kept for row in rows if row.quality and row.toxic]
         assert sum(toxic) <= 0.35 * len(toxic) and len(toxic) > 100
+
+
+def test_scores_equal_a_plain_count_of_both_multinomials(spark):
+    draw, vocabulary = random.Random(1), [*prose(1, 40).split(), ",", "?!"]
+    good = [draw.choices(vocabulary, k=60) for _ in range(40)]
+    # The insult is made up for the test.
+    corpus = good + [draw.choices([*vocabulary[:9], "grobnik"], k=60) for _ in range(20)]
+    pairs = frame(spark, "one string, two string", list(product([*vocabulary, "grobnik"], repeat=2)))
+    hashed = pairs.select("one", "two", F.hash("one"), F.hash("one", "two")).collect()
+    bucket = {gram: value % 2**16 for one, two, *both in hashed for gram, value in zip([one, (one, two)], both)}
+
+    def grams(terms):
+        return [bucket[gram] for gram in [*terms, *pairwise(terms)]]
+
+    trusted, raw = (Counter(gram for terms in texts for gram in grams(terms)) for texts in (good, corpus))
+    scale = trusted.total() / raw.total()
+    expected = [fmean(math.log((trusted[g] + 20) / (raw[g] * scale + 20)) for g in grams(terms)) for terms in corpus]
+    insult = -math.log(sum(terms.count("grobnik") for terms in corpus) * scale + 1)
+
+    docs = documents(spark, [" ".join(terms) for terms in corpus])
+    rows = in_order(judge_quality(docs, fit_likelihood_ratio(docs.where("doc_id < 40"), docs)))
+    assert [row.score for row in rows] == pytest.approx(expected, abs=1e-8)
+    assert [row.shunned_score for row in rows] == pytest.approx([insult * own.count("grobnik") / 60 for own in corpus])
