@@ -2,7 +2,7 @@
 
 Both tokenizers spell the same bytes. The offsets at which both end a token cut a text into *groups*, and two tokens
 whose bytes overlap are a *link*. How often each pair of ids is linked in the corpus is counted by external merging
-(see ``pair_runs``). Every text is tokenised once, and within a spill every distinct word only once.
+(see ``pair_runs``). Every text is tokenised once, word by word, and a worker remembers the words it has seen lately.
 """
 
 from __future__ import annotations
@@ -20,14 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from mallscope.llm.arrays import ranges
-from mallscope.llm.frames import ROW_KEY, Carried, join_summary, settle
+from mallscope.llm.arrays import changes, ranges
+from mallscope.llm.frames import ROW_KEY, Carried, settle
 from mallscope.llm.pair_runs import link_statistics, pair_codes, spill_runs
-from mallscope.llm.slabs import Slab, slabs
+from mallscope.llm.slabs import Slab, list_array, slabs
 from mallscope.llm.vocabularies import byte_level_vocabulary, joined, sentencepiece_vocabulary
+from mallscope.operators.joins import join_summary
 from mallscope.sources.files import Location
 
 SPILL_BYTES = 2**22
+# The bytes of the words that a worker remembers. Their tokens take about four times as much again.
+REMEMBERED_BYTES = 2**23
 FIGURES = ["n_a", "n_b", "n_groups", "n_links"]
 # A spill gives a row for each of its documents, which has a ``place``, and for each of its runs.
 _SPILLED = pa.schema(
@@ -88,6 +91,7 @@ class Aligner:
         self._both = byte_level_vocabulary(byte_level_file), sentencepiece_vocabulary(sentencepiece_file)
         ids = range(max(len(vocabulary.lengths) for vocabulary in self._both))
         self._written = pa.array([f"{number}{mark}" for number in ids for mark in ",|;"], pa.binary())
+        self._remembered = self._tokenised(pa.array([], pa.binary()))
 
     def align(self, slab: Slab) -> tuple[dict, dict]:
         """The columns of the documents, and those of their runs."""
@@ -96,7 +100,8 @@ class Aligner:
         a, b, word_ends, faithful = self._encode(words.dictionary)
 
         # Between two consecutive token ends of either side lies exactly one link.
-        link_ends, group_ends = np.union1d(a.ends, b.ends), np.intersect1d(a.ends, b.ends, assume_unique=True)
+        ends = np.sort(np.append(a.ends, b.ends), kind="stable")
+        link_ends, group_ends = ends[changes(ends)], ends[~changes(ends)]
         linked = pair_codes(a.ids[a.ends.searchsorted(link_ends)], b.ids[b.ends.searchsorted(link_ends)])
         codes, pair_of_link = np.unique(linked, return_inverse=True)
         n_groups = np.diff(group_ends.searchsorted(word_ends, "right"), prepend=0)
@@ -127,14 +132,26 @@ class Aligner:
 
     def _encode(self, words: pa.Array) -> tuple[Side, Side, np.ndarray, np.ndarray]:
         """Both sides, the words' ends, and which words both spell exactly. The others count as having no bytes."""
-        encoded = [vocabulary.tokens(words) for vocabulary in self._both]
-        faithful = encoded[0].faithful & encoded[1].faithful
+        places = pc.index_in(words, self._remembered["word"]).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._remembered) + np.arange(len(new))
+        known = pa.concat_batches([self._remembered, self._tokenised(words.take(new))])
+        known = known.take(np.append(places, np.delete(np.arange(len(known)), places)))
+        self._remembered = known[: Slab.of(known["word"]).offsets[1:].searchsorted(REMEMBERED_BYTES)]
+
         sides = []
-        for vocabulary, tokens in zip(self._both, encoded):
-            ids = tokens.ids[np.repeat(faithful, tokens.counts)]
-            sides.append(Side(ids, np.cumsum(vocabulary.lengths[ids]), tokens.counts * faithful))
+        for vocabulary, tokens in zip(self._both, known[: len(words)].columns[1:]):
+            ids = tokens.flatten().to_numpy().astype(np.int64)
+            sides.append(Side(ids, np.cumsum(vocabulary.lengths[ids]), tokens.value_lengths().to_numpy()))
+        faithful = sides[0].counts > 0
         return *sides, np.cumsum(np.diff(Slab.of(words).offsets) * faithful), faithful
 
+    def _tokenised(self, words: pa.Array) -> pa.RecordBatch:
+        a, b = (vocabulary.tokens(words) for vocabulary in self._both)
+        both = a.faithful & b.faithful
+        lists = (list_array(own.ids[np.repeat(both, own.counts)].astype(np.int32), own.counts * both) for own in (a, b))
+        return pa.record_batch([words, *lists], ["word", "a", "b"])
+
     def _groups(self, a: Side, b: Side, group_ends: np.ndarray) -> pa.Array:
         """Each word's groups as text, with a semicolon after the last one too."""
         a_groups, b_groups = group_ends.searchsorted(a.ends), group_ends.searchsorted(b.ends)
