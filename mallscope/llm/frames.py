@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from mallscope.sources.scratch import Snapshot
@@ -23,6 +23,15 @@ class Carried:
     def __getitem__(self, name: str) -> Column:
         return F.col(f"_input_{[own.lower() for own in self._names].index(name.lower())}")
 
+    def __contains__(self, name: str) -> bool:
+        return name.lower() in (own.lower() for own in self._names)
+
+    @property
+    def tie_breaker(self) -> Column:
+        """A hash of all columns but the text, to tell apart rows that have one ``ROW_KEY``."""
+        others = (column for column, name in zip(self.rows.columns, self._names) if name.lower() != "text")
+        return F.xxhash64(F.struct(*others).cast("string"))
+
     @property
     def text(self) -> Column:
         return F.coalesce(self["text"], F.lit(""))
@@ -53,13 +62,15 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
-    """Join an aggregate back to rows of which one key may hold most.
+def hash_sample(stored: DataFrame, size: int, seed: int = 0) -> list[Row]:
+    """Up to ``size`` distinct rows, drawn by a hash of their values and in its order. They are read twice.
 
-    Adaptive execution splits a hot key only where both sides come straight from a shuffle, so the aggregate's own
-    partitioning is given up.
+    A plain top-k would have every task send its own best rows, which would grow with the corpus.
     """
-    return rows.join(summary.hint("rebalance"), key, how)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *stored.columns), 1)
+    total = stored.agg(F.approx_count_distinct(draw)).first()[0]
+    likely = stored.where(draw / 2.0**63 * total <= 2 * size + 100)
+    return likely.distinct().orderBy(draw).limit(size).collect()
 
 
 def settle(rows: DataFrame) -> DataFrame:

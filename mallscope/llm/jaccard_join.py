@@ -25,10 +25,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mallscope.llm.components import connected_components
-from mallscope.llm.frames import LAST, ROW_KEY, Carried, computed_once, join_summary, settle
+from mallscope.llm.frames import LAST, ROW_KEY, Carried, computed_once, settle
 from mallscope.llm.shingles import private_counts, shared_by_rarity, with_shingles
-from mallscope.operators.joins import Lookup
+from mallscope.operators.components import connected_components
+from mallscope.operators.joins import Lookup, join_summary
 
 # A set with too many shingles of its own links with no other. The screen for such sets counts the share of all
 # shingles that two linked sets may disagree on, and this much more. It affects only the speed.
@@ -36,6 +36,8 @@ SCREEN_MARGIN = 0.15
 # A family is split so that its parts have about this many members and shingles at most.
 FAMILY_MEMBERS, FAMILY_SHINGLES = 256, 2**17
 BLOCK_ENTRIES = 64
+# A longer index list is dealt into lanes, each of which is sorted and cut into blocks on its own.
+LANE_ENTRIES = 4096
 # The parts of a split family are first connected along a tree in which each has so many children.
 TREE_CHILDREN = 16
 NO_CROWD = 0
@@ -44,30 +46,30 @@ NO_CROWD = 0
 LinkSearch = Callable[[DataFrame, Fraction], DataFrame]
 
 
-def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8, count_links: bool = False) -> DataFrame:
     """Group the documents whose sets of ``width``-word shingles have a Jaccard similarity of at least ``threshold``.
 
-    Adds ``n_shingles``, ``component_id`` (the least ``doc_id`` reachable by links, the own included) and
-    ``n_links`` (the other rows that a row is directly linked with). A text without words links with nothing.
-    Repeated rows link with one another like any copies. A row without an id takes part, and a component that
-    has only such rows has a null id.
+    Adds ``n_shingles`` and ``component_id``, the least ``doc_id`` reachable by links, the own included.
+    ``count_links`` adds ``n_links``, the other rows that a row is directly linked with; that takes time in the square
+    of a group's different near copies. A text without words links with nothing. Repeated rows link with one another
+    like any copies. A row without an id takes part, and a component that has only such rows has a null id.
     """
     source = Carried(docs)
-    rows = source.keyed().join(_answers(source, width, threshold, _all_links), ROW_KEY)
-    return source.finish(
-        rows, n_shingles=F.col("size"), component_id=F.nullif("head.seniority", F.lit(LAST)), n_links=F.col("n_links")
-    )
+    answers = _answers(source, width, threshold, _all_links if count_links else _connecting_links)
+    results = {"n_shingles": F.col("size"), "component_id": F.nullif("head.seniority", F.lit(LAST))}
+    if count_links:
+        results["n_links"] = F.col("n_links")
+    return source.finish(source.keyed().join(answers, ROW_KEY), **results)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep exactly one row of each component: the one with the least id, and of equal ids the least text hash.
+    """Keep exactly one row of each of the ``jaccard_components``, whatever the order of the rows.
 
-    The components are those of ``jaccard_components``, but links are not counted, which spares most comparisons
-    within large groups.
+    It is the one with the least id. Ties go to the least hash of the text, and then to that of the other columns.
     """
     source = Carried(docs)
     heads = _answers(source, width, threshold, _connecting_links).where(F.col("head") == F.struct(*ROW_KEY))
-    return source.finish(_once_each(source.keyed()).join(heads, ROW_KEY, "left_semi"))
+    return source.finish(_once_each(source.keyed(), source.tie_breaker).join(heads, ROW_KEY, "left_semi"))
 
 
 def _answers(source: Carried, width: int, threshold: float, search: LinkSearch) -> DataFrame:
@@ -99,8 +101,8 @@ def _answers(source: Carried, width: int, threshold: float, search: LinkSearch)
     return rows.select(*ROW_KEY, "size", F.coalesce("n_links", F.lit(0)).alias("n_links"), head.alias("head"))
 
 
-def _once_each(rows: DataFrame) -> DataFrame:
-    turn = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*ROW_KEY))
+def _once_each(rows: DataFrame, *order: Column) -> DataFrame:
+    turn = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*ROW_KEY, *order))
     return rows.withColumn("turn", turn).where("turn = 1").drop("turn")
 
 
@@ -195,8 +197,10 @@ def _families(profiles: DataFrame) -> DataFrame:
     distinct = distinct.agg(F.sum("copies").alias("rows"), F.first("shingles").alias("shingles"))
 
     whole = F.struct("profile", "size", "rows", "prefix", "shingles")
-    grouped = join_summary(distinct, parts, "kin").groupBy("kin", F.pmod("profile", "parts").alias("part"), "parts")
-    grouped = grouped.agg(F.sort_array(F.collect_list(whole)).alias("whole"))
+    dealt = join_summary(distinct, parts, "kin").withColumn("part", F.pmod("profile", "parts"))
+    # Without a shuffle of its own, the aggregation would keep the join's, and all parts of a kin in one task.
+    dealt = dealt.withColumn("family", F.xxhash64("kin", "part")).repartition("family")
+    grouped = dealt.groupBy("family", "kin", "part", "parts").agg(F.sort_array(F.collect_list(whole)).alias("whole"))
     leader = F.col("whole")[0]["shingles"]
 
     def member(own: Column) -> Column:
@@ -207,8 +211,8 @@ def _families(profiles: DataFrame) -> DataFrame:
             F.array_except(leader, own["shingles"]).alias("removed"),
         )
 
-    family, members = F.xxhash64("kin", "part").alias("family"), F.transform("whole", member).alias("members")
-    return grouped.select(family, "kin", "part", "parts", leader.alias("leader"), members)
+    members = F.transform("whole", member).alias("members")
+    return grouped.select("family", "kin", "part", "parts", leader.alias("leader"), members)
 
 
 def _index_entries(families: DataFrame, bar: Fraction) -> DataFrame:
@@ -227,9 +231,11 @@ def _index_entries(families: DataFrame, bar: Fraction) -> DataFrame:
 
 def _candidates(entries: DataFrame, probes: DataFrame) -> DataFrame:
     """The pairs of a probing and an indexed family, which may be one, that pass the prefix and position filters."""
-    by_position = F.row_number().over(Window.partitionBy("shingle", "size").orderBy(F.desc("reach"), "family"))
-    blocks = entries.withColumn("block", F.ceil(by_position / BLOCK_ENTRIES))
-    blocks = blocks.groupBy("shingle", F.col("size").alias("block_size"), "block")
+    lanes = entries.groupBy("shingle").agg(F.ceil(F.count("*") / LANE_ENTRIES).alias("lanes")).where("lanes > 1")
+    dealt = Lookup(lanes, ["shingle"]).join(entries, "left").withColumn("lane", F.pmod("family", "lanes"))
+    by_position = F.row_number().over(Window.partitionBy("shingle", "size", "lane").orderBy(F.desc("reach"), "family"))
+    blocks = dealt.withColumn("block", F.ceil(by_position / BLOCK_ENTRIES))
+    blocks = blocks.groupBy("shingle", F.col("size").alias("block_size"), "lane", "block")
     blocks = blocks.agg(F.max("reach").alias("best"), F.collect_list(F.struct("reach", "family")).alias("entries"))
 
     opened = probes.join(blocks, "shingle").where("block_size <= least(size, reach) AND size <= best")

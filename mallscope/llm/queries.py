@@ -39,7 +39,8 @@ def texts_without_repeated_chunks(spark: SparkSession, folder: str) -> DataFrame
 def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the groups of lines that came before."""
     result = remove_repeated_lines(read_table(spark, folder, "documents"))
-    return result.select("doc_id", "n_lines", "n_chunks", "n_removed_chunks", "n_removed_lines", "text")
+    removed = ["n_removed_chunks", "n_removed_lines", "n_lines_in_chunks", "n_lines_in_remnants"]
+    return result.select("doc_id", "n_lines", "n_chunks", *removed, "text")
 
 
 def repeated_substring_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,9 +56,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group and number of links, at 90% similarity of three-word shingles."""
+    """Each document's group of linked documents, at 90% similarity of three-word shingles."""
     result = jaccard_components(read_table(spark, folder, "documents"), width=3, threshold=0.9)
-    return result.select("doc_id", "n_shingles", "component_id", "n_links")
+    return result.select("doc_id", "n_shingles", "component_id")
 
 
 def document_token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

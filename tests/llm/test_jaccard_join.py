@@ -3,7 +3,6 @@ import random
 import pytest
 
 from mallscope.llm import jaccard_join
-from mallscope.llm.components import connected_components
 from mallscope.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from tests.llm.corpus import DOCUMENTS, documents, in_order, prose, words_of
 from tests.support import frame, values
@@ -49,25 +48,25 @@ def edited_corpus():
 def test_components_and_link_counts_equal_brute_force(spark, monkeypatch, width, percent, family_members):
     monkeypatch.setattr(jaccard_join, "FAMILY_MEMBERS", family_members)
     monkeypatch.setattr(jaccard_join, "BLOCK_ENTRIES", family_members // 4)
+    monkeypatch.setattr(jaccard_join, "LANE_ENTRIES", family_members)
     texts = edited_corpus()
-    rows = in_order(jaccard_components(documents(spark, texts), width, percent / 100))
+    rows = in_order(jaccard_components(documents(spark, texts), width, percent / 100, count_links=True))
     assert [(row.n_shingles, row.component_id, row.n_links) for row in rows] == brute_force(texts, width, percent)
 
 
 def test_the_threshold_itself_links_and_odd_rows_take_part(spark):
     ten, nine, eight = prose(5, 12), prose(5, 11), prose(5, 10)
     docs = frame(spark, DOCUMENTS, [(4, ten), (4, ten), (None, nine), (2, eight), (None, "alone"), (9, None)])
-    found = values(jaccard_components(docs, 3, 0.9), "n_shingles", "doc_id", "component_id", "n_links")
+    found = values(jaccard_components(docs, 3, 0.9, True), "n_shingles", "doc_id", "component_id", "n_links")
     assert found == [(0, 9, 9, 0), (1, None, None, 0), (8, 2, 2, 0), (9, None, 4, 2), (10, 4, 4, 2), (10, 4, 4, 2)]
     kept = values(drop_near_duplicates(docs, 3, 0.9), "doc_id", "text")
     assert kept == [(None, "alone"), (2, eight), (4, ten), (9, None)]
 
 
-def test_a_long_shuffled_chain_is_one_component(spark):
-    nodes = random.Random(3).sample(range(-100, 100), 200)
-    edges = frame(spark, "one long, other long", [*zip(nodes, nodes[1:]), (500, 501), (700, 700)])
-    expected = [*((node, -100) for node in range(-99, 100)), (501, 500)]
-    assert values(connected_components(edges), "node", "root") == expected
+def test_of_rows_that_tie_in_id_and_text_the_same_one_stays_in_any_order(spark):
+    rows = [(1, "one text", "en", source) for source in ("a", "b", "c", None)]
+    one, other = (values(drop_near_duplicates(frame(spark, DOCUMENTS, own)), "source") for own in (rows, rows[::-1]))
+    assert one == other and len(one) == 1
 
 
 def variants(seed, count, changes):
@@ -87,8 +86,9 @@ def test_leaving_out_the_tiles_within_crowds_loses_no_connection(spark, monkeypa
     texts = variants(1, 200, [1, 1, 3, 4, 5, 6]) + variants(2, 120, [2, 3]) + [None, "", prose(3, 50)]
     drifting = f"{prose(1, 120)} {prose(4, 120)}".split()
     texts += [" ".join(drifting[start : start + 120]) for start in range(6, 120, 6)]
-    heads = sorted({component for _, component, _ in brute_force(texts, 3, 80)})
-    assert values(drop_near_duplicates(documents(spark, texts), width=3), "doc_id") == heads and len(heads) > 10
+    expected = [component for _, component, _ in brute_force(texts, 3, 80)]
+    rows = in_order(jaccard_components(documents(spark, texts), width=3))
+    assert [row.component_id for row in rows] == expected and len(set(expected)) > 10
 
 
 def test_a_crowd_takes_tiles_in_proportion_to_its_size(spark, monkeypatch):

@@ -55,7 +55,7 @@ def test_benchmark_contamination(spark, texts):
 
 def test_near_duplicate_components(spark, texts):
     rows = in_order(queries.near_duplicate_components(spark, FOLDER))
-    assert [row[1:] for row in rows] == test_jaccard_join.brute_force(texts, 3, 90)
+    assert [row[1:] for row in rows] == [answers[:2] for answers in test_jaccard_join.brute_force(texts, 3, 90)]
 
 
 def test_document_token_counts(spark, texts):
