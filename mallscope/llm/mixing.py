@@ -7,40 +7,44 @@ dimension at once. Each document is then drawn with its cell's calibrated rate.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mallscope.llm.arrays import changes
 from mallscope.llm.frames import Carried, settle
-from mallscope.llm.slabs import Slab, with_slab_columns
-from mallscope.llm.words import plain_words
 from mallscope.operators.joins import Lookup
 from mallscope.sources.scratch import Snapshot
 
-# Either relative weights by value, or a power of the values' own token counts: 1 keeps them and 0 evens them out.
-Target = Mapping[str | None, float] | float
+log = logging.getLogger(__name__)
 
 # Up to so many cells are raked in memory, and more in Spark, by the same steps.
 CELLS_IN_MEMORY = 200_000
 # The weights of cells that are taken whole and still fall short would grow without end.
 MAX_WEIGHT = 1e12
-MIN_KEYWORD_LETTERS = 5
+# A value that is expected to get less than this share of its target is worth a warning.
+ALMOST_MET = 0.99
 
 
-def profile_documents(docs: DataFrame, topics: int = 8) -> DataFrame:
-    """Add ``n_tokens`` (words and numbers) and ``topic``, for a corpus that comes with neither.
+class Within(NamedTuple):
+    """A power of the token counts that only divides up what each value of another column is to get.
 
-    A text's keyword is its most frequent word of five or more letters, with ties settled by hash. Keywords are
-    dealt into ``topics`` groups, so texts about the same thing share a topic. Without a keyword it is null.
+    It suits a column that is nested in the other, like topics in languages, whose targets could not both be met.
     """
-    source = Carried(docs)
-    content = F.make_valid_utf8(source.text).cast("binary")
-    rows = with_slab_columns(source.rows, _keywords, "n_tokens long, keyword long", content)
-    return source.finish(rows, "n_tokens", topic=F.pmod("keyword", F.lit(topics)).cast("int"))
+
+    column: str
+    power: float
+
+
+# Relative weights by value, or a power of the values' own token counts: 1 keeps them and 0 evens them out.
+Target = Mapping[str | None, float] | float | Within
+# The cells with their ``rate``, and whether the last sweep left all rates within the tolerance.
+Fit = tuple[DataFrame, bool]
 
 
 def mix_to_targets(
@@ -59,22 +63,23 @@ def mix_to_targets(
     targets contradict each other, the last one prevails. Values are compared as text, null is a value like any
     other, and a value that a mapping leaves out is not drawn. Null or negative token counts are 0, and a cell
     without tokens is not drawn. The draw depends only on the seed, id and text, so repeated rows fare alike.
+    A fit that has not settled and a target that is missed are logged as warnings; ``mixture_report`` has the details.
     """
     weights = [weight for target in targets.values() if isinstance(target, Mapping) for weight in target.values()]
     if not targets or min(budget, max_repeats, sweeps) <= 0 or min(weights, default=0) < 0:
         raise ValueError("targets must be given and not negative, and budget, max_repeats and sweeps positive")
     source = Carried(docs)
-    levels = [f"level_{place}" for place in range(len(targets))]
-    rows = source.rows.withColumns({level: _level(source[name]) for level, name in zip(levels, targets)})
-    tokens = F.sum(F.greatest(source["n_tokens"], F.lit(0))).cast("double")
-    cells = settle(rows.groupBy(*levels).agg(tokens.alias("tokens")).where("tokens > 0"))
-    count, total = cells.agg(F.count("*"), F.sum("tokens")).first()
-
-    wanted = cells
-    for level, target in zip(levels, targets.values()):
-        wanted = wanted.join(_wanted_tokens(cells, level, target, budget * (total or 0)), level)
-    rake = _rake_in_memory if count <= CELLS_IN_MEMORY else _rake_in_spark
-    rates = rake(wanted, levels, max_repeats, sweeps, tolerance).select(*levels, F.round("rate", 9).alias("rate"))
+    rows, levels = _with_levels(source, targets)
+    cells = settle(rows.groupBy(*levels).agg(F.sum("own_tokens").alias("tokens")).where("tokens > 0"))
+    rake = _rake_in_memory if cells.count() <= CELLS_IN_MEMORY else _rake_in_spark
+    fitted, settled = rake(_with_wanted_tokens(cells, targets, budget), levels, max_repeats, sweeps, tolerance)
+    if not settled:
+        log.warning("the mixture has not settled after %s sweeps", sweeps)
+    met = _marginals(fitted.withColumn("expected", F.col("tokens") * F.col("rate")), targets, "expected")
+    short = met.where(F.col("expected") < ALMOST_MET * F.col("wanted")).groupBy("column")
+    for name, count, least in short.agg(F.count("*"), F.min(F.try_divide("expected", "wanted"))).collect():
+        log.warning("%s values of %s fall short of their targets; one gets %.1f%%", count, name, 100 * least)
+    rates = fitted.select(*levels, F.round("rate", 9).alias("rate"))
 
     rate = F.coalesce("rate", F.lit(0.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), source["doc_id"], source.text), 11) / 2.0**53
@@ -88,6 +93,50 @@ def drawn_copies(mixed: DataFrame) -> DataFrame:
     return source.finish(source.rows.withColumn("copy", F.explode(F.array_repeat(F.lit(0), source["n_copies"]))))
 
 
+def mixture_report(mixed: DataFrame, targets: Mapping[str, Target], budget: float) -> DataFrame:
+    """Per ``column`` and ``value`` of a mixture: its ``tokens``, and those ``wanted``, ``expected`` and ``drawn``."""
+    source = Carried(mixed)
+    rows, levels = _with_levels(source, targets)
+    times = {"tokens": F.lit(1), "expected": source["rate"], "drawn": source["n_copies"]}
+    cells = rows.groupBy(*levels).agg(*(F.sum(F.col("own_tokens") * by).alias(name) for name, by in times.items()))
+    return _marginals(_with_wanted_tokens(settle(cells.where("tokens > 0")), targets, budget), targets, *times)
+
+
+def _with_levels(source: Carried, targets: Mapping[str, Target]) -> tuple[DataFrame, list[str]]:
+    levels = {level: _level(source[name]) for name, level in _level_names(targets).items()}
+    tokens = F.greatest(source["n_tokens"], F.lit(0)).cast("double")
+    return source.rows.withColumns({**levels, "own_tokens": tokens}), list(levels)
+
+
+def _level_names(targets: Mapping[str, Target]) -> dict[str, str]:
+    return {name: f"level_{place}" for place, name in enumerate(targets)}
+
+
+def _marginals(cells: DataFrame, targets: Mapping[str, Target], *summed: str) -> DataFrame:
+    parts = []
+    for name, level in _level_names(targets).items():
+        value = F.when(F.col(level) != "null", F.substr(level, F.lit(2))).alias("value")
+        sums = [F.max(f"wanted_{level}").alias("wanted"), *(F.sum(column).alias(column) for column in summed)]
+        parts.append(cells.groupBy(F.lit(name).alias("column"), value).agg(*sums))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _with_wanted_tokens(cells: DataFrame, targets: Mapping[str, Target], budget: float) -> DataFrame:
+    """Give each cell the targets of its values."""
+    levels, budget_tokens = _level_names(targets), budget * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    nested = {name: target for name, target in targets.items() if isinstance(target, Within)}
+    plain = {name: target for name, target in targets.items() if name not in nested}
+    if not {target.column for target in nested.values()} <= plain.keys():
+        raise ValueError("a target within another column needs a plain target for that column")
+    wanted = {name: _wanted_tokens(cells, levels[name], target, budget_tokens) for name, target in plain.items()}
+    for name, (column, power) in nested.items():
+        level, outer = levels[name], levels[column]
+        shares = cells.groupBy(outer, level).agg(F.pow(F.sum("tokens"), float(power)).alias("share"))
+        shares = shares.join(shares.groupBy(outer).agg(F.sum("share").alias("whole")), outer).join(wanted[column], outer)
+        wanted[name] = shares.groupBy(level).agg(F.expr(f"sum(wanted_{outer} * share / whole) AS wanted_{level}"))
+    return reduce(lambda rows, name: rows.join(wanted[name], levels[name]), targets, cells)
+
+
 def _level(value: Column) -> Column:
     """A join key that is never null and tells null from every text."""
     return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit("null"))
@@ -105,7 +154,7 @@ def _wanted_tokens(cells: DataFrame, level: str, target: Target, budget_tokens:
     return shares.select(level, (F.col("share") * (budget_tokens / whole)).alias(f"wanted_{level}"))
 
 
-def _rake_in_memory(cells: DataFrame, levels: list[str], cap: float, sweeps: int, tolerance: float) -> DataFrame:
+def _rake_in_memory(cells: DataFrame, levels: list[str], cap: float, sweeps: int, tolerance: float) -> Fit:
     table = cells.toArrow().sort_by([(level, "ascending") for level in levels])
     codes = {level: table[level].combine_chunks().dictionary_encode().indices.to_numpy() for level in levels}
     tokens, weights = table["tokens"].to_numpy(), np.ones(len(table))
@@ -115,13 +164,12 @@ def _rake_in_memory(cells: DataFrame, levels: list[str], cap: float, sweeps: int
             expected = np.bincount(codes[level], tokens * np.minimum(weights, cap))[codes[level]]
             factors = np.divide(table[f"wanted_{level}"], expected, out=np.zeros(len(table)), where=expected > 0)
             weights = np.minimum(weights * factors, MAX_WEIGHT)
-        if np.abs(np.minimum(weights, cap) - before).max(initial=0) <= tolerance:
+        if settled := np.abs(np.minimum(weights, cap) - before).max(initial=0) <= tolerance:
             break
-    rates = table.select(levels).append_column("rate", pa.array(np.minimum(weights, cap)))
-    return cells.sparkSession.createDataFrame(rates)
+    return cells.sparkSession.createDataFrame(table.append_column("rate", pa.array(np.minimum(weights, cap)))), settled
 
 
-def _rake_in_spark(cells: DataFrame, levels: list[str], cap: float, sweeps: int, tolerance: float) -> DataFrame:
+def _rake_in_spark(cells: DataFrame, levels: list[str], cap: float, sweeps: int, tolerance: float) -> Fit:
     rate = F.least("weight", F.lit(float(cap)))
     state = Snapshot(cells.withColumn("weight", F.lit(1.0)))
     for _ in range(sweeps):
@@ -133,17 +181,6 @@ def _rake_in_spark(cells: DataFrame, levels: list[str], cap: float, sweeps: int,
             previous, state = state, Snapshot(rows.join(expected, level).withColumn("weight", weight).drop("expected"))
             previous.folder.discard()
             rows = state.rows
-        if rows.where(F.abs(rate - F.col("before")) > tolerance).isEmpty():
+        if settled := rows.where(F.abs(rate - F.col("before")) > tolerance).isEmpty():
             break
-    return state.rows.select(*levels, rate.alias("rate"))
-
-
-def _keywords(slab: Slab) -> dict:
-    words, _ = plain_words(slab)
-    long_enough = np.flatnonzero(words.ends - words.starts >= MIN_KEYWORD_LETTERS)
-    keywords = []
-    for hashes in np.split(words.hashes[long_enough].view(np.int64), long_enough.searchsorted(words.offsets[1:-1])):
-        hashes.sort()
-        starts = np.flatnonzero(changes(hashes))
-        keywords.append(int(hashes[starts[np.diff(starts, append=len(hashes)).argmax()]]) if len(hashes) else None)
-    return {"n_tokens": np.diff(words.offsets), "keyword": pa.array(keywords, pa.int64())}
+    return state.rows.withColumn("rate", rate), settled

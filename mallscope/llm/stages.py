@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from mallscope.llm.decontamination import flag_contamination
 from mallscope.llm.frames import Carried, settle
 from mallscope.llm.jaccard_join import drop_near_duplicates
-from mallscope.llm.mixing import drawn_copies, mix_to_targets, profile_documents
+from mallscope.llm.mixing import Within, drawn_copies, mix_to_targets
 from mallscope.llm.quality import fit_likelihood_ratio, judge_quality, trusted_documents
 from mallscope.llm.sharding import assign_shards
+from mallscope.llm.topics import profile_documents
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 # Each value's share of the mixture follows this power of its tokens, which reins in large sources and languages.
-MIXTURE = {"topic": 0.5, "lang": 0.7, "source": 0.5}
+MIXTURE = {"topic": Within("lang", 0.5), "lang": 0.7, "source": 0.5}
 # The share of all tokens that the mixture draws.
 BUDGET = 0.5
 SHARDS = 16
@@ -62,8 +63,12 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents drawn for the mixture. A null source or language is one more source or language."""
-    return _choose_rows(docs, ["doc_id", "text", "source", "lang"], lambda rows: drawn_copies(mixed(rows)))
+    """Keep the documents drawn for the mixture, by their own ``topic`` if they have one.
+
+    A null source, language or topic is one more of its kind. Repeated rows share their fate.
+    """
+    needed = ["doc_id", "text", "source", "lang", *["topic"] * ("topic" in Carried(docs))]
+    return _choose_rows(docs, needed, lambda rows: drawn_copies(mixed(rows)))
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

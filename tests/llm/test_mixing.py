@@ -1,11 +1,15 @@
+import math
 import random
+import struct
 from collections import Counter
 
 import pytest
+from xxhash import xxh64_intdigest
 
-from mallscope.llm import mixing
-from mallscope.llm.mixing import drawn_copies, mix_to_targets, profile_documents
-from tests.llm.corpus import documents, in_order
+from mallscope.llm import mixing, stages
+from mallscope.llm.mixing import Within, drawn_copies, mix_to_targets, mixture_report
+from mallscope.llm.topics import profile_documents
+from tests.llm.corpus import documents, in_order, prose
 from tests.support import assert_same_rows, frame, values
 
 PROFILED = "doc_id long, text string, source string, lang string, topic int, n_tokens long"
@@ -66,8 +70,57 @@ def test_cells_without_tokens_are_not_drawn(spark):
     assert values(mix_to_targets(docs, {"source": 1.0}, budget=1.0), "doc_id", "n_copies") == [(1, 0), (2, 0), (3, 1)]
 
 
-def test_texts_with_one_keyword_share_a_topic(spark):
-    texts = ["Rivers, rivers and the the the boats", "all RIVERS flow", "music music rivers", "a b 12", None]
-    rows = in_order(profile_documents(documents(spark, texts), topics=1000))
-    assert [row.n_tokens for row in rows] == [7, 3, 3, 3, 0]
-    assert rows[0].topic == rows[1].topic != rows[2].topic and rows[3].topic is rows[4].topic is None
+def test_rates_and_draws_equal_plain_raking_row_by_row(corpus):
+    powers, budget, cap = {"topic": 0.0, "lang": 0.3, "source": 0.1}, 0.9, 1.5
+    rows = mix_to_targets(corpus, powers, budget, cap, seed=5, sweeps=6, tolerance=0).collect()
+
+    def totals(column, rates):
+        summed = Counter()
+        for row, rate in zip(rows, rates):
+            summed[row[column]] += row.n_tokens * min(rate, cap)
+        return summed
+
+    weights = [1.0] * len(rows)
+    for column in [*powers] * 6:
+        own, expected = totals(column, [1] * len(rows)), totals(column, weights)
+        scale = budget * own.total() / sum(tokens ** powers[column] for tokens in own.values())
+        factors = {value: scale * tokens ** powers[column] / expected[value] for value, tokens in own.items()}
+        weights = [weight * factors[row[column]] for row, weight in zip(rows, weights)]
+    assert [row.rate for row in rows] == pytest.approx([min(weight, cap) for weight in weights], abs=1e-8)
+
+    for row in rows:
+        state = 42
+        for content in (struct.pack("<i", 5), struct.pack("<q", row.doc_id), row.text.encode()):
+            state = xxh64_intdigest(content, state)
+        assert row.n_copies == math.floor(row.rate) + ((state >> 11) / 2**53 < row.rate % 1)
+
+
+def test_missed_targets_are_reported_and_nested_ones_can_be_met(spark, caplog):
+    sizes = [("en", 0, 100), ("en", 1, 900), ("de", 2, 40)]
+    docs = frame(spark, PROFILED, [(topic, "", "web", lang, topic, tokens) for lang, topic, tokens in sizes])
+    targets = {"topic": Within("lang", 0.5), "lang": {"en": 4, "de": 1}}
+    report = mixture_report(mix_to_targets(docs, targets, 250 / 1040, sweeps=1), targets, 250 / 1040)
+    found = {row.value: (round(row.wanted), round(row.expected)) for row in report.collect()}
+    assert found == {"en": (200, 200), "0": (50, 50), "1": (150, 150), "de": (50, 40), "2": (50, 40)}
+    assert "not settled" in caplog.text and "1 values of lang fall short of their targets; one gets 80.0%" in caplog.text
+
+
+def test_derived_topics_recover_planted_ones_in_any_partitioning(spark):
+    draw, common = random.Random(1), prose(99, 60).split()
+    subjects = [prose(subject, 150).split() for subject in range(5)]
+    planted = draw.choices(range(5), [8, 4, 2, 1, 1], k=900)
+    texts = [" ".join(draw.choices(common, k=50) + draw.choices(subjects[own], k=25)) for own in planted]
+    docs = documents(spark, [*texts, " ".join([texts[0]] * 4000), None, "?!"])
+    rows = in_order(profile_documents(docs, topics=5))
+    assert len({(own, row.topic) for own, row in zip(planted, rows)}) == len({row.topic for row in rows[:900]}) == 5
+    assert [(row.n_tokens, row.topic) for row in rows[900:]] == [(300_000, rows[0].topic), (0, None), (0, None)]
+    assert in_order(profile_documents(docs.repartition(3), topics=5)) == rows
+    assert profile_documents(docs.limit(0)).collect() == []
+
+
+def test_the_stage_rakes_to_a_given_topic_and_takes_a_very_long_text(spark):
+    rows = [(number, "the same words", "web", "en", int(number < 100)) for number in range(2600)]
+    rows.append((2600, prose(1, 20_000), "web", "en", 0))
+    kept = stages.keep_mixture(spark, frame(spark, PROFILED, rows), "unused")
+    (_, common), (_, rare) = values(kept.groupBy("topic").count(), "topic", "count")
+    assert rare == 100 and common < 1400
