@@ -27,7 +27,6 @@ from mallscope.sources.tables import Table
 REUSED = {
     tables.VIP_WEEKLY,
     tables.VIP_PORTRAIT,
-    tables.TARGET_TRACES,
     tables.VISIT_WEEKLY,
     tables.TARGET_PORTRAIT,
     tables.APP_USAGE_HOURLY,
@@ -38,6 +37,8 @@ REUSED = {
     tables.VIP_CLUSTERS,
     tables.FEATURES,
 }
+# These rest on the tagged traces twice, by the visits and by the counts. Only then are those computed beforehand.
+FROM_COUNTS = {tables.CONNECTION_COUNTS, tables.TARGET_ACTIVITY, tables.TARGET_PORTRAIT, tables.INTENTION_PORTRAIT}
 # Groups of tables that do not wait for one another, for ``History.prepare``.
 COHORT_INPUTS = (tables.VIP_PORTRAIT, tables.VISIT_WEEKLY)
 CLUSTER_INPUTS = (*COHORT_INPUTS, tables.CALL_CIRCLE, tables.BASIC_INFO)
@@ -53,6 +54,7 @@ class History(Workspace):
 
     def __init__(self, spark: SparkSession, raw_folder: str, settings: Settings = DEFAULTS):
         super().__init__(spark, raw_folder, ScratchFolder(spark).path, settings)
+        self._reused = set(REUSED)
         self._known: dict[Any, Any] = {}
         self._locks: dict[Any, threading.Lock] = {}
 
@@ -86,8 +88,14 @@ class History(Workspace):
         self.spark.sql("CREATE NAMESPACE IDENTIFIER(?) LOCATION ?", [name, self.folder(name)])
         return name
 
+    def reusing(self, *more: Table) -> History:
+        """Compute these tables only once too, because the coming job reads them twice."""
+        self._reused.update(more)
+        return self
+
     def prepare(self, *wanted: Table) -> History:
         """Derive tables side by side, where the coming job would ask for them one after another."""
+        self._expect(*wanted)
         together(self.spark, *(partial(self.read, table) for table in wanted))
         return self
 
@@ -99,10 +107,15 @@ class History(Workspace):
     def weekly_cohorts(self, **partitions: Values) -> DataFrame:
         return restrict(self._remember("cohorts", self._derive_cohorts), scope_of(None, **partitions))
 
+    def _expect(self, *wanted: Table) -> None:
+        if FROM_COUNTS.intersection(wanted):
+            self.reusing(tables.TARGET_TRACES)
+
     def _derive(self, table: Table) -> DataFrame:
+        self._expect(table)
         draft = _Draft(self)
         PRODUCERS[table](draft)
-        return materialize(draft.written[table]) if table in REUSED else draft.written[table]
+        return materialize(draft.written[table]) if table in self._reused else draft.written[table]
 
     def _derive_cohorts(self) -> DataFrame:
         """Who is a prospect follows from the visits alone, which saves the portrait's pass over the traces."""

@@ -70,6 +70,6 @@ def call_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shopping_companions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and mall, the people who call each other and were there at the same time."""
-    history = History(spark, data_dir).prepare(tables.CALL_CIRCLE, tables.TARGET_TRACES)
-    calls.shopping_companions(history)
+    history = History(spark, data_dir).reusing(tables.TARGET_VISITS)
+    calls.shopping_companions(history.prepare(tables.CALL_CIRCLE, tables.TARGET_VISITS))
     return history.read(tables.SHOPPING_COMPANIONS)

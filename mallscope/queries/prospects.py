@@ -54,7 +54,7 @@ def top_mall_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prospect's daily connections at malls, with their means over seven days and the month."""
-    history = History(spark, data_dir)
+    history = History(spark, data_dir).reusing(tables.TARGET_TRACES)
     prospects.target_activity(history, history.days)
     return history.read(tables.TARGET_ACTIVITY)
 
@@ -67,7 +67,7 @@ def target_cell_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_portrait(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly prospect portrait: mall visits, time spent and activity for week and month."""
-    history = History(spark, data_dir)
+    history = History(spark, data_dir).reusing(tables.TARGET_TRACES)
     prospects.target_portrait(history, history.weeks)
     return history.read(tables.TARGET_PORTRAIT)
 

@@ -30,11 +30,15 @@ def test_traces_divided_by_day_are_tagged_without_a_shuffle(spark, work, monkeyp
 
 
 def test_visits_and_counts_share_one_tagging_pass(spark, sample_dir):
-    history = History(spark, sample_dir)
+    history = History(spark, sample_dir).prepare(tables.TARGET_VISITS, tables.CONNECTION_COUNTS)
     read = [history.read(table).inputFiles() for table in (tables.TARGET_VISITS, tables.CONNECTION_COUNTS)]
     assert sorted(read[0]) == sorted(read[1]) and not any("signal_trace" in file for file in read[0])
 
 
+def test_visits_alone_come_straight_from_the_traces(spark, sample_dir):
+    assert any("signal_trace" in file for file in History(spark, sample_dir).read(tables.TARGET_VISITS).inputFiles())
+
+
 def test_a_day_of_activity_reads_only_that_days_connections(spark, work, monkeypatch):
     def store_connections(day, count):
         rows = frame(spark, tables.TARGET_TRACES, [(ANN,)] * count, part_date=day)
