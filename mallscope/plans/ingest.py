@@ -107,7 +107,7 @@ def load_places(warehouse: Warehouse, path: str) -> None:
 def append_mall_cells(warehouse: Warehouse, lines: DataFrame, mall: str, delivery: str | None = None) -> LoadReport:
     """Add cells that were measured at a mall to the mapped cells. Jobs ignore a cell listed twice.
 
-    With a ``delivery`` id, they take the place of the cells that were added under that id before.
+    With a ``delivery`` id, they replace the cells that were added under that id before, even if there are none now.
     """
     feed = feeds.MALL_CELLS
 
@@ -117,7 +117,10 @@ def append_mall_cells(warehouse: Warehouse, lines: DataFrame, mall: str, deliver
         else:
             DeliveredRows(warehouse, feed.table).replace(delivery, rows)
 
-    return _load(warehouse, feed, feed.parse(lines).withColumn("mall", F.lit(mall)), store, delivery)
+    report = _load(warehouse, feed, feed.parse(lines).withColumn("mall", F.lit(mall)), store, delivery)
+    if delivery is not None and not report.good_lines:
+        withdraw_mall_cells(warehouse, delivery)
+    return report
 
 
 def withdraw_mall_cells(warehouse: Warehouse, delivery: str) -> None:
@@ -198,10 +201,12 @@ def _load(
             log.info("loaded %s: %s", feed.name, report)
         else:
             warehouse.create(feed.table)
-            log.warning("%s has no good line, so %s stays as it was: %s", feed.name, feed.table.name, report)
+            log.warning("%s has no good line, so %s gets no rows: %s", feed.name, feed.table.name, report)
+
+    def set_bad_lines_aside() -> None:
+        _quarantine(warehouse, rows.where(~good), feed.name, digest(names) if delivery is None else delivery)
 
-    filed_under = digest(names) if delivery is None else delivery
-    together(warehouse.spark, keep_good_lines, partial(_quarantine, warehouse, rows.where(~good), feed.name, filed_under))
+    together(warehouse.spark, keep_good_lines, set_bad_lines_aside)
     return report
 
 

@@ -43,7 +43,7 @@ class DeliveredRows:
         self._complete()
         columns = self._table.columns
         sides = {"found": self._warehouse.read(self._table), "before": self.ledger(delivery), "own": rows}
-        found, before, own = (self._table.conform(side).withColumn("_side", F.lit(name)) for name, side in sides.items())
+        found, before, own = (self._table.conform(sides[name]).withColumn("_side", F.lit(name)) for name in sides)
         copies = {name: F.count_if(F.col("_side") == name) for name in sides}
         others = F.greatest(copies["found"] - copies["before"], F.lit(0))
         plan = found.union(before).union(own).groupBy(*columns)
@@ -59,7 +59,8 @@ class DeliveredRows:
         if not plan.where("_wanted < _found").isEmpty():
             self._warehouse.replace(self._table, self._copies(plan, "_wanted"))
         else:
-            missing = self._copies(plan.where("_wanted > _found"), "_wanted").exceptAll(self._warehouse.read(self._table))
+            growing = self._copies(plan.where("_wanted > _found"), "_wanted")
+            missing = growing.exceptAll(self._warehouse.read(self._table))
             if not missing.isEmpty():
                 self._warehouse.append(self._table, missing)
         delivery = json.loads(pending)

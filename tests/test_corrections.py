@@ -40,6 +40,13 @@ def test_a_corrected_file_replaces_its_own_cells_and_bad_lines_only(spark, work,
     assert values(ingest.delivered_mall_cells(work.raw), "baseid") == list("CX")
 
 
+def test_a_correction_without_a_good_line_takes_back_the_cells_of_its_delivery(spark, warehouse, tmp_path):
+    warehouse.replace(CELLS, cells(spark, "A"))
+    DeliveredRows(warehouse, CELLS).replace("one", cells(spark, "AX"))
+    ingest.append_mall_cells(warehouse, feeds.read_files(spark, land(tmp_path / "in", "c.csv")), "outlets", "one")
+    assert values(warehouse.read(CELLS), "baseid") == ["A"]
+
+
 @pytest.mark.parametrize(("corrected", "writes_done"), [("AX", 1), ("AX", 2), ("X", 1), ("X", 2)])
 def test_a_stop_between_any_two_writes_is_repaired_by_the_next_delivery(
     spark, warehouse, monkeypatch, corrected, writes_done
