@@ -7,12 +7,11 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mallscope.periods import Days, day_label
 from mallscope.plans.workspace import Workspace
 from mallscope.session import together
-from mallscope.sources.manifest import Manifest, digest
+from mallscope.sources.manifest import digest, version_of
 from mallscope.sources.scope import Between, Scope
 from mallscope.sources.tables import Table
 
@@ -52,16 +51,17 @@ def derive_days(
     Each row is stored with the ``source_version`` of its day, so rows and version cannot get out of step. A day is
     redone if that differs from the source's files now, also if either side has lost the day altogether.
     """
-    home = work.home_of(source)
-    manifest = home.manifest(source, days.scope)
-    current = {day: manifest.version({"part_date": [day]}) for day in days.labels}
-    stale = days
+    home, stale = work.home_of(source), days
+    current = home.manifest(source, days.scope).versions("part_date", days.labels)
     if home.exists(source) and (stored := work.read_if_stored(table, days)) is not None:
         recorded = dict(stored.select("part_date", "source_version").distinct().collect())
-        stale = Days.of(day for day in days.labels if recorded.get(day, Manifest().version()) != current[day])
+        # A day without rows has no version, and needs none for as long as its source has no rows either.
+        filled = work.read(source, Days.of(current.keys() - recorded.keys())).select("part_date").distinct()
+        changed = [day for day, version in recorded.items() if version != current[day]]
+        stale = Days.of(changed + [day for (day,) in filled.collect()])
         if not stale.labels:
             return stale
-    versions = F.map_from_arrays(*(F.lit(list(side)).cast("array<string>") for side in (current, current.values())))
-    work.write(table, derive(work.read(source, stale)).withColumn("source_version", versions[F.col("part_date")]), stale)
+    rows = derive(work.read(source, stale)).withColumn("source_version", version_of("part_date", current))
+    work.write(table, rows, stale)
     log.info("%s derived from %s for %s", table.name, source.name, ", ".join(stale.labels))
     return stale

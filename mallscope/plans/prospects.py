@@ -76,6 +76,11 @@ def target_activity(work: Workspace, days: Days) -> None:
     work.write(tables.TARGET_ACTIVITY, rows, days)
 
 
+def activity_basis(days: Days) -> Days:
+    """The days whose connections, and whose weeks' visits, the activity of these days can depend on."""
+    return Days(days.first - _LONGEST_FOLLOW_UP, days.last)
+
+
 def cell_activity(work: Workspace, days: Days) -> DataFrame:
     """Each prospect's daily number of distinct cells anywhere in the network, with the same means."""
     weekly = _recent_visits(work, days)
@@ -93,8 +98,6 @@ def target_portrait(work: Workspace, periods: Periods) -> None:
 
 def _recent_visits(work: Workspace, days: Days) -> DataFrame:
     """The weekly visits that can make someone a prospect on these days."""
-    return work.read(
-        tables.VISIT_WEEKLY,
-        start_date=Between(high=day_label(days.last)),
-        end_date=Between(low=day_label(days.first - _LONGEST_FOLLOW_UP)),
-    )
+    basis = activity_basis(days)
+    starts, ends = Between(high=day_label(basis.last)), Between(low=day_label(basis.first))
+    return work.read(tables.VISIT_WEEKLY, start_date=starts, end_date=ends)

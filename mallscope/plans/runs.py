@@ -29,7 +29,7 @@ from mallscope.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-DAILY_STEP, WEEKLY_STEP = "daily_visits", "weekly_portraits"
+WEEKLY_STEP = "weekly_portraits"
 CORE_TABLES = (tables.MALL_TRACES, tables.MALL_DAY_STATS, tables.VIP_WEEKLY, tables.VIP_PORTRAIT)
 PROSPECT_TABLES = (
     tables.VISIT_BLACKLIST,
@@ -68,26 +68,51 @@ def weekly_portraits(work: Workspace, days: Days, weeks_per_step: int = 1, rerun
     A changed day is carried through all later weeks, but only that day's raw traces are read again.
     """
 
-    def match_cells() -> None:
-        places.main_malls(work)
-        places.cell_mall_match(work)
-
-    def both_chains(weeks: Periods) -> None:
+    def core_side(weeks: Periods) -> None:
+        daily = _daily(work, tables.MALL_DAY_STATS.name, rerun, inputs)
         changed = Days.of(daily.begin(weeks.days.labels))
-        together(work.spark, partial(core_chain, work, weeks, changed), partial(prospect_chain, work, weeks, changed))
+        core_chain(work, weeks, changed)
         daily.finish(changed.labels)
 
+    def prospect_side(weeks: Periods) -> None:
+        _mall_visits(work, inputs, weeks.days, weeks_per_step, rerun)
+        prospects.target_activity(work, weeks.days)
+        prospects.target_portrait(work, weeks)
+
+    def both_chains(weeks: Periods) -> None:
+        together(work.spark, partial(core_side, weeks), partial(prospect_side, weeks))
+
     for table in (*CORE_TABLES, *PROSPECT_TABLES):
         work.output.create(table)
-    maps = Inputs(work, [tables.CELL_INFO, tables.MALLS, tables.MALL_CELL_INFO], days).version(days)
-    _once(Progress(work, tables.CELL_MALL_MATCH.name, rerun, lambda _: maps), "all", match_cells)
-    sources = [tables.SIGNAL_TRACE, tables.MALL_CELL_INFO, tables.CELL_MALL_MATCH]
-    inputs = Inputs(work, sources, days.weeks(work.settings.first_weekday).days)
-    daily = Progress(work, DAILY_STEP, rerun, lambda day: inputs.version(Days.parse(day)))
+    inputs = _trace_inputs(work, days, rerun)
     progress = _chained(work, WEEKLY_STEP, rerun, inputs, WEEK)
     _by_week(work, progress, _delivered(work, tables.SIGNAL_TRACE, days), weeks_per_step, both_chains)
 
 
+def daily_activity(
+    work: Workspace, days: Days | None = None, weeks_per_step: int = 8, rerun: str | None = None
+) -> None:
+    """Store the prospects' activity of some days, such as yesterday, as a run over all history would give it.
+
+    What these days rest on is brought up to date first: any earlier day whose raw files have changed is read again,
+    and the visits are summed anew from its week on. Of the activity, only the given days are written, and only if they
+    have gone stale. Without ``days`` it covers all that has been delivered. The weekly run reuses its finished steps.
+    """
+    for table in PROSPECT_TABLES:
+        work.output.create(table)
+    wanted = _delivered(work, tables.SIGNAL_TRACE, days)
+    if not wanted.labels:
+        return
+    past = Days(min(_delivered(work, tables.SIGNAL_TRACE).first, wanted.first), wanted.last)
+    _mall_visits(work, _trace_inputs(work, past, rerun), past, weeks_per_step, rerun)
+
+    inputs = Inputs(work, [tables.TARGET_TRACES, tables.VISIT_WEEKLY], prospects.activity_basis(wanted))
+    progress = _daily(work, tables.TARGET_ACTIVITY.name, rerun, inputs, prospects.activity_basis)
+    if stale := progress.begin(wanted.labels):
+        prospects.target_activity(work, Days.of(stale))
+        progress.finish(stale)
+
+
 def core_portraits(work: Workspace, days: Days) -> None:
     """Store the four core-customer tables for the weeks that hold the days, replacing only those weeks."""
     with freeing_snapshots():
@@ -237,15 +262,31 @@ def core_chain(work: Workspace, weeks: Periods, changed: Days | None = None) ->
     core_customers.vip_portrait(work, weeks)
 
 
-def prospect_chain(work: Workspace, weeks: Periods, changed: Days | None = None) -> None:
-    """The jobs from raw traces to the prospect portrait. Traces are read for the ``changed`` days or all."""
-    days = changed or weeks.days
-    if days.labels:
-        prospects.target_traces(work, days)
-        prospects.target_visits(work, days)
-    prospects.visit_summaries(work, weeks)
-    prospects.target_activity(work, weeks.days)
-    prospects.target_portrait(work, weeks)
+def _trace_inputs(work: Workspace, days: Days, rerun: str | None) -> Inputs:
+    """What both visit chains read in the weeks that hold the days, once the cells are matched to the present maps."""
+
+    def match_cells() -> None:
+        places.main_malls(work)
+        places.cell_mall_match(work)
+
+    maps = Inputs(work, [tables.CELL_INFO, tables.MALLS, tables.MALL_CELL_INFO], days).version(days)
+    _once(Progress(work, tables.CELL_MALL_MATCH.name, rerun, lambda _: maps), "all", match_cells)
+    sources = [tables.SIGNAL_TRACE, tables.MALL_CELL_INFO, tables.CELL_MALL_MATCH]
+    return Inputs(work, sources, days.weeks(work.settings.first_weekday).days)
+
+
+def _mall_visits(work: Workspace, inputs: Inputs, days: Days, weeks_per_step: int, rerun: str | None) -> None:
+    """From raw traces to the weekly visits. Only changed days are read, but a blacklist reaches all later weeks."""
+
+    def rebuild(weeks: Periods) -> None:
+        if changed := daily.begin(weeks.days.labels):
+            prospects.target_traces(work, Days.of(changed))
+            prospects.target_visits(work, Days.of(changed))
+            daily.finish(changed)
+        prospects.visit_summaries(work, weeks)
+
+    daily = _daily(work, tables.TARGET_VISITS.name, rerun, inputs)
+    _by_week(work, _chained(work, tables.VISIT_WEEKLY.name, rerun, inputs, WEEK), days, weeks_per_step, rebuild)
 
 
 def _range_label(days: Days) -> str:
@@ -262,6 +303,13 @@ def _delivered(work: Workspace, table: Table, days: Days | None = None) -> Days:
     return replace(days, last=min(days.last, held.last))
 
 
+def _daily(
+    work: Workspace, step: str, rerun: str | None, inputs: Inputs, basis: Callable[[Days], Days] = lambda day: day
+) -> Progress:
+    """The progress of single days, each of which follows from the inputs within its ``basis``."""
+    return Progress(work, step, rerun, lambda day: inputs.version(basis(Days.parse(day))))
+
+
 def _chained(work: Workspace, step: str, rerun: str | None, inputs: Inputs, length: int) -> Progress:
     """The progress of periods of so many days, each named by its first and building on the one before."""
 

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallscope.sources.scope import EVERYTHING, Scope, admits
@@ -52,6 +52,16 @@ class Manifest:
         """A value that changes with the files of a scope. Files in no partition's folder count for every scope."""
         return digest([mark for values, mark in self.folders if admits(scope, values)])
 
+    def versions(self, column: str, periods: Sequence[str]) -> dict[str, str]:
+        """The ``version`` of each of some days or months."""
+        return {period: self.version({column: [period]}) for period in periods}
+
+
+def version_of(period: str, versions: Mapping[str, str]) -> Column:
+    """Each row's version, looked up by its column ``period``."""
+    sides = (F.lit(list(side)).cast("array<string>") for side in (versions, versions.values()))
+    return F.map_from_arrays(*sides)[F.col(period)]
+
 
 def partition_values(path: str) -> dict[str, str]:
     """The ``column=value`` levels that a path ends in."""

@@ -11,7 +11,18 @@ from mallscope.queries.sql import statement
 from mallscope.settings import Settings
 from mallscope.sources import tables
 from mallscope.sources.warehouse import Warehouse
-from tests.support import ANN, BOB, assert_same_rows, duckdb_over, file_states, frame, millis, sql_rows, values
+from tests.support import (
+    ANN,
+    BOB,
+    assert_same_rows,
+    duckdb_over,
+    file_states,
+    frame,
+    millis,
+    spark_rows,
+    sql_rows,
+    values,
+)
 
 FIRST_WEEK = Days.parse("20200101", "20200107")
 WEEK = {"start_date": "20200101", "end_date": "20200107"}
@@ -114,6 +125,37 @@ def test_the_intention_run_finds_a_changed_day_and_reads_only_its_traces_again(s
     assert file_states(growing.output.root.path) == after
 
 
+def test_a_run_for_one_night_follows_a_change_of_raw_traces_weeks_before(spark, growing, sample_dir):
+    def rewritten_by(run, *arguments):
+        before = file_states(growing.output.root.path)
+        run(growing, *arguments)
+        return [str(file) for file in before.keys() ^ file_states(growing.output.root.path).keys()]
+
+    three_weeks, night = Days.parse("20200101", "20200121"), Days.parse("20200118")
+    deliver_traces(growing, sample_dir, three_weeks)
+    runs.daily_activity(growing)
+    stale = spark_rows(growing.read(tables.TARGET_ACTIVITY, night))
+    day = Warehouse(spark, sample_dir).read(tables.SIGNAL_TRACE, Days.parse("20200104").scope)
+    growing.raw.overwrite_partitions(tables.SIGNAL_TRACE, day.where(F.pmod(F.hash("startt"), 2) == 0))
+
+    files = rewritten_by(runs.daily_activity, night)
+    assert all("=20200104" in file for file in files if "target_traces" in file or "connection_counts" in file)
+    assert all("=20200118" in file for file in files if "target_activity" in file)
+    connection = duckdb_over(sample_dir)
+    connection.execute("DROP VIEW signal_trace").register("signal_trace", growing.read(tables.SIGNAL_TRACE).toArrow())
+    expected = sql_rows(connection, statement("target_activity"))
+    that_night = [row for row in expected if row["part_date"] in night.labels]
+    assert any(row not in stale for row in that_night)
+    assert_same_rows(growing.read(tables.TARGET_ACTIVITY, night), that_night)
+
+    assert not any("=20200118" in file for file in rewritten_by(runs.daily_activity))
+    assert_same_rows(growing.read(tables.TARGET_ACTIVITY), expected)
+    assert rewritten_by(runs.daily_activity) == []
+    files = rewritten_by(runs.weekly_portraits, three_weeks, 3)
+    assert not any("target_traces" in file or "visit_weekly" in file for file in files)
+    assert_same_rows(growing.read(tables.TARGET_PORTRAIT), sql_rows(connection, statement("target_portrait")))
+
+
 def test_the_campaign_list_follows_a_refresh(spark, growing, sample_dir):
     deliver_traces(growing, sample_dir, FIRST_WEEK)
     runs.recommendation(growing, FIRST_WEEK)

@@ -75,7 +75,8 @@ def test_a_day_of_activity_follows_every_change_of_an_earlier_day(spark, work):
         prospects.target_activity(work, Days.parse("20200103"))
         return values(work.read(tables.TARGET_ACTIVITY), "act_m")
 
-    work.write(tables.VISIT_WEEKLY, frame(spark, tables.VISIT_WEEKLY, [(ANN,)], start_date=DAYS[0], end_date="20200107"))
+    week = {"start_date": DAYS[0], "end_date": "20200107"}
+    work.write(tables.VISIT_WEEKLY, frame(spark, tables.VISIT_WEEKLY, [(ANN,)], **week))
     store_connections("20200101", 2)
     store_connections("20200103", 4)
     assert mean_on_the_third() == [3.0]
@@ -88,5 +89,6 @@ def test_a_day_of_activity_follows_every_change_of_an_earlier_day(spark, work):
     assert prospects.connection_counts(work, Days.parse("20200101", "20200105")).labels == ["20200102"]
     store_connections("20200101", 0)
     assert mean_on_the_third() == [3.0]
+    assert prospects.connection_counts(work, Days.parse("20200101", "20200105")).labels == []
     work.write(tables.CONNECTION_COUNTS, tables.CONNECTION_COUNTS.empty(spark), Days.parse("20200102"))
     assert mean_on_the_third() == [3.0]
