@@ -23,6 +23,7 @@ from mallscope.plans import (
     delivery,
     ingest,
     interests,
+    inventory,
     personal,
     places,
     prospects,
@@ -135,6 +136,7 @@ TABLE_NAMES = Parameter(
     {"--table": {"nargs": 2, "action": "append", "metavar": ("FEED", "NAME"), "help": "a feed's catalog table"}},
     lambda _, args: dict(args.table or []),
 )
+INVENTORY = option("name", "the inventory's name", required=True)
 INTERVAL = option("interval", "such as '5 minutes'; default: stop when caught up")
 
 JOBS = {
@@ -185,10 +187,12 @@ JOBS = {
     recommend.campaign_list: [WORK, PERIODS],
     ingest.consolidate_trace_days: [RAW, DAYS, option("path_pattern", "a table's path, with {day}", required=True)],
     ingest.export_trace_text: [RAW, DAYS, FOLDER],
+    inventory.take_inventory: [WORK, INVENTORY],
 }
 RUNS = {
     runs.weekly_portraits: [WORK, DAYS, option("weeks_per_step", "default: 1", type=int, default=1), RERUN],
     runs.core_portraits: [WORK, DAYS],
+    runs.daily_activity: [WORK, ANY_DAYS, RERUN],
     runs.app_backfill: [WORK, DAYS, RERUN],
     runs.intention_portraits: [WORK, ANY_DAYS, RERUN],
     runs.monthly_social: [WORK, MONTHS, ITERATIONS, RERUN],
@@ -198,6 +202,7 @@ RUNS = {
 REPORTS = {
     reports.trace_audit: [WORK, DAYS],
     reports.load_audit: [WORK],
+    inventory.changes_since: [WORK, INVENTORY],
     ingest.delivered_mall_cells: [RAW],
     reports.intention_audit: [WORK],
     ingest.external_traces: [RAW, option("text_folders", "exported or delivered text", nargs="+", required=True)],

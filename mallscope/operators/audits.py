@@ -85,6 +85,34 @@ def part_audit(name: str, rows: DataFrame, part: str, identifier: str, summed: C
     )
 
 
+def fingerprints(rows: DataFrame, part: str) -> DataFrame:
+    """Each part's ``row_cnt`` and ``row_sum``, a sum of hashes that changes with any value but not with row order."""
+    # Spark's hash skips nulls, so it would miss a value that has moved to the next column.
+    mark = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20,0)")
+    return rows.groupBy(F.col(part).alias("part")).agg(F.count("*").alias("row_cnt"), F.sum(mark).alias("row_sum"))
+
+
+def inventory_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Each part of two inventories with its rows in both, and what has become of it.
+
+    It is ``added``, ``removed``, ``changed``, ``unchanged``, or ``rewritten``, which is the same rows in other files.
+    """
+
+    def state(inventory: DataFrame, name: str) -> DataFrame:
+        return inventory.select("table_name", "part", F.struct("file_version", "row_cnt", "row_sum").alias(name))
+
+    status = (
+        F.when(F.isnull("old"), "added")
+        .when(F.isnull("new"), "removed")
+        .when(F.expr("old.row_cnt <> new.row_cnt OR old.row_sum <> new.row_sum"), "changed")
+        .when(F.expr("old.file_version <> new.file_version"), "rewritten")
+        .otherwise("unchanged")
+    )
+    counts = F.zeroifnull("old.row_cnt").alias("before_cnt"), F.zeroifnull("new.row_cnt").alias("row_cnt")
+    both = state(before, "old").join(state(now, "new"), ["table_name", "part"], "full")
+    return both.select("table_name", "part", status.alias("status"), *counts)
+
+
 def _every_day(rows: DataFrame) -> DataFrame:
     # Taking the distinct days first lets a hash aggregate do the scan; min and max of text would sort.
     labels = rows.select("part_date").distinct().select(as_date("part_date").alias("day"))

@@ -15,9 +15,9 @@ from mallscope.sources.manifest import Manifest
 from mallscope.sources.scope import EVERYTHING, Scope, admits, columns_of, restrict
 from mallscope.sources.tables import Table
 
-# The name of a mall or a delivery may be empty, long, or in a script that the locale cannot put into a path. So its
-# folders are named by a digest, under these columns, and the name itself is kept in the files.
-DIGEST_COLUMNS = {"part_mall": "mall_digest", "delivery": "delivery_digest"}
+# A name, such as a mall's, may be empty, long, or in a script that the locale cannot put into a path. So its folders
+# are named by a digest, under these columns, and the name itself is kept in the files.
+DIGEST_COLUMNS = {"part_mall": "mall_digest", "delivery": "delivery_digest", "inventory": "inventory_digest"}
 # The commit log of a streaming file sink. Readers ignore any file that it does not list.
 _STREAM_LOG = "_spark_metadata"
 
@@ -53,7 +53,7 @@ class FolderTable:
     def partitions(self, scope: Scope = EVERYTHING, depth: int | None = None) -> list[Partition]:
         if not self._is_divided():
             return []
-        digests = {level: list(map(name_digest, scope[name])) for name, level in DIGEST_COLUMNS.items() if name in scope}
+        digests = {level: [*map(name_digest, scope[name])] for name, level in DIGEST_COLUMNS.items() if name in scope}
         found = [Partition(self.location.path, {})]
         for column in self._levels[:depth]:
             children = (child for parent in found for child in self._children(parent, column))

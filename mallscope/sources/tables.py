@@ -166,6 +166,14 @@ LOAD_RECORD = Table(
     raw=True,
 )
 
+# The state of the raw tables at times that their keeper has named.
+
+INVENTORY = Table(
+    "inventory",
+    "table_name string, part string, file_version string, row_cnt bigint, row_sum decimal(30,0), inventory string",
+    ("inventory",),
+)
+
 # Malls and their cells.
 
 MAIN_MALLS = Table("main_malls", f"{_PLACE}, area string")
