@@ -65,7 +65,7 @@ def _mergers(graph: DataFrame, turn: int) -> DataFrame:
     offers = graph.where(_GAINFUL).selectExpr("*", f"{both_ways} AS (name, volume, host, host_volume)")
     # The volume up to which the host is still worth joining.
     limit = (F.col("ties") * F.col("month_volume") / F.col("volume")).alias("limit")
-    preference = F.struct(F.col("ties") / F.col("host_volume"), F.xxhash64("name", "host"), "host", "host_volume", limit)
+    preference = F.struct(F.expr("ties / host_volume"), F.xxhash64("name", "host"), "host", "host_volume", limit)
     guests = offers.where((draw("name") < 1) & (draw("host") >= 1)).groupBy("part_month", "name", "volume")
     guests = guests.agg(F.max(preference).alias("best"))
     guests = materialize(guests.select("part_month", "name", "volume", "best.host", "best.host_volume", "best.limit"))
@@ -75,7 +75,8 @@ def _mergers(graph: DataFrame, turn: int) -> DataFrame:
     queued = join_summary(guests, guests.groupBy(*party).agg(F.sum("volume").alias("queue")), party)
     admitted = queued.where(F.col("host_volume") + draw("name") * (F.col("queue") - F.col("volume")) < F.col("limit"))
     hosts = admitted.groupBy(*party).agg((F.max("host_volume") + F.sum("volume")).alias("volume"))
-    return join_summary(admitted.select(*party, "name"), hosts, party).unionByName(hosts.withColumn("name", F.col("host")))
+    joining = join_summary(admitted.select(*party, "name"), hosts, party)
+    return joining.unionByName(hosts.withColumn("name", F.col("host")))
 
 
 def _contracted(graph: DataFrame, merged: Lookup) -> DataFrame:

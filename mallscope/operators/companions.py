@@ -38,5 +38,9 @@ def companions(visits: DataFrame, circle: DataFrame, settings: Settings = DEFAUL
         .join(theirs, ["opp_userid", *OCCASION])
         .where(overlap >= settings.together_seconds)
         .groupBy("userid", "opp_userid", "mall", "part_month")
-        .agg(F.count("*").alias("visit_cnt"), F.sum(overlap).alias("together_sec"), F.max("part_date").alias("last_date"))
+        .agg(
+            F.count("*").alias("visit_cnt"),
+            F.sum(overlap).alias("together_sec"),
+            F.max("part_date").alias("last_date"),
+        )
     )

@@ -71,7 +71,8 @@ def family_prospects(
             F.sort_array(F.collect_set(F.when(~is_small, F.col("family_id")))).alias("circle"),
         )
     )
-    core, others = members.where("core_cnt = 1"), members.where("core_cnt IS NULL").select(*USER_WEEK, "small", "circle")
+    core = members.where("core_cnt = 1")
+    others = members.where("core_cnt IS NULL").select(*USER_WEEK, "small", "circle")
     reached = _through_large_families(others, core).unionByName(_through_small_families(others, core))
     listed = reached.groupBy(*USER_WEEK).agg(*_customer_totals())
     return listed.selectExpr("userid", "core_cnt", "loyalty AS loyalty_max", "cnt_w AS visit_cnt", *WEEK)

@@ -45,7 +45,7 @@ def trace_audit(work: Workspace, days: Days | None = None) -> DataFrame:
 
 
 def load_audit(work: Workspace) -> DataFrame:
-    """Rows, distinct ids and a control total of the loaded tables per day, month or mall, to hold against the sender's."""
+    """The loaded rows, distinct ids and a control total per day, month or mall, to hold against the sender's."""
     parts = []
     for table, (identifier, summed) in LOAD_CONTROLS.items():
         rows = work.read(table) if work.raw.exists(table) else table.empty(work.spark)

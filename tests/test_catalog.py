@@ -87,13 +87,14 @@ def test_a_named_table_is_written_where_it_lies_in_its_own_format_and_column_ord
     first_day = file_states(tmp_path / "catalog/traces/part_date=20200101")
 
     warehouse = Warehouse(spark, f"{tmp_path}/raw", {table.name: name})
-    warehouse.replace(table, traces(spark, (BOB, "20200102"), (BOB, "20200104")), Days.parse("20200102", "20200104").scope)
+    later = Days.parse("20200102", "20200104").scope
+    warehouse.replace(table, traces(spark, (BOB, "20200102"), (BOB, "20200104")), later)
     stored = values(spark.table(name), "part_date", "userid", "note")
     assert stored == [("20200101", ANN, "old"), ("20200102", BOB, None), ("20200104", BOB, None)]
     assert first_day and first_day.items() <= file_states(tmp_path).items() and file_states(tmp_path / "elsewhere")
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
 
-    warehouse.replace(table, table.empty(spark), Days.parse("20200102", "20200104").scope)
+    warehouse.replace(table, table.empty(spark), later)
     assert values(spark.table(name), "part_date") == ["20200101"]
 
 
