@@ -66,7 +66,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 2, min_lines: int = 2,
 
 
 def with_line_chunks(rows: DataFrame, text: Column, window: int) -> DataFrame:
-    """Add a text's ``lines``, its ``chunks`` (first ``line`` from 0, ``size``, ``content``) and ``chunk_of`` each line."""
+    """Add the ``lines``, their ``chunks`` (first ``line`` from 0, ``size``, ``content``) and the ``chunk_of`` each."""
     rows = computed_once(rows, lines=F.when(text != "", F.split(text, "\n")).otherwise(F.array()))
     rows = computed_once(rows, line_hashes=F.transform("lines", lambda line: F.pmod(F.xxhash64(line), MODULUS)))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -95,8 +96,10 @@ def article_blocks(nodes: list[Node], template: Template) -> list[str]:
 
     kept = set(filter(belongs, slots))
     # A fixed subheading, such as "Ingredients", is part of the article if it introduces some of it.
-    kept.update([one for one, after in zip(blocks, blocks[1:]) if after in kept and one in inside and _is_subheading(one)])
-    return [block.text for block in blocks if block in kept]
+    kept.update([one for one, after in pairwise(blocks) if after in kept and one in inside and _is_subheading(one)])
+    if not any(block.parent.tag == "h1" for block in kept):
+        kept.update(node for node in nodes if node.text and _is_changing_headline(node, template))
+    return [node.text for node in nodes if node in kept]
 
 
 def _main_block(slots: list[Node], template: Template, records: set[Node]) -> Node:
@@ -113,7 +116,8 @@ def _core(slots: list[Node], main: Node) -> Node:
     headlines = [block for block in slots if block.parent.tag == "h1"]
     titled, with_prose = set(_ancestors(headlines)), _ancestors(filter(_prose_chars, [main, *slots]))
     around = [node for node in _ancestors([main]) if node.tag and (node in titled or not headlines)]
-    for tag, candidates in (("article", filter(titled.__contains__, with_prose)), ("article", around), ("main", around)):
+    with_both = [node for node in with_prose if node in titled]
+    for tag, candidates in (("article", with_both), ("article", around), ("main", around)):
         if marked := [node for node in candidates if node.tag == tag]:
             return marked[0]
     return around[0].parent if around[0].tag == "p" else around[0]
@@ -163,6 +167,15 @@ def _is_article_title(block: Node) -> bool:
     return block.parent.tag == "h1" and any(node.tag == "article" for node in _ancestors([block]))
 
 
+def _is_changing_headline(block: Node, template: Template) -> bool:
+    """A headline that differs from page to page is the article's, even if it stands in a header."""
+    slot = block.parent
+    if slot.tag != "h1" or block.token in template.fixed or slot.token in template.rotating:
+        return False
+    reasons = (node.furniture for node in _ancestors([slot]) if node.furniture)
+    return slot.token in template.slots and all("header" in reason for reason in reasons)
+
+
 def _is_subheading(block: Node) -> bool:
     return block.parent.tag in HEADINGS and block.parent.tag != "h1" and block.text.lower() not in FURNITURE_WORDS
 

@@ -132,7 +132,8 @@ def _with_wanted_tokens(cells: DataFrame, targets: Mapping[str, Target], budget:
     for name, (column, power) in nested.items():
         level, outer = levels[name], levels[column]
         shares = cells.groupBy(outer, level).agg(F.pow(F.sum("tokens"), float(power)).alias("share"))
-        shares = shares.join(shares.groupBy(outer).agg(F.sum("share").alias("whole")), outer).join(wanted[column], outer)
+        wholes = shares.groupBy(outer).agg(F.sum("share").alias("whole"))
+        shares = shares.join(wholes, outer).join(wanted[column], outer)
         wanted[name] = shares.groupBy(level).agg(F.expr(f"sum(wanted_{outer} * share / whole) AS wanted_{level}"))
     return reduce(lambda rows, name: rows.join(wanted[name], levels[name]), targets, cells)
 

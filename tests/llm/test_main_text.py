@@ -104,6 +104,7 @@ SITES = {
     "state": "<article><h1>{0}</h1><div class='entry-content has-comments'><p>{1}<p>{2}<p>{3}</div></article>",
     "subject": "<article class='post tag-social'><h2>{0}</h2><p>{1}<p>{2}<p>{3}</article>",
     "named": "<h1>{0}</h1><div class=widget><p>{1}<p>{2}<p>{3}</div><div class=ad>{other}</div>",
+    "blog": "<div class=post><div class=post-header><h1>{0}</h1></div><div class=entry><p>{1}<p>{2}<p>{3}</div></div>",
     "talk": "<h1>{0}</h1><p>{1}<p>{2}<p>{3}<div class=comments>" + "<p>{other}" * 40 + "</div>",
     "records": "<div><h1>{0}</h1><p>{1}<p>{2}<p>{3}</div><div class=q1>{replies}</div><p class=q4>{notice}",
     "paper": (
@@ -143,7 +144,7 @@ def test_ordinary_layouts_come_back_whole_and_unmarked_ones_only_with_their_temp
     assert tuple(row.text for row in in_order(extract_main_text(pages, templates), "page_id")) == articles
     without = in_order(extract_main_text(pages, templates.limit(0)), "page_id")
     wrong = Counter(host for host, row, article in zip(hosts, without, articles) if row.text != article)
-    assert wrong == dict.fromkeys(["plain", "named", "talk", "records"], 12)
+    assert wrong == dict.fromkeys(["plain", "named", "blog", "talk", "records"], 12)
 
     deduced = defaultdict(lambda: defaultdict(list))
     for host, name, *member in values(templates.where("class IS NOT NULL"), "host", "class", "token", "is_text"):

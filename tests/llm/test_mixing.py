@@ -102,7 +102,8 @@ def test_missed_targets_are_reported_and_nested_ones_can_be_met(spark, caplog):
     report = mixture_report(mix_to_targets(docs, targets, 250 / 1040, sweeps=1), targets, 250 / 1040)
     found = {row.value: (round(row.wanted), round(row.expected)) for row in report.collect()}
     assert found == {"en": (200, 200), "0": (50, 50), "1": (150, 150), "de": (50, 40), "2": (50, 40)}
-    assert "not settled" in caplog.text and "1 values of lang fall short of their targets; one gets 80.0%" in caplog.text
+    assert "not settled" in caplog.text
+    assert "1 values of lang fall short of their targets; one gets 80.0%" in caplog.text
 
 
 def test_derived_topics_recover_planted_ones_in_any_partitioning(spark):
