@@ -43,7 +43,7 @@ class Within(NamedTuple):
 
 # Relative weights by value, or a power of the values' own token counts: 1 keeps them and 0 evens them out.
 Target = Mapping[str | None, float] | float | Within
-# The cells with their ``rate``, and whether the last sweep left all rates within the tolerance.
+# The cells with their new ``weight``, and whether the last sweep left all rates within the tolerance.
 Fit = tuple[DataFrame, bool]
 
 
@@ -72,9 +72,13 @@ def mix_to_targets(
     rows, levels = _with_levels(source, targets)
     cells = settle(rows.groupBy(*levels).agg(F.sum("own_tokens").alias("tokens")).where("tokens > 0"))
     rake = _rake_in_memory if cells.count() <= CELLS_IN_MEMORY else _rake_in_spark
-    fitted, settled = rake(_with_wanted_tokens(cells, targets, budget), levels, max_repeats, sweeps, tolerance)
+    unfitted = _with_wanted_tokens(cells, targets, budget).withColumn("weight", F.lit(1.0))
+    fitted, settled = rake(unfitted, levels, max_repeats, sweeps, tolerance)
     if not settled:
         log.warning("the mixture has not settled after %s sweeps", sweeps)
+    # Cells at the cap do not follow a scaling, so the last target takes more than one to prevail.
+    fitted, _ = rake(fitted, levels[-1:], max_repeats, sweeps, tolerance)
+    fitted = fitted.withColumn("rate", F.least("weight", F.lit(float(max_repeats))))
     met = _marginals(fitted.withColumn("expected", F.col("tokens") * F.col("rate")), targets, "expected")
     short = met.where(F.col("expected") < ALMOST_MET * F.col("wanted")).groupBy("column")
     for name, count, least in short.agg(F.count("*"), F.min(F.try_divide("expected", "wanted"))).collect():
@@ -158,7 +162,7 @@ def _wanted_tokens(cells: DataFrame, level: str, target: Target, budget_tokens:
 def _rake_in_memory(cells: DataFrame, levels: list[str], cap: float, sweeps: int, tolerance: float) -> Fit:
     table = cells.toArrow().sort_by([(level, "ascending") for level in levels])
     codes = {level: table[level].combine_chunks().dictionary_encode().indices.to_numpy() for level in levels}
-    tokens, weights = table["tokens"].to_numpy(), np.ones(len(table))
+    tokens, weights = table["tokens"].to_numpy(), table["weight"].to_numpy()
     for _ in range(sweeps):
         before = np.minimum(weights, cap)
         for level in levels:
@@ -167,12 +171,13 @@ def _rake_in_memory(cells: DataFrame, levels: list[str], cap: float, sweeps: int
             weights = np.minimum(weights * factors, MAX_WEIGHT)
         if settled := np.abs(np.minimum(weights, cap) - before).max(initial=0) <= tolerance:
             break
-    return cells.sparkSession.createDataFrame(table.append_column("rate", pa.array(np.minimum(weights, cap)))), settled
+    fitted = table.drop_columns("weight").append_column("weight", pa.array(weights))
+    return cells.sparkSession.createDataFrame(fitted), settled
 
 
 def _rake_in_spark(cells: DataFrame, levels: list[str], cap: float, sweeps: int, tolerance: float) -> Fit:
     rate = F.least("weight", F.lit(float(cap)))
-    state = Snapshot(cells.withColumn("weight", F.lit(1.0)))
+    state = Snapshot(cells)
     for _ in range(sweeps):
         rows = state.rows.withColumn("before", rate)
         for level in levels:
@@ -184,4 +189,4 @@ def _rake_in_spark(cells: DataFrame, levels: list[str], cap: float, sweeps: int,
             rows = state.rows
         if settled := rows.where(F.abs(rate - F.col("before")) > tolerance).isEmpty():
             break
-    return state.rows.withColumn("rate", rate), settled
+    return state.rows, settled
