@@ -131,6 +131,8 @@ ITERATIONS = option("iterations", "of PageRank", type=int, default=PAGERANK_ITER
 RERUN = option("rerun", "redo finished steps, once under this name")
 IN_PARTS = option("in_parts", "write several files side by side instead of one", action="store_true")
 DELIVERY = option("delivery", "the delivery's id; loading under the same id again corrects that delivery")
+LOADED = option("delivery", "the delivery's id", required=True)
+ONLY = option("only", "these feeds; default: all", nargs="+")
 TABLE_NAMES = Parameter(
     "table_names",
     {"--table": {"nargs": 2, "action": "append", "metavar": ("FEED", "NAME"), "help": "a feed's catalog table"}},
@@ -241,7 +243,7 @@ OTHER_LOADS = {
     delivery.load_delivery: [
         WORK,
         option("folder", "with a subfolder for each feed", required=True),
-        option("only", "these feeds; default: all", nargs="+"),
+        ONLY,
         option("app_flow_month", "file the app traffic under this month, yyyyMM"),
         DELIVERY,
         TABLE_NAMES,
@@ -253,7 +255,9 @@ OTHER_LOADS = {
     ingest.load_mall_list: [RAW, delivered(feeds.MALL_LIST), DELIVERY],
     ingest.load_places: [RAW, option("path", "a CSV file or a folder of them", required=True)],
     ingest.append_mall_cells: [RAW, delivered(feeds.MALL_CELLS), option("mall", "its name", required=True), DELIVERY],
-    ingest.withdraw_mall_cells: [RAW, option("delivery", "the delivery's id", required=True)],
+    ingest.withdraw_mall_cells: [RAW, LOADED],
+    delivery.withdraw_delivery: [WORK, LOADED, ONLY, TABLE_NAMES],
+    delivery.accept_delivery: [WORK, LOADED, ONLY, TABLE_NAMES],
 }
 
 

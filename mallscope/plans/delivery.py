@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mallscope.plans import ingest
 from mallscope.plans.progress import Progress
+from mallscope.plans.replacements import Replacements
 from mallscope.plans.workspace import Workspace
 from mallscope.session import together
 from mallscope.sources import feeds, tables
@@ -34,6 +35,9 @@ def load_delivery(
     cells, bad lines and record are replaced, and those of other deliveries stay. A finished feed is skipped unless
     one of its files or arguments has changed, so a stopped load can simply be restarted.
 
+    If an id is given, a correction also restores the days and months that only the faulty attempt had replaced, and
+    the delivery can be withdrawn until it is accepted. A folder that gets each day's new files is loaded without one.
+
     ``table_names`` gives, per feed, the catalog table or path to load it into; a missing table is created. ``mall``
     is where the cells were measured, by default the own mall. ``only`` limits the run to some feeds, and
     ``app_flow_month`` files the app traffic under that month. All lines of an unknown feed are quarantined.
@@ -41,7 +45,8 @@ def load_delivery(
     landing = Location(work.spark, folder)
     if not landing.exists():
         raise FileNotFoundError(f"there is no delivery at {folder}")
-    delivery = landing.uri_path if delivery is None else delivery
+    reversible = delivery is not None
+    delivery = delivery if reversible else landing.uri_path
     raw = _with_tables(work, table_names or {})
     arguments = {feeds.MALL_CELLS.name: [work.settings.own_mall if mall is None else mall]}
     if app_flow_month:
@@ -53,12 +58,13 @@ def load_delivery(
 
     names = sorted(name for name in landing.names() if not name.startswith(("_", ".")) and (not only or name in only))
     states = dict(zip(names, together(work.spark, *(partial(inputs, name) for name in names))))
-    progress = Progress(work, f"delivery_{digest(delivery)}", inputs=states.get)
+    progress = Progress(work, _step(delivery), inputs=states.get)
     raw.create(tables.LOAD_RECORD)
     for name in progress.begin(names):
         with freeing_snapshots():
             lines = feeds.read_files(work.spark, (landing / name).path)
-            report = _loader(raw, name, bool(app_flow_month))(lines, *arguments.get(name, []), delivery=delivery)
+            load = _loader(raw, name, bool(app_flow_month), reversible)
+            report = load(lines, *arguments.get(name, []), delivery=delivery)
             stored = raw.read(feeds.BY_NAME[name].table).count() if name in feeds.BY_NAME else 0
             filed = {"feed": F.lit(name), "table_cnt": F.lit(stored), "delivery": F.lit(delivery)}
             raw.replace(tables.LOAD_RECORD, report.files.withColumns(filed), {"delivery": [delivery], "feed": [name]})
@@ -66,6 +72,53 @@ def load_delivery(
     return raw.read(tables.LOAD_RECORD, {"delivery": [delivery]}).drop("delivery")
 
 
+def withdraw_delivery(
+    work: Workspace, delivery: str, only: Sequence[str] | None = None, table_names: Mapping[str, str] | None = None
+) -> None:
+    """Take back a delivery that was loaded under an id, as if it had never come.
+
+    The rows that it replaced return, and its cells, bad lines and record go. Days that were delivered or changed
+    since stay as they are. ``only`` limits this to some feeds, and ``table_names`` are those it was loaded with.
+    """
+    raw = _with_tables(work, table_names or {})
+    nothing = tables.FEED_LINES.empty(work.spark).select("file_name", "line")
+    for name in _loaded_feeds(raw, delivery, only):
+        Progress(work, _step(delivery)).reopen([name])
+        raw.replace(tables.LOAD_RECORD, tables.LOAD_RECORD.empty(work.spark), {"delivery": [delivery], "feed": [name]})
+        mall = [work.settings.own_mall] if name == feeds.MALL_CELLS.name else []
+        with freeing_snapshots():
+            _loader(raw, name, redated=False, reversible=True)(nothing, *mall, delivery=delivery)
+
+
+def accept_delivery(
+    work: Workspace, delivery: str, only: Sequence[str] | None = None, table_names: Mapping[str, str] | None = None
+) -> None:
+    """Make a delivery final, and free the copies of the rows that it replaced."""
+    raw = _with_tables(work, table_names or {})
+    for name, feed in feeds.BY_NAME.items():
+        if not only or name in only:
+            Replacements(raw, feed.table).accept(delivery)
+
+
+def _step(delivery: str) -> str:
+    return f"delivery_{digest(delivery)}"
+
+
+def _loaded_feeds(raw: Warehouse, delivery: str, only: Sequence[str] | None) -> list[str]:
+    """The feeds of a delivery, also of one that was stopped, once it is clear that each can be taken back."""
+    raw.create(tables.LOAD_RECORD)
+    own = {"delivery": [delivery]}
+    good_lines = dict(raw.read(tables.LOAD_RECORD, own).groupBy("feed").sum("good_cnt").collect())
+    replacing = feeds.BY_NAME.keys() - {feeds.MALL_CELLS.name}
+    restorable = {name for name in replacing if Replacements(raw, feeds.BY_NAME[name].table).parts_of(delivery)}
+    recorded = {partition.values["feed"] for partition in raw.partitions(tables.LOAD_RECORD, own)}
+    if not (names := sorted(name for name in recorded | restorable if not only or name in only)):
+        raise ValueError(f"nothing is loaded under the id {delivery!r}")
+    if final := [name for name in names if good_lines.get(name) and name in replacing - restorable]:
+        raise ValueError(f"{', '.join(final)} of {delivery!r} is final or in another table, and cannot be withdrawn")
+    return names
+
+
 def _with_tables(work: Workspace, table_names: Mapping[str, str]) -> Warehouse:
     if unknown := sorted(table_names.keys() - feeds.BY_NAME.keys()):
         raise ValueError(f"there is no feed {', '.join(unknown)}")
@@ -73,17 +126,18 @@ def _with_tables(work: Workspace, table_names: Mapping[str, str]) -> Warehouse:
     return Warehouse(work.spark, work.raw.root.path, {**work.settings.table_sources, **named})
 
 
-def _loader(raw: Warehouse, name: str, redated: bool) -> Callable[..., ingest.LoadReport]:
+def _loader(raw: Warehouse, name: str, redated: bool, reversible: bool) -> Callable[..., ingest.LoadReport]:
     special = {
         feeds.RESIDENCE.name: ingest.load_residence,
         feeds.CELL_REGISTER.name: ingest.load_cell_register,
         feeds.MALL_LIST.name: ingest.load_mall_list,
-        feeds.MALL_CELLS.name: ingest.append_mall_cells,
     }
     if redated:
         special[feeds.APP_FLOW.name] = ingest.load_app_flow_as_month
+    if name == feeds.MALL_CELLS.name:
+        return partial(ingest.append_mall_cells, raw)
     if name in special:
-        return partial(special[name], raw)
+        return partial(special[name], raw, reversible=reversible)
     if name in feeds.BY_NAME:
-        return partial(ingest.load_dated_feed, raw, feeds.BY_NAME[name])
+        return partial(ingest.load_dated_feed, raw, feeds.BY_NAME[name], reversible=reversible)
     return partial(ingest.reject_unknown_feed, raw, name)

@@ -2,12 +2,16 @@
 
 Loaders take ``lines``, a DataFrame of ``file_name`` and ``line``, and the id of their ``delivery``. Bad lines are
 quarantined under that id, in place of those of an earlier attempt. Without one, it follows from the files' names.
+
+A load with an id is ``reversible``: it keeps the rows that it displaces (see ``replacements``). Loading under that id
+again restores whatever only the earlier attempt had replaced, so with no lines at all the load is taken back.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -16,6 +20,7 @@ from pyspark.sql import functions as F
 
 from mallscope.functions.parsing import compact_date
 from mallscope.periods import Days, parse_day, parse_month
+from mallscope.plans.replacements import WHOLE_TABLE, Replacements
 from mallscope.plans.workspace import scope_of
 from mallscope.session import together
 from mallscope.sources import exports, feeds, tables
@@ -41,7 +46,12 @@ class LoadReport:
 
 
 def load_dated_feed(
-    warehouse: Warehouse, feed: Feed, lines: DataFrame, period: str | None = None, delivery: str | None = None
+    warehouse: Warehouse,
+    feed: Feed,
+    lines: DataFrame,
+    period: str | None = None,
+    delivery: str | None = None,
+    reversible: bool = True,
 ) -> LoadReport:
     """Load one day or month, or all that were delivered. Each then holds exactly its good lines.
 
@@ -55,11 +65,12 @@ def load_dated_feed(
         foreign = (F.col(feed.period_field) != period).eqNullSafe(True)
         parsed = parsed.where(~foreign | F.col("file_name").contains(period))
         parsed = parsed.withColumn("problem", F.coalesce("problem", F.when(foreign, f"not dated {period}")))
-    return _load(warehouse, feed, parsed, partial(warehouse.overwrite_partitions, feed.table), delivery)
+    store = partial(warehouse.overwrite_partitions, feed.table)
+    return _load(warehouse, feed, parsed, store, delivery, reversible, period or None)
 
 
 def load_app_flow_as_month(
-    warehouse: Warehouse, lines: DataFrame, month: str, delivery: str | None = None
+    warehouse: Warehouse, lines: DataFrame, month: str, delivery: str | None = None, reversible: bool = True
 ) -> LoadReport:
     """Load app traffic of another month as a stand-in, filing each day under the same day of ``month``."""
     parse_month(month)
@@ -69,33 +80,43 @@ def load_app_flow_as_month(
         .withColumn("part_date", F.concat(F.lit(month), F.substring("part_date", 7, 2)))
         .withColumn("problem", F.coalesce("problem", no_such_day))
     )
-    return _load(warehouse, feeds.APP_FLOW, parsed, partial(warehouse.overwrite_partitions, tables.APP_FLOW), delivery)
+    store = partial(warehouse.overwrite_partitions, tables.APP_FLOW)
+    return _load(warehouse, feeds.APP_FLOW, parsed, store, delivery, reversible)
 
 
-def load_residence(warehouse: Warehouse, lines: DataFrame, delivery: str | None = None) -> LoadReport:
+def load_residence(
+    warehouse: Warehouse, lines: DataFrame, delivery: str | None = None, reversible: bool = True
+) -> LoadReport:
     """Replace the table of homes, and its summary of rows and users per number of days seen there.
 
     The summary's row with null ``days`` is the total.
     """
     feed = feeds.RESIDENCE
-    report = _load(warehouse, feed, feed.parse(lines), partial(warehouse.replace, feed.table), delivery)
+    report = _load(warehouse, feed, feed.parse(lines), partial(warehouse.replace, feed.table), delivery, reversible)
     by_days = warehouse.read(feed.table).rollup("days")
     summary = by_days.agg(F.count("*").alias("row_cnt"), F.count_distinct("userid").alias("user_cnt"))
     warehouse.replace(tables.RESIDENCE_SUMMARY, summary)
     return report
 
 
-def load_cell_register(warehouse: Warehouse, lines: DataFrame, delivery: str | None = None) -> LoadReport:
+def load_cell_register(
+    warehouse: Warehouse, lines: DataFrame, delivery: str | None = None, reversible: bool = True
+) -> LoadReport:
     """Replace the table of cells with the register's distinct cells, positions and cities."""
     feed = feeds.CELL_REGISTER
-    parsed = feed.parse(lines)
-    return _load(warehouse, feed, parsed, lambda rows: warehouse.replace(feed.table, rows.distinct()), delivery)
 
+    def store(rows: DataFrame) -> None:
+        warehouse.replace(feed.table, rows.distinct())
+
+    return _load(warehouse, feed, feed.parse(lines), store, delivery, reversible)
 
-def load_mall_list(warehouse: Warehouse, lines: DataFrame, delivery: str | None = None) -> LoadReport:
+
+def load_mall_list(
+    warehouse: Warehouse, lines: DataFrame, delivery: str | None = None, reversible: bool = True
+) -> LoadReport:
     """Replace the hand-checked list of malls."""
     feed = feeds.MALL_LIST
-    return _load(warehouse, feed, feed.parse(lines), partial(warehouse.replace, feed.table), delivery)
+    return _load(warehouse, feed, feed.parse(lines), partial(warehouse.replace, feed.table), delivery, reversible)
 
 
 def load_places(warehouse: Warehouse, path: str) -> None:
@@ -176,9 +197,15 @@ def external_traces(warehouse: Warehouse, text_folders: Sequence[str]) -> DataFr
 
 
 def _load(
-    warehouse: Warehouse, feed: Feed, parsed: DataFrame, store: Callable[[DataFrame], None], delivery: str | None
+    warehouse: Warehouse,
+    feed: Feed,
+    parsed: DataFrame,
+    store: Callable[[DataFrame], None],
+    delivery: str | None,
+    reversible: bool = False,
+    only: str | None = None,
 ) -> LoadReport:
-    """Quarantine the bad lines and store the good ones, if any.
+    """Quarantine the bad lines and store the good ones, if any. A load of ``only`` one period restores no other.
 
     The text is read and parsed once, into typed columns. Table, quarantine and report all come from those, and so
     agree even if a file is replaced meanwhile.
@@ -206,7 +233,12 @@ def _load(
     def set_bad_lines_aside() -> None:
         _quarantine(warehouse, rows.where(~good), feed.name, digest(names) if delivery is None else delivery)
 
-    together(warehouse.spark, keep_good_lines, set_bad_lines_aside)
+    recorded = nullcontext()
+    if reversible and delivery is not None:
+        parts = report.periods if feed.table.partition_by or not good_lines else [WHOLE_TABLE]
+        recorded = Replacements(warehouse, feed.table).made_by(delivery, parts, only)
+    with recorded:
+        together(warehouse.spark, keep_good_lines, set_bad_lines_aside)
     return report
 
 

@@ -12,18 +12,24 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mallscope.sources.files import Location
 from mallscope.sources.manifest import digest
 from mallscope.sources.tables import Table
 from mallscope.sources.warehouse import Warehouse
 
 
+def records_folder(warehouse: Warehouse, kind: str, table: Table) -> Location:
+    """Where a kind of records about a table is kept. Tables of one layout in different places do not share it."""
+    place = warehouse.address(table).removeprefix(warehouse.root.uri)
+    return warehouse.root / f"{kind}/{table.name}-{digest(place)}"
+
+
 class DeliveredRows:
     """The deliveries that were appended to an undivided table. Rows are compared whole, and repeats count."""
 
     def __init__(self, warehouse: Warehouse, table: Table):
         self._warehouse, self._table = warehouse, table
-        place = warehouse.address(table).removeprefix(warehouse.root.uri)
-        folder = warehouse.root / f"_appends/{table.name}-{digest(place)}"
+        folder = records_folder(warehouse, "_appends", table)
         self._records, self._note = Warehouse(warehouse.spark, folder.path), folder / "pending.json"
         self._ledger = Table("ledger", f"{table.ddl}, delivery string", ("delivery",))
         # Each distinct row with its copies: in the table as found, in the table as wanted, and in the delivery.

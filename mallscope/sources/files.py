@@ -7,6 +7,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.CheckpointFileManager"
+
 
 class Location:
     """A file or folder on any Hadoop-compatible file system."""
@@ -67,6 +69,15 @@ class Location:
         """Create or overwrite a small file, with any missing folders above it."""
         self.write_joined(text, [])
 
+    def replace_text(self, text: str) -> None:
+        """Like ``write_text``, but a stop leaves the old text, never half of the new one."""
+        managers = getattr(self._spark._jvm, _CHECKPOINT_FILES)
+        manager = managers.create(self._hadoop_path.getParent(), self._spark._jsc.hadoopConfiguration())
+        manager.mkdirs(self._hadoop_path.getParent())
+        stream = manager.createAtomic(self._hadoop_path, True)
+        stream.write(text.encode())
+        stream.close()
+
     def write_joined(self, head: str, files: Iterable[Location]) -> None:
         """Create or overwrite a file with a short text and then the bytes of other files, streamed in their order."""
         stream = self._system.create(self._hadoop_path, True)

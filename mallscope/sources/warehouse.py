@@ -66,10 +66,17 @@ class Warehouse:
         return self._stored(table).partitions(scope)
 
     def periods(self, table: Table) -> list[str]:
-        """The days or months that a raw table holds: from its partitions' names, or else from its rows."""
+        """The days or months that a raw table holds: from its partitions' names, or else from its rows.
+
+        Emptied partitions at either end do not count, so a day that was taken back no longer extends the range.
+        """
         (column,) = table.partition_by
-        named = [partition.values[column] for partition in self.partitions(table)]
-        return sorted(named or (label for (label,) in self.read(table).select(column).distinct().collect()))
+        if not (named := sorted(partition.values[column] for partition in self.partitions(table))):
+            return sorted(label for (label,) in self.read(table).select(column).distinct().collect())
+        for end in (0, -1):
+            while named and self.read(table, {column: [named[end]]}).isEmpty():
+                del named[end]
+        return named
 
     def read(self, table: Table, scope: Scope = EVERYTHING) -> DataFrame:
         """The table's rows in a scope. Only that scope's files are listed, however long the history is.
