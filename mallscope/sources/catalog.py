@@ -14,11 +14,14 @@ from mallscope.session import session_option
 from mallscope.sources.files import Location
 from mallscope.sources.folder_table import DIGEST_COLUMNS, FolderTable, Partition, name_digest
 from mallscope.sources.manifest import Manifest, partition_values
-from mallscope.sources.scope import EVERYTHING, Scope, admits, restrict
-from mallscope.sources.tables import Table
+from mallscope.sources.scope import EVERYTHING, Between, Scope, admits, restrict
+from mallscope.sources.tables import BY_DAY, BY_MONTH, BY_WEEK, Table
 
 # The catalog has no empty partition value. Its readers get null for this one.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+PERIOD_COLUMNS = {*BY_DAY, *BY_WEEK, *BY_MONTH}
+# Up to so many periods are looked up one by one. For more, one list of all partitions is cheaper.
+MOST_LOOKUPS = 7
 
 
 class NamedTable:
@@ -59,7 +62,8 @@ class NamedTable:
     def partitions(self, scope: Scope = EVERYTHING) -> list[Partition]:
         if not self.table.partition_by or not self.exists() or not self._is_divided_alike():
             return []
-        names = [name for (name,) in self.spark.sql("SHOW PARTITIONS IDENTIFIER(?)", [self.name]).collect()]
+        questions = (f"SHOW PARTITIONS IDENTIFIER(?) {clause}" for clause in _narrowing(self.table, scope))
+        names = [name for question in questions for (name,) in self.spark.sql(question, [self.name]).collect()]
         found = (Partition(name, partition_values(name)) for name in names)
         return [partition for partition in found if admits(scope, partition.values)]
 
@@ -156,6 +160,15 @@ class RegisteredFolder(FolderTable):
             self.spark.sql(f"ALTER TABLE IDENTIFIER(?) ADD IF NOT EXISTS {' '.join(clauses)}", [self._entry.name])
 
 
+def _narrowing(table: Table, scope: Scope) -> list[str]:
+    """Clauses that together cover a scope of a few periods, so that the catalog need not name the table's history."""
+    for key, allowed in scope.items():
+        columns, labels = key.split("/"), allowed.labels(MOST_LOOKUPS) if isinstance(allowed, Between) else allowed
+        if {*columns} <= {*table.partition_by} & PERIOD_COLUMNS and labels is not None and len(labels) <= MOST_LOOKUPS:
+            return [_partition_clause(dict(zip(columns, label.split("/")))) for label in sorted(set(labels))]
+    return [""]
+
+
 def _partition_clause(values: Mapping[str, str]) -> str:
     return f"PARTITION ({', '.join(f'{column} = {_literal(value or _NO_VALUE)}' for column, value in values.items())})"
 

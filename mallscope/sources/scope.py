@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,15 @@ class Between:
     def __contains__(self, label: str) -> bool:
         return self.low <= label <= self.high
 
+    def labels(self, most: int) -> list[str] | None:
+        """The days of the range, or None if there are more than ``most`` or its ends are no days."""
+        try:
+            first, last = date.fromisoformat(self.low), date.fromisoformat(self.high)
+        except ValueError:
+            return None
+        offsets = range((last - first).days + 1)
+        return [f"{first + timedelta(offset):%Y%m%d}".zfill(8) for offset in offsets] if len(offsets) <= most else None
+
 
 Scope = Mapping[str, Sequence[str] | Between]
 EVERYTHING: Scope = MappingProxyType({})

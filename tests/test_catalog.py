@@ -98,6 +98,25 @@ def test_a_named_table_is_written_where_it_lies_in_its_own_format_and_column_ord
     assert values(spark.table(name), "part_date") == ["20200101"]
 
 
+def test_a_write_of_a_few_days_asks_the_catalog_only_for_those(spark, tmp_path, namespace, monkeypatch):
+    table, january = tables.SIGNAL_TRACE, Days.parse("20200120", "20200201")
+    warehouse = Warehouse(spark, str(tmp_path), {table.name: f"{namespace}.traces"})
+    warehouse.replace(table, traces(spark, *((ANN, day) for day in january.labels)))
+    named, sql = [], spark.sql
+
+    def listening(text, *arguments):
+        answer = sql(text, *arguments)
+        if text.startswith("SHOW PARTITIONS"):
+            named.extend(name for (name,) in answer.collect())
+        return answer
+
+    monkeypatch.setattr(spark, "sql", listening)
+    warehouse.replace(table, traces(spark, (BOB, "20200201")), Days.parse("20200131", "20200202").scope)
+    assert named == ["part_date=20200131", "part_date=20200201"]
+    assert values(warehouse.read(table), "part_date", "userid")[-2:] == [("20200130", ANN), ("20200201", BOB)]
+    assert len(warehouse.partitions(table, january.scope)) == len(january.labels)
+
+
 def test_a_named_table_that_is_divided_otherwise_is_left_untouched(spark, tmp_path, namespace):
     traces(spark, (ANN, "20200101")).write.saveAsTable(f"{namespace}.flat")
     warehouse = Warehouse(spark, str(tmp_path), {"signal_trace": f"{namespace}.flat"})
