@@ -75,12 +75,7 @@ def merge_counts(runs: Iterable[bytes]) -> bytes:
 
 def link_statistics(runs: DataFrame, fan_in: int) -> DataFrame:
     """``spill, place, n_best, count_sum`` for each document with links, from stored ``spill_runs`` and their spill."""
-    lanes = max(ceil(runs.select("spill").distinct().count() / fan_in), 1)
-    runs = runs.withColumn("lane", F.pmod(F.xxhash64("spill"), lanes))
-    totals, left = _merged(runs), lanes
-    while left > 1:
-        totals, left = _merged(totals.withColumn("lane", F.expr(f"lane div {fan_in}"))), ceil(left / fan_in)
-
+    runs, totals, lanes = _merged_by_lane(runs, fan_in)
     every_lane = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1))).alias("lane")
     sides = runs.groupBy("digit", "lane").cogroup(totals.select("digit", every_lane, "counts").groupBy("digit", "lane"))
     parts = sides.applyInArrow(_hand_back, "spill long, parts array<struct<place: long, best: long, total: long>>")
@@ -89,6 +84,32 @@ def link_statistics(runs: DataFrame, fan_in: int) -> DataFrame:
     return by_document.agg(F.sum("best").alias("n_best"), F.sum("total").alias("count_sum"))
 
 
+def pair_totals(runs: DataFrame, fan_in: int) -> DataFrame:
+    """``b_id, a_id, n_links, share, best`` for each linked pair, from stored ``spill_runs`` and their spill."""
+    _, totals, _ = _merged_by_lane(runs, fan_in)
+    return totals.select("counts").mapInArrow(_unpack, "b_id long, a_id long, n_links long, share double, best boolean")
+
+
+def _merged_by_lane(runs: DataFrame, fan_in: int) -> tuple[DataFrame, DataFrame, int]:
+    """The runs with their ``lane``, the one run of totals of each digit, and the number of lanes."""
+    lanes = max(ceil(runs.select("spill").distinct().count() / fan_in), 1)
+    runs = runs.withColumn("lane", F.pmod(F.xxhash64("spill"), lanes))
+    totals, left = _merged(runs), lanes
+    while left > 1:
+        totals, left = _merged(totals.withColumn("lane", F.expr(f"lane div {fan_in}"))), ceil(left / fan_in)
+    return runs, totals, lanes
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for run in (run.as_py() for batch in batches for run in batch["counts"]):
+        pairs, counts = _pairs_and_counts(run)
+        b_ids, a_ids = divmod(pairs % 2 ** (2 * ID_BITS), 2**ID_BITS)
+        opens = changes(b_ids)
+        share = counts / np.add.reduceat(counts, np.flatnonzero(opens))[np.cumsum(opens) - 1]
+        best = counts == -group_minimum(-counts, opens)
+        yield pa.record_batch({"b_id": b_ids, "a_id": a_ids, "n_links": counts, "share": share, "best": best})
+
+
 def _merged(runs: DataFrame) -> DataFrame:
     def merge(group: pa.Table) -> pa.Table:
         return group.slice(0, 1).set_column(2, "counts", pa.array([merge_counts(group["counts"].to_pylist())]))

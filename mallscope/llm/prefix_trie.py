@@ -87,6 +87,28 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     )
 
 
+def shared_openings(trie: Trie) -> DataFrame:
+    """For each ``conv_id``, where it can start from the stored turns of an earlier one instead of repeating them.
+
+    Of its ``n_turns``, the first ``n_shared`` are the longest opening that it has in common with any conversation of
+    a smaller id, and ``shared_with`` is the smallest such id, or null if nothing is shared. It is ``redundant`` if it
+    is the beginning of a longer conversation or a copy of an earlier one. Dropping all of those loses no node.
+    """
+    # A conversation is the least member of the nodes from its fork on. One without a fork shares all its turns.
+    forks = trie.nodes.where(~F.col("conv_id").eqNullSafe(F.col("parent_conv_id")))
+    forks = forks.selectExpr("conv_id", "greatest(depth - 1, 0) AS fork_depth", "parent_conv_id")
+    last_nodes = trie.nodes.where("n_ends > 0").selectExpr("node", "depth", "n_children", "conv_id AS least")
+    ended = join_summary(trie.ends, last_nodes, "node").withColumn("conv_id", F.explode("conv_ids"))
+    n_shared = F.coalesce("fork_depth", "depth")
+    return ended.join(forks, "conv_id", "left").select(
+        "conv_id",
+        F.col("depth").alias("n_turns"),
+        n_shared.alias("n_shared"),
+        F.when(n_shared > 0, F.coalesce("parent_conv_id", "least")).alias("shared_with"),
+        F.expr("n_children > 0 OR conv_id <> least").alias("redundant"),
+    )
+
+
 def _digested(turns: DataFrame) -> DataFrame:
     """The turns without their texts, except for the few that need them to settle a tie."""
     source = Carried(turns)

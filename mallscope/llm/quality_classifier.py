@@ -7,17 +7,19 @@ on a bounded sample and then applied to every passage of every document, without
 
 from __future__ import annotations
 
+import json
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallscope.llm.frames import ROW_KEY, Carried
 from mallscope.llm.gated_attention import Network, train
 from mallscope.llm.passages import FEATURES, Bags, describe_passages
 from mallscope.llm.slabs import Slab, list_array, map_slabs, with_slab_columns
+from mallscope.sources.files import Location
 
 
 def fit_quality_classifier(
@@ -71,6 +73,33 @@ def score_quality(docs: DataFrame, network: Network) -> DataFrame:
     return source.finish(rows, "score", "predicted", "attention")
 
 
+def weighed_passages(docs: DataFrame, network: Network) -> DataFrame:
+    """A row for each passage, to review why a text was rejected or to cut out what spoils it.
+
+    It has the ``doc_id``, the text's ``score``, the passage's UTF-8 bytes from ``start`` up to ``end``, and the
+    ``attention`` paid to it. A null or empty text has one empty passage, and repeated rows each have their own.
+    """
+    source = Carried(docs)
+    scored = score_quality(source.rows.select(source["doc_id"].alias("doc_id"), source.text.alias("text")), network)
+    sizes = F.octet_length("text").cast("long").alias("n_bytes"), F.size("attention").alias("n_passages")
+    passages = scored.select("doc_id", "score", "attention", *sizes).select("*", F.posexplode("attention"))
+    bounds = "pos * n_bytes div n_passages AS start", "(pos + 1) * n_bytes div n_passages AS `end`"
+    return passages.selectExpr("doc_id", "score", *bounds, "col AS attention")
+
+
+def save_classifier(spark: SparkSession, network: Network, path: str) -> None:
+    """Write a network's weights as one JSON file, so that later crawls are scored alike without the labels."""
+    Location(spark, path).write_text(json.dumps({name: layer.tolist() for name, layer in network._asdict().items()}))
+
+
+def load_classifier(spark: SparkSession, path: str) -> Network:
+    """Read a saved network. One that was fitted on vectors of another length is refused."""
+    layers = json.loads(Location(spark, path).read_text())
+    if set(layers) != set(Network._fields) or len(layers["encoder"]) != FEATURES:
+        raise ValueError(f"{path} is not a quality classifier for passages of {FEATURES} features")
+    return Network(**{name: np.array(layer) for name, layer in layers.items()})
+
+
 def _describe(slab: Slab, *keys: pa.Array) -> dict:
     bags = describe_passages(slab)
     packed = bags.features.astype(np.float16).view(np.uint8).ravel()

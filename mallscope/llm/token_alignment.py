@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from mallscope.llm.arrays import changes, ranges
 from mallscope.llm.frames import ROW_KEY, Carried, settle
-from mallscope.llm.pair_runs import link_statistics, pair_codes, spill_runs
+from mallscope.llm.pair_runs import link_statistics, pair_codes, pair_totals, spill_runs
 from mallscope.llm.slabs import Slab, list_array, slabs
 from mallscope.llm.vocabularies import byte_level_vocabulary, joined, sentencepiece_vocabulary
 from mallscope.operators.joins import join_summary
@@ -58,22 +58,38 @@ def align_tokenizers(
     No special token is added, and their strings are plain text. A text that is null, empty, not UTF-8 or not
     spelt exactly by both tokenizers has no tokens: zeros and empty ``groups``. Repeated rows all count.
     """
+    source = Carried(docs)
+    spilled = _spilled(source, byte_level_path, sentencepiece_path, fan_in)
+    spilled = settle(spilled.withColumn("groups", keep_groups(F.col("groups"))))
+
+    statistics = link_statistics(spilled.where("place IS NULL").select("spill", "digit", "counts", "records"), fan_in)
+    aligned = spilled.where("place IS NOT NULL").join(statistics, ["spill", "place"], "left").fillna(0)
+    results = [*FIGURES, "n_best", "count_sum", "groups"]
+    return source.finish(join_summary(source.keyed(), aligned.select(*ROW_KEY, *results).distinct(), ROW_KEY), *results)
+
+
+def token_mapping(docs: DataFrame, byte_level_path: str, sentencepiece_path: str, fan_in: int = 256) -> DataFrame:
+    """The table that maps B's vocabulary to A's, by which embeddings or logits are carried from one to the other.
+
+    Each linked ``b_id, a_id`` has its ``n_links`` in the corpus, its ``share`` of the B id's links, and whether it is
+    a ``best`` partner of that id; tied pairs all are. Texts count as in ``align_tokenizers``, and without any token
+    there is no row.
+    """
+    spilled = _spilled(Carried(docs), byte_level_path, sentencepiece_path, fan_in)
+    return pair_totals(settle(spilled.where("place IS NULL").select("spill", "digit", "counts")), fan_in)
+
+
+def _spilled(source: Carried, byte_level_path: str, sentencepiece_path: str, fan_in: int) -> DataFrame:
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
-    spark, source = docs.sparkSession, Carried(docs)
+    spark = source.rows.sparkSession
     # Their size is that of the vocabularies, whatever the corpus.
     files = [Location(spark, path).read_bytes() for path in (byte_level_path, sentencepiece_path)]
     spill = partial(_spill, shared=spark.sparkContext.broadcast({"files": files}), size=SPILL_BYTES)
 
     spaced = F.when((source.text != "") & F.is_valid_utf8(source.text), F.concat(F.lit(" "), source.text))
     texts = source.keyed().select(spaced.otherwise("").cast("binary"), *ROW_KEY)
-    spilled = texts.mapInArrow(spill, from_arrow_schema(_SPILLED))
-    spilled = settle(spilled.withColumn("groups", keep_groups(F.col("groups"))))
-
-    statistics = link_statistics(spilled.where("place IS NULL").select("spill", "digit", "counts", "records"), fan_in)
-    aligned = spilled.where("place IS NOT NULL").join(statistics, ["spill", "place"], "left").fillna(0)
-    results = [*FIGURES, "n_best", "count_sum", "groups"]
-    return source.finish(join_summary(source.keyed(), aligned.select(*ROW_KEY, *results).distinct(), ROW_KEY), *results)
+    return texts.mapInArrow(spill, from_arrow_schema(_SPILLED))
 
 
 class Side(NamedTuple):

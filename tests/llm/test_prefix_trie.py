@@ -3,13 +3,14 @@
 import hashlib
 import random
 from collections import defaultdict
+from os.path import commonprefix
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from mallscope.llm import prefix_trie, queries
-from mallscope.llm.prefix_trie import conversation_trie
+from mallscope.llm.prefix_trie import conversation_trie, shared_openings
 from tests.llm.corpus import prose, words_of
 from tests.support import frame, values
 
@@ -73,6 +74,19 @@ def test_the_trie_equals_brute_force_however_it_is_sharded(spark, monkeypatch, s
     assert nodes_of(queries.trie_report(turns, listed)) == expected
 
 
+def test_shared_openings_equal_a_comparison_with_every_other_conversation(spark, monkeypatch):
+    monkeypatch.setattr(prefix_trie, "SHARD_TURNS", 25)
+    draw, said = random.Random(3), ["yes", "no", None]
+    rows = [(n, turn, "user", draw.choice(said)) for n in range(-20, 130) for turn in range(draw.randint(1, 5))]
+    every, expected = conversations_of(rows) | {500: ()}, []
+    for number, own in sorted(every.items()):
+        shared, source = max([(0, 0)] + [(len(commonprefix([own, every[n]])), -n) for n in every if n < number])
+        covered = any(other[: len(own)] == own and (other != own or n < number) for n, other in every.items())
+        expected.append((number, len(own), shared, -source if shared else None, covered))
+    openings = shared_openings(conversation_trie(frame(spark, TURNS, rows), frame(spark, "conv_id long", [(500,)])))
+    assert values(openings, *openings.columns) == expected
+
+
 def test_a_much_repeated_conversation_is_listed_in_bounded_pieces(spark, monkeypatch):
     monkeypatch.setattr(prefix_trie, "SHARD_TURNS", 100)
     trie = conversation_trie(frame(spark, TURNS, [(number, 0, "user", "a b") for number in range(1000)]))

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from mallscope.llm import quality_classifier, queries
 from mallscope.llm.gated_attention import Network
@@ -91,3 +92,23 @@ def test_held_out_labels_are_predicted_and_never_learnt(spark, sample_dir, tmp_p
     spark.read.parquet(f"{sample_dir}/documents.parquet").repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
     again = in_order(queries.quality_scores(spark, str(tmp_path)))
     assert [row.score for row in again] == pytest.approx([row.score for row in rows], abs=1e-8)
+
+
+def test_a_saved_network_weighs_passages_that_tile_each_text(spark, tmp_path):
+    generator = np.random.default_rng(1)
+    network = Network(*(generator.normal(0, 0.3, weights.shape) for weights in Network.untrained(generator)))
+    quality_classifier.save_classifier(spark, network, f"{tmp_path}/network.json")
+    loaded = quality_classifier.load_classifier(spark, f"{tmp_path}/network.json")
+    assert all(map(np.array_equal, network, loaded))
+
+    texts = [None, "", JUNK, prose(1, 20_000)]
+    docs = documents(spark, texts).withColumn("pos", F.create_map()).coalesce(1)
+    rows = sorted(quality_classifier.weighed_passages(docs, loaded).collect())
+    for number, text in enumerate(texts):
+        own, trace = [row for row in rows if row.doc_id == number], describe_passages(Slab.of(pa.array([text or ""])))
+        assert [*(row.start for row in own), len((text or "").encode())] == [0, *(row.end for row in own)]
+        assert [row.attention for row in own] == pytest.approx(network.forward(trace).attention.tolist(), abs=1e-6)
+
+    quality_classifier.save_classifier(spark, network._replace(encoder=network.encoder[1:]), f"{tmp_path}/other.json")
+    with pytest.raises(ValueError, match="features"):
+        quality_classifier.load_classifier(spark, f"{tmp_path}/other.json")
