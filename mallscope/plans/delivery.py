@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -19,6 +20,8 @@ from mallscope.sources.manifest import Manifest, digest
 from mallscope.sources.scratch import freeing_snapshots
 from mallscope.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def load_delivery(
     work: Workspace,
@@ -92,12 +95,17 @@ def withdraw_delivery(
 
 def accept_delivery(
     work: Workspace, delivery: str, only: Sequence[str] | None = None, table_names: Mapping[str, str] | None = None
-) -> None:
-    """Make a delivery final, and free the copies of the rows that it replaced."""
-    raw = _with_tables(work, table_names or {})
+) -> list[str]:
+    """Make a delivery final, and name the folders of replaced rows that may now be deleted."""
+    raw, spare = _with_tables(work, table_names or {}), []
     for name, feed in feeds.BY_NAME.items():
         if not only or name in only:
-            Replacements(raw, feed.table).accept(delivery)
+            replacements = Replacements(raw, feed.table)
+            replacements.accept(delivery)
+            spare += replacements.spare_copies()
+    for folder in spare:
+        log.info("no longer needed: %s", folder)
+    return spare
 
 
 def _step(delivery: str) -> str:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from mallscope.operators.audits import fingerprints
 from mallscope.sources.appends import records_folder
+from mallscope.sources.folder_table import name_digest
 from mallscope.sources.manifest import digest
 from mallscope.sources.tables import Table
 from mallscope.sources.warehouse import Warehouse
@@ -58,14 +59,17 @@ class Replacements:
         self._mark(delivery, self._fingerprints(None, parts))
 
     def accept(self, delivery: str) -> None:
-        """Make a delivery final. That frees the rows it displaced, and those of earlier deliveries of its parts."""
-        final = defaultdict(list)
+        """Make a delivery final, and with it the earlier deliveries of its parts."""
         for part in self.parts_of(delivery):
             order = list(self._loads[part])
             for name in order[: order.index(delivery) + 1]:
-                final[name].append(part)
-        for name in sorted(final, key=lambda name: name == delivery):
-            self._forget(name, final[name])
+                self._forget(name, [part])
+
+    def spare_copies(self) -> list[str]:
+        """The folders of displaced rows that nothing can restore any more. They are left for their keeper to delete."""
+        needed = {(name_digest(name), part) for part, deliveries in self._loads.items() for name in deliveries}
+        copies = self._records.partitions(self._displaced)
+        return [copy.path for copy in copies if tuple(copy.values.values()) not in needed]
 
     def parts_of(self, delivery: str) -> list[str]:
         """The parts for which a delivery can still be taken back."""
@@ -110,11 +114,9 @@ class Replacements:
         self._save()
 
     def _forget(self, delivery: str, parts: Collection[str]) -> None:
-        if parts:
-            for part in parts:
-                del self._loads[part][delivery]
-            self._save()
-            self._put(delivery, parts, self._displaced.empty(self._warehouse.spark))
+        for part in parts:
+            del self._loads[part][delivery]
+        self._save()
 
     def _save(self) -> None:
         self._note.replace_text(json.dumps({part: own for part, own in self._loads.items() if own}))

@@ -118,15 +118,13 @@ def test_a_delivery_of_all_kinds_of_feeds_is_withdrawn_and_can_come_again(spark,
     assert held(raw) == [(MON, "x"), (TUE, "x")]
 
 
-def test_an_accepted_delivery_frees_its_copies_and_is_not_withdrawn(spark, work, tmp_path):
-    write(work.raw, {MON: "given"})
-    deliver(work.raw, "earlier", {MON: "earlier"})
+def test_an_accepted_delivery_names_its_spare_copies_and_is_not_withdrawn(spark, work, tmp_path):
+    write(work.raw, {MON: "given", TUE: "needed"})
+    deliver(work.raw, "earlier", {MON: "earlier", TUE: "earlier"})
     load_delivery(work, land(tmp_path / "in", "trace/t.txt", line(MON, "x")), delivery="7")
-    accept_delivery(work, "7")
-    copies = file_states(tmp_path / "tables/_replacements")
-    assert spark.read.parquet(*map(str, copies)).isEmpty()
+    assert values(spark.read.parquet(*accept_delivery(work, "7")), "userid") == ["earlier", "given"]
     for delivery, reason in (("7", "final"), ("8", "nothing is loaded")):
         with pytest.raises(ValueError, match=reason):
             withdraw_delivery(work, delivery)
     deliver(work.raw, "earlier", {})
-    assert held(work.raw) == [(MON, "x")] and work.read(tables.LOAD_RECORD).count() == 1
+    assert held(work.raw) == [(MON, "x"), (TUE, "needed")] and work.read(tables.LOAD_RECORD).count() == 1
