@@ -9,9 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from mallscope.periods import Days, day_label
+from mallscope.plans.retention import with_expired_files
 from mallscope.plans.workspace import Workspace
 from mallscope.session import together
-from mallscope.sources.manifest import digest, version_of
+from mallscope.sources.manifest import Manifest, digest, version_of
 from mallscope.sources.scope import Between, Scope
 from mallscope.sources.tables import Table
 
@@ -26,14 +27,17 @@ class Inputs:
 
     def __init__(self, work: Workspace, tables: Sequence[Table], days: Days, *arguments: object):
         self._work, self._arguments = work, arguments
-        listings = (partial(work.home_of(table).manifest, table, self._scope(days)) for table in tables)
-        self._manifests = together(work.spark, *listings)
+        self._manifests = together(work.spark, *(partial(self._listed, table, days) for table in tables))
 
     def version(self, days: Days) -> str:
         """A value that changes with the inputs for these days, their weeks and their months."""
         versions = [manifest.version(self._scope(days)) for manifest in self._manifests]
         return digest(self._work.settings, self._arguments, versions)
 
+    def _listed(self, table: Table, days: Days) -> Manifest:
+        present = self._work.home_of(table).manifest(table, self._scope(days))
+        return with_expired_files(self._work, table, Days(days.first, days.last), present)
+
     def _scope(self, days: Days) -> Scope:
         first, last = day_label(days.first), day_label(days.last)
         return {

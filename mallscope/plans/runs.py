@@ -3,6 +3,7 @@
 Every job replaces exactly its own partitions, so redoing an unfinished step is always safe. A finished step is
 also redone when its input files, its arguments or the settings have changed, and so is all that builds on it.
 To redo steps regardless, give ``rerun`` a name: every step is then done again, once under that name.
+Days whose raw records have expired (see ``retention``) keep their daily results in every case.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from mallscope.periods import WEEK, Days, Months, Periods, day_label, parse_day
 from mallscope.plans import calls, core_customers, ingest, interests, personal, places, prospects, recommend
 from mallscope.plans.lineage import Inputs
 from mallscope.plans.progress import Progress
+from mallscope.plans.retention import expired_days, unexpired
 from mallscope.plans.workspace import Workspace
 from mallscope.session import together
 from mallscope.sources import feeds, tables
@@ -103,6 +105,11 @@ def daily_activity(
     wanted = _delivered(work, tables.SIGNAL_TRACE, days)
     if not wanted.labels:
         return
+    if days is None:
+        # A week's visits decide who is a prospect on all its days, also on those that have expired.
+        whole_weeks = wanted.weeks(work.settings.first_weekday).days
+        first = min([day_label(wanted.first), *expired_days(work, tables.SIGNAL_TRACE, whole_weeks)])
+        wanted = Days(parse_day(first), wanted.last)
     past = Days(min(_delivered(work, tables.SIGNAL_TRACE).first, wanted.first), wanted.last)
     _mall_visits(work, _trace_inputs(work, past, rerun), past, weeks_per_step, rerun)
 
@@ -129,7 +136,8 @@ def app_backfill(work: Workspace, days: Days, days_per_step: int = 35, rerun: st
     progress = _chained(work, "app_backfill", rerun, Inputs(work, [tables.APP_FLOW, *PORTRAITS], days), 1)
     for labels in progress.begin_in_order(_delivered(work, tables.APP_FLOW, days).labels, days_per_step):
         with freeing_snapshots():
-            interests.app_usage(work, Days.of(labels))
+            if (readable := unexpired(work, tables.APP_FLOW, Days.of(labels))).labels:
+                interests.app_usage(work, readable)
             interests.app_preference_portrait(work, Days.of(labels))
         progress.finish(labels)
 
@@ -254,7 +262,7 @@ def refresh_core_portrait(work: Workspace, lines: DataFrame) -> None:
 
 def core_chain(work: Workspace, weeks: Periods, changed: Days | None = None) -> None:
     """The four jobs from raw traces to the core-customer portrait; the daily ones for the ``changed`` days or all."""
-    days = changed or weeks.days
+    days = unexpired(work, tables.SIGNAL_TRACE, changed or weeks.days)
     if days.labels:
         core_customers.mall_traces(work, days)
         core_customers.mall_day_stats(work, days)
@@ -279,7 +287,7 @@ def _mall_visits(work: Workspace, inputs: Inputs, days: Days, weeks_per_step: in
     """From raw traces to the weekly visits. Only changed days are read, but a blacklist reaches all later weeks."""
 
     def rebuild(weeks: Periods) -> None:
-        if changed := daily.begin(weeks.days.labels):
+        if changed := daily.begin(unexpired(work, tables.SIGNAL_TRACE, weeks.days).labels):
             prospects.target_traces(work, Days.of(changed))
             prospects.target_visits(work, Days.of(changed))
             daily.finish(changed)

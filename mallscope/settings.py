@@ -22,6 +22,7 @@ APP_CLASSES = {
 }
 
 CLOSED = "closed"
+EXPIRING_TABLES = ("signal_trace", "app_flow")
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,9 @@ class Settings:
 
     # Raw tables that are not in the raw folder, each with its path or its name in the session's catalog.
     table_sources: Mapping[str, str] = field(default_factory=dict)
+    # For how many days signal_trace and app_flow are kept; by default for ever. No result depends on it, so it is
+    # left out of the text by which runs notice changed settings.
+    raw_retention_days: Mapping[str, int] = field(default_factory=dict, repr=False)
 
     # The place.
     own_mall: str = "outlets"
@@ -118,6 +122,8 @@ class Settings:
             raise ValueError(f"districts must be named {', '.join(DISTRICTS)}")
         if not self.app_classes.keys() <= APP_CLASSES.keys():
             raise ValueError(f"classes of apps must be named {', '.join(APP_CLASSES)}")
+        if any(table not in EXPIRING_TABLES or days < 1 for table, days in self.raw_retention_days.items()):
+            raise ValueError(f"a retention is at least one day, for {' or '.join(EXPIRING_TABLES)}")
 
     @classmethod
     def from_file(cls, path: str) -> Settings:
