@@ -205,6 +205,7 @@ REPORTS = {
     reports.trace_audit: [WORK, DAYS],
     reports.load_audit: [WORK],
     inventory.changes_since: [WORK, INVENTORY],
+    runs.pending_work: [WORK, ANY_DAYS],
     ingest.delivered_mall_cells: [RAW],
     reports.intention_audit: [WORK],
     ingest.external_traces: [RAW, option("text_folders", "exported or delivered text", nargs="+", required=True)],

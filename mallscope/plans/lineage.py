@@ -22,11 +22,12 @@ log = logging.getLogger(__name__)
 class Inputs:
     """All that a step depends on within some days: its tables' files as they are now, the settings, its arguments.
 
-    Each table is listed once, however many periods are then asked for.
+    Each table is listed once, however many periods are then asked for. A caller that only looks, and computes nothing
+    from these files, must not ``remember`` them for the time after they have expired.
     """
 
-    def __init__(self, work: Workspace, tables: Sequence[Table], days: Days, *arguments: object):
-        self._work, self._arguments = work, arguments
+    def __init__(self, work: Workspace, tables: Sequence[Table], days: Days, *arguments: object, remember: bool = True):
+        self._work, self._arguments, self._remember = work, arguments, remember
         self._manifests = together(work.spark, *(partial(self._listed, table, days) for table in tables))
 
     def version(self, days: Days) -> str:
@@ -36,7 +37,7 @@ class Inputs:
 
     def _listed(self, table: Table, days: Days) -> Manifest:
         present = self._work.home_of(table).manifest(table, self._scope(days))
-        return with_expired_files(self._work, table, Days(days.first, days.last), present)
+        return with_expired_files(self._work, table, Days(days.first, days.last), present, self._remember)
 
     def _scope(self, days: Days) -> Scope:
         first, last = day_label(days.first), day_label(days.last)

@@ -11,6 +11,8 @@ from mallscope.sources.manifest import digest
 log = logging.getLogger(__name__)
 
 OPEN, FINISHED = "open", "finished"
+# Why a period is still to be done.
+NEW, UNFINISHED, CHANGED, FOLLOWS = "new", "unfinished", "changed", "follows"
 
 
 class Progress:
@@ -36,9 +38,7 @@ class Progress:
 
     def begin(self, labels: Sequence[str]) -> list[str]:
         """The periods that still need doing, for periods that are independent of one another."""
-        if self._inputs:
-            self._began_with |= {label: self._inputs(label) for label in labels}
-        pending = [label for label in labels if not self._is_current(label)]
+        pending = self._pending(labels)
         self.reopen(pending)
         return pending
 
@@ -51,6 +51,21 @@ class Progress:
         self.reopen(remaining)
         return [remaining[start : start + per_step] for start in range(0, len(remaining), per_step)]
 
+    def reasons(self, labels: Sequence[str], basis_redone: bool = False) -> dict[str, str]:
+        """The periods that still need doing, each with its reason. No note is changed.
+
+        A period that is current only ``FOLLOWS`` if it builds on one of those, or if the basis of all is redone.
+        """
+        pending, noted, reasons = set(self._pending(labels)), set(self._folder.names()), {}
+        for label in labels:
+            if label not in noted:
+                reasons[label] = NEW
+            elif label in pending:
+                reasons[label] = CHANGED if self._note(label)[0].startswith(self._finished) else UNFINISHED
+            elif basis_redone or (self._previous and reasons):
+                reasons[label] = FOLLOWS
+        return reasons
+
     def reopen(self, labels: Iterable[str]) -> None:
         """Take back a finish, because the stored rows are out of date or about to be replaced."""
         for label in set(labels) & set(self._folder.names()):
@@ -62,6 +77,11 @@ class Progress:
             (self._folder / label).write_text(f"{self._finished}\n{self._digest(label)}")
             log.info("%s finished for %s", self._step, label)
 
+    def _pending(self, labels: Sequence[str]) -> list[str]:
+        if self._inputs:
+            self._began_with |= {label: self._inputs(label) for label in labels}
+        return [label for label in labels if not self._is_current(label)]
+
     def _is_current(self, label: str) -> bool:
         state, noted = self._note(label)
         return state.startswith(self._finished) and (not self._inputs or noted == self._digest(label))

@@ -34,8 +34,11 @@ def unexpired(work: Workspace, table: Table, days: Days) -> Days:
     return Days.of(set(days.labels) - expired) if expired else days
 
 
-def with_expired_files(work: Workspace, table: Table, days: Days, present: Manifest) -> Manifest:
-    """A table's manifest for some days, in which the expired ones have the files that they were last seen with."""
+def with_expired_files(work: Workspace, table: Table, days: Days, present: Manifest, remember: bool) -> Manifest:
+    """A table's manifest for some days, in which the expired ones have the files that they were last seen with.
+
+    The other days' files count as seen only if they are to be remembered.
+    """
     if table.name not in work.settings.raw_retention_days:
         return present
     note = work.output.root / f"_progress/{table.name}_files.json"
@@ -44,7 +47,7 @@ def with_expired_files(work: Workspace, table: Table, days: Days, present: Manif
     for values, mark in present.folders:
         marks[values.get("part_date")].append(mark)
     seen = known | {day: marks[day] for day in unexpired(work, table, days).labels}
-    if seen != known:
+    if remember and seen != known:
         note.replace_text(json.dumps(seen))
     dated = [({"part_date": day}, mark) for day in days.labels for mark in seen.get(day, [])]
     return Manifest([({}, mark) for mark in marks[None]] + dated)

@@ -15,6 +15,7 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mallscope.operators.social import PAGERANK_ITERATIONS
 from mallscope.periods import WEEK, Days, Months, Periods, day_label, parse_day
@@ -32,6 +33,7 @@ from mallscope.sources.tables import Table
 log = logging.getLogger(__name__)
 
 WEEKLY_STEP = "weekly_portraits"
+TRACE_SOURCES = (tables.SIGNAL_TRACE, tables.MALL_CELL_INFO, tables.CELL_MALL_MATCH)
 CORE_TABLES = (tables.MALL_TRACES, tables.MALL_DAY_STATS, tables.VIP_WEEKLY, tables.VIP_PORTRAIT)
 PROSPECT_TABLES = (
     tables.VISIT_BLACKLIST,
@@ -91,6 +93,35 @@ def weekly_portraits(work: Workspace, days: Days, weeks_per_step: int = 1, rerun
     _by_week(work, progress, _delivered(work, tables.SIGNAL_TRACE, days), weeks_per_step, both_chains)
 
 
+def pending_work(work: Workspace, days: Days | None = None) -> DataFrame:
+    """What the next weekly run would do, why, and how many raw traces it would read for that. Nothing is written.
+
+    There is a row per ``step`` and ``period``: a day, a week's first day, or ``all`` for the matching of cells. The
+    ``reason`` is ``new``, ``unfinished``, ``changed`` (input files or settings), or ``follows`` from another row.
+    No rows mean that the weekly portraits are up to date. Without ``days`` it covers all that has been delivered.
+    """
+    delivered, steps = _delivered(work, tables.SIGNAL_TRACE, days), {}
+    daily_steps = tables.MALL_DAY_STATS.name, tables.TARGET_VISITS.name
+    if delivered.labels:
+        weeks = delivered.weeks(work.settings.first_weekday)
+        inputs = Inputs(work, TRACE_SOURCES, weeks.days, remember=False)
+        readable = set(unexpired(work, tables.SIGNAL_TRACE, weeks.days).labels)
+        maps = steps[tables.CELL_MALL_MATCH.name] = _matching(work, delivered, None).reasons(["all"])
+        # The run sums visits only within the weeks that it redoes, and reads days only within their weekly step's.
+        starts = [week.start_date for week in weeks.each()]
+        for weekly, daily in zip((WEEKLY_STEP, tables.VISIT_WEEKLY.name), daily_steps):
+            steps[weekly] = _chained(work, weekly, None, inputs, WEEK).reasons(starts, bool(maps))
+            starts = list(steps[weekly])
+            within = [day for start in starts for day in Periods.parse(start).days.labels if day in readable]
+            steps[daily] = _daily(work, daily, None, inputs).reasons(within, bool(maps))
+    entries = [(step, *entry) for step, reasons in steps.items() for entry in reasons.items()]
+    plan = work.spark.createDataFrame(entries, "step string, period string, reason string")
+    to_read = Days.of(period for step, period, _ in entries if step in daily_steps)
+    sizes = work.read(tables.SIGNAL_TRACE, to_read).groupBy("part_date").count()
+    sized = plan.join(sizes, F.col("step").isin(*daily_steps) & (F.col("period") == F.col("part_date")), "left")
+    return sized.select(*plan.columns, F.zeroifnull("count").alias("trace_cnt"))
+
+
 def daily_activity(
     work: Workspace, days: Days | None = None, weeks_per_step: int = 8, rerun: str | None = None
 ) -> None:
@@ -277,10 +308,14 @@ def _trace_inputs(work: Workspace, days: Days, rerun: str | None) -> Inputs:
         places.main_malls(work)
         places.cell_mall_match(work)
 
+    _once(_matching(work, days, rerun), "all", match_cells)
+    return Inputs(work, TRACE_SOURCES, days.weeks(work.settings.first_weekday).days)
+
+
+def _matching(work: Workspace, days: Days, rerun: str | None) -> Progress:
+    """The progress of matching cells to malls, which is done once for all days."""
     maps = Inputs(work, [tables.CELL_INFO, tables.MALLS, tables.MALL_CELL_INFO], days).version(days)
-    _once(Progress(work, tables.CELL_MALL_MATCH.name, rerun, lambda _: maps), "all", match_cells)
-    sources = [tables.SIGNAL_TRACE, tables.MALL_CELL_INFO, tables.CELL_MALL_MATCH]
-    return Inputs(work, sources, days.weeks(work.settings.first_weekday).days)
+    return Progress(work, tables.CELL_MALL_MATCH.name, rerun, lambda _: maps)
 
 
 def _mall_visits(work: Workspace, inputs: Inputs, days: Days, weeks_per_step: int, rerun: str | None) -> None:
