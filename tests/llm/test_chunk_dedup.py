@@ -2,6 +2,7 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from mallscope.llm.chunk_dedup import GEAR, chunk_edges, gear_hashes, remove_repeated_chunks
 from mallscope.llm.slabs import Slab
@@ -77,6 +78,23 @@ def test_repeats_go_as_in_a_sequential_pass(spark):
         assert row.n_bytes - row.n_removed == len((row.text or "").encode())
 
 
+@pytest.mark.parametrize("words", [51, 200, 1000])
+def test_a_shifted_passage_goes_but_for_two_chunks_at_either_end(spark, words, record_property):
+    passages = [prose(1000 + number, words) for number in range(200)]
+    leads = [f"{prose(2000 + place, 10 + place % 37)} " for place in range(400)]
+    texts = [f"{lead}{passages[place % 200]} {prose(3000 + place, 20)}" for place, lead in enumerate(leads)]
+    rows = in_order(remove_repeated_chunks(documents(spark, texts)))
+    assert not any(row.n_removed for row in rows[:200])
+    planted = removed = 0
+    for lead, passage, row in zip(leads[200:], passages, rows[200:]):
+        start, end = len(lead.encode()), len((lead + passage).encode())
+        planted += end - start
+        removed += sum(max(min(span.end, end) - max(span.start, start), 0) for span in row.spans)
+        assert row.n_removed
+    record_property("recall", removed / planted)
+    assert (planted - removed) / len(passages) < 4 * 40
+
+
 def test_a_run_of_one_word_goes_from_a_second_text(spark):
     runs = [f"{word} " * 51 for word in ("ha", "buy", "spam", "ñandú", "好好", "abcdefghijklmnopqrs")]
     texts = [f"{prose(100 + place, 20 + place)} {run}{prose(200 + place, 20)}" for place, run in enumerate(runs * 2)]
