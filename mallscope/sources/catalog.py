@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Mapping
+from functools import partial
+from itertools import dropwhile
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from mallscope.session import session_option
+from mallscope.session import session_option, together
 from mallscope.sources.files import Location
 from mallscope.sources.folder_table import DIGEST_COLUMNS, FolderTable, Partition, name_digest
 from mallscope.sources.manifest import Manifest, partition_values
@@ -68,14 +70,20 @@ class NamedTable:
         return [partition for partition in found if admits(scope, partition.values)]
 
     def manifest(self, scope: Scope) -> Manifest:
+        """Where the catalog keeps the partitions, it says which folder is whose. A view goes by the files it reads."""
         if not self.exists():
             return Manifest()
         self.spark.catalog.refreshTable(self.name)
+        details = self._details()
+        if details.get("Partition Provider") == "Catalog" and self.table.partition_by and self._is_divided_alike():
+            partitions = self.partitions(scope)
+            uris = together(self.spark, *(partial(self._folder_of, partition) for partition in partitions))
+            return Manifest.of_partitions(self.spark, ((own.values, uri) for own, uri in zip(partitions, uris) if uri))
         rows = self.read(scope)
-        if files := [unquote(file) for file in rows.inputFiles()]:
-            divided = self.table.partition_by and self._is_divided_alike()
-            return Manifest.of(self.spark, sorted({file.rpartition("/")[0] for file in files}) if divided else files)
-        return Manifest.of_rows(rows, self.table.partition_by)
+        if not (files := [unquote(file) for file in rows.inputFiles()]):
+            return Manifest.of_rows(rows, self.table.partition_by)
+        listed = Manifest.of(self.spark, files)
+        return listed.depending_on(details["View Text"]) if "View Text" in details else listed
 
     def read(self, scope: Scope) -> DataFrame:
         return restrict(self.table.conform(self.spark.table(self.name)), scope)
@@ -106,6 +114,17 @@ class NamedTable:
         self.create()
         self._arranged(rows).write.insertInto(self.name)
 
+    def _details(self, partition_clause: str = "") -> dict[str, str]:
+        """What the catalog knows of the table, or of one partition, which it lists ahead of the table's storage."""
+        rows = self.spark.sql(f"DESCRIBE EXTENDED IDENTIFIER(?) {partition_clause}", [self.name]).collect()
+        details = dropwhile(lambda row: not row.col_name.startswith("# Detailed"), rows)
+        return {row.col_name: row.data_type for row in reversed(list(details))}
+
+    def _folder_of(self, partition: Partition) -> str | None:
+        """The URI of a partition's folder, or None if the catalog names one that is not there."""
+        folder = Location(self.spark, self._details(_partition_clause(partition.values))["Location"])
+        return folder.uri if folder.exists() else None
+
     def _is_divided_alike(self) -> bool:
         described = [row.col_name.lower() for row in self.spark.sql("DESCRIBE IDENTIFIER(?)", [self.name]).collect()]
         division = described[described.index("# col_name") + 1 :] if "# col_name" in described else []

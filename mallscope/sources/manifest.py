@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,25 +23,29 @@ def digest(*values: object) -> str:
 
 @dataclass(frozen=True)
 class Manifest:
-    """For each folder with data, the partition values in its path and a digest of all its files."""
+    """For each folder with data, the values of its partition and a digest of all its files."""
 
     folders: Sequence[tuple[Mapping[str, str], str]] = ()
 
     @classmethod
     def of(cls, spark: SparkSession, paths: Sequence[str]) -> Manifest:
-        """Digest the name, length and time of writing of every data file at or below the paths.
+        """Digest the name, length and time of writing of every data file at or below the paths."""
+        return cls([(partition_values(folder), mark) for folder, mark in _folder_digests(spark, paths)])
 
-        Tasks sum the files' hashes, so one row per folder comes back however many files there are.
+    @classmethod
+    def of_partitions(cls, spark: SparkSession, partitions: Iterable[tuple[Mapping[str, str], str]]) -> Manifest:
+        """Like ``of``, for partitions that are given by their values and their folder's URI, whatever that reads like.
+
+        Several may share a folder, whose files then count for each of them.
         """
-        if not paths:
-            return cls()
-        literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(literal)
-        # Spark sizes tasks as if the files were to be read, which would make far too many.
-        files = files.coalesce(spark.sparkContext.defaultParallelism)
-        mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
-        sums = files.groupBy(F.regexp_replace("path", "/[^/]*$", "")).agg(F.count("*"), F.sum(mark))
-        return cls([(partition_values(folder), digest(*figures)) for folder, *figures in sorted(sums.collect())])
+        owners, folders = defaultdict(list), []
+        for values, uri in partitions:
+            owners[uri].append(values)
+        for folder, mark in _folder_digests(spark, sorted(owners)):
+            above = accumulate(folder.split("/"), "{}/{}".format)
+            found = [values for uri in above for values in owners.get(uri, [])]
+            folders += [(values, mark) for values in found or [{}]]
+        return cls(folders)
 
     @classmethod
     def of_rows(cls, rows: DataFrame, partition_by: Sequence[str]) -> Manifest:
@@ -48,6 +54,10 @@ class Manifest:
         sums = rows.groupBy(*(F.col(name).cast("string") for name in partition_by)).agg(F.count("*"), F.sum(mark))
         return cls([(dict(zip(partition_by, row)), digest(*row)) for row in sorted(sums.collect(), key=repr)])
 
+    def depending_on(self, definition: str) -> Manifest:
+        """The same files behind a view, whose rows in every scope also change with its definition."""
+        return Manifest([*self.folders, ({}, digest(definition))])
+
     def version(self, scope: Scope = EVERYTHING) -> str:
         """A value that changes with the files of a scope. Files in no partition's folder count for every scope."""
         return digest([mark for values, mark in self.folders if admits(scope, values)])
@@ -67,3 +77,16 @@ def partition_values(path: str) -> dict[str, str]:
     """The ``column=value`` levels that a path ends in."""
     levels = re.search(r"(/[^/=]+=[^/]*)*$", f"/{path}")[0].split("/")[1:]
     return {column.lower(): unquote(value) for column, _, value in (level.partition("=") for level in levels)}
+
+
+def _folder_digests(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, str]]:
+    """Tasks sum the files' hashes, so one row per folder comes back however many files there are."""
+    if not paths:
+        return []
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(literal)
+    # Spark sizes tasks as if the files were to be read, which would make far too many.
+    files = files.coalesce(spark.sparkContext.defaultParallelism)
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    sums = files.groupBy(F.regexp_replace("path", "/[^/]*$", "")).agg(F.count("*"), F.sum(mark))
+    return [(folder, digest(*figures)) for folder, *figures in sorted(sums.collect())]

@@ -5,7 +5,9 @@ import os
 import pytest
 
 from mallscope.periods import Days
-from mallscope.plans import prospects
+from mallscope.plans import inventory, prospects
+from mallscope.plans.workspace import Workspace
+from mallscope.settings import Settings
 from mallscope.sources import tables
 from mallscope.sources.manifest import Manifest
 from mallscope.sources.warehouse import Warehouse
@@ -43,6 +45,50 @@ def test_a_rewrite_of_any_file_at_the_same_size_changes_just_its_day(spark, tmp_
         before = after
 
 
+def archive(spark, tmp_path, namespace, folders):
+    """A workspace whose traces are a table of the catalog, with each of the days in a folder of its own choice."""
+    name = f"{namespace}.traces"
+    work = Workspace(spark, f"{tmp_path}/raw", f"{tmp_path}/out", Settings({"signal_trace": name}))
+    work.raw.create(tables.SIGNAL_TRACE)
+    for day, folder in zip(DAYS, folders):
+        spark.sql(f"ALTER TABLE {name} ADD PARTITION (part_date = '{day}') LOCATION '{tmp_path / folder}'")
+    work.raw.overwrite_partitions(tables.SIGNAL_TRACE, traces(spark))
+    return work
+
+
+@pytest.mark.parametrize("folders", [["2020/01/01", "100% new/02"], [f"part_date={day}" for day in reversed(DAYS)]])
+def test_the_catalog_and_not_the_path_says_which_day_a_folder_holds(spark, tmp_path, namespace, folders):
+    warehouse = archive(spark, tmp_path, namespace, folders).raw
+    before = versions(warehouse)
+    assert warehouse.manifest(tables.SIGNAL_TRACE, {"part_date": DAYS[:1]}).version() == before[0]
+    rewrite(min(file_states(tmp_path / folders[1])))
+    after = versions(warehouse)
+    assert after[0] == before[0] and after[1] != before[1]
+
+
+def test_a_partition_that_is_pointed_elsewhere_changes_just_its_day(spark, tmp_path, namespace):
+    def changes_after_pointing_to(folder):
+        spark.sql(f"ALTER TABLE {namespace}.traces PARTITION (part_date = '{DAYS[1]}') SET LOCATION '{folder}'")
+        return values(inventory.changes_since(work, "before"), "part", "status")
+
+    work = archive(spark, tmp_path, namespace, ["first", "second"])
+    inventory.take_inventory(work, "before")
+    traces(spark, level=2).drop("part_date").write.parquet(f"{tmp_path}/corrected")
+    assert changes_after_pointing_to(tmp_path / "corrected") == [(DAYS[0], "unchanged"), (DAYS[1], "changed")]
+    assert changes_after_pointing_to(tmp_path / "missing") == [(DAYS[0], "unchanged"), (DAYS[1], "removed")]
+
+
+def test_a_new_definition_of_a_view_changes_every_day_though_the_files_stay(spark, tmp_path, namespace):
+    def versions_with(condition):
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.chosen AS SELECT * FROM {namespace}.traces WHERE {condition}")
+        return versions(Warehouse(spark, str(tmp_path), {"signal_trace": f"{namespace}.chosen"}))
+
+    traces(spark).write.partitionBy("part_date").saveAsTable(f"{namespace}.traces")
+    before = versions_with("level > 0")
+    assert versions_with("level > 0") == before
+    assert not set(versions_with("level > 1")) & set(before)
+
+
 def test_a_view_without_files_goes_by_its_rows(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), {"signal_trace": "viewed_traces"})
     traces(spark).createOrReplaceTempView("viewed_traces")
