@@ -29,7 +29,7 @@ from mallscope.llm.arrays import changes, group_minimum
 from mallscope.llm.slabs import list_array
 
 DIGITS = 32
-ID_BITS = 24
+ID_BITS, PLACE_BITS = 24, 32
 # A merge holds so many entries of each of its runs at a time.
 BLOCK_ENTRIES = 1024
 _ENTRY_BYTES = 16
@@ -40,27 +40,25 @@ def pair_codes(a_ids: np.ndarray, b_ids: np.ndarray) -> np.ndarray:
     return ((b_ids % DIGITS) << ID_BITS | b_ids) << ID_BITS | a_ids
 
 
-def spill_runs(codes: np.ndarray, links: np.ndarray, places: np.ndarray) -> dict[str, list]:
-    """``digit, counts, records`` of a spill in which link ``i`` joins ``codes[links[i]]`` in document ``places[i]``.
+def spill_runs(codes: np.ndarray, links: np.ndarray) -> dict[str, list]:
+    """``digit, counts, records`` of a spill: each pair with its links, and the pair's documents with theirs.
 
-    ``codes`` is sorted. ``counts`` has each pair with its links, and ``records`` the pair's documents with theirs.
+    A link is its pair's index in the sorted ``codes``, followed by ``PLACE_BITS`` for its document. The links are
+    sorted in place, and all further work is done digit by digit.
     """
-    keys, times = np.unique(links << 32 | places, return_counts=True)
-    firsts = np.flatnonzero(changes(keys >> 32))
-    pairs, bounds = codes[keys[firsts] >> 32], np.append(firsts, len(keys))
-    entries = np.stack([pairs, np.add.reduceat(times, firsts)], axis=1)
-    digits = pairs >> 2 * ID_BITS
-    cuts = [*np.flatnonzero(changes(digits)).tolist(), len(pairs)]
-
+    links.sort()
+    digit_starts = np.flatnonzero(changes(codes >> 2 * ID_BITS)) << PLACE_BITS
     runs: dict[str, list] = {"digit": [], "counts": [], "records": []}
-    for first, end in zip(cuts, cuts[1:]):
-        span = slice(bounds[first], bounds[end])
+    for own in filter(len, np.split(links, links.searchsorted(digit_starts))):
+        firsts = np.flatnonzero(changes(own))
+        (indices, places), times = divmod(own[firsts], 2**PLACE_BITS), np.diff(firsts, append=len(own))
+        opens = changes(indices)
+        entries = np.stack([codes[indices[opens]], np.add.reduceat(times, np.flatnonzero(opens))], axis=1)
         # A step of the place is small within a pair. Its lowest bit says that a new pair begins.
-        opens, own = changes(keys[span] >> 32), keys[span] & 0xFFFFFFFF
-        steps = np.where(opens, own, np.diff(own, prepend=0)) << 1 | opens
-        planes = np.concatenate([steps, times[span]]).astype("<u4").view(np.uint8).reshape(-1, 4).T
-        runs["digit"].append(int(digits[first]))
-        runs["counts"].append(zstandard.compress(entries[first:end].tobytes(), 1))
+        steps = np.where(opens, places, np.diff(places, prepend=0)) << 1 | opens
+        planes = np.concatenate([steps, times]).astype("<u4").view(np.uint8).reshape(-1, 4).T
+        runs["digit"].append(int(entries[0, 0] >> 2 * ID_BITS))
+        runs["counts"].append(zstandard.compress(entries.tobytes(), 1))
         runs["records"].append(zstandard.compress(planes.tobytes(), 1))
     return runs
 

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from mallscope.llm.arrays import changes, ranges
 from mallscope.llm.frames import ROW_KEY, Carried, settle
-from mallscope.llm.pair_runs import link_statistics, pair_codes, pair_totals, spill_runs
+from mallscope.llm.pair_runs import PLACE_BITS, link_statistics, pair_codes, pair_totals, spill_runs
 from mallscope.llm.slabs import Slab, list_array, slabs
 from mallscope.llm.vocabularies import byte_level_vocabulary, joined, sentencepiece_vocabulary
 from mallscope.operators.joins import join_summary
@@ -31,6 +31,8 @@ from mallscope.sources.files import Location
 SPILL_BYTES = 2**22
 # The bytes of the words that a worker remembers. Their tokens take about four times as much again.
 REMEMBERED_BYTES = 2**23
+# Working arrays take some hundred bytes per token, so they are made for so many words at a time.
+BLOCK_WORDS = 2**13
 FIGURES = ["n_a", "n_b", "n_groups", "n_links"]
 # A spill gives a row for each of its documents, which has a ``place``, and for each of its runs.
 _SPILLED = pa.schema(
@@ -113,28 +115,23 @@ class Aligner:
         """The columns of the documents, and those of their runs."""
         starts = self._word_starts(slab)
         words = Slab(slab.data, np.append(starts, len(slab.data))).to_arrow().dictionary_encode()
-        a, b, word_ends, faithful = self._encode(words.dictionary)
-
-        # Between two consecutive token ends of either side lies exactly one link.
-        ends = np.sort(np.append(a.ends, b.ends), kind="stable")
-        link_ends, group_ends = ends[changes(ends)], ends[~changes(ends)]
-        linked = pair_codes(a.ids[a.ends.searchsorted(link_ends)], b.ids[b.ends.searchsorted(link_ends)])
-        codes, pair_of_link = np.unique(linked, return_inverse=True)
-        n_groups = np.diff(group_ends.searchsorted(word_ends, "right"), prepend=0)
-        n_links = np.diff(link_ends.searchsorted(word_ends, "right"), prepend=0)
+        figures, groups, codes, pair_of_link = self._align_words(words.dictionary)
+        n_links = figures[FIGURES.index("n_links")]
 
         used, places = words.indices.to_numpy(), slab.rows_at(starts)
-        whole = ~np.isin(places, places[~faithful[used]])
+        whole = ~np.isin(places, places[(n_links == 0)[used]])
         used, places = used[whole], places[whole]
         bounds = places.searchsorted(np.arange(len(slab.offsets)))
-        documents = {
-            name: np.diff(np.append(0, np.cumsum(per_word[used]))[bounds])
-            for name, per_word in zip(FIGURES, (a.counts, b.counts, n_groups, n_links))
-        }
-        groups = joined(self._groups(a, b, group_ends).take(used), bounds).cast(pa.string())
-        documents["groups"] = pc.ascii_rtrim(groups, ";")
-        links = pair_of_link[ranges((np.cumsum(n_links) - n_links)[used], n_links[used])]
-        return documents, spill_runs(codes, links, np.repeat(places, n_links[used]))
+        documents = {name: np.diff(np.append(0, np.cumsum(own[used]))[bounds]) for name, own in zip(FIGURES, figures)}
+        documents["groups"] = pc.ascii_rtrim(joined(groups.take(used), bounds).cast(pa.string()), ";")
+
+        links, filled, first_links = np.empty(documents["n_links"].sum(), np.int64), 0, np.cumsum(n_links) - n_links
+        for block in _blocks(len(used)):
+            sizes = n_links[used[block]]
+            pairs = pair_of_link[ranges(first_links[used[block]], sizes)]
+            links[filled : filled + len(pairs)] = pairs << PLACE_BITS | np.repeat(places[block], sizes)
+            filled += len(pairs)
+        return documents, spill_runs(codes, links)
 
     def _word_starts(self, slab: Slab) -> np.ndarray:
         """The starts of texts, and the spaces within them that surely follow something other than white space."""
@@ -146,21 +143,36 @@ class Aligner:
             opens[spaces] = np.where(before < 0x80, before > 0x20, ~np.isin(data[spaces - 2], _MAYBE_BLANK))
         return np.flatnonzero(opens[:-1])
 
-    def _encode(self, words: pa.Array) -> tuple[Side, Side, np.ndarray, np.ndarray]:
-        """Both sides, the words' ends, and which words both spell exactly. The others count as having no bytes."""
+    def _align_words(self, words: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+        """Each word's ``FIGURES`` and groups, the sorted codes of all their pairs, and which of these each link has."""
+        tokens = self._encode(words)
+        figures, groups, linked = zip(*(self._align_block(tokens[block]) for block in _blocks(len(words))))
+        return np.hstack(figures), pa.concat_arrays(groups), *np.unique(np.concatenate(linked), return_inverse=True)
+
+    def _align_block(self, tokens: pa.RecordBatch) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        sides = []
+        for vocabulary, lists in zip(self._both, tokens.columns[1:]):
+            ids = lists.flatten().to_numpy().astype(np.int64)
+            sides.append(Side(ids, np.cumsum(vocabulary.lengths[ids]), lists.value_lengths().to_numpy()))
+        a, b = sides
+        word_ends = np.cumsum(np.diff(Slab.of(tokens["word"]).offsets) * (a.counts > 0))
+
+        # Between two consecutive token ends of either side lies exactly one link.
+        ends = np.sort(np.append(a.ends, b.ends), kind="stable")
+        link_ends, group_ends = ends[changes(ends)], ends[~changes(ends)]
+        linked = pair_codes(a.ids[a.ends.searchsorted(link_ends)], b.ids[b.ends.searchsorted(link_ends)])
+        per_word = (np.diff(own.searchsorted(word_ends, "right"), prepend=0) for own in (group_ends, link_ends))
+        return np.stack([a.counts, b.counts, *per_word]), self._groups(a, b, group_ends), linked
+
+    def _encode(self, words: pa.Array) -> pa.RecordBatch:
+        """Each word with the ids of both sides. One that either does not spell exactly has none."""
         places = pc.index_in(words, self._remembered["word"]).fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(places < 0)
         places[new] = len(self._remembered) + np.arange(len(new))
         known = pa.concat_batches([self._remembered, self._tokenised(words.take(new))])
         known = known.take(np.append(places, np.delete(np.arange(len(known)), places)))
         self._remembered = known[: Slab.of(known["word"]).offsets[1:].searchsorted(REMEMBERED_BYTES)]
-
-        sides = []
-        for vocabulary, tokens in zip(self._both, known[: len(words)].columns[1:]):
-            ids = tokens.flatten().to_numpy().astype(np.int64)
-            sides.append(Side(ids, np.cumsum(vocabulary.lengths[ids]), tokens.value_lengths().to_numpy()))
-        faithful = sides[0].counts > 0
-        return *sides, np.cumsum(np.diff(Slab.of(words).offsets) * faithful), faithful
+        return known[: len(words)]
 
     def _tokenised(self, words: pa.Array) -> pa.RecordBatch:
         a, b = (vocabulary.tokens(words) for vocabulary in self._both)
@@ -177,6 +189,11 @@ class Aligner:
         return joined(self._written.take(in_order), np.append(0, np.cumsum(a.counts + b.counts)))
 
 
+def _blocks(count: int) -> Iterator[slice]:
+    """Slices of ``BLOCK_WORDS`` that cover so many words; for no words, one empty slice."""
+    return (slice(first, first + BLOCK_WORDS) for first in range(0, max(count, 1), BLOCK_WORDS))
+
+
 def _spill(batches: Iterator[pa.RecordBatch], shared: Broadcast, size: int) -> Iterator[pa.RecordBatch]:
     # A worker keeps a broadcast's value from task to task, and with it the loaded tokenizers.
     if "aligner" not in shared.value:
@@ -190,3 +207,5 @@ def _spill(batches: Iterator[pa.RecordBatch], shared: Broadcast, size: int) -> I
             columns["spill"] = np.full(count, spill)
             filled = [columns.get(field.name, pa.nulls(count, field.type)) for field in _SPILLED]
             yield pa.record_batch(filled, _SPILLED)
+    # The worker lives on through the merges, which need far less.
+    pa.default_memory_pool().release_unused()
