@@ -41,6 +41,7 @@ def rebuild_visits(connections: DataFrame, settings: Settings = DEFAULTS) -> Dat
 
     Neighbouring malls catch the same phone. So a visit is dropped if the next one starts right after it
     or lies within it, whether or not that one is kept itself.
+    Connections that come divided by user and day are not shuffled again.
     """
     shortest, longest = settings.visit_minutes
     start, end, connected, count = map(F.col, ("startt", "endt", "connected_sec", "connections"))
@@ -61,9 +62,7 @@ def rebuild_visits(connections: DataFrame, settings: Settings = DEFAULTS) -> Dat
     next_starts_soon = F.lead(start).over(day) - start < settings.visit_spacing_seconds * SECOND_MS
     overlaps = (next_starts_soon | (F.lead(end).over(day) < end)).eqNullSafe(True)
     return (
-        # Partitioning by user alone also serves the daily and weekly summaries, when they share the plan.
-        candidates.repartition("userid")
-        .withColumn("overlapping", overlaps)
+        candidates.withColumn("overlapping", overlaps)
         .where(~F.col("overlapping"))
         .select(
             "userid",

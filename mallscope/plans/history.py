@@ -150,6 +150,10 @@ class _Draft(Workspace):
     def read(self, table: Table, period: Period | None = None, **partitions: Values) -> DataFrame:
         return self.history.read(table, period, **partitions)
 
+    def arrange(self, rows: DataFrame, result: Table) -> DataFrame:
+        """No files are written, so a hash will do, which saves the pass that looks for ranges."""
+        return rows.repartition("userid", "part_date")
+
     def write(self, table: Table, rows: DataFrame, period: Period | None = None, **options: Any) -> None:
         self.written[table] = table.conform(rows)
 

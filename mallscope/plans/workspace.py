@@ -61,6 +61,13 @@ class Workspace:
         starts = Between(day_label(earlier.first), day_label(earlier.last))
         return rows.unionByName(self.read(table, start_date=starts, end_date=starts, **partitions))
 
+    def arrange(self, rows: DataFrame, result: Table) -> DataFrame:
+        """Shuffle rows once for all that is done per user and day on the way to ``result``, and for writing it.
+
+        Each task gets a range of users within a few days, so it leaves files in only those days.
+        """
+        return rows.repartitionByRange(*result.partition_by, "userid")
+
     def write(
         self,
         table: Table,
@@ -68,14 +75,16 @@ class Workspace:
         period: Period | None = None,
         *,
         filtered_from: Table | None = None,
+        arranged: bool = False,
         **partitions: Values,
     ) -> None:
         """Make ``rows`` the content of the named partitions, creating the table if it is missing.
 
-        Rows that are only ``filtered_from`` a table that is divided by day are written without a shuffle.
+        Rows that are only ``filtered_from`` a table that is divided by day are written without a shuffle, and so are
+        those whose input was ``arranged`` for this table.
         """
         by_day = filtered_from and self.home_of(filtered_from).partitions(filtered_from, scope_of(period))
-        if "part_date" in table.partition_by and not by_day:
+        if "part_date" in table.partition_by and not (by_day or arranged):
             # Otherwise every task would leave a small file in every day. Spark splits a large day again.
             rows = rows.hint("rebalance", *table.partition_by)
         self.output.replace(table, rows, scope_of(period, **partitions))
