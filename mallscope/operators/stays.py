@@ -59,7 +59,7 @@ def day_stats(connections: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     ways = {"startt": F.min, "endt": F.max, "seconds": F.sum, "millis": F.sum, "connections": F.sum, "level": F.min}
     sums = (combine(name).alias(name) for name, combine in ways.items())
     by_cell = _as_totals(connections).groupBy(*STAY, "baseid").agg(*sums)
-    return _summarise_stays(by_cell, F.count_distinct("baseid"), settings)
+    return _summarise_stays(by_cell, F.count("baseid"), settings)
 
 
 def running_day_stats(connections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -21,8 +21,8 @@ def mall_traces(work: Workspace, days: Days | None = None, mall: str | None = No
 
 def mall_day_stats(work: Workspace, days: Days | None = None, mall: str | None = None) -> None:
     """Store each user's daily stay at a mall."""
-    stats = stays.day_stats(work.read(tables.MALL_TRACES, days, part_mall=mall), work.settings)
-    work.write(tables.MALL_DAY_STATS, stats, days, part_mall=mall)
+    connections = work.arrange(work.read(tables.MALL_TRACES, days, part_mall=mall), tables.MALL_DAY_STATS)
+    work.write(tables.MALL_DAY_STATS, stays.day_stats(connections, work.settings), days, arranged=True, part_mall=mall)
 
 
 def vip_weekly(work: Workspace, periods: Periods, mall: str | None = None) -> None:

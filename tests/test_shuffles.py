@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from mallscope.plans import prospects
+from mallscope.plans import core_customers, prospects
 from mallscope.sources import tables
 from tests.support import ANN, final_plan, frame, millis, values
 
@@ -42,3 +42,11 @@ def test_visits_are_rebuilt_and_stored_with_one_shuffle(spark, work, written):
     prospects.target_visits(work)
     assert values(work.read(tables.TARGET_VISITS), "timespan", "dura_sum_min") == [(60, 40)]
     assert shuffles(written[tables.TARGET_VISITS]) == 1
+
+
+def test_stays_are_summed_and_stored_with_one_shuffle(spark, work, written):
+    rows = [times | {"baseid": cell} for times in TIMES for cell in ("A", "B", None)]
+    work.write(tables.MALL_TRACES, frame(spark, tables.MALL_TRACES, rows, part_mall="mall", **DAY))
+    core_customers.mall_day_stats(work)
+    assert values(work.read(tables.MALL_DAY_STATS), "dura", "base_conn_cnt", "base_uniq_cnt") == [(60, 9, 2)]
+    assert shuffles(written[tables.MALL_DAY_STATS]) == 1
