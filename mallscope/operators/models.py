@@ -5,7 +5,7 @@ A model is a ``PipelineModel`` that prepares its own features, so training and s
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import Model, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -193,10 +193,19 @@ def _fit(learner: LogisticRegression | RandomForestClassifier, training: DataFra
         fitted = learner.fit(vectors)
     finally:
         vectors.unpersist()
-    # The training summary holds on to the session, which would be shipped to every scoring task with the
-    # model, and which can no longer be serialised once a loader has observed metrics in it. Saving sheds it.
-    folder = ScratchFolder(training.sparkSession)
+    return PipelineModel([*preparation, _without_summary(training.sparkSession, fitted)])
+
+
+def _without_summary(spark: SparkSession, fitted: Model) -> Model:
+    """The model alone. A forest's copy has no training summary; a regression only sheds it by being saved.
+
+    The summary holds on to the session, which would be shipped to every scoring task with the model, and which
+    can no longer be serialised once a loader has observed metrics in it.
+    """
+    if not (copy := fitted.copy()).hasSummary:
+        return copy
+    folder = ScratchFolder(spark)
     fitted.save((folder / "model").path)
     reloaded = type(fitted).load((folder / "model").path)
     folder.discard()
-    return PipelineModel([*preparation, reloaded])
+    return reloaded
