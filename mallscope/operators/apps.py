@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mallscope.functions.clock import as_date, as_label
-from mallscope.functions.numbers import clipped, denoised, deviation
+from mallscope.functions.numbers import clipped, denoised, deviation, quotient
 from mallscope.functions.parsing import hour_number
 from mallscope.operators.cohorts import USER_WEEK
 from mallscope.operators.joins import Lookup, prefilter
@@ -17,6 +17,8 @@ from mallscope.settings import APP_CLASSES, DEFAULTS, Settings
 
 PHONE_APP_PREFIX = "C"
 NO_HOUR = -1
+# Hours are delivered with at most two digits.
+HOUR_VALUES = 100
 # A score runs from 1 to 5: the middle, plus a standard score clipped to the bound.
 SCORE_MIDDLE = 3.0
 SCORE_BOUND = 2.0
@@ -48,14 +50,7 @@ def hours_to_days(hourly: DataFrame) -> DataFrame:
 
 def busiest_hour(hourly: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the hour with the most phone-app traffic and that traffic; ties go to the earlier hour."""
-    timed = hourly.where(F.col("appid").startswith(PHONE_APP_PREFIX)).where("hour IS NOT NULL AND flow IS NOT NULL")
-    peak = F.max(F.struct("flow", (-F.col("hour")).alias("earliness")))
-    return (
-        timed.groupBy(*keys, "hour")
-        .agg(F.sum("flow").alias("flow"))
-        .groupBy(*keys)
-        .agg((-peak["earliness"]).alias("hour"), peak["flow"].alias("flow"))
-    )
+    return _peaks(_phone_hours(hourly, keys).repartition(*keys), keys)
 
 
 def active_hours(hourly: DataFrame, periods: Periods) -> DataFrame:
@@ -92,11 +87,14 @@ def preference_portrait(
     From their first active day on users have a row every day, with zeros when idle. ``previous`` is the
     portrait of the day before ``days``, whose users are carried on.
     """
-    best = (F.max(F.when(F.col("app_class") == name, F.col("score"))).alias(f"{name}_score") for name in APP_CLASSES)
-    hours = busiest_hour(hourly, USER_DAY).select(*USER_DAY, F.col("hour").alias("act_hour"))
-    active = scores.groupBy(*USER_DAY).agg(*best).join(hours, USER_DAY, "full")
+    classes = {f"{name}_score": F.when(F.col("app_class") == name, F.col("score")) for name in APP_CLASSES}
+    scored = scores.withColumns(classes).select(*USER_DAY, *classes)
     if previous is not None:
-        active = active.unionByName(previous.select(*active.columns))
+        scored = scored.unionByName(previous.select(*scored.columns))
+    # Stacked, hours and scores take one shuffle for the sums, the peaks and the timeline. Even the busiest number
+    # has no more than a row per app and hour.
+    stacked = _phone_hours(hourly, USER_DAY).unionByName(scored, allowMissingColumns=True)
+    active = _peaks(stacked.repartition("userid"), USER_DAY, list(classes)).withColumnRenamed("hour", "act_hour")
 
     # Only active days are sorted. Each then emits itself and the idle days up to the next active one.
     timeline = Window.partitionBy("userid", "part_type").orderBy("active_day")
@@ -119,6 +117,26 @@ def preference_portrait(
     return every_day.select("userid", *values, "part_type", as_label("day").alias("part_date"))
 
 
+def _phone_hours(hourly: DataFrame, keys: Sequence[str]) -> DataFrame:
+    timed = hourly.where(F.col("appid").startswith(PHONE_APP_PREFIX)).where("hour IS NOT NULL AND flow IS NOT NULL")
+    return timed.select(*keys, "hour", "flow")
+
+
+def _peaks(hours: DataFrame, keys: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
+    """Each group's busiest ``hour`` with its ``flow``, and the greatest value of the columns named in ``also``."""
+    greatest = [F.max(name).alias(name) for name in also]
+    # Traffic and earliness are packed into one number, because the maximum of a struct would need a sort.
+    peak = F.max(F.col("flow") * HOUR_VALUES + (HOUR_VALUES - 1 - F.col("hour")))
+    earliness = F.pmod(peak, HOUR_VALUES)
+    hour, flow = (HOUR_VALUES - 1 - earliness).cast("int"), quotient(peak - earliness, HOUR_VALUES)
+    return (
+        hours.groupBy(*keys, "hour")
+        .agg(F.sum("flow").alias("flow"), *greatest)
+        .groupBy(*keys)
+        .agg(hour.alias("hour"), flow.alias("flow"), *greatest)
+    )
+
+
 def _usage(traffic: DataFrame, listed_users: DataFrame, detail: Sequence[str]) -> DataFrame:
     traffic = prefilter(traffic, listed_users, "userid")
     # Summing before the join shrinks a busy number to one row per app and hour before it meets its listing.

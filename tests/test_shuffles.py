@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from mallscope.operators import apps
+from mallscope.periods import Days
 from mallscope.plans import core_customers, prospects
 from mallscope.sources import tables
 from tests.support import ANN, final_plan, frame, millis, values
@@ -50,3 +52,21 @@ def test_stays_are_summed_and_stored_with_one_shuffle(spark, work, written):
     core_customers.mall_day_stats(work)
     assert values(work.read(tables.MALL_DAY_STATS), "dura", "base_conn_cnt", "base_uniq_cnt") == [(60, 9, 2)]
     assert shuffles(written[tables.MALL_DAY_STATS]) == 1
+
+
+def test_hours_and_scores_become_a_portrait_with_one_shuffle(spark):
+    hours = [{"hour": 9, "flow": 2}, {"hour": 9, "flow": 2}, {"hour": 7, "flow": 3}]
+    hourly = frame(spark, tables.APP_USAGE_HOURLY, hours, appid="C1", part_type="vip", **DAY)
+    schema = "score double, app_class string, userid string, part_type string, part_date string"
+    scores = frame(spark, schema, [(2.0, "shop"), (4.0, "shop"), (None, "pay")], part_type="vip", **DAY)
+    portrait = apps.preference_portrait(scores, hourly, Days.parse("20200101"))
+    assert values(portrait, "shop_score", "pay_score", "act_hour") == [(4.0, 0.0, 9)]
+    assert shuffles(portrait) == 1
+
+
+@pytest.mark.parametrize("flow", [-7, 0, 2**53 + 1])
+def test_the_busiest_hour_takes_one_shuffle_and_no_sort(spark, flow):
+    hours = [{"hour": 0, "flow": flow - 1}, {"hour": 23, "flow": flow}, {"hour": 99, "flow": flow}]
+    peak = apps.busiest_hour(frame(spark, tables.APP_USAGE_HOURLY, hours, appid="C1", **DAY), ["userid"])
+    assert values(peak, "hour", "flow") == [(23, flow)]
+    assert shuffles(peak) == 1 and "Sort" not in final_plan(peak)
