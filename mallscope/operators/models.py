@@ -6,7 +6,7 @@ A model is a ``PipelineModel`` that prepares its own features, so training and s
 from __future__ import annotations
 
 from pyspark.ml import Model, PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,7 +85,9 @@ def fit_forest(examples: DataFrame) -> PipelineModel:
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``probability``, the model's estimate that a user is a loyal customer, and ``predict``."""
-    scored = model.transform(rows)
+    # Similar rows take the same branches, which then stay in the processor's cache; a whole forest does not fit there.
+    has_trees = isinstance(model.stages[-1], RandomForestClassificationModel)
+    scored = model.transform(rows.sortWithinPartitions(*FEATURES) if has_trees else rows)
     if "class_probabilities" in scored.columns:
         scored = scored.withColumn("probability", vector_to_array(F.col("class_probabilities"))[1])
     return scored.select(*rows.columns, "probability", (F.col("probability") > 0.5).cast("int").alias("predict"))

@@ -5,7 +5,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 
 from mallscope.operators import models
 from mallscope.operators.features import FEATURES
-from tests.support import values
+from tests.support import final_plan, values
 
 
 @pytest.fixture
@@ -21,3 +21,9 @@ def test_a_fitted_forest_sheds_its_summary_without_being_saved(examples, monkeyp
     forest = models.fit_forest(examples)
     assert not forest.stages[-1].hasSummary
     assert set(values(models.score(forest, examples), "label", "predict")) == {(0, 0), (1, 1)}
+
+
+def test_a_forest_scores_similar_rows_one_after_another_without_a_shuffle(examples):
+    scored = models.score(models.fit_forest(examples), examples)
+    assert [row.predict for row in scored.collect()] == [0] * 20 + [1] * 20
+    assert "Exchange" not in final_plan(scored)
