@@ -66,22 +66,26 @@ def hourly_footfall(connections: DataFrame, settings: Settings = DEFAULTS) -> Da
 
 def sessions(connections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """A user's separate stays at a mall within a day; a pause longer than the visit spacing ends a stay."""
-    return merge_slots(session_slots(connections, settings), settings)
+    return merge_slots(session_slots(distinct_connections(connections, settings), settings), settings)
 
 
-def session_slots(connections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The distinct connections' totals per slot of one pause's length. Works on streams.
+def distinct_connections(connections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each connection once, with the local day on which it began. Works on streams."""
+    return _with_start_hour(connections.select("userid", *MALL, "startt", "endt").distinct(), settings).drop("hour")
+
+
+def session_slots(once: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The totals of ``distinct_connections`` per slot of one pause's length.
 
     Connections that start within one slot always share a stay, and a user has a few dozen slots a day at most.
     """
     slot = F.floor(F.col("startt") / (settings.visit_spacing_seconds * SECOND_MS)).alias("slot")
-    once = _with_start_hour(connections.select("userid", *MALL, "startt", "endt").distinct(), settings)
     return once.groupBy(*VISITOR_DAY, slot).agg(*_extent(), F.count("*").alias("conn_cnt"))
 
 
 def merge_slots(slots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The stays that all ``session_slots`` of some users and days make."""
-    timeline = Window.partitionBy(*VISITOR_DAY).orderBy("slot")
+    """The stays that all ``session_slots`` of some users and days make. A slot may come in several parts."""
+    timeline = Window.partitionBy(*VISITOR_DAY).orderBy("startt")
     latest_end = F.max("endt").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     return (
         slots.withColumn("after_pause", F.col("startt") - latest_end > settings.visit_spacing_seconds * SECOND_MS)

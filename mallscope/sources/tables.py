@@ -433,9 +433,8 @@ LIVE_MALL_FOOTFALL = Table(
 LIVE_VISIT_SLOTS = Table(
     "live_visit_slots",
     "userid string, mall string, area string, slot bigint, startt bigint, endt bigint, conn_cnt bigint, "
-    "event_date string",
-    ("event_date",),
-    upsert_key=("userid", "mall", "area", "slot", "event_date"),
+    "event_date string, batch bigint",
+    ("event_date", "batch"),
 )
 LIVE_VISIT_SESSIONS = Table(
     "live_visit_sessions",

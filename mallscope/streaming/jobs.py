@@ -8,10 +8,10 @@ Cell lists and portraits are read when a job starts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mallscope.operators import apps, footfall, spending, stays, visits
-from mallscope.operators.joins import Lookup
 from mallscope.plans.workspace import Workspace
 from mallscope.sources import feeds, tables
 from mallscope.sources.scratch import freeing_snapshots, materialize
@@ -58,23 +58,24 @@ def mall_footfall(work: Workspace, traces: DataFrame, interval: str | None = Non
 def visit_sessions(work: Workspace, traces: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep users' separate stays at malls current. A late connection may join two stays into one.
 
-    The stream keeps the totals of short slots. Malls close overnight, so no stay reaches into the next day, and
-    the stays of a user and day whose slots have changed can be rebuilt on their own.
+    The stream's state tells which connections are new, and each batch stores their totals in short slots. Malls close
+    overnight, so no stay reaches into the next day, and the stays of a user and day with new connections can be
+    rebuilt on their own.
     """
 
-    def store(warehouse: Warehouse, slots: Table, changed: DataFrame, batch: int) -> None:
+    def store(warehouse: Warehouse, slots: Table, new: DataFrame, batch: int) -> None:
         with freeing_snapshots():
-            changed, visitor = materialize(changed), ["userid", "event_date"]
-            upsert(warehouse, slots, changed, batch)
-            days = [day for (day,) in changed.select("event_date").distinct().collect()]
-            visitors = Lookup(changed.select(*visitor).distinct(), visitor, salted=False)
-            theirs = visitors.join(warehouse.read(slots, {"event_date": days}), "left_semi")
+            new, visitor = materialize(new), ["userid", "event_date"]
+            totals = footfall.session_slots(new.repartitionByRange("event_date", "userid"), work.settings)
+            warehouse.overwrite_partitions(slots, totals.withColumn("batch", F.lit(batch)))
+            days = [day for (day,) in new.select("event_date").distinct().collect()]
+            theirs = warehouse.read(slots, {"event_date": days}).join(new, visitor, "left_semi")
             upsert(warehouse, tables.LIVE_VISIT_SESSIONS, footfall.merge_slots(theirs, work.settings), batch)
 
     work.output.create(tables.LIVE_VISIT_SESSIONS)
     connections = visits.tag_connections(traces, work.read(tables.CELL_MALL_MATCH), work.settings)
-    totals = footfall.session_slots(connections, work.settings)
-    return keep_current(work.output, tables.LIVE_VISIT_SLOTS, totals, interval, store)
+    once = footfall.distinct_connections(connections, work.settings)
+    return keep_current(work.output, tables.LIVE_VISIT_SLOTS, once, interval, store)
 
 
 def app_usage(work: Workspace, traffic: DataFrame, interval: str | None = None) -> StreamingQuery:

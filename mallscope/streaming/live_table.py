@@ -20,6 +20,7 @@ from mallscope.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 1000
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_CHANGE_LOG = f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Takes the warehouse, the table, a batch's changed rows and the batch's number.
@@ -57,6 +58,9 @@ def keep_current(
     writer = writer.foreachBatch(lambda changed, batch: store(warehouse, table, changed, batch))
     with (
         session_option(warehouse.spark, f"{_STATE_STORE}.providerClass", _ROCKSDB),
-        session_option(warehouse.spark, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true"),
+        # A job that stops once it has caught up would replay its change log, row by row, at every start.
+        session_option(warehouse.spark, _CHANGE_LOG, "true" if interval else "false"),
+        # Counting the state's rows for the progress report takes one more lookup for every write.
+        session_option(warehouse.spark, f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows", "false"),
     ):
         return start(writer, state_folder(warehouse, table.name), interval)

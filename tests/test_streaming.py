@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -142,3 +143,13 @@ def test_batches_write_only_their_own_keys_and_survive_a_stop_between_slots_and_
     expected = tables.LIVE_VISIT_SESSIONS.conform(footfall.sessions(connections))
     assert_same_rows(work.read(tables.LIVE_VISIT_SESSIONS), expected)
     assert "RocksDB" in (work.output.root / "_streams/live_visit_slots/checkpoint/offsets/0").read_text()
+
+
+def test_sessions_keep_one_state_without_a_log_to_replay_and_add_up_the_parts_of_a_slot(work, arrive):
+    job, traces = jobs.visit_sessions, tables.SIGNAL_TRACE
+    arrive(job, traces, connection("10:00", "10:05"), connection("10:35", "10:38"))
+    arrive(job, traces, connection("10:21", "10:22"), connection("10:35", "10:38"), connection("10:35", "10:36"))
+    sessions = values(work.read(tables.LIVE_VISIT_SESSIONS), "startt", "endt", "conn_cnt")
+    assert sessions == [(millis("10:00"), millis("10:38"), 4)]
+    (state,) = Path(work.output.root.path, "_streams/live_visit_slots/checkpoint/state").iterdir()
+    assert list(state.rglob("2.zip")) and not list(state.rglob("*.changelog"))
