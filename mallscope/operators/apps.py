@@ -138,12 +138,15 @@ def _peaks(hours: DataFrame, keys: Sequence[str], also: Sequence[str] = ()) -> D
 
 
 def _usage(traffic: DataFrame, listed_users: DataFrame, detail: Sequence[str]) -> DataFrame:
-    traffic = prefilter(traffic, listed_users, "userid")
-    # Summing before the join shrinks a busy number to one row per app and hour before it meets its listing.
-    totals = traffic.groupBy("userid", "part_date", *detail).agg(F.sum("flow").alias("flow"))
-    listed_that_day = F.exists("listed", lambda week: F.col("part_date").between(week.start_date, week.end_date))
-    return (
-        totals.join(listed_users, "userid")
-        .where(listed_that_day)
-        .select("userid", *detail, "flow", "part_type", "part_date")
-    )
+    def listed(rows: DataFrame) -> DataFrame:
+        that_day = F.exists("listed", lambda week: F.col("part_date").between(week.start_date, week.end_date))
+        return rows.join(listed_users, "userid").where(that_day)
+
+    traffic, flow = prefilter(traffic, listed_users, "userid"), F.sum("flow").alias("flow")
+    if traffic.isStreaming:
+        # The running totals must also cover the days for which a user is only listed after a restart.
+        totals = listed(traffic.groupBy("userid", "part_date", *detail).agg(flow))
+    else:
+        # The sums reuse the join's shuffle. See ``session.TUNING`` for splitting a busy number all the same.
+        totals = listed(traffic).groupBy(*USER_DAY, *detail).agg(flow)
+    return totals.select("userid", *detail, "flow", "part_type", "part_date")

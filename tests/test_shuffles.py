@@ -8,9 +8,11 @@ from mallscope.operators import apps
 from mallscope.periods import Days
 from mallscope.plans import core_customers, prospects
 from mallscope.sources import tables
+from mallscope.sources.scratch import materialize
 from tests.support import ANN, final_plan, frame, millis, values
 
 DAY = {"userid": ANN, "part_date": "20200101"}
+WEEK = {"start_date": "20200101", "end_date": "20200107"}
 TIMES = [
     {"startt": millis(start), "endt": millis(end)}
     for start, end in [("10:00", "10:20"), ("10:00", "10:20"), ("10:40", "11:00")]
@@ -70,3 +72,28 @@ def test_the_busiest_hour_takes_one_shuffle_and_no_sort(spark, flow):
     peak = apps.busiest_hour(frame(spark, tables.APP_USAGE_HOURLY, hours, appid="C1", **DAY), ["userid"])
     assert values(peak, "hour", "flow") == [(23, flow)]
     assert shuffles(peak) == 1 and "Sort" not in final_plan(peak)
+
+
+def test_app_traffic_is_shuffled_once_for_its_listing_and_its_sums(spark):
+    traffic = frame(spark, tables.APP_FLOW, [{"flow": 1}, {"flow": 2}, {"flow": 4, "part_date": "20200108"}], **DAY)
+    schema = "part_type string, userid string, start_date string, end_date string"
+    listed = apps.listings(frame(spark, schema, [("vip",), ("vip",), ("target",)], userid=ANN, **WEEK))
+    usage = apps.hourly_usage(traffic, materialize(listed))
+    assert values(usage, "part_type", "flow") == [("target", 3), ("vip", 3)]
+    # One each for the traffic, the listing and the Bloom filter, which is probed before the traffic's.
+    assert shuffles(usage) == 3
+    assert "BroadcastHashJoin" in final_plan(usage).split("Exchange")[1]
+
+
+def test_a_busy_listed_number_is_split_over_tasks(spark, spark_options):
+    spark_options(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    bursts = [{"flow": flow} for flow in range(5000)]
+    traffic = materialize(frame(spark, tables.APP_FLOW, bursts, **DAY).repartition(8))
+    listed = frame(spark, "userid string, part_type string, start_date string, end_date string", [(ANN, "vip")], **WEEK)
+    usage = apps.hourly_usage(traffic, apps.listings(listed))
+    assert "skew=true" in final_plan(usage) and values(usage, "flow") == [sum(range(5000))]
