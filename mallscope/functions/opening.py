@@ -2,18 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mallscope.functions.clock import as_clock
 from mallscope.settings import Settings
 
 
 def is_open(second_of_day: Column, day: Column, mall: Column, settings: Settings) -> Column:
     """Whether a local time is at or after opening and before closing. The last fitting rule of the calendar holds."""
+    return _by_calendar(lambda opens, closes: second_of_day.between(opens, closes - 1), day, mall, settings)
+
+
+def is_open_at_clock(clock: Column, day: Column, mall: Column, settings: Settings) -> Column:
+    """As ``is_open``, for a time written ``HH:mm:ss``.
+
+    The texts are compared, not parsed, because a filter repeats the whole expression behind a column at each mention.
+    """
 
     def within(opens: int, closes: int) -> Column:
-        return second_of_day.between(opens, closes - 1)
+        return (clock >= as_clock(F.lit(opens))) & (clock < as_clock(F.lit(closes)))
+
+    return _by_calendar(within, day, mall, settings)
+
 
+def _by_calendar(within: Callable[[int, int], Column], day: Column, mall: Column, settings: Settings) -> Column:
     result = within(settings.opening_hour * 3600, settings.closing_hour * 3600)
     for rule in settings.opening_calendar:
         applies = day.between(rule.first, rule.last) & (F.lit(True) if rule.mall is None else mall == rule.mall)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mallscope.functions.clock import MINUTE_MS, SECOND_MS, as_clock, as_date, as_label, clock_seconds, second_of_day
+from mallscope.functions.clock import MINUTE_MS, SECOND_MS, as_clock, as_date, as_label, second_of_day
 from mallscope.functions.numbers import quotient, truncated_mean
-from mallscope.functions.opening import is_open
+from mallscope.functions.opening import is_open_at_clock
 from mallscope.operators.joins import Lookup
 from mallscope.periods import Periods
 from mallscope.settings import DEFAULTS, Settings
@@ -70,7 +70,7 @@ def running_day_stats(connections: DataFrame, settings: Settings = DEFAULTS) ->
 def is_shopping_day(settings: Settings = DEFAULTS) -> Column:
     """Whether a day looks like shopping: in opening hours, of plausible length, moving between cells."""
     enters_open, leaves_open = (
-        is_open(clock_seconds(clock), F.col("part_date"), F.col("part_mall"), settings) for clock in ("enter", "leave")
+        is_open_at_clock(F.col(clock), F.col("part_date"), F.col("part_mall"), settings) for clock in ("enter", "leave")
     )
     return (
         (F.length("userid") == settings.number_length)

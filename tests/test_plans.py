@@ -1,6 +1,6 @@
 """Jobs filter before they shuffle, and read no more than they need."""
 
-from mallscope.operators import activity, apps, joins
+from mallscope.operators import activity, apps, joins, stays
 from mallscope.periods import Days
 from mallscope.plans import prospects
 from mallscope.plans.history import History
@@ -74,3 +74,11 @@ def test_a_step_frees_its_own_snapshots_only(spark):
     with freeing_snapshots():
         inner = Snapshot(spark.range(1))
     assert outer.folder.exists() and not inner.folder.exists()
+
+
+def test_opening_hours_are_checked_without_parsing_arrival_and_departure(spark):
+    clocks = [("08:59:59", "10:00:00"), ("09:00:00", "10:00:00"), (None, "10:00:00"), ("20:00:00", "23:59:59")]
+    rows = [{"enter": enter, "leave": leave} for enter, leave in clocks]
+    days = frame(spark, tables.MALL_DAY_STATS, rows, userid=ANN, dura=60, dura_avg=20, base_uniq_cnt=3)
+    shopping = Snapshot(days).rows.where(stays.is_shopping_day())
+    assert values(shopping, "enter") == ["09:00:00"] and "substring" not in final_plan(shopping)
