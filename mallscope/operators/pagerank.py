@@ -7,7 +7,9 @@ that calls nobody passes nothing on. All months are iterated together.
 from __future__ import annotations
 
 import itertools
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,7 +20,6 @@ from mallscope.sources.scratch import Snapshot, materialize
 
 RESET = 0.15
 DAMPING = 0.85
-NODE = ["part_month", "userid"]
 # A number that calls more others than this is a hub; its list is cut into shards of about this length.
 SHARD_EDGES = 5_000
 HASHED_NODES_PER_TASK = 2_000_000
@@ -43,18 +44,19 @@ class CallGraph:
 
     Edges are kept as one list of callees per caller, so an iteration costs a single shuffle of partial
     sums. That also takes care of numbers that everybody calls. Numbers that call everybody are sharded.
+    Edges that differ in the columns named by ``within`` belong to separate graphs.
     """
 
-    def __init__(self, edges: DataFrame):
-        ends = edges.selectExpr("part_month", "stack(2, userid, 1, 0, opp_userid, 0, 1) AS (userid, out_d, in_d)")
+    def __init__(self, edges: DataFrame, within: Sequence[str] = ("part_month",)):
+        self._edges, self._within, self._node = edges, within, [*within, "userid"]
+        ends = edges.selectExpr(*within, "stack(2, userid, 1, 0, opp_userid, 0, 1) AS (userid, out_d, in_d)")
         self.degrees = materialize(
-            ends.groupBy(*NODE).agg(F.sum("in_d").alias("in_d"), F.sum("out_d").alias("out_d"))
+            ends.groupBy(*self._node).agg(F.sum("in_d").alias("in_d"), F.sum("out_d").alias("out_d"))
         )
         hubs = self.degrees.where(F.col("out_d") > SHARD_EDGES).select(
-            *NODE, "out_d", F.ceil(F.col("out_d") / SHARD_EDGES).alias("shards")
+            *self._node, "out_d", F.ceil(F.col("out_d") / SHARD_EDGES).alias("shards")
         )
-        self._hubs = None if hubs.isEmpty() else Lookup(hubs, NODE)
-        self._links = materialize(self._callee_lists(edges))
+        self._hubs = None if hubs.isEmpty() else Lookup(hubs, self._node)
         partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._strategy = "shuffle_hash" if self.degrees.count() <= HASHED_NODES_PER_TASK * partitions else "merge"
 
@@ -67,15 +69,25 @@ class CallGraph:
             if done and done % PLAN_ITERATIONS == 0:
                 scores = materialize(scores)
             scores = self._iterate(scores)
-        return self.degrees.join(scores, NODE, "left").fillna(RESET, "score")
+        return self.degrees.join(scores, self._node, "left").fillna(RESET, "score")
 
     def settle(self, tolerance: float = 1e-8, max_iterations: int = 500) -> Settled:
         """Iterate until a whole block changes no score by more than ``tolerance`` times the score.
 
         Plain iteration gains only a factor of ``DAMPING`` each time. So every block starts from the mix of
         earlier results whose changes cancel best (Anderson acceleration), saving some 40% of the iterations.
+        There are still dozens, so for their duration one integer stands for a month and a phone number.
         """
-        state, superseded = self.degrees.select(*NODE, F.lit(1.0).alias("start")), None
+        nodes = materialize(self.degrees.select(*self._node, F.monotonically_increasing_id().alias("node")))
+        callees = nodes.withColumnsRenamed({"userid": "opp_userid", "node": "opp_node"})
+        edges = self._edges.join(nodes, self._node).join(callees, [*self._within, "opp_userid"])
+        numbered = CallGraph(materialize(edges.selectExpr("node AS userid", "opp_node AS opp_userid")), within=())
+        settled = numbered._settle(tolerance, max_iterations)
+        scores = settled.scores.withColumnRenamed("userid", "node").join(nodes, "node")
+        return replace(settled, scores=scores.select("userid", "score", *self._within))
+
+    def _settle(self, tolerance: float, max_iterations: int) -> Settled:
+        state, superseded = self.degrees.select(*self._node, F.lit(1.0).alias("start")), None
         for block in range(1, max_iterations // BLOCK_ITERATIONS + 1):
             snapshot = Snapshot(self._run_block(state, block))
             if superseded is not None:
@@ -83,20 +95,25 @@ class CallGraph:
             blocks = range(max(block - REMEMBERED_BLOCKS, 0) + 1, block + 1)
             change, weights = _change_and_mix(snapshot.rows, blocks)
             if change <= tolerance:
-                scores = snapshot.rows.selectExpr("userid", f"result_{block} AS score", "part_month")
+                scores = snapshot.rows.selectExpr(*self._node, f"result_{block} AS score")
                 return Settled(scores, block * BLOCK_ITERATIONS, change)
             mix = sum(F.col(f"result_{earlier}") * weight for earlier, weight in zip(blocks, weights))
-            remembered = [f"{kind}_{earlier}" for earlier in blocks for kind in ("result", "change")]
-            state, superseded = snapshot.rows.select(*NODE, mix.alias("start"), *remembered), snapshot
+            needed_again = blocks[1 - REMEMBERED_BLOCKS :]
+            remembered = [f"{kind}_{earlier}" for earlier in needed_again for kind in ("result", "change")]
+            state, superseded = snapshot.rows.select(*self._node, mix.alias("start"), *remembered), snapshot
         raise RuntimeError(f"PageRank did not settle within {max_iterations} iterations")
 
+    @cached_property
+    def _links(self) -> DataFrame:
+        return materialize(self._callee_lists(self._edges))
+
     def _callee_lists(self, edges: DataFrame) -> DataFrame:
         callees = F.collect_list("opp_userid").alias("callees")
         if self._hubs is None:
-            return edges.groupBy(*NODE).agg(callees, F.count("*").alias("out_d"))
+            return edges.groupBy(*self._node).agg(callees, F.count("*").alias("out_d"))
         shard = F.pmod(F.xxhash64("opp_userid"), F.coalesce("shards", F.lit(1))).alias("shard")
         out_degree = F.coalesce(F.max("out_d"), F.count("*")).alias("out_d")
-        return self._hubs.join(edges, "left").groupBy(*NODE, shard).agg(callees, out_degree)
+        return self._hubs.join(edges, "left").groupBy(*self._node, shard).agg(callees, out_degree)
 
     def _iterate(self, scores: DataFrame | None) -> DataFrame:
         """The next scores. Numbers that nobody calls have no row and stand at ``RESET``.
@@ -107,26 +124,27 @@ class CallGraph:
         if scores is None:
             callers = self._links.withColumn("score", F.lit(1.0))
         elif self._hubs is None:
-            callers = self._links.join(scores.hint(self._strategy), NODE, "left")
+            callers = self._links.join(scores.hint(self._strategy), self._node, "left")
         else:
             shard = F.explode(F.sequence(F.lit(0), F.coalesce("shards", F.lit(1)) - 1)).alias("shard")
-            copies = self._hubs.join(scores, "left").select(*NODE, shard, "score")
-            callers = self._links.join(copies.hint(self._strategy), [*NODE, "shard"], "left")
+            copies = self._hubs.join(scores, "left").select(*self._node, shard, "score")
+            callers = self._links.join(copies.hint(self._strategy), [*self._node, "shard"], "left")
         share = F.coalesce("score", F.lit(RESET)) / F.col("out_d")
         return (
-            callers.select("part_month", F.explode("callees").alias("userid"), share.alias("share"))
-            .groupBy(*NODE)
+            callers.select(*self._within, F.explode("callees").alias("userid"), share.alias("share"))
+            .groupBy(*self._node)
             .agg((RESET + DAMPING * F.sum("share")).alias("score"))
         )
 
     def _run_block(self, state: DataFrame, block: int) -> DataFrame:
         """Iterate from ``start``, and add the block's result and its change to the state."""
-        scores = state.selectExpr(*NODE, "start AS score")
+        scores = state.selectExpr(*self._node, "start AS score")
         for _ in range(BLOCK_ITERATIONS):
             scores = self._iterate(scores)
         result = F.coalesce("score", F.lit(RESET))
-        outcome = {f"result_{block}": result, f"change_{block}": result - F.col("start")}
-        return state.join(scores, NODE, "left").withColumns(outcome).drop("start", "score")
+        # Changes are only weighed and compared with the tolerance, for which seven digits are plenty.
+        outcome = {f"result_{block}": result, f"change_{block}": (result - F.col("start")).cast("float")}
+        return state.join(scores, self._node, "left").withColumns(outcome).drop("start", "score")
 
 
 def _change_and_mix(state: DataFrame, blocks: range) -> tuple[float, list[float]]:

@@ -165,3 +165,14 @@ def test_adaptive_execution_splits_a_busy_number_in_joins_of_two_large_tables(sp
         people.cohort_homes(cohorts, generated(tables.RESIDENCE, userid=busy, lng="id", days="id")),
     ):
         assert "skew=true" in final_plan(joined)
+
+
+def test_settling_carries_a_narrow_state_and_keeps_months_apart(spark, monkeypatch, graph):
+    edges, passing = graph
+    states, snapshot = [], pagerank.Snapshot
+    monkeypatch.setattr(pagerank, "Snapshot", lambda rows: states.append(dict(rows.dtypes)) or snapshot(rows))
+    both_months = frame(spark, "part_month string, userid string, opp_userid string", [*edges, ("202002", "00", "01")])
+    scores = values(CallGraph(both_months).settle().scores, "part_month", "userid", "score")
+    exact = np.linalg.solve(np.eye(len(passing)) - passing, np.full(len(passing), 0.15))
+    assert [score for *_, score in scores] == pytest.approx([*exact, 0.15, 0.2775], rel=1e-8)
+    assert all("string" not in state.values() and len(state) <= 1 + 2 * pagerank.REMEMBERED_BLOCKS for state in states)
