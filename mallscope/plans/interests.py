@@ -25,7 +25,8 @@ def app_usage(work: Workspace, days: Days | None = None, mode: str = "both") ->
 
 def daily_usage_from_hourly(work: Workspace, days: Days | None = None) -> None:
     """Store the daily app traffic from the hourly table, without going back to the raw traffic."""
-    work.write(tables.APP_USAGE_DAILY, apps.hours_to_days(work.read(tables.APP_USAGE_HOURLY, days)), days)
+    hourly = work.arrange(work.read(tables.APP_USAGE_HOURLY, days), tables.APP_USAGE_DAILY)
+    work.write(tables.APP_USAGE_DAILY, apps.hours_to_days(hourly), days, arranged=True)
 
 
 def app_active_hour(work: Workspace, periods: Periods) -> None:

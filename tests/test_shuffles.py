@@ -6,7 +6,7 @@ import pytest
 
 from mallscope.operators import apps
 from mallscope.periods import Days
-from mallscope.plans import core_customers, prospects
+from mallscope.plans import core_customers, interests, prospects
 from mallscope.sources import tables
 from mallscope.sources.scratch import materialize
 from tests.support import ANN, final_plan, frame, millis, values
@@ -97,3 +97,11 @@ def test_a_busy_listed_number_is_split_over_tasks(spark, spark_options):
     listed = frame(spark, "userid string, part_type string, start_date string, end_date string", [(ANN, "vip")], **WEEK)
     usage = apps.hourly_usage(traffic, apps.listings(listed))
     assert "skew=true" in final_plan(usage) and values(usage, "flow") == [sum(range(5000))]
+
+
+def test_hours_are_summed_to_days_and_stored_with_one_shuffle(spark, work, written):
+    hours = [{"hour": 7, "flow": 1}, {"hour": None, "flow": 2}]
+    work.write(tables.APP_USAGE_HOURLY, frame(spark, tables.APP_USAGE_HOURLY, hours, part_type="vip", **DAY))
+    interests.daily_usage_from_hourly(work)
+    assert values(work.read(tables.APP_USAGE_DAILY), "userid", "flow") == [(ANN, 3)]
+    assert shuffles(written[tables.APP_USAGE_DAILY]) == 1
