@@ -36,12 +36,12 @@ def tag_connections(traces: DataFrame, cell_match: DataFrame, settings: Settings
     return tagged.select("userid", seconds, "mall", "area", "startt", "endt", "level", "part_date")
 
 
-def rebuild_visits(connections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def rebuild_visits(connections: DataFrame, settings: Settings = DEFAULTS, arranged: bool = False) -> DataFrame:
     """One visit per user, mall and day that is long enough to be shopping and does not overlap the next.
 
     Neighbouring malls catch the same phone. So a visit is dropped if the next one starts right after it
     or lies within it, whether or not that one is kept itself.
-    Connections that come divided by user and day are not shuffled again.
+    Connections that come ``arranged`` by user and day are not shuffled again.
     """
     shortest, longest = settings.visit_minutes
     start, end, connected, count = map(F.col, ("startt", "endt", "connected_sec", "connections"))
@@ -61,6 +61,9 @@ def rebuild_visits(connections: DataFrame, settings: Settings = DEFAULTS) -> Dat
     day = Window.partitionBy("userid", "part_date").orderBy("startt", "endt", "mall", "area")
     next_starts_soon = F.lead(start).over(day) - start < settings.visit_spacing_seconds * SECOND_MS
     overlaps = (next_starts_soon | (F.lead(end).over(day) < end)).eqNullSafe(True)
+    if not arranged:
+        # Partitioning by user alone also serves the daily and weekly summaries, when they share the plan.
+        candidates = candidates.repartition("userid")
     return (
         candidates.withColumn("overlapping", overlaps)
         .where(~F.col("overlapping"))

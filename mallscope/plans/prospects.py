@@ -30,7 +30,8 @@ def target_traces(work: Workspace, days: Days | None = None) -> None:
 def target_visits(work: Workspace, days: Days | None = None) -> None:
     """Store the mall visits rebuilt from the tagged connections."""
     connections = work.arrange(work.read(tables.TARGET_TRACES, days), tables.TARGET_VISITS)
-    work.write(tables.TARGET_VISITS, visits.rebuild_visits(connections, work.settings), days, arranged=True)
+    rebuilt = visits.rebuild_visits(connections, work.settings, arranged=True)
+    work.write(tables.TARGET_VISITS, rebuilt, days, arranged=True)
 
 
 def visit_blacklist(work: Workspace, periods: Periods) -> None:
