@@ -168,8 +168,17 @@ def _draw(purpose: str, *identity: str) -> Column:
     return F.xxhash64(F.lit(purpose), *identity) / 2.0**64 + 0.5
 
 
+def _rounded(value: str) -> str:
+    """SQL for ``comparable``. ``round`` goes through decimal text, so it only decides where doubles might err."""
+    unit = f"1e{SIGNIFICANT_DECIMALS}"
+    nearest = f"rint({value} * {unit})"
+    clear = f"abs({value} * {unit}) < 1e12 AND abs({value} * {unit} - {nearest}) < 0.499D"
+    # Adding zero turns a negative zero into a plain one.
+    return f"if({clear}, {nearest} / {unit} + 0D, round({value}, {SIGNIFICANT_DECIMALS}))"
+
+
 def _preparation() -> list[Transformer]:
-    inputs = {f"{name}_input": f"round(coalesce({name}, 0), {SIGNIFICANT_DECIMALS})" for name in FEATURES}
+    inputs = {f"{name}_input": _rounded(f"coalesce({name}, 0)") for name in FEATURES}
     columns = ", ".join(f"{value} AS {name}" for name, value in inputs.items())
     return [
         SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),

@@ -27,3 +27,11 @@ def test_a_forest_scores_similar_rows_one_after_another_without_a_shuffle(exampl
     scored = models.score(models.fit_forest(examples), examples)
     assert [row.predict for row in scored.collect()] == [0] * 20 + [1] * 20
     assert "Exchange" not in final_plan(scored)
+
+
+def test_inputs_are_rounded_by_arithmetic_to_the_very_values_that_round_gives(spark):
+    kinds = "randn(1), randn(2) * 1e-9, randn(3) * 1e3, randn(4) * 1e9, (id - 9999.5D) / 1e9, id / 1024, double('NaN')"
+    numbers = spark.range(20_000).selectExpr(f"explode(array({kinds}, double('-Inf'), NULL)) AS number")
+    rounded = models._preparation()[0].transform(numbers.selectExpr(*(f"number AS {name}" for name in FEATURES)))
+    differing = rounded.where("string(mall_sim_input) <> string(round(coalesce(mall_sim, 0), 9))")
+    assert differing.isEmpty() and "rint(" in final_plan(differing)
