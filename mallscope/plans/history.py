@@ -15,7 +15,7 @@ from mallscope.operators import cohorts, portraits
 from mallscope.periods import Days, Months, Period, Periods
 from mallscope.plans import calls, core_customers, interests, personal, places, prospects, recommend
 from mallscope.plans.workspace import Values, Workspace, scope_of
-from mallscope.session import together
+from mallscope.session import per_user_tuning, together
 from mallscope.settings import DEFAULTS, Settings
 from mallscope.sources import feeds, tables
 from mallscope.sources.scope import restrict
@@ -102,7 +102,11 @@ class History(Workspace):
     def read(self, table: Table, period: Period | None = None, **partitions: Values) -> DataFrame:
         if table not in PRODUCERS or self.home_of(table).exists(table):
             return super().read(table, period, **partitions)
-        return restrict(self._remember(table, lambda: self._derive(table)), scope_of(period, **partitions))
+        rows = self._remember(table, lambda: self._derive(table))
+        if isinstance(period, Periods) and period == self.weeks:
+            # No other weeks are derived, and Spark would push the filter down to every daily row behind them.
+            period = None
+        return restrict(rows, scope_of(period, **partitions))
 
     def weekly_cohorts(self, **partitions: Values) -> DataFrame:
         return restrict(self._remember("cohorts", self._derive_cohorts), scope_of(None, **partitions))
@@ -114,8 +118,9 @@ class History(Workspace):
     def _derive(self, table: Table) -> DataFrame:
         self._expect(table)
         draft = _Draft(self)
-        PRODUCERS[table](draft)
-        return materialize(draft.written[table]) if table in self._reused else draft.written[table]
+        with per_user_tuning(self.spark):
+            PRODUCERS[table](draft)
+            return materialize(draft.written[table]) if table in self._reused else draft.written[table]
 
     def _derive_cohorts(self) -> DataFrame:
         """Who is a prospect follows from the visits alone, which saves the portrait's pass over the traces."""

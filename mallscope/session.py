@@ -6,7 +6,7 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -25,6 +25,13 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# For jobs that group and join by user; results do not depend on these either.
+PER_USER_TUNING = {
+    # The small hash map in front of the main one only pays where there are few groups.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Rows that are shuffled or bucketed by user need not move again to be joined by user and period.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+}
 ACTIONS_AT_ONCE = 8
 
 _options_lock = threading.Lock()
@@ -60,6 +67,15 @@ def session_option(spark: SparkSession, key: str, value: str) -> Iterator[None]:
                     spark.conf.set(key, earlier)
 
 
+@contextmanager
+def per_user_tuning(spark: SparkSession) -> Iterator[None]:
+    """Set ``PER_USER_TUNING`` for a block."""
+    with ExitStack() as options:
+        for key, value in PER_USER_TUNING.items():
+            options.enter_context(session_option(spark, key, value))
+        yield
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any], at_once: int = ACTIONS_AT_ONCE) -> list[Any]:
     """Run independent actions, so many at once, so that one's tasks fill the cores another leaves idle.
 

@@ -1,9 +1,10 @@
 """Jobs filter before they shuffle, and read no more than they need."""
 
 from mallscope.operators import activity, apps, joins, stays
-from mallscope.periods import Days
+from mallscope.periods import Days, Periods
 from mallscope.plans import prospects
-from mallscope.plans.history import History
+from mallscope.plans.history import PRODUCERS, History
+from mallscope.session import PER_USER_TUNING
 from mallscope.sources import tables
 from mallscope.sources.scratch import Snapshot, freeing_snapshots
 from tests.support import ANN, BOB, final_plan, frame, millis, values
@@ -82,3 +83,20 @@ def test_opening_hours_are_checked_without_parsing_arrival_and_departure(spark):
     days = frame(spark, tables.MALL_DAY_STATS, rows, userid=ANN, dura=60, dura_avg=20, base_uniq_cnt=3)
     shopping = Snapshot(days).rows.where(stays.is_shopping_day())
     assert values(shopping, "enter") == ["09:00:00"] and "substring" not in final_plan(shopping)
+
+
+def test_a_weekly_table_is_derived_with_the_tuning_and_only_filtered_for_other_weeks(spark, warehouse, monkeypatch):
+    def options():
+        return {key: spark.conf.get(key) for key in PER_USER_TUNING}
+
+    def produce(draft):
+        assert options() == PER_USER_TUNING
+        draft.write(tables.VISIT_WEEKLY, frame(spark, tables.VISIT_WEEKLY, [(ANN,)], **WEEK))
+
+    before = options()
+    monkeypatch.setitem(PRODUCERS, tables.VISIT_WEEKLY, produce)
+    warehouse.replace(tables.SIGNAL_TRACE, frame(spark, tables.SIGNAL_TRACE, [{"part_date": "20200101"}]))
+    history = History(spark, warehouse.root.path)
+    whole = history.read(tables.VISIT_WEEKLY, history.weeks)
+    assert values(whole, "userid") == [ANN] and "concat_ws" not in final_plan(whole)
+    assert history.read(tables.VISIT_WEEKLY, Periods.parse("20200108")).isEmpty() and options() == before
