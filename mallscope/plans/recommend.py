@@ -196,7 +196,7 @@ def campaign_list(work: Workspace, periods: Periods) -> None:
 
 def _evaluated(name: str, model: PipelineModel, scored: DataFrame, usage: str) -> Training:
     scored = materialize(scored.select(*models.EXAMPLE, usage, "probability", "predict"))
-    evaluation = models.evaluate(scored.where(F.col(usage) == models.TEST))
+    evaluation = materialize(models.evaluate(scored.where(F.col(usage) == models.TEST)))
     figures = evaluation.first().asDict() | models.weighted_metrics(evaluation)
     log.info("%s on the held-out examples: %s", name, figures)
     return Training(model, scored, evaluation)

@@ -14,7 +14,7 @@ from mallscope.queries import recommend as queries
 from mallscope.queries.sql import statement
 from mallscope.sources import tables
 from mallscope.sources.model_store import load_model
-from tests.support import ANN, BOB, assert_same_rows, frame, sql_rows, values
+from tests.support import ANN, BOB, assert_same_rows, final_plan, frame, sql_rows, values
 
 WEEK = {"start_date": "20200101", "end_date": "20200107"}
 
@@ -205,3 +205,10 @@ def test_the_reported_weights_give_the_regressions_probabilities(examples):
         assert 1 / (1 + math.exp(-total)) == pytest.approx(row.probability, abs=1e-6)
     one_label = recommend.logistic_report(examples.where("label = 1"))
     assert values(one_label.where("kind = 'weight'"), "value") == [None] * 10
+
+
+def test_an_evaluation_is_computed_once_for_all_who_read_it(spark):
+    schema = "userid string, label int, start_date string, split string, copies bigint"
+    held_out = frame(spark, schema, [("a", 1), ("b", 1)], start_date="20200101", split="test", copies=1)
+    evaluation = recommend.train_logistic(held_out).evaluation
+    assert values(evaluation, "tp", "fn") == [(0, 2)] and "Aggregate(" not in final_plan(evaluation)
