@@ -6,16 +6,18 @@ even the busiest number has no more than one row per mall and day.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mallscope.functions.clock import MINUTE_MS, SECOND_MS, as_clock, as_date, clock_seconds, second_of_day
-from mallscope.functions.numbers import quotient, truncated_mean
+from mallscope.functions.numbers import quotient
 from mallscope.functions.opening import is_open
+from mallscope.operators.cohorts import USER_WEEK
 from mallscope.operators.joins import Lookup
 from mallscope.periods import Periods
 from mallscope.settings import DEFAULTS, DISTRICTS, Settings
 
+USER_DAY = ["userid", "part_date"]
 AREA_COUNTS = {area: f"area_{area}_cnt" for area in DISTRICTS}
 
 
@@ -104,24 +106,26 @@ def daily_summary(
         visits = visits.join(earlier_blacklists, ["userid", "mall"], "left_anti")
     at_mall = Window.partitionBy("userid", "mall").orderBy("period")
     too_often = F.count("*").over(at_mall.rangeBetween(0, 0)) > periods.visit_limit(settings.weekly_visit_limit)
-    days = (
+    shopping = (
         visits.repartition("userid")
         .withColumn("period", periods.number(as_date("part_date")))
         .withColumn("too_often", too_often)
         .withColumn("blacklisted", F.max("too_often").over(at_mall))
         .where("NOT blacklisted")
-        .groupBy("userid", "part_date")
-        .agg(
-            F.min("enter").alias("start_time"),
-            F.max("leave").alias("end_time"),
-            truncated_mean("timespan").alias("timespan_avg"),
-            F.sum("dura_sum_min").alias("dura_sum_sum"),
-            truncated_mean("dura_sum_min").alias("dura_sum_avg"),
-            F.count("*").alias("mall_cnt"),
-            F.sort_array(F.collect_list("mall")).alias("mall_list"),
-            *(F.count_if(F.col("area") == area).alias(column) for area, column in AREA_COUNTS.items()),
-            F.min("level").alias("level"),
-        )
+    )
+    day = _whole_group(USER_DAY)
+    days = _summarise(
+        shopping,
+        USER_DAY,
+        start_time=F.min("enter").over(day),
+        end_time=F.max("leave").over(day),
+        timespan_avg=_truncated_mean("timespan", day),
+        dura_sum_sum=F.sum("dura_sum_min").over(day),
+        dura_sum_avg=_truncated_mean("dura_sum_min", day),
+        mall_cnt=F.count("*").over(day),
+        mall_list=F.sort_array(F.collect_list("mall").over(day)),
+        **{column: F.count_if(F.col("area") == area).over(day) for area, column in AREA_COUNTS.items()},
+        level=F.min("level").over(day),
     )
     seconds_out = clock_seconds("end_time") - clock_seconds("start_time")
     return days.withColumn("timespan_total", quotient(seconds_out, 60))
@@ -129,21 +133,20 @@ def daily_summary(
 
 def period_summary(daily: DataFrame, periods: Periods) -> DataFrame:
     """Each user's visits of a period, with ``mall_list`` as a map from mall to number of visits."""
-    totals = (
-        periods.assign(daily)
-        .groupBy("userid", "start_date", "end_date")
-        .agg(
-            F.count("*").alias("visit_cnt"),
-            F.min("start_time").alias("start_min"),
-            F.max("end_time").alias("end_max"),
-            truncated_mean("timespan_total").alias("timespan_day_avg"),
-            truncated_mean("timespan_avg").alias("timespan_mall_avg"),
-            truncated_mean("dura_sum_sum").alias("dura_day_avg"),
-            quotient(F.sum("dura_sum_sum"), F.sum("mall_cnt")).alias("dura_mall_avg"),
-            F.sum("mall_cnt").alias("mall_cnt"),
-            F.sort_array(F.flatten(F.collect_list("mall_list"))).alias("mall_list"),
-            *(F.sum(column).alias(column) for column in AREA_COUNTS.values()),
-        )
+    week = _whole_group(USER_WEEK)
+    totals = _summarise(
+        periods.assign(daily),
+        USER_WEEK,
+        visit_cnt=F.count("*").over(week),
+        start_min=F.min("start_time").over(week),
+        end_max=F.max("end_time").over(week),
+        timespan_day_avg=_truncated_mean("timespan_total", week),
+        timespan_mall_avg=_truncated_mean("timespan_avg", week),
+        dura_day_avg=_truncated_mean("dura_sum_sum", week),
+        dura_mall_avg=quotient(F.sum("dura_sum_sum").over(week), F.sum("mall_cnt").over(week)),
+        mall_cnt=F.sum("mall_cnt").over(week),
+        mall_list=F.sort_array(F.flatten(F.collect_list("mall_list").over(week))),
+        **{column: F.sum(column).over(week) for column in AREA_COUNTS.values()},
     )
     return totals.withColumn("mall_list", _occurrences(F.col("mall_list")))
 
@@ -162,6 +165,25 @@ def top_mall(weekly: DataFrame) -> DataFrame:
     )
 
 
+def _whole_group(keys: list[str]) -> WindowSpec:
+    group = Window.partitionBy(*keys).orderBy("part_date")
+    return group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _summarise(rows: DataFrame, keys: list[str], **totals: Column) -> DataFrame:
+    """One row per group of a few rows, with totals over its ``_whole_group``.
+
+    That takes one sort and one pass. An aggregation with a list takes two of each, and serialises the lists between.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("part_date")).alias("place")
+    summed = rows.select(*keys, *(total.alias(name) for name, total in totals.items()), place)
+    return summed.where("place = 1").drop("place")
+
+
+def _truncated_mean(column: str, group: WindowSpec) -> Column:
+    return quotient(F.sum(column).over(group), F.count(column).over(group))
+
+
 def _occurrences(names: Column) -> Column:
     distinct = F.array_distinct(names)
     counts = F.transform(distinct, lambda name: (F.size(names) - F.size(F.array_remove(names, name))).cast("long"))

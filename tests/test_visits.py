@@ -189,3 +189,13 @@ def test_dwell_quantiles_are_stays_at_the_right_position(spark, sample_dir, samp
         for name, share in footfall.QUANTILES.items():
             positions = [place for place, minutes in enumerate(ordered, 1) if minutes == row[name]]
             assert min(abs(place - share * len(ordered)) for place in positions) <= 0.002 * len(ordered) + 1
+
+
+def test_days_and_weeks_are_summed_without_partial_lists(spark):
+    seen = [("b", 30, 10, "20200101"), ("a", 45, None, "20200101"), ("a", 20, 5, "20200102")]
+    rows = [dict(zip(("mall", "timespan", "dura_sum_min", "part_date"), visit)) for visit in seen]
+    rebuilt = frame(spark, tables.TARGET_VISITS, rows, userid=ANN, enter="10:00:00", leave="11:00:00", area="center")
+    weekly = visits.period_summary(visits.daily_summary(rebuilt, WEEKS), WEEKS)
+    totals = values(weekly, "visit_cnt", "mall_cnt", "timespan_mall_avg", "dura_mall_avg", "area_center_cnt")
+    assert totals == [(2, 3, 28, 5, 3)] and weekly.first().mall_list == {"a": 2, "b": 1}
+    assert "partial_collect_list" not in final_plan(weekly)
