@@ -33,10 +33,12 @@ def _as_totals(connections: DataFrame) -> DataFrame:
 
 def _summarise_stays(totals: DataFrame, cell_count: Column, settings: Settings) -> DataFrame:
     """One row per user, day and mall from partial totals, with durations truncated only at the end."""
-    connected_ms = F.sum("seconds").cast("decimal(19,0)") * SECOND_MS + F.sum("millis")
+    whole, rest = F.sum("seconds") + quotient(F.sum("millis"), SECOND_MS), F.sum("millis") % SECOND_MS
+    # A rest of the other sign takes the truncated total one second toward zero.
+    borrowed = F.when((whole > 0) & (rest < 0), 1).when((whole < 0) & (rest > 0), -1).otherwise(0)
     stays = totals.groupBy(*STAY).agg(
         quotient(F.max("endt") - F.min("startt"), MINUTE_MS).alias("dura"),
-        quotient(connected_ms, SECOND_MS).alias("connected_sec"),
+        (whole - borrowed).alias("connected_sec"),
         second_of_day(F.min("startt"), settings.utc_offset_hours).alias("enter"),
         second_of_day(F.max("endt"), settings.utc_offset_hours).alias("leave"),
         F.sum("connections").alias("base_conn_cnt"),

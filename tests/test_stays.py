@@ -109,3 +109,12 @@ def test_one_week_continued_from_the_previous_equals_that_week_of_a_long_run(spa
     whole = portraits.core_portrait(visitors, WEEKS)
     continued = portraits.core_portrait(visitors, Periods.parse("20200108"), whole.where("start_date = '20200101'"))
     assert_same_rows(continued, whole.where("start_date = '20200108'"))
+
+
+def test_connected_time_is_truncated_toward_zero_without_decimals(spark):
+    lengths = [(2000, -1), (-2000, 1), (999, 999), (-999, -999), (1000, -1), (1500, 500), (-1500, -500), (1, -2)]
+    rows = [{"userid": str(user), "endt": length} for user, pair in enumerate(lengths) for length in pair]
+    stats = stays.day_stats(frame(spark, tables.MALL_TRACES, rows, startt=0, part_date="20200101", part_mall="mall"))
+    expected = [(str(user), int(sum(pair) / 2000)) for user, pair in enumerate(lengths)]
+    assert values(stats, "userid", "dura_avg_s") == expected
+    assert "decimal" not in stats._jdf.queryExecution().optimizedPlan().toString()
