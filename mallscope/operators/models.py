@@ -16,8 +16,8 @@ from mallscope.functions.numbers import SIGNIFICANT_DECIMALS, comparable, quotie
 from mallscope.operators.cohorts import CORE, USER_MONTH, USER_WEEK, WEEK, with_month
 from mallscope.operators.features import FEATURES
 from mallscope.operators.joins import join_period_summary
-from mallscope.operators.ranking import GroupRanker, rank_within
-from mallscope.sources.scratch import ScratchFolder
+from mallscope.operators.ranking import rank_within
+from mallscope.sources.scratch import ScratchFolder, materialize
 
 EXAMPLE = ["userid", "start_date", "label"]
 TRAIN, TEST, UNUSED = "train", "test", "unused"
@@ -45,17 +45,29 @@ def training_examples(features: DataFrame) -> DataFrame:
     rows = features.withColumns(
         {"label": (F.col("part_type") == CORE).cast("int"), "standing": comparable("social_sim")}
     )
-    positive = F.col("label") == 1
-    weeks = rows.groupBy(*WEEK).agg(
-        (F.count_if(~positive & (F.col("social_sim") > 0)) * NEGATIVES_PER_CONTACT).alias("wanted"),
-        F.count_if(positive).alias("positives"),
+    positive, standing = F.col("label") == 1, F.col("standing")
+    in_contact = (standing > 0).eqNullSafe(True)
+    weeks = materialize(
+        rows.groupBy(*WEEK).agg(
+            (F.count_if(~positive & (F.col("social_sim") > 0)) * NEGATIVES_PER_CONTACT).alias("wanted"),
+            F.count_if(~positive & in_contact).alias("contacts"),
+            F.count_if(positive).alias("positives"),
+        )
+    )
+    # Members and contacts are all taken. Of the others only the keys are ranked, to find each week's last one taken.
+    others = rows.where(~positive & ~in_contact).select(*USER_WEEK, "standing")
+    position = F.struct(standing.isNull().alias("unknown"), (-standing).alias("distance"), "userid")
+    cuts = (
+        join_period_summary(rank_within(others, WEEK, place=["standing desc", "userid"]), weeks, WEEK)
+        .where("contacts + place <= wanted")
+        .groupBy(*WEEK)
+        .agg(F.max(position).alias("last_taken"))
     )
-    ranked = GroupRanker(rows, [*WEEK, "label"]).rank(rows, place=["standing desc", "userid"])
     copies = F.when(positive, F.greatest(quotient("wanted", "positives"), F.lit(1))).otherwise(1)
     split = F.when(_draw("split", "userid") < TEST_SHARE, TEST).otherwise(TRAIN)
     return (
-        join_period_summary(ranked, weeks, WEEK)
-        .where(positive | (F.col("place") <= F.col("wanted")))
+        join_period_summary(join_period_summary(rows, weeks, WEEK), cuts, WEEK, "left")
+        .where(positive | in_contact | (position <= F.col("last_taken")))
         .select(*EXAMPLE, copies.alias("copies"), split.alias("split"), *FEATURES)
         .fillna(0, FEATURES)
     )
