@@ -14,7 +14,7 @@ from mallscope.operators.clusters import (
     classifiable,
     other_mall_visits,
 )
-from mallscope.operators.cohorts import CORE, USER_MONTH, USER_WEEK, WEEK, by_type, with_month
+from mallscope.operators.cohorts import CORE, PROSPECT, USER_MONTH, USER_WEEK, WEEK, by_type, with_month
 from mallscope.operators.joins import Lookup, join_period_summary
 from mallscope.settings import DEFAULTS, Settings
 
@@ -68,17 +68,14 @@ def similarity_features(users: DataFrame, clusters: Descriptions, settings: Sett
 
     is_member = F.col("part_type") == CORE
     described = F.expr("age_known AND hour_known AND null_score IS NOT NULL AND act_weekday_avg IS NOT NULL")
-    closest_member = clusters.contacts.groupBy(F.col("opp_userid").alias("userid"), *WEEK).agg(
-        F.max("social_inti").alias("social_sim")
-    )
     # Not shopping online is as unusual as the share of members who do.
     shop_distance = F.when(F.zeroifnull("shop_score") == 0, denoised(1 - F.col("null_score"))).otherwise(
         _distance(F.col("shop_score"), "shop")
     )
+    mall_sim = F.when(is_member, F.col("member_mall_sim")).otherwise(F.col("prospect_mall_sim"))
     return (
         compared.where(is_member | described)
-        .join(_mall_similarity(users, clusters.malls, settings), SUBJECT, "left")
-        .join(closest_member, USER_WEEK, "left")
+        .join(_affinities(users, clusters, settings), USER_WEEK, "left")
         .select(
             "userid",
             "cid",
@@ -87,7 +84,7 @@ def similarity_features(users: DataFrame, clusters: Descriptions, settings: Sett
             F.zeroifnull("act_sim").alias("act_online_sim"),
             shop_distance.alias("shop_dis"),
             *(_distance(activity_level(kind), kind).alias(f"{kind}_dis") for kind in DAY_KINDS),
-            F.zeroifnull("mall_sim").alias("mall_sim"),
+            F.zeroifnull(mall_sim).alias("mall_sim"),
             F.zeroifnull("social_sim").alias("social_sim"),
             "part_type",
             *WEEK,
@@ -99,10 +96,26 @@ def _distance(value: Column, measure: str) -> Column:
     return denoised(F.try_divide(value - F.col(f"{measure}_avg"), DISTANCE_UNIT * F.col(f"{measure}_std")))
 
 
-def _mall_similarity(users: DataFrame, histogram: DataFrame, settings: Settings) -> DataFrame:
-    """The cluster's mall histogram projected onto the user's own visits, on a log scale."""
+def _affinities(users: DataFrame, clusters: Descriptions, settings: Settings) -> DataFrame:
+    """Per user and week, their closeness to the closest member and, for either type, the likeness of their malls.
+
+    The latter is the cluster's mall histogram projected onto the user's own visits, on a log scale. Stacked, visits
+    and contacts take one shuffle, and the wide rows of features only one more to meet them.
+    """
     visits = other_mall_visits(users.select(*SUBJECT, "cid", "mall_list"), settings)
-    own = F.col("cnt")
-    projection = F.try_divide(F.sum(own * F.zeroifnull("mcnt")), F.sqrt(F.sum(own * own)))
-    with_cluster = Lookup(histogram, [*CLUSTER, "mall"]).join(visits, "left")
-    return with_cluster.groupBy(*SUBJECT).agg(log_scale(projection).alias("mall_sim"))
+    with_cluster = Lookup(clusters.malls, [*CLUSTER, "mall"]).join(visits, "left")
+    contacts = clusters.contacts.selectExpr("opp_userid AS userid", *WEEK, "social_inti")
+
+    def likeness(part_type: str) -> Column:
+        own = F.when(F.col("part_type") == part_type, F.col("cnt"))
+        return log_scale(F.try_divide(F.sum(own * F.zeroifnull("mcnt")), F.sqrt(F.sum(own * own))))
+
+    return (
+        with_cluster.unionByName(contacts, allowMissingColumns=True)
+        .groupBy(*USER_WEEK)
+        .agg(
+            likeness(CORE).alias("member_mall_sim"),
+            likeness(PROSPECT).alias("prospect_mall_sim"),
+            F.max("social_inti").alias("social_sim"),
+        )
+    )

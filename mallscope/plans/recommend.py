@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mallscope.operators import clusters, cohorts, features, models, social
 from mallscope.periods import Periods
 from mallscope.plans.workspace import Workspace
-from mallscope.session import session_option, together
+from mallscope.session import per_user_tuning, together
 from mallscope.sources import tables
 from mallscope.sources.model_store import load_model, save_model
 from mallscope.sources.scratch import materialize
@@ -119,11 +119,10 @@ def similarity_features(work: Workspace, periods: Periods, types: Sequence[str]
         shopping=work.read(tables.CLUSTER_SHOP_PROFILE, periods),
         activity=work.read(tables.CLUSTER_ACTIVITY_PROFILE, periods),
     )
-    # These tables are joined by user and period. Where they are bucketed by user alone, that is to be enough.
-    with session_option(work.spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+    with per_user_tuning(work.spark):
         wanted = materialize(users.where(F.col("part_type").isin(*types)))
-    compared = features.similarity_features(wanted, descriptions, work.settings)
-    work.write(tables.FEATURES, compared, periods, part_type=types)
+        compared = features.similarity_features(wanted, descriptions, work.settings)
+        work.write(tables.FEATURES, compared, periods, part_type=types)
 
 
 def training_examples(work: Workspace, periods: Periods) -> DataFrame:
