@@ -50,11 +50,14 @@ def intention_portrait(
 
     uses_apps = F.col("shop_score").isNotNull()
     shop_change = denoised(F.col("shop_score") - F.nullifzero("shop_score_before"))
-    # A period with app use but no portrait row still serves as the comparison for the next one.
+    # Each side has its own timeline, so a period with app use but no portrait row still serves as a comparison.
+    offline = offline.repartition("userid").withColumns(
+        {f"{name}_before": before(name) for name in ("duration_w", "activity")}
+    )
+    online = online.withColumn("shop_score_before", before("shop_score"))
     return (
-        offline.join(online.join(hours, USER_PERIOD, "left"), USER_PERIOD, "full")
-        .withColumns({f"{name}_before": before(name) for name in ("duration_w", "activity", "shop_score")})
-        .where("start_date IS NOT NULL AND period >= 0")
+        offline.join(online.join(hours, USER_PERIOD, "left"), USER_PERIOD, "left")
+        .where("period >= 0")
         .select(
             "userid",
             F.col("cnt_w").alias("visit_cnt"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from mallscope.operators import apps, intention
 from mallscope.periods import Days, Periods, WithPrevious
 from mallscope.plans.workspace import Workspace
+from mallscope.session import per_user_tuning
 from mallscope.sources import tables
 
 USAGE_MODES = ("hourly", "daily", "both")
@@ -54,4 +55,5 @@ def intention_portrait(work: Workspace, periods: Periods) -> None:
         periods,
         work.settings,
     )
-    work.write(tables.INTENTION_PORTRAIT, portrait, periods)
+    with per_user_tuning(work.spark):
+        work.write(tables.INTENTION_PORTRAIT, portrait, periods)
