@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mallscope.functions.clock import as_date, as_label
+from mallscope.functions.clock import as_date
 from mallscope.functions.numbers import clipped, denoised, deviation, quotient
 from mallscope.functions.parsing import hour_number
 from mallscope.operators.cohorts import USER_WEEK
 from mallscope.operators.joins import Lookup, prefilter
 from mallscope.periods import Days, Periods
 from mallscope.settings import APP_CLASSES, DEFAULTS, Settings
+from mallscope.sources.scope import restrict
 
 PHONE_APP_PREFIX = "C"
 NO_HOUR = -1
@@ -55,7 +56,9 @@ def busiest_hour(hourly: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def active_hours(hourly: DataFrame, periods: Periods) -> DataFrame:
     """Each user's busiest hour of day over a period."""
-    return busiest_hour(periods.assign(hourly), [*USER_WEEK, "part_type"])
+    numbered = restrict(hourly, periods.days.scope).withColumn("period", periods.number(as_date("part_date")))
+    peaks = busiest_hour(numbered, ["userid", "part_type", "period"])
+    return peaks.withColumns(periods.bounds("period")).select(*USER_WEEK, "part_type", "hour", "flow")
 
 
 def app_scores(daily: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -104,17 +107,20 @@ def preference_portrait(
         return F.when(follows_directly, denoised(score - F.nullifzero(F.lag(score).over(timeline))))
 
     changes = {f"{name}_incr": change(F.col(f"{name}_score")) for name in APP_CLASSES}
-    idle_through = F.coalesce(F.date_sub(F.lead("active_day").over(timeline), 1), F.lit(days.last))
+    # The days are cut from a list of their labels, which spares formatting a date for every user and day.
+    labels = Days(days.first, days.last).labels
+    own = F.datediff("active_day", F.lit(days.first))
+    start, end = F.greatest(own, F.lit(0)), F.coalesce(F.lead(own).over(timeline), F.lit(len(labels)))
+    emitted = F.slice(F.split(F.lit(",".join(labels)), ","), start + 1, F.col("day_cnt"))
     every_day = (
         active.withColumn("active_day", as_date("part_date"))
-        .withColumns({**changes, "idle_through": idle_through})
-        .withColumn("day", F.explode(F.sequence("active_day", "idle_through")))
-        .where(F.col("day") >= days.first)
+        .withColumns({**changes, "day_cnt": F.greatest(end - start, F.lit(0))})
+        .withColumn("day", F.explode(emitted))
     )
-    is_active = F.col("day") == F.col("active_day")
+    is_active = F.col("day") == F.col("part_date")
     when_idle = {f"{name}_{kind}": 0.0 for kind in ("score", "incr") for name in APP_CLASSES} | {"act_hour": NO_HOUR}
     values = (F.coalesce(F.when(is_active, F.col(name)), F.lit(idle)).alias(name) for name, idle in when_idle.items())
-    return every_day.select("userid", *values, "part_type", as_label("day").alias("part_date"))
+    return every_day.select("userid", *values, "part_type", F.col("day").alias("part_date"))
 
 
 def _phone_hours(hourly: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -129,9 +135,10 @@ def _peaks(hours: DataFrame, keys: Sequence[str], also: Sequence[str] = ()) -> D
     peak = F.max(F.col("flow") * HOUR_VALUES + (HOUR_VALUES - 1 - F.col("hour")))
     earliness = F.pmod(peak, HOUR_VALUES)
     hour, flow = (HOUR_VALUES - 1 - earliness).cast("int"), quotient(peak - earliness, HOUR_VALUES)
+    # With ``also`` among its keys, Spark drops the first aggregation for a reader that does not ask for the hour.
     return (
-        hours.groupBy(*keys, "hour")
-        .agg(F.sum("flow").alias("flow"), *greatest)
+        hours.groupBy(*keys, "hour", *also)
+        .agg(F.sum("flow").alias("flow"))
         .groupBy(*keys)
         .agg(hour.alias("hour"), flow.alias("flow"), *greatest)
     )

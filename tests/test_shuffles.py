@@ -105,3 +105,13 @@ def test_hours_are_summed_to_days_and_stored_with_one_shuffle(spark, work, writt
     interests.daily_usage_from_hourly(work)
     assert values(work.read(tables.APP_USAGE_DAILY), "userid", "flow") == [(ANN, 3)]
     assert shuffles(written[tables.APP_USAGE_DAILY]) == 1
+
+
+def test_a_portrait_read_without_its_hour_neither_groups_by_hour_nor_formats_dates(spark):
+    hourly = frame(spark, tables.APP_USAGE_HOURLY, [{"hour": 9, "flow": 2}], appid="C1", part_type="vip", **DAY)
+    schema = "score double, app_class string, part_date string, userid string, part_type string"
+    scores = frame(spark, schema, [(4.0, "shop", "20200103", ANN, "vip")])
+    shopping = apps.preference_portrait(scores, hourly, Days.parse("20191231", "20200104")).drop("act_hour")
+    assert values(shopping, "part_date", "shop_score") == [(f"2020010{day}", 4.0 * (day == 3)) for day in range(1, 5)]
+    plan = final_plan(shopping)
+    assert "hour#" not in plan and "lpad" not in plan
