@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from mallscope.functions.clock import as_date
 from mallscope.functions.numbers import clipped, denoised, deviation, quotient
 from mallscope.functions.parsing import hour_number
-from mallscope.operators.cohorts import USER_WEEK
+from mallscope.operators.cohorts import TYPES, USER_WEEK, WEEK
 from mallscope.operators.joins import Lookup, prefilter
 from mallscope.periods import Days, Periods
 from mallscope.settings import APP_CLASSES, DEFAULTS, Settings
 from mallscope.sources.scope import restrict
+from mallscope.sources.scratch import materialize
 
 PHONE_APP_PREFIX = "C"
 NO_HOUR = -1
@@ -29,9 +30,24 @@ APP = ["appid", "appname"]
 
 
 def listings(cohorts: DataFrame) -> DataFrame:
-    """One row per user and type, with the periods for which a weekly portrait lists them."""
-    periods = F.collect_list(F.struct("start_date", "end_date"))
-    return cohorts.groupBy("userid", "part_type").agg(periods.alias("listed"))
+    """One row per user and period for which a weekly portrait lists them, computed once.
+
+    Each type has a column, which is null if the row does not list the user under it. Otherwise it is the last day that
+    their earlier periods of that type cover, or empty, so that a day counts once where periods overlap.
+    """
+    earlier = Window.partitionBy("userid").orderBy(*WEEK).rowsBetween(Window.unboundedPreceding, -1)
+
+    def covered(listed: Column) -> Column:
+        return F.when(listed, F.coalesce(F.max(F.when(listed, F.col("end_date"))).over(earlier), F.lit("")))
+
+    return materialize(
+        cohorts.where("start_date <= end_date")
+        .repartition("userid")
+        .groupBy(*USER_WEEK)
+        .agg(*(F.bool_or(F.col("part_type") == part_type).alias(part_type) for part_type in TYPES))
+        .withColumns({part_type: covered(F.col(part_type)) for part_type in TYPES})
+        .withColumn("is_first", F.count("*").over(earlier) == 0)
+    )
 
 
 def hourly_usage(traffic: DataFrame, listed_users: DataFrame) -> DataFrame:
@@ -65,11 +81,8 @@ def app_scores(daily: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Score the use of each shopping, payment and finance app against the app's other users that day."""
     classes = (F.when(F.col("appid").isin(*ids), name) for name, ids in settings.app_classes.items())
     scored_apps = [appid for ids in settings.app_classes.values() for appid in ids]
-    used = (
-        daily.where(F.col("appid").isin(scored_apps))
-        .where("appname IS NOT NULL AND flow > 0")
-        .withColumn("volume", F.ln("flow"))
-    )
+    used = daily.where(F.col("appid").isin(scored_apps)).where("appname IS NOT NULL AND flow > 0")
+    used = materialize(used).withColumn("volume", F.ln("flow"))
     peers = ["part_date", *APP]
     statistics = used.groupBy(*peers).agg(F.avg("volume").alias("mean"), deviation("volume").alias("std"))
     standard = F.try_divide(F.col("volume") - F.col("mean"), "std")
@@ -146,14 +159,17 @@ def _peaks(hours: DataFrame, keys: Sequence[str], also: Sequence[str] = ()) -> D
 
 def _usage(traffic: DataFrame, listed_users: DataFrame, detail: Sequence[str]) -> DataFrame:
     def listed(rows: DataFrame) -> DataFrame:
-        that_day = F.exists("listed", lambda week: F.col("part_date").between(week.start_date, week.end_date))
-        return rows.join(listed_users, "userid").where(that_day)
+        day = F.col("part_date")
+        in_period = rows.join(listed_users, "userid").where(day.between(F.col("start_date"), F.col("end_date")))
+        return in_period.withColumns({part_type: day > F.col(part_type) for part_type in TYPES})
 
-    traffic, flow = prefilter(traffic, listed_users, "userid"), F.sum("flow").alias("flow")
+    traffic, flow = prefilter(traffic, listed_users.where("is_first"), "userid"), F.sum("flow").alias("flow")
     if traffic.isStreaming:
         # The running totals must also cover the days for which a user is only listed after a restart.
         totals = listed(traffic.groupBy("userid", "part_date", *detail).agg(flow))
     else:
         # The sums reuse the join's shuffle. See ``session.TUNING`` for splitting a busy number all the same.
-        totals = listed(traffic).groupBy(*USER_DAY, *detail).agg(flow)
-    return totals.select("userid", *detail, "flow", "part_type", "part_date")
+        totals = listed(traffic).groupBy("userid", "part_date", *detail, *TYPES).agg(flow)
+    # The traffic of a user with both types is summed once, and only then repeated.
+    types = F.explode(F.array(*(F.when(F.col(part_type), part_type) for part_type in TYPES))).alias("part_type")
+    return totals.select("userid", *detail, "flow", types, "part_date").where("part_type IS NOT NULL")

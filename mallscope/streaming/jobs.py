@@ -80,7 +80,7 @@ def visit_sessions(work: Workspace, traces: DataFrame, interval: str | None = No
 
 def app_usage(work: Workspace, traffic: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the hourly app traffic of core customers and prospects current."""
-    listed = materialize(apps.listings(work.weekly_cohorts()))
+    listed = apps.listings(work.weekly_cohorts())
     return keep_current(work.output, tables.LIVE_APP_USAGE, apps.hourly_usage(traffic, listed), interval)
 
 
