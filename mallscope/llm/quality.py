@@ -64,7 +64,9 @@ def fit_likelihood_ratio(trusted: DataFrame, raw: DataFrame, buckets: int = 2**1
     grams = grams.agg(F.sum("trusted").alias("trusted"), F.sum("raw").alias("raw")).select("bucket", log_ratio(prior))
     terms = counts.where((F.col("bucket") < TERM_BUCKETS) & (F.col("texts") >= SHUNNED_IN_TEXTS))
     shunned = terms.select("bucket", log_ratio(1.0).cast("float")).where(F.col("weight") <= SHUNNED_LOG_RATIO)
-    return settle(_by_bucket(grams).withColumns({"buckets": F.lit(buckets), "shunned": _by_bucket(shunned).scalar()}))
+    both = grams.toDF("bucket", "weights").unionByName(shunned.toDF("bucket", "shunned"), allowMissingColumns=True)
+    listed = both.agg(_listed("weights"), _listed("shunned"))
+    return settle(listed.select(_by_bucket("weights"), F.lit(buckets).alias("buckets"), _by_bucket("shunned")))
 
 
 def judge_quality(
@@ -127,27 +129,43 @@ def _gram_counts(docs: DataFrame, buckets: int) -> DataFrame:
     return grams.groupBy("bucket").agg(F.count("*").alias("count"), F.bit_count(F.bit_or("mark")).alias("texts"))
 
 
-def _by_bucket(weights: DataFrame) -> DataFrame:
-    """One row whose array ``weights`` has each ``weight`` at the index of its ``bucket``, and null in between."""
-    listed = weights.agg(F.sort_array(F.collect_list(F.struct("bucket", "weight"))).alias("listed"))
+def _listed(name: str) -> Column:
+    """An aggregate: each value of a column as the ``weight`` of its ``bucket``, in the order of the buckets."""
+    entry = F.when(F.col(name).isNotNull(), F.struct("bucket", F.col(name).alias("weight")))
+    return F.sort_array(F.collect_list(entry)).alias(name)
+
+
+def _by_bucket(listed: str) -> Column:
+    """An array that has each listed ``weight`` at the index of its ``bucket``, and null in between."""
 
     def after_gap(entry: Column, place: Column) -> Column:
-        gap = entry["bucket"] - F.coalesce(F.get("listed", place - 1)["bucket"] + 1, F.lit(0))
+        gap = entry["bucket"] - F.coalesce(F.get(listed, place - 1)["bucket"] + 1, F.lit(0))
         return F.concat(F.array_repeat(F.lit(None), gap), F.array(entry["weight"]))
 
-    return listed.select(F.flatten(F.transform("listed", after_gap)).alias("weights"))
+    return F.flatten(F.transform(listed, after_gap)).alias(listed)
+
+
+def _with_weight(terms: DataFrame, name: str, weights: DataFrame, bucket: Column) -> DataFrame:
+    """Add as ``name`` the entry at ``bucket`` of the one array in ``weights``, or null.
+
+    The filled entries, which the bucket counts bound, are broadcast once. As a scalar subquery, the whole array would
+    be serialised on Spark's driver with the tasks of every later stage, once for each place where it is used.
+    """
+    filled = weights.select(F.posexplode(*weights.columns).alias("bucket", name)).where(F.col(name).isNotNull())
+    return terms.withColumn("bucket", bucket).join(F.broadcast(filled), "bucket", "left").drop("bucket")
 
 
 def _scores(source: Carried, model: DataFrame) -> DataFrame:
-    """The scores of each text. The weights reach the tasks as scalar subqueries."""
+    """The scores of each text."""
     buckets = model.select("buckets").first()[0]
-    weights, shunned = model.select("weights").scalar(), model.select("shunned").scalar()
 
     def weight(gram: str) -> Column:
-        return F.coalesce(F.get(weights, F.pmod(gram, F.lit(buckets))), F.lit(0.0))
+        return F.coalesce(f"{gram}_weight", F.lit(0.0))
 
     terms = _terms(source.keyed(), source.text)
-    terms = terms.withColumn("shunned", F.get(shunned, F.pmod("unigram", F.lit(TERM_BUCKETS))))
+    for gram in ("unigram", "bigram"):
+        terms = _with_weight(terms, f"{gram}_weight", model.select("weights"), F.pmod(gram, F.lit(buckets)))
+    terms = _with_weight(terms, "shunned", model.select("shunned"), F.pmod("unigram", F.lit(TERM_BUCKETS)))
     # Repeated rows are summed up together; each has one first term.
     return terms.groupBy(*ROW_KEY).agg(
         F.round(F.sum(weight("unigram") + weight("bigram")) / (F.count("*") + F.count("bigram")), 9).alias("score"),

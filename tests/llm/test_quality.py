@@ -7,6 +7,8 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
+from mallscope.llm import quality
+from mallscope.llm.frames import settle
 from mallscope.llm.quality import fit_likelihood_ratio, judge_quality, trusted_documents
 from mallscope.llm.stages import judged, read_table
 from tests.llm.corpus import documents, in_order, prose, words_of
@@ -67,6 +69,23 @@ def test_terms_that_the_trusted_texts_shun_reject_a_text_that_its_mean_would_kee
     assert rows[5].shunned_score == pytest.approx(3 * math.log(1 / (expected + 1)) / 208)
 
 
+def test_the_model_is_not_copied_into_the_tasks_of_fitting_or_scoring(spark, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(final_plan(rows))
+        return settle(rows)
+
+    monkeypatch.setattr(quality, "settle", recording)
+    # The insult is made up for the test.
+    clean = [f"{prose(0, 30)} {prose(seed, 2)}" for seed in range(1, 21)]
+    docs = documents(spark, [*clean, *(f"grr {text} grr" for text in clean)])
+    result = judge_quality(docs, fit_likelihood_ratio(documents(spark, clean), docs))
+    assert [row.n_shunned for row in in_order(result)] == [0] * 20 + [2] * 20
+    # A subquery's value is serialised with the tasks, and one shunned term makes an array of up to a million entries.
+    assert plans and not [plan for plan in [*plans, final_plan(result)] if "Subquery" in plan]
+
+
 def test_only_good_and_harmless_labels_are_trusted(spark):
     labels = [(0, 1, 0), (0, 1, 0), (1, 1, 1), (2, 0, 0), (3, None, 0), (4, 1, None), (None, 1, 0), (9, 1, 0)]
     table = frame(spark, "doc_id long, quality int, toxic int", labels)
